@@ -25,6 +25,11 @@ SITE_ID_LENGTH = 16
 EMPTY_SITE_ID = "500fdcc0491c0a59"
 
 
+def address_columns(struct: str, prefix: str = "") -> dict[str, Column]:
+    """The fields of an address struct as top-level columns; a null struct gives five nulls."""
+    return {prefix + field: F.col(struct)[field] for field in ADDRESS_FIELDS}
+
+
 def site_key_parts(prefix: str = "") -> list[Column]:
     """The cleaned fields behind a site id: never null, stripped, in upper case.
 

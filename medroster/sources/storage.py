@@ -8,9 +8,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from medroster.session import side_by_side
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -52,6 +55,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return overwrite(df, new_folder(df.sparkSession, "step"))
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent frames side by side."""
+    return side_by_side(frames[0].sparkSession, [partial(materialize, df) for df in frames])
+
+
 def materialize_observing(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning aggregates that are measured during the write."""
     observation = Observation()
