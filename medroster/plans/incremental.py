@@ -31,14 +31,14 @@ from medroster.operators.joins import null_safe_join
 from medroster.plans.canonical import DEFAULT_CUTOFF, split_loads
 from medroster.sources.inputs import Inputs
 from medroster.sources.storage import job_folder, temporary_table
-from medroster.sources.tables import BatchId, KeyedTable
+from medroster.sources.tables import BatchId, KeyedTable, UpsertTable
 
 
 class ProviderStore:
     """The mastered providers. Each source's name is kept, so either can be displaced later."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, [NPI])
+        self.table = UpsertTable(spark, path, [NPI])
 
     def merge(self, batch_id: BatchId, records: DataFrame) -> None:
         """Fold a batch of records of either feed into the table."""
@@ -53,7 +53,7 @@ class SiteStore:
     """The mastered sites. Each value's origin is kept, so no encounter displaces the registry."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, [SITE])
+        self.table = UpsertTable(spark, path, [SITE])
 
     def merge(self, batch_id: BatchId, records: DataFrame) -> None:
         """Fold a batch of records of either feed into the table."""
@@ -69,7 +69,7 @@ class LinkStore:
     """The links with running encounter counts, encounter times and batch dates."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, [NPI, SITE])
+        self.table = UpsertTable(spark, path, [NPI, SITE])
 
     def merge(self, batch_date: date, encounters: DataFrame) -> None:
         """Add the batch of that date, unless it has been added before."""
@@ -115,7 +115,7 @@ class ProviderHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, [NPI, history.START])
+        self.table = UpsertTable(spark, path, [NPI, history.START])
 
     def merge(self, batch_id: BatchId, registry: DataFrame) -> None:
         """Close and open the versions of the providers in a batch of registry records."""

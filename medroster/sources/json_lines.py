@@ -17,12 +17,13 @@ BAD_ADDRESS = "bad_address"
 _END_OF_LINE = "medroster:end-of-line"
 
 
-def land_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+def land_lines(lines: DataFrame, path: str) -> None:
     """Write a table of raw lines as JSON-lines files, in one folder per `file_name`.
 
     Tasks write side by side into a folder, so a very large delivery needs no single writer.
     """
-    lines.select("raw_line", "file_name").write.mode(mode).partitionBy("file_name").text(path)
+    writer = lines.select("raw_line", "file_name").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").partitionBy("file_name").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

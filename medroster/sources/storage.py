@@ -39,10 +39,15 @@ def job_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_folder(spark, "job")
 
 
-def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at `path` and return what is stored there."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the whole Parquet table at `path`, whatever overwrite mode the session prefers."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
+
+
+def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """`write_table`, returning what is stored."""
+    write_table(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from medroster.operators.joins import null_safe_join
-from medroster.sources.storage import (
-    list_names,
-    overwrite,
-    read_note,
-    temporary_table,
-    write_note,
-)
+from medroster.sources.storage import list_names, read_note, temporary_table, write_note, write_table
 
 BatchId = str | int
 
@@ -57,12 +51,12 @@ class CommitLog:
 
 
 class AppendTable:
-    """A table that grows by whole batches, each exactly once."""
+    """A table that grows by whole batches, each exactly once, and may have a partition column."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
-        self.partition_by = list(partition_by)
+        self.partition_by = partition_by
         self.log = CommitLog(spark, path)
 
     def exists(self) -> bool:
@@ -79,18 +73,26 @@ class AppendTable:
             self._commit(batch_id, "batch", rows)
 
     def batch(self, batch_id: BatchId) -> DataFrame:
-        """The rows that one batch wrote."""
+        """The rows that one batch wrote, which is its change feed."""
         commits = [c for c in self.log.read() if (c.kind, c.batch_id) == ("batch", str(batch_id))]
         return self._scan(commits).drop("version")
 
-    def read(self) -> DataFrame:
-        """The committed rows."""
-        return self._scan(self.log.read()).drop("version")
+    def read(self, as_of: BatchId | None = None) -> DataFrame:
+        """The current rows, or the rows as they were after the batch `as_of`."""
+        return self._scan(self._live_commits(as_of)).drop("version")
+
+    def _live_commits(self, as_of: BatchId | None = None) -> list[Commit]:
+        commits = self.log.read()
+        if as_of is not None:
+            last = max((c.version for c in commits if c.batch_id == str(as_of)), default=0)
+            commits = [commit for commit in commits if commit.version <= last]
+        start = max((c.version for c in commits if c.kind == "full"), default=0)
+        return [commit for commit in commits if commit.version >= start]
 
     def _commit(self, batch_id: BatchId, kind: str, rows: DataFrame) -> None:
         version = self.log.next_version()
         folder = f"{self.path}/version={version}"
-        overwrite(rows, folder, self.partition_by)
+        write_table(rows, folder, [self.partition_by] if self.partition_by else [])
         write_note(self.spark, f"{folder}/_schema.json", rows.schema.json())
         self.log.add(version, kind, batch_id)
 
@@ -105,64 +107,71 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per key, null being a key too.
+    """A table that takes each key once and never changes it. Null is a key value like any other.
 
-    A batch writes only the rows that it changes, and readers take each key's newest row. Every
-    `compact_every` batches the table is rewritten in full, which bounds what a reader has to merge.
+    The partition column, if there is one, must be a key column with few values, such as a month.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-        compact_every: int = 16,
+        self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str | None = None
     ):
         super().__init__(spark, path, partition_by)
         self.keys = list(keys)
-        self.compact_every = compact_every
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted` on all key columns that it has."""
+        return self._matching(wanted).drop("version")
+
+    def insert_unseen(self, batch_id: BatchId, rows: DataFrame) -> None:
+        """Append those of `rows`, which hold each key once, whose key is not stored yet."""
+        if self.has(batch_id) or not self.exists():
+            self.append(batch_id, rows)
+            return
+        with temporary_table(rows) as offered:
+            known = self._matching(offered).select(*self.keys)
+            self.append(batch_id, null_safe_join(offered, known, self.keys, "left_anti"))
+
+    def _matching(self, wanted: DataFrame) -> DataFrame:
+        rows = self._scan(self._live_commits())
+        if self.partition_by in wanted.columns:
+            values = [value for (value,) in wanted.select(self.partition_by).distinct().collect()]
+            partition = F.col(self.partition_by)
+            rows = rows.where(partition.isin(values) | (partition.isNull() & (None in values)))
+        on = [key for key in self.keys if key in wanted.columns]
+        return null_safe_join(rows, wanted.select(*on).distinct(), on, "left_semi")
+
+
+class UpsertTable(KeyedTable):
+    """A table with one row per key that later batches can replace.
+
+    A batch writes only the rows that it changes, and readers take each key's newest row. Every
+    `compact_every` batches the table is rewritten in full, which bounds what a reader has to merge.
+    """
+
+    compact_every = 16
 
     def read(self, as_of: BatchId | None = None) -> DataFrame:
         """The current rows, or the rows as they were after the batch `as_of`."""
-        base, *later = self._live_commits(as_of)
-        rows = self._scan([base]).drop("version")
-        if not later:
-            return rows
+        commits = self._live_commits(as_of)
+        base = self._scan(commits[:1]).drop("version")
+        if len(commits) == 1:
+            return base
         # Only the changed rows are ranked; the bulk of the table just passes an anti-join.
-        changes = self._scan(later)
-        unchanged = null_safe_join(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(self._newest(changes))
-
-    def lookup(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """The current rows that agree with a row of `wanted` on all key columns that it has.
+        changes = self._scan(commits[1:])
+        unchanged = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(self._newest(changes, len(commits) - 1))
 
-        `where` may narrow the scan by key or partition columns.
-        """
-        commits = self._live_commits(None)
-        rows = self._scan(commits) if where is None else self._scan(commits).where(where)
-        on = [key for key in self.keys if key in wanted.columns]
-        found = null_safe_join(rows, wanted.select(*on), on, "left_semi")
-        return self._newest(found) if len(commits) > 1 else found.drop("version")
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted` on all key columns that it has."""
+        return self._newest(self._matching(wanted), len(self._live_commits()))
 
     def upsert(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Insert or replace `rows`, which hold each key once. A repeated batch changes nothing."""
         self.append(batch_id, rows)
-        commits = self._live_commits(None)
+        commits = self._live_commits()
         if len(commits) > self.compact_every:
             self._commit(commits[-1].batch_id, "full", self.read())
 
-    def insert_unseen(
-        self, batch_id: BatchId, rows: DataFrame, where: Column | None = None
-    ) -> None:
-        """Insert those of `rows` whose key is not stored yet; `where` is as in `lookup`."""
-        if self.has(batch_id) or not self.exists():
-            self.upsert(batch_id, rows)
-            return
-        with temporary_table(rows) as offered:
-            known = self.lookup(offered, where).select(*self.keys)
-            self.upsert(batch_id, null_safe_join(offered, known, self.keys, "left_anti"))
-
     def merge(self, batch_id: BatchId, partials: DataFrame, combine: Sequence[Column]) -> None:
         """Fold partial rows into the stored rows of their keys and write those that change.
 
@@ -183,17 +192,8 @@ class KeyedTable(AppendTable):
             )
             self.upsert(batch_id, merged.where(~F.equal_null("_stored", values)).drop("_stored"))
 
-    def _live_commits(self, as_of: BatchId | None) -> list[Commit]:
-        commits = self.log.read()
-        if as_of is not None:
-            last = max((c.version for c in commits if c.batch_id == str(as_of)), default=0)
-            commits = [commit for commit in commits if commit.version <= last]
-        if not commits:
-            raise FileNotFoundError(f"No such commit in {self.path}")
-        start = max((c.version for c in commits if c.kind == "full"), default=0)
-        return [commit for commit in commits if commit.version >= start]
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        by_age = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-        ranked = rows.withColumn("_age", F.row_number().over(by_age))
-        return ranked.where(F.col("_age") == 1).drop("_age", "version")
+    def _newest(self, rows: DataFrame, versions: int) -> DataFrame:
+        if versions > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.drop("_age", "version")
