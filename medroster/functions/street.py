@@ -1,0 +1,58 @@
+"""Splitting a standard address into the parts that the postal service knows."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from medroster.functions.text import empty_to_null
+
+# Postal abbreviations of directions, street types, numbered units and units without a number.
+DIRECTIONS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
+SUFFIXES = tuple("ALY AVE BLVD CIR CT DR HWY LN LOOP PKWY PL PLZ RD SQ ST TER TRL WAY".split())
+UNIT_TYPES = ("#", "APT", "BLDG", "DEPT", "FL", "RM", "STE", "UNIT")
+BARE_UNITS = ("BSMT", "FRNT", "LBBY", "LOWR", "REAR", "UPPR")
+
+STREET_PARTS = ("house_number", "predirection", "street_name", "street_suffix", "postdirection")
+UNIT_PARTS = ("unit_type", "unit_number")
+
+_DIRECTION, _SUFFIX, _UNIT_TYPE, _BARE_UNIT = map(
+    "|".join, (DIRECTIONS, SUFFIXES, UNIT_TYPES, BARE_UNITS)
+)
+_UNIT = rf"({_UNIT_TYPE}) (?:# )?([A-Z]|\S*[0-9]\S*)"
+# A direction right before the suffix is the street's name, as in "12 E ST".
+_STREET_LINE = (
+    rf"\A(?:([0-9]+[A-Z]?(?:-[0-9]+)?(?: 1/2)?) )?(?:({_DIRECTION}) (?!(?:{_SUFFIX})\z))?"
+    rf"(.+?)(?: ({_SUFFIX}))?(?: ({_DIRECTION}))?(?: {_UNIT})?(?: ({_BARE_UNIT}))?\z"
+)
+
+
+def parse_address() -> dict[str, Column]:
+    """The postal parts of the standard address in the five address columns; absent ones are null.
+
+    The unit may stand at the end of the first line or make up the second. Any other second line is
+    a `delivery_note`. A postal code gives `zip5` and `zip4` only if it has five or nine digits.
+    """
+    line1, line2 = _spaced("line1"), _spaced("line2")
+    groups = "|".join(f"${number}" for number in range(1, 9))
+    parts = F.split(F.regexp_replace(line1, _STREET_LINE, groups), r"\|")
+    *street, unit_type, unit_number, bare_unit = [empty_to_null(F.get(parts, i)) for i in range(8)]
+    line2_type, line2_number = [
+        empty_to_null(F.regexp_extract(line2, rf"\A{_UNIT}\z", group)) for group in (1, 2)
+    ]
+    line2_bare = F.when(line2.isin(*BARE_UNITS), line2)
+    digits = F.regexp_replace("postal_code", "[ -]", "")
+    zip_code = F.when(digits.rlike(r"\A[0-9]{5}(?:[0-9]{4})?\z"), digits)
+    return {
+        **dict(zip(STREET_PARTS, street)),
+        "unit_type": F.coalesce(line2_type, unit_type, line2_bare, bare_unit),
+        "unit_number": F.coalesce(line2_number, unit_number),
+        "delivery_note": F.when(line2_type.isNull() & line2_bare.isNull(), F.col("line2")),
+        "city": empty_to_null(F.trim(F.substring_index("city", "|", -1))),
+        "zip5": F.substring(zip_code, 1, 5),
+        "zip4": empty_to_null(F.substring(zip_code, 6, 4)),
+    }
+
+
+def _spaced(field: str) -> Column:
+    """A street line with stray separators as spaces and `#` as a word of its own."""
+    marked = F.replace(field, F.lit("#"), F.lit(" # "))
+    return empty_to_null(F.trim(F.regexp_replace(marked, "[ |]+", " ")))

@@ -2,10 +2,12 @@
 
 import logging
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medroster.plans.canonical import GOLD_TABLES, SILVER_TABLES, write_gold, write_silver
 from medroster.plans.ingest import land_feed, load_feed
@@ -62,6 +64,19 @@ class Build:
         for table in STAGES[stage]:
             write_note(self.spark, self._note(table), self.build_id, replace=True)
 
+    def report(self, reused: Collection[str] = ()) -> DataFrame:
+        """The stored rows of every table, and whether it is among those that `run` kept."""
+        counts = [
+            self.table(name).agg(
+                F.lit(name).alias("table_name"),
+                F.count("*").alias("row_count"),
+                F.lit(name in reused).alias("reused"),
+            )
+            for names in STAGES.values()
+            for name in names
+        ]
+        return reduce(DataFrame.unionByName, counts)
+
     def finished_by(self, stage: str) -> str | None:
         """The id of the build that wrote all of a stage's tables, if one build did."""
         ids = {read_note(self.spark, self._note(table)) for table in STAGES[stage]}
