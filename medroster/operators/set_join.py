@@ -1,8 +1,9 @@
 """Finding similar sets without comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medroster.operators.columns import compute_once
 from medroster.operators.joins import skew_join
 from medroster.sources.storage import materialize, materialize_observing
 
@@ -15,12 +16,6 @@ HASHES_PER_BAND = 8
 DIRECT_LIMIT = 32
 
 
-def jaccard(left: Column | str, right: Column | str) -> Column:
-    """The share of two sets' elements that both have; 0 for two empty sets."""
-    shared = F.size(F.array_intersect(left, right))
-    return shared / F.greatest(F.size(left) + F.size(right) - shared, F.lit(1))
-
-
 def similar_pairs(
     sets: DataFrame,
     threshold: float,
@@ -34,7 +29,8 @@ def similar_pairs(
     few are missed. Sets with much in common, like the addresses of one town, still crowd some
     buckets. Those are split further by an exact filter, which loses nothing.
     """
-    sets = materialize(sets)
+    # As 64-bit hashes, items are several times cheaper to shuffle and to intersect than as text.
+    sets = materialize(sets.withColumn("items", F.transform("items", lambda item: F.xxhash64(item))))
     members = materialize(_band_buckets(sets, bands, hashes_per_band))
     sizes = members.groupBy("bucket").count()
     crowded, measured = materialize_observing(
@@ -57,19 +53,25 @@ def similar_pairs(
     for side in ("a", "b"):
         items = sets.select(F.col("id").alias(f"id_{side}"), F.col("items").alias(f"items_{side}"))
         pairs = skew_join(pairs, items, f"id_{side}", keys_like=candidates)
-    scored = pairs.select("id_a", "id_b", jaccard("items_a", "items_b").alias("similarity"))
+    counted = compute_once(pairs, {"shared": F.size(F.array_intersect("items_a", "items_b"))})
+    similarity = F.col("shared") / (F.size("items_a") + F.size("items_b") - F.col("shared"))
+    scored = counted.select("id_a", "id_b", similarity.alias("similarity"))
     return scored.where(F.col("similarity") >= threshold)
 
 
 def _band_buckets(sets: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    """Each set's bucket in each band. All of a set's rows stay in one task, so nothing is shuffled
-    after the sets have been spread over the cluster.
+    """Each set's bucket in each band.
+
+    Hashing is the costly part, so the sets are spread over all cores first. A set's rows then stay
+    in one task, and the aggregation needs no further shuffle.
     """
     spread = sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "id")
-    items = spread.select("id", F.explode("items").alias("item")).select(
-        "id", F.xxhash64("item").alias("item"), F.explode(F.lit(list(range(bands)))).alias("band")
+    items = (
+        spread.withColumn("band", F.explode(F.lit(list(range(bands)))))
+        .select("id", "band", F.explode("items").alias("item"))
+        .withColumn("item", F.xxhash64("item", "band"))
     )
-    minimums = [F.min(F.xxhash64("item", "band", F.lit(i))) for i in range(hashes_per_band)]
+    minimums = [F.min(F.xxhash64(F.lit(i), "item")) for i in range(hashes_per_band)]
     buckets = items.groupBy("id", "band").agg(F.xxhash64("band", *minimums).alias("bucket"))
     return buckets.select("bucket", "id")
 
@@ -80,7 +82,9 @@ def _split_by_rare_items(members: DataFrame, sets: DataFrame, threshold: float)
     A set of n items shares at least `threshold` * n of them with any match. So if items are ordered
     the same way for all members, two matching sets have one of their first few in common.
     """
-    items = materialize(members.join(sets, "id").select("bucket", "id", F.explode("items").alias("item")))
+    items = materialize(
+        members.join(sets, "id").select("bucket", "id", F.explode("items").alias("item"))
+    )
     counted = skew_join(items, items.groupBy("bucket", "item").count(), ["bucket", "item"])
     by_rarity = counted.groupBy("bucket", "id").agg(
         F.sort_array(F.collect_list(F.struct("count", "item"))).alias("items")

@@ -12,7 +12,7 @@ from medroster.operators.columns import compute_once
 from medroster.session import small_frame
 from medroster.sources.feeds import FEEDS, Feed
 from medroster.sources.inputs import Inputs
-from medroster.sources.json_lines import with_json_value
+from medroster.sources.json_lines import json_value
 
 # JSON's names for the variant types; all remaining ones are numbers.
 JSON_TYPES = {
@@ -23,6 +23,10 @@ JSON_TYPES = {
     "ARRAY": "array",
 }
 
+# A well-formed JSON string: as a whole in group 1 if it is a key, else its first quote in group 2.
+_STRING_REST = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_KEY_OR_TEXT_VALUE = rf'("{_STRING_REST}\s*+:)|("){_STRING_REST}'
+
 
 def profile_text_columns(table: DataFrame) -> DataFrame:
     """Gaps, variety, length and the dominant value of each text column, nested ones included.
@@ -59,7 +63,13 @@ def profile_text_columns(table: DataFrame) -> DataFrame:
 
 
 def observed_fields(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Per file, the lines that show each field with each JSON type, and whether that is declared."""
+    """Per file, the lines that show each field with each JSON type, and whether that is declared.
+
+    With their text values emptied, most lines of a file look alike. So lines are counted by that
+    shape first, and only the distinct shapes are parsed and taken apart.
+    """
+    shape = F.regexp_replace("raw_line", _KEY_OR_TEXT_VALUE, "$1$2$2")
+    shapes = lines.groupBy("file_name", shape.alias("shape")).count()
 
     def fields(path: str, prefix: str) -> Column:
         members = F.map_entries(F.try_variant_get("json", path, "map<string, variant>"))
@@ -78,10 +88,10 @@ def observed_fields(lines: DataFrame, feed: Feed) -> DataFrame:
         *[F.when(variant_type == name, json) for name, json in JSON_TYPES.items()], F.lit("number")
     )
     counts = (
-        compute_once(with_json_value(lines), {"shown": shown})
-        .select("file_name", F.inline("shown"))
+        compute_once(shapes, {"json": json_value("shape")})
+        .select("file_name", "count", F.inline(shown))
         .groupBy("file_name", "field_path", json_type.alias("json_type"))
-        .agg(F.count("*").alias("line_count"))
+        .agg(F.sum("count").alias("line_count"))
     )
     declared = [*feed.fields, *[f"{feed.address}.{name}" for name in ADDRESS_FIELDS]]
     declared_type = F.when(F.col("field_path") == feed.address, "object").otherwise("string")

@@ -2,7 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from medroster.functions.dates import parse_iso_timestamp
 from medroster.operators.columns import compute_once
@@ -14,7 +21,12 @@ BLANK = "blank"
 MALFORMED_JSON = "malformed_json"
 BAD_ADDRESS = "bad_address"
 
-_END_OF_LINE = "medroster:end-of-line"
+_END_MARK = "_medroster_end_of_line"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "failed_text",
+}
 
 
 def land_lines(lines: DataFrame, path: str) -> None:
@@ -45,16 +57,11 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def with_json_value(lines: DataFrame) -> DataFrame:
-    """Add `json`, the line as a variant, which is null unless the line is exactly one JSON value.
-
-    Spark's parser stops after the first value and ignores what follows it. So the line is parsed as
-    the first element of an array whose second element must then turn out to be our end mark.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "raw_line", F.lit(f',"{_END_OF_LINE}"]')))
-    parsed = compute_once(lines, {"json": wrapped})
-    is_whole = F.try_variant_get("json", "$[1]", "string") == _END_OF_LINE
-    return parsed.withColumn("json", F.when(is_whole, F.try_variant_get("json", "$[0]", "variant")))
+def json_value(line: Column | str) -> Column:
+    """A line as a variant, for reading it without a schema; null unless it is one JSON value."""
+    pair = F.try_parse_json(_followed_by_end_mark(line))
+    is_marked = F.try_variant_get(pair, f"$[1].{_END_MARK}", "boolean")
+    return F.when(is_marked, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -64,19 +71,23 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     fields become null, unknown ones are ignored and numbers become their digits. A timestamp that
     cannot be read becomes null and does not reject the line.
     """
-    as_text = StructType(
-        [StructField(f.name, StringType()) if _is_timestamp(f) else f for f in feed.schema]
+    as_text = [StructField(f.name, StringType()) if _is_timestamp(f) else f for f in feed.schema]
+    pair_type = ArrayType(StructType(as_text).add(_END_MARK, BooleanType()))
+    envelope = F.from_json(
+        F.concat(F.lit('{"pair":'), _followed_by_end_mark("raw_line"), F.lit("}")),
+        StructType().add("pair", pair_type).add("failed_text", StringType()),
+        _STRICT_JSON,
     )
-    parsed = compute_once(
-        with_json_value(lines), {"record": F.try_variant_get("json", "$", as_text.simpleString())}
-    )
-    record = F.col("record")
-    address_is_given = F.try_variant_get("json", f"$.{feed.address}", "string").isNotNull()
+    parsed = compute_once(lines, {"envelope": envelope})
+    record, mark = [F.get("envelope.pair", i) for i in (0, 1)]
+    is_good = F.isnull("envelope.failed_text") & record.isNotNull() & mark[_END_MARK]
+    # Any value can be read as text, so the address is all that can be wrong with a whole object.
+    is_object = F.try_variant_get(json_value("raw_line"), "$", "map<string, variant>").isNotNull()
     verdict = (
-        F.when(F.trim("raw_line") == "", BLANK)
-        .when(record.isNull(), MALFORMED_JSON)
-        .when(record[feed.address].isNull() & address_is_given, BAD_ADDRESS)
-        .otherwise(GOOD)
+        F.when(is_good, GOOD)
+        .when(F.trim("raw_line") == "", BLANK)
+        .when(is_object, BAD_ADDRESS)
+        .otherwise(MALFORMED_JSON)
     )
     typed = F.struct(*[_typed(record[f.name], f).alias(f.name) for f in feed.schema])
     return parsed.select(*lines.columns, verdict.alias("verdict"), typed.alias("record"))
@@ -99,6 +110,15 @@ def rejected_lines(judged: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _followed_by_end_mark(line: Column | str) -> Column:
+    """A JSON array of the line and a mark.
+
+    Spark's parsers stop after the first value and ignore what follows it, so they would accept two
+    records run together. A line is exactly one value only if the mark comes out second.
+    """
+    return F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":true}}]'))
+
+
 def _is_timestamp(field: StructField) -> bool:
     return isinstance(field.dataType, TimestampType)
 
