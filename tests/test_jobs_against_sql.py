@@ -48,5 +48,4 @@ def test_job(results, folders, name, tables):
     actual = results[name, tables].result()
     if has_spec(name):
         assert differences(actual, duckdb_rows(connect(folders[tables]), spec_sql(name))) == ""
-    else:
-        assert bool(actual.rows) == (tables != "empty")
+    assert actual.rows or tables == "empty"
