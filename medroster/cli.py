@@ -10,7 +10,7 @@ from medroster.catalog import Job, find_jobs
 from medroster.plans.build import STAGES, Build, StageNotReady
 from medroster.session import build_session
 from medroster.sources.feeds import FeedError
-from medroster.sources.storage import overwrite
+from medroster.sources.storage import discard_steps, overwrite
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -44,8 +44,12 @@ def _build(args: argparse.Namespace) -> None:
 
 def _run(job: Job, args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in _options(job)}
-    result = job(build_session(args.master), args.data, **options)
-    (overwrite(result, args.save) if args.save else result).show()
+    spark = build_session(args.master)
+    try:
+        result = job(spark, args.data, **options)
+        (overwrite(result, args.save) if args.save else result).show()
+    finally:
+        discard_steps(spark)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

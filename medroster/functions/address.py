@@ -36,13 +36,21 @@ def site_key_parts(prefix: str = "") -> list[Column]:
     Pairs of spaces are halved in a single pass, so three or four spaces leave two. Collapsing them
     fully would change published ids; `standard_address` does that under ids of its own.
     """
-    filled = [F.coalesce(prefix + field, F.lit("")) for field in SITE_KEY_FIELDS]
-    return [F.replace(F.upper(strip(text)), F.lit("  "), F.lit(" ")) for text in filled]
+    return [F.replace(F.upper(strip(text)), F.lit("  "), F.lit(" ")) for text in _filled(prefix)]
 
 
 def site_key(prefix: str = "") -> Column:
-    """The text that is hashed into a site id."""
-    return F.concat_ws(SITE_KEY_SEPARATOR, *site_key_parts(prefix))
+    """The text that is hashed into a site id.
+
+    Stripping five fields costs more than the hash does. Most addresses are printable ASCII with
+    single spaces between words only, and those need nothing but upper case.
+    """
+    raw = F.concat_ws(SITE_KEY_SEPARATOR, *_filled(prefix))
+    is_tidy = raw.rlike(r"\A[!-~][ -~]*[!-~]\z")
+    for stray in ("  ", f" {SITE_KEY_SEPARATOR}", f"{SITE_KEY_SEPARATOR} "):
+        is_tidy &= ~raw.contains(stray)
+    cleaned = F.concat_ws(SITE_KEY_SEPARATOR, *site_key_parts(prefix))
+    return F.when(is_tidy, F.upper(raw)).otherwise(cleaned)
 
 
 def hash_site_key(key: Column | str) -> Column:
@@ -85,3 +93,7 @@ def standard_address(abbreviations: Mapping[str, str], prefix: str = "") -> dict
         return empty_to_null(text)
 
     return {field: standardize(field) for field in ADDRESS_FIELDS}
+
+
+def _filled(prefix: str) -> list[Column]:
+    return [F.coalesce(prefix + field, F.lit("")) for field in SITE_KEY_FIELDS]

@@ -89,9 +89,8 @@ def address_changes(registry: DataFrame, abbreviations: Mapping[str, str]) -> Da
 
 def encounters_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters with the name and specialty that the registry held at the time, not today."""
-    inputs = Inputs(spark, data_dir)
-    history = versions_of(mark_versions(delivered_values(inputs.registry())))
-    return attach_version(inputs.encounters(), history)
+    registry, encounters = Inputs(spark, data_dir).feeds()
+    return attach_version(encounters, versions_of(mark_versions(delivered_values(registry))))
 
 
 def provider_moves(spark: SparkSession, data_dir: str) -> DataFrame:

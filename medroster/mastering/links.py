@@ -7,7 +7,7 @@ and otherwise falls back to the one registry provider with the same site and nam
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medroster.functions.address import has_address, site_id_of
+from medroster.functions.address import site_id_of
 from medroster.functions.aggregates import total
 from medroster.functions.dates import utc_month
 from medroster.functions.names import name_key_of
@@ -149,8 +149,7 @@ def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xref_linked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider-site links that also use the encounters whose NPI is missing or malformed."""
-    inputs = Inputs(spark, data_dir)
-    return link_with_fallback(inputs.registry(), inputs.encounters())
+    return link_with_fallback(*Inputs(spark, data_dir).feeds())
 
 
 def xref_relationship_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +159,8 @@ def xref_relationship_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_encounters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the encounter fact table with canonical keys, in one folder per month."""
-    inputs = Inputs(spark, data_dir)
-    facts = resolve(inputs.encounters(), fallback_index(inputs.registry()))
+    registry, encounters = Inputs(spark, data_dir).feeds()
+    facts = resolve(encounters, fallback_index(registry))
     return overwrite(
         facts.withColumn("encounter_month", utc_month("encounter_ts")),
         f"{job_folder(spark, out_dir)}/encounter_facts",

@@ -76,11 +76,10 @@ def link_by_similar_name(
 
 def npi_typo_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry NPI behind each mistyped or badly formatted NPI in encounters."""
-    inputs = Inputs(spark, data_dir)
-    return repair_npis(inputs.registry(), inputs.encounters())
+    return repair_npis(*Inputs(spark, data_dir).feeds())
 
 
 def fuzzy_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers for still unlinked encounters, despite titles and misspelled names."""
     inputs = Inputs(spark, data_dir)
-    return link_by_similar_name(inputs.registry(), inputs.encounters(), inputs.abbreviations())
+    return link_by_similar_name(*inputs.feeds(), inputs.abbreviations())

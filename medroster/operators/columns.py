@@ -1,4 +1,4 @@
-"""Control over when Spark evaluates a costly column."""
+"""Control over when and where Spark evaluates a costly column."""
 
 from collections.abc import Mapping
 
@@ -16,3 +16,13 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     kept = [name for name in df.columns if name not in columns]
     row = F.struct(*[column.alias(name) for name, column in columns.items()])
     return df.select(*kept, F.inline(F.array(row)))
+
+
+def spread(df: DataFrame, *by: str) -> DataFrame:
+    """Hash rows over all cores before work that is far larger than the rows themselves.
+
+    Spark sizes tasks by the bytes that they read, and would leave such work to a few of them.
+    """
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)

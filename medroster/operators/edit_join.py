@@ -1,4 +1,4 @@
-"""An exact join on "at most a few edits apart" that stays cheap in crowded blocks."""
+"""Exact joins on edit distance that stay cheap in crowded blocks."""
 
 from collections.abc import Sequence
 from itertools import combinations, product
@@ -6,12 +6,15 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medroster.functions.aggregates import first_by
+from medroster.operators.columns import spread
 from medroster.operators.joins import skew_join
-from medroster.sources.storage import materialize_observing
+from medroster.sources.storage import materialize, materialize_observing
 
 # In a block with no more right rows than this, comparing costs less than building signatures.
 DIRECT_LIMIT = 32
 PIECES = 6
+NEARBY_EDITS = 2
 
 
 def edit_distance_join(
@@ -19,7 +22,7 @@ def edit_distance_join(
     right: DataFrame,
     block: Sequence[str],
     texts: tuple[str, str],
-    max_distance: int = 2,
+    max_distance: int = NEARBY_EDITS,
     direct_limit: int = DIRECT_LIMIT,
 ) -> DataFrame:
     """All pairs of rows in one block whose texts are within `max_distance`, with the `distance`.
@@ -32,23 +35,41 @@ def edit_distance_join(
     others, so texts are joined on hashes of what is left when k pieces are dropped. That loses no
     pair, and it compares only texts that already have most of their characters in common.
     """
-    sizes = right.groupBy(*block).count()
-    crowded, measured = materialize_observing(
-        sizes.where(F.col("count") > direct_limit).select(*block), blocks=F.count("*")
-    )
-    if not measured["blocks"]:
-        candidates = skew_join(left, right, block)
-    else:
-        direct = skew_join(left, skew_join(right, crowded, block, "left_anti"), block)
-        probes, signatures = [
-            _with_signatures(skew_join(side, crowded, block, "left_semi"), text, max_distance, probe)
-            for side, text, probe in ((left, texts[0], True), (right, texts[1], False))
-        ]
-        indexed = probes.join(signatures, [*block, "_signature"]).drop("_signature")
-        candidates = direct.unionByName(indexed)
-    measured_pairs = candidates.withColumn("distance", F.levenshtein(*texts, max_distance))
-    matches = measured_pairs.where(F.col("distance") >= 0)
-    return matches.distinct() if measured["blocks"] else matches
+    crowded = _crowded_blocks(right, block, direct_limit)
+    if crowded is None:
+        return _within(skew_join(left, right, block), texts, max_distance)
+    direct = skew_join(left, skew_join(right, crowded, block, "left_anti"), block)
+    indexed = _indexed_pairs(left, right, crowded, texts, max_distance)
+    return _within(direct, texts, max_distance).unionByName(indexed)
+
+
+def nearest_text(
+    left: DataFrame,
+    right: DataFrame,
+    block: Sequence[str],
+    texts: tuple[str, str],
+    direct_limit: int = DIRECT_LIMIT,
+) -> DataFrame:
+    """Each left row with its block's nearest right text and the `distance`, however large.
+
+    Ties go to the smallest text. The sides are as for `edit_distance_join`, whose index settles
+    the rows of a crowded block that have a text nearby. No index can prove a far text to be the
+    nearest, so the remaining rows are measured against their whole block, spread over all cores.
+    """
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        best = pairs.groupBy(*left.columns).agg(first_by("distance", texts[1]).alias("_best"))
+        return best.select(*left.columns, "_best.*")
+
+    def search(rows: DataFrame) -> DataFrame:
+        return nearest(skew_join(rows, right, block).withColumn("distance", F.levenshtein(*texts)))
+
+    crowded = _crowded_blocks(right, block, direct_limit)
+    if crowded is None:
+        return search(left)
+    settled = materialize(nearest(_indexed_pairs(left, right, crowded, texts, NEARBY_EDITS)))
+    remaining = materialize(left.join(settled, [*block, texts[0]], "left_anti"))
+    return settled.unionByName(search(spread(remaining, texts[0])))
 
 
 def closest_unique(pairs: DataFrame, by: Sequence[str], candidate: str) -> DataFrame:
@@ -61,6 +82,31 @@ def closest_unique(pairs: DataFrame, by: Sequence[str], candidate: str) -> DataF
     return unique.select(*by, F.col("_lowest")[candidate].alias(candidate), "_lowest.distance")
 
 
+def _crowded_blocks(right: DataFrame, block: Sequence[str], limit: int) -> DataFrame | None:
+    """The stored keys of the blocks with more than `limit` rows, or None if there are none."""
+    sizes = right.groupBy(*block).count()
+    crowded, measured = materialize_observing(
+        sizes.where(F.col("count") > limit).select(*block), blocks=F.count("*")
+    )
+    return crowded if measured["blocks"] else None
+
+
+def _indexed_pairs(
+    left: DataFrame, right: DataFrame, crowded: DataFrame, texts: tuple[str, str], edits: int
+) -> DataFrame:
+    block = crowded.columns
+    probes, signatures = [
+        _with_signatures(skew_join(side, crowded, block, "left_semi"), text, edits, probe)
+        for side, text, probe in ((left, texts[0], True), (right, texts[1], False))
+    ]
+    candidates = probes.join(signatures, [*block, "_signature"]).drop("_signature")
+    return _within(candidates, texts, edits).distinct()
+
+
+def _within(pairs: DataFrame, texts: tuple[str, str], edits: int) -> DataFrame:
+    return pairs.withColumn("distance", F.levenshtein(*texts, edits)).where(F.col("distance") >= 0)
+
+
 def _with_signatures(df: DataFrame, text: str, edits: int, probe: bool) -> DataFrame:
     """One row per choice of pieces to drop, with a hash of the rest of the text.
 
@@ -72,7 +118,7 @@ def _with_signatures(df: DataFrame, text: str, edits: int, probe: bool) -> DataF
     growths = [growth for growth in growths if sum(map(abs, growth)) <= edits]
     plans = [[*dropped, *g] for dropped in combinations(range(pieces), edits) for g in growths]
     literal = ", ".join(f"array({', '.join(map(str, plan))})" for plan in plans)
-    planned = df.repartition(*df.columns).withColumn("_plan", F.explode(F.expr(f"array({literal})")))
+    planned = spread(df, *df.columns).withColumn("_plan", F.explode(F.expr(f"array({literal})")))
 
     dropped = [F.col("_plan")[i] for i in range(edits)]
     growth = [F.col("_plan")[edits + i] for i in range(edits)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medroster.operators.columns import compute_once
+from medroster.operators.columns import compute_once, spread
 from medroster.operators.joins import skew_join
 from medroster.sources.storage import materialize, materialize_observing
 
@@ -65,9 +65,9 @@ def _band_buckets(sets: DataFrame, bands: int, hashes_per_band: int) -> DataFram
     Hashing is the costly part, so the sets are spread over all cores first. A set's rows then stay
     in one task, and the aggregation needs no further shuffle.
     """
-    spread = sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "id")
     items = (
-        spread.withColumn("band", F.explode(F.lit(list(range(bands)))))
+        spread(sets, "id")
+        .withColumn("band", F.explode(F.lit(list(range(bands)))))
         .select("id", "band", F.explode("items").alias("item"))
         .withColumn("item", F.xxhash64("item", "band"))
     )

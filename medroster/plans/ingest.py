@@ -3,8 +3,7 @@
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from medroster.session import side_by_side
@@ -26,7 +25,7 @@ from medroster.sources.json_lines import (
     read_lines,
     rejected_lines,
 )
-from medroster.sources.storage import job_folder, overwrite
+from medroster.sources.storage import job_folder, overwrite, temporary_table
 
 
 class Load(NamedTuple):
@@ -40,20 +39,24 @@ class Load(NamedTuple):
 def load_feed(lines: DataFrame, feed: Feed, work_dir: str) -> Load:
     """Replace a feed's bronze table, quarantine and load report from its raw lines.
 
-    Each line is parsed once for all three. If there are good lines but none carries
-    `source_system`, these are not the feed's files: `FeedError` is raised and bronze is left alone.
+    Each line is parsed once, into a columnar staging table from which all three take only what
+    they need. If there are good lines but none carries `source_system`, these are not the feed's
+    files: `FeedError` is raised and bronze is left alone.
     """
-    verdict = F.col("verdict")
-    judged = (
+    is_good, seen = F.col("verdict") == GOOD, Observation()
+    parsed = (
         judge_lines(lines, feed)
-        .withColumn("raw_line", F.when(verdict != GOOD, F.col("raw_line")))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .withColumn("raw_line", F.when(~is_good, F.col("raw_line")))
+        .observe(
+            seen,
+            F.count_if(is_good).alias("good"),
+            F.count_if(is_good & F.isnotnull("record.source_system")).alias("labelled"),
+        )
     )
-    try:
-        totals = judged.where(verdict == GOOD).agg(F.count("*"), F.count("record.source_system"))
-        good, labelled = totals.first()
-        if good and not labelled:
-            raise FeedError(f"None of the {good} good {feed.name} lines carries source_system")
+    with temporary_table(parsed) as judged:
+        counts = seen.get
+        if counts["good"] and not counts["labelled"]:
+            raise FeedError(f"None of {counts['good']} good {feed.name} lines has source_system")
         outputs = {
             f"bronze_{feed.name}": good_records(judged),
             f"quarantine_{feed.name}": rejected_lines(judged, feed),
@@ -61,8 +64,6 @@ def load_feed(lines: DataFrame, feed: Feed, work_dir: str) -> Load:
         }
         writes = [partial(overwrite, df, f"{work_dir}/{name}") for name, df in outputs.items()]
         return Load(*side_by_side(lines.sparkSession, writes))
-    finally:
-        judged.unpersist()
 
 
 def account_for_lines(judged: DataFrame, feed: Feed) -> DataFrame:

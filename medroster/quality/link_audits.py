@@ -86,14 +86,14 @@ def sample_links(links: DataFrame, per_method: int, seed: str) -> DataFrame:
 
 def link_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of encounters linked by NPI, by address or not at all, by month and state."""
-    inputs = Inputs(spark, data_dir)
-    return link_rates(inputs.encounters(), fallback_index(inputs.registry()))
+    registry, encounters = Inputs(spark, data_dir).feeds()
+    return link_rates(encounters, fallback_index(registry))
 
 
 def unlinked_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the stewards' queue of encounters that neither NPI nor address can link."""
-    inputs = Inputs(spark, data_dir)
-    queue = unlinked_groups(inputs.encounters(), fallback_index(inputs.registry()))
+    registry, encounters = Inputs(spark, data_dir).feeds()
+    queue = unlinked_groups(encounters, fallback_index(registry))
     return overwrite(queue, f"{job_folder(spark, out_dir)}/unlinked_queue")
 
 
@@ -101,6 +101,5 @@ def link_review_sample(
     spark: SparkSession, data_dir: str, per_method: int = 200, seed: str = "audit1"
 ) -> DataFrame:
     """A repeatable sample of links per method, from which stewards can measure precision."""
-    inputs = Inputs(spark, data_dir)
-    links = materialize(link_with_fallback(inputs.registry(), inputs.encounters()))
+    links = materialize(link_with_fallback(*Inputs(spark, data_dir).feeds()))
     return sample_links(links, per_method, seed)

@@ -12,9 +12,10 @@ from medroster.functions.names import name_key_of
 from medroster.functions.npi import is_valid_npi
 from medroster.mastering.keys import NPI, SITE, STD_SITE, standardize
 from medroster.operators.columns import compute_once
+from medroster.operators.edit_join import nearest_text
 from medroster.operators.joins import skew_join
 from medroster.sources.inputs import Inputs
-from medroster.sources.storage import materialize
+from medroster.sources.storage import materialize, materialize_all
 
 
 def coverage_by_source(records: DataFrame) -> DataFrame:
@@ -87,8 +88,7 @@ def find_unregistered(registry: DataFrame, encounters: DataFrame) -> DataFrame:
 def find_name_conflicts(registry: DataFrame, encounters: DataFrame) -> DataFrame:
     """Name keys in encounters that match none of the NPI's registry keys, with the nearest one.
 
-    Both sides are reduced to distinct keys, and only a key without an exact match is measured
-    against the NPI's registry keys, of which there are few.
+    Both sides are reduced to distinct keys, and only a key without an exact match is measured.
     """
 
     def name_counts(records: DataFrame, key: str) -> DataFrame:
@@ -96,27 +96,19 @@ def find_name_conflicts(registry: DataFrame, encounters: DataFrame) -> DataFrame
         keyed = compute_once(names, {key: name_key_of()}).dropna(subset=key)
         return keyed.groupBy(F.col("npi").alias(NPI), key).agg(F.sum("count").alias("count"))
 
-    observed = materialize(name_counts(encounters, "observed_key"))
-    registered = name_counts(registry, "nearest_key").drop("count")
-    unmatched = observed.join(
-        registered.withColumnRenamed("nearest_key", "observed_key"),
-        [NPI, "observed_key"],
-        "left_anti",
+    observed, registered = materialize_all(
+        name_counts(encounters, "observed_key"), name_counts(registry, "nearest_key").drop("count")
     )
+    key = [NPI, "observed_key"]
+    unmatched = observed.join(registered.toDF(*key), key, "left_anti")
+    conflicts = nearest_text(unmatched, registered, [NPI], ("observed_key", "nearest_key"))
     totals = observed.groupBy(NPI).agg(F.sum("count").alias("npi_count"))
-    distance = F.levenshtein("observed_key", "nearest_key").alias("distance")
-    return (
-        skew_join(unmatched, registered.join(totals, NPI), NPI, keys_like=observed)
-        .groupBy(NPI, "observed_key", "count", "npi_count")
-        .agg(first_by(distance, "nearest_key").alias("nearest"))
-        .select(
-            NPI,
-            "observed_key",
-            "nearest.nearest_key",
-            "nearest.distance",
-            F.col("count").alias("encounter_count"),
-            (F.col("count") / F.col("npi_count")).alias("encounter_share"),
-        )
+    return skew_join(conflicts, totals, NPI, keys_like=observed).select(
+        *key,
+        "nearest_key",
+        "distance",
+        F.col("count").alias("encounter_count"),
+        (F.col("count") / F.col("npi_count")).alias("encounter_share"),
     )
 
 
@@ -166,14 +158,12 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unregistered_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed NPIs that treat patients but are unknown to the registry."""
-    inputs = Inputs(spark, data_dir)
-    return find_unregistered(inputs.registry(), inputs.encounters())
+    return find_unregistered(*Inputs(spark, data_dir).feeds())
 
 
 def provider_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names in encounters that disagree with the registry: typos, new surnames or wrong NPIs."""
-    inputs = Inputs(spark, data_dir)
-    return find_name_conflicts(inputs.registry(), inputs.encounters())
+    return find_name_conflicts(*Inputs(spark, data_dir).feeds())
 
 
 def registry_address_check(

@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes of its own, so generated code need not be resolved session by session.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from medroster.functions.address import ADDRESS_FIELDS
 
@@ -115,18 +115,17 @@ def conform(bronze: DataFrame, feed: Feed) -> DataFrame:
     """
     require_columns(bronze, feed)
 
-    def role(name: str, data_type: DataType = StringType()) -> Column:
+    def role(name: str, data_type: str = "string") -> str:
         source = feed.roles.get(name, name)
-        value = F.col(source) if source in bronze.columns else F.lit(None)
-        return value.cast(data_type).alias(name)
+        return f"cast({source if source in bronze.columns else 'null'} AS {data_type}) AS {name}"
 
-    return bronze.select(
-        F.lit(feed == REGISTRY).alias("from_registry"),
+    return bronze.selectExpr(
+        f"{feed == REGISTRY} AS from_registry",
         *[role(name) for name in ("npi", "provider_name", "specialty", "site_name")],
-        *[F.col(feed.address)[name].cast("string").alias(name) for name in ADDRESS_FIELDS],
+        *[f"cast({feed.address}.{name} AS string) AS {name}" for name in ADDRESS_FIELDS],
         role("patient_id"),
-        role("encounter_ts", TimestampType()),
-        role("ingest_ts", TimestampType()),
+        role("encounter_ts", "timestamp"),
+        role("ingest_ts", "timestamp"),
     )
 
 

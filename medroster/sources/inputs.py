@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medroster.sources.feeds import ENCOUNTERS, REGISTRY, Feed, conform, conform_both
+from medroster.session import side_by_side
+from medroster.sources.feeds import ENCOUNTERS, REGISTRY, Feed, conform
 
 MAX_ABBREVIATIONS = 5_000
 
@@ -36,9 +37,13 @@ class Inputs:
         """The patient system's records."""
         return conform(self.bronze(ENCOUNTERS), ENCOUNTERS)
 
+    def feeds(self) -> list[DataFrame]:
+        """The registry's records, then the patient system's."""
+        return side_by_side(self.spark, [self.registry, self.encounters])
+
     def records(self) -> DataFrame:
-        """The records of both feeds."""
-        return conform_both(self.bronze(REGISTRY), self.bronze(ENCOUNTERS))
+        """The records of both feeds in one frame."""
+        return DataFrame.unionByName(*self.feeds())
 
     def abbreviations(self) -> dict[str, str]:
         """Street, direction and unit words with their short forms.

@@ -16,6 +16,9 @@ from medroster.session import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The intermediate tables of this process lie together, under a name that no other process has.
+_STEPS = f"steps-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without the setting."""
@@ -57,7 +60,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Beyond cutting the lineage, this tells the optimizer the true size, so that it can choose
     between a broadcast and a shuffle before moving the other side of a join.
     """
-    return overwrite(df, new_folder(df.sparkSession, "step"))
+    return overwrite(df, new_folder(df.sparkSession, f"{_STEPS}/step"))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -73,23 +76,29 @@ def materialize_observing(df: DataFrame, **aggregates: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+def discard_steps(spark: SparkSession) -> None:
+    """Remove all that this process has materialized. Store the results that read it first."""
+    _delete(spark, f"{shared_folder(spark)}/medroster/{_STEPS}")
+
+
 @contextmanager
 def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a `with` block, for jobs that run without end."""
+    """`materialize` for the length of a `with` block, for bulky steps and endless jobs."""
     path = new_folder(df.sparkSession, "temporary")
     try:
         yield overwrite(df, path)
     finally:
-        file_system, folder = _resolve(df.sparkSession, path)
-        file_system.delete(folder, True)
+        _delete(df.sparkSession, path)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, folder = _resolve(spark, path)
-    if not file_system.exists(folder):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
+    return sorted(status.getPath().getName() for status in _list(spark, path))
+
+
+def count_names(spark: SparkSession, path: str) -> int:
+    """The length of `list_names`, without fetching each name from the JVM."""
+    return len(_list(spark, path))
 
 
 def write_note(spark: SparkSession, path: str, text: str = "", replace: bool = False) -> None:
@@ -114,6 +123,16 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def _list(spark: SparkSession, path: str) -> Sequence:
+    file_system, folder = _resolve(spark, path)
+    return file_system.listStatus(folder) if file_system.exists(folder) else []
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    file_system, folder = _resolve(spark, path)
+    file_system.delete(folder, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

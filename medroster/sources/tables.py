@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from medroster.operators.joins import null_safe_join
-from medroster.sources.storage import list_names, read_note, temporary_table, write_note, write_table
+from medroster.sources.storage import (
+    count_names,
+    list_names,
+    read_note,
+    temporary_table,
+    write_note,
+    write_table,
+)
 
 BatchId = str | int
 
@@ -35,10 +42,14 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = f"{path}/_commits"
+        self._markers: list[str] = []
 
     def read(self) -> list[Commit]:
         """All commits, oldest first."""
-        fields = [name.split("-", 2) for name in list_names(self.spark, self.path)]
+        # Markers are only ever added, so their number tells whether there is anything new.
+        if count_names(self.spark, self.path) != len(self._markers):
+            self._markers = list_names(self.spark, self.path)
+        fields = [name.split("-", 2) for name in self._markers]
         return [Commit(int(version), kind, unquote(batch)) for version, kind, batch in fields]
 
     def next_version(self) -> int:
@@ -47,7 +58,9 @@ class CommitLog:
 
     def add(self, version: int, kind: str, batch_id: BatchId) -> None:
         """Make a version visible."""
-        write_note(self.spark, f"{self.path}/{version:010}-{kind}-{quote(str(batch_id), safe='')}")
+        marker = f"{version:010}-{kind}-{quote(str(batch_id), safe='')}"
+        write_note(self.spark, f"{self.path}/{marker}")
+        self._markers.append(marker)
 
 
 class AppendTable:

@@ -129,8 +129,7 @@ def stream_registry_upsert(
 
 def stream_gold_view(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The flat view, kept current as both feeds arrive."""
-    inputs = Inputs(spark, data_dir)
-    feeds = [f.drop("patient_id", "encounter_ts") for f in (inputs.registry(), inputs.encounters())]
+    feeds = [feed.drop("patient_id", "encounter_ts") for feed in Inputs(spark, data_dir).feeds()]
     return replay(LiveView(spark, job_folder(spark, out_dir)), *feeds)
 
 

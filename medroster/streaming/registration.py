@@ -129,12 +129,11 @@ def stream_late_registration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The cases of providers who saw patients before the registry knew them."""
-    inputs = Inputs(spark, data_dir)
-    feeds = [
-        feed.select("from_registry", "npi", "ingest_ts")
-        for feed in (inputs.registry(), inputs.encounters())
-    ]
-    return replay(RegistrationCases(spark, job_folder(spark, out_dir)), *feeds)
+    feeds = Inputs(spark, data_dir).feeds()
+    return replay(
+        RegistrationCases(spark, job_folder(spark, out_dir)),
+        *[feed.select("from_registry", "npi", "ingest_ts") for feed in feeds],
+    )
 
 
 def stream_recheck_encounters(

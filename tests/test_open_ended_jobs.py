@@ -61,5 +61,4 @@ def test_communities_keep_far_more_ties_inside_than_chance_would(spark, generate
     weight = sum(strengths.values())
     inside = sum(row.tie_weight * (row.internal_share or 0) for row in found) / weight
     by_chance = sum((strength / weight) ** 2 for strength in strengths.values())
-    print("MODULARITY", inside, by_chance, len([s for s in strengths.values() if s]))
     assert inside - by_chance > 0.3

@@ -56,9 +56,11 @@ def test_fallback_linking_scans_encounters_once(inputs):
 
 def test_filters_do_not_repeat_costly_expressions(inputs):
     assert plan_of(with_usable_keys(inputs.encounters())).count("sha1(") == 1
-    assert plan_of(good_records(judge_lines(inputs.lines(ENCOUNTERS), ENCOUNTERS))).count("from_json(") == 1
+    bronze = good_records(judge_lines(inputs.lines(ENCOUNTERS), ENCOUNTERS))
+    assert plan_of(bronze).count("from_json(") == 1
+    # A physical plan does not print the expressions that an aggregate puts out.
     standard = standardize(inputs.encounters(), ABBREVIATIONS).where("line1 = '1 ELM ST'")
-    assert plan_of(standard).count("regexp_replace(") == 5
+    assert standard._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 5
 
 
 def test_the_view_broadcasts_nothing_but_its_hot_keys(inputs, tmp_path):
