@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from medroster.functions.text import WHITESPACE, empty_to_null, strip, trim_upper
+from medroster.functions.text import WHITESPACE_CLASS, empty_to_null, strip, trim_upper
 
 ADDRESS_FIELDS = ("line1", "line2", "city", "state", "postal_code")
 STREET_FIELDS = ("line1", "line2")
@@ -86,7 +86,7 @@ def standard_address(abbreviations: Mapping[str, str], prefix: str = "") -> dict
     lookup = F.create_map(*[F.lit(text) for entry in abbreviations.items() for text in entry])
 
     def standardize(field: str) -> Column:
-        text = F.trim(F.regexp_replace(F.upper(prefix + field), f"[{WHITESPACE}.,]+", " "))
+        text = F.trim(F.regexp_replace(F.upper(prefix + field), f"[.,{WHITESPACE_CLASS}]+", " "))
         if abbreviations and field in STREET_FIELDS:
             short = F.transform(F.split(text, " "), lambda word: F.coalesce(lookup[word], word))
             text = F.array_join(short, " ")

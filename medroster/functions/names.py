@@ -1,9 +1,11 @@
 """Comparable forms of provider names, from strict to forgiving."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from medroster.functions.text import empty_to_null, trim_upper, words
+from medroster.functions.text import empty_to_null, find_all, trim_upper, words
 
 # Titles and degrees that are written with a name but are no part of it.
 TITLES = ("DR", "MD", "DO", "NP", "PHD")
@@ -23,10 +25,13 @@ def name_key_of(name: Column | str = "provider_name") -> Column:
 
 def loose_name_of(name_key: Column | str) -> Column:
     """A name key without titles, periods, commas and repeated spaces; null if nothing is left."""
-    parts = F.filter(F.split(name_key, "[ \t.,]"), lambda part: ~part.isin("", *TITLES))
-    return empty_to_null(F.array_join(parts, " "))
+    return empty_to_null(F.array_join(_without_titles(find_all(name_key, "[^ \t.,]+")), " "))
 
 
 def name_words(name: Column | str) -> Column:
     """A name's words from given name to surname, without titles, accents or punctuation."""
-    return F.filter(words(name_key_of(name)), lambda word: ~word.isin(*TITLES))
+    return _without_titles(words(name_key_of(name)))
+
+
+def _without_titles(parts: Column) -> Column:
+    return reduce(F.array_remove, TITLES, parts)

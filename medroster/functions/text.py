@@ -13,6 +13,8 @@ WHITESPACE_CODE_POINTS = (
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 WHITESPACE = "".join(map(chr, WHITESPACE_CODE_POINTS))
+# The same set for a regular expression, which would test a list of characters one by one.
+WHITESPACE_CLASS = r"\x1c-\x1f\p{IsWhite_Space}"
 
 # Upper-case accented Latin letters and, place by place, the plain letters they fold to.
 ACCENTED_LETTERS = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ"
@@ -34,12 +36,15 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def fold_accents(upper_text: Column | str) -> Column:
-    """Drop the accents of upper-case text, whether they are composed or combining marks."""
-    return F.translate(F.regexp_replace(upper_text, r"\p{M}", ""), ACCENTED_LETTERS, PLAIN_LETTERS)
+def words(text: Column | str) -> Column:
+    """The upper-case runs of letters and digits in a text; none for null.
 
+    Apostrophes and accents are dropped, whether those are composed or combining marks.
+    """
+    bare = F.regexp_replace(F.upper(F.coalesce(text, F.lit(""))), r"[\p{M}'’]", "")
+    return find_all(F.translate(bare, ACCENTED_LETTERS, PLAIN_LETTERS), r"[\p{L}\p{N}]+")
 
-def words(text: Column | str) -> Column:
-    """The upper-case, accent-free runs of letters and digits in a text; none for null."""
-    folded = fold_accents(F.upper(F.coalesce(text, F.lit(""))))
-    return F.array_remove(F.split(F.regexp_replace(folded, "['’]", ""), r"[^\p{L}\p{N}]+"), "")
+
+def find_all(text: Column | str, pattern: str) -> Column:
+    """Every match of a pattern. Prefer this to `split`, which compiles its pattern for each row."""
+    return F.regexp_extract_all(text, F.lit(pattern), 0)

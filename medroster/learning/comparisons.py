@@ -4,12 +4,13 @@ Each side is first reduced to a *profile*, a struct of cleaned parts. A comparis
 gives one level per aspect, null where a side says nothing, and is the same whichever side is left.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medroster.functions.names import name_words
-from medroster.functions.street import STREET_PARTS
 from medroster.functions.text import empty_to_null, words
+from medroster.matching.street import STREET_PARTS, with_postal_parts
+from medroster.operators.columns import compute_once
 
 # The levels of each comparison, from most to least alike.
 PROVIDER_LEVELS = {
@@ -40,18 +41,23 @@ def place_profile(prefix: str = "") -> Column:
     )
 
 
-def person_profile(name: Column | str) -> Column:
-    """The first and the last word of a name; a name of one word is a surname."""
-    parts = name_words(name)
-    return F.struct(
-        F.when(F.size(parts) > 1, F.get(parts, 0)).alias("given"),
-        F.try_element_at(parts, F.lit(-1)).alias("surname"),
+def with_person_profile(df: DataFrame, name: str, into: str = "person") -> DataFrame:
+    """Add the first and the last word of the column `name`; a name of one word is a surname."""
+    profile = F.struct(
+        F.when(F.size(into) > 1, F.get(into, 0)).alias("given"),
+        F.try_element_at(into, F.lit(-1)).alias("surname"),
     )
+    return compute_once(compute_once(df, {into: name_words(name)}), {into: profile})
 
 
-def site_profile(name: Column | str) -> Column:
-    """A site's name and its address, from the columns that `parse_address` gives."""
-    return F.struct(
+def specialty_profile(specialty: Column | str) -> Column:
+    """A specialty without case, accents or punctuation."""
+    return _phrase(words(specialty))
+
+
+def with_site_profile(addresses: DataFrame, name: str, into: str = "profile") -> DataFrame:
+    """Add a site's profile, from its standard address and the column `name`."""
+    profile = F.struct(
         F.col("house_number").alias("house"),
         _phrase(words(F.concat_ws(" ", *STREET_PARTS[1:]))).alias("street"),
         F.col("unit_number").alias("unit"),
@@ -59,10 +65,11 @@ def site_profile(name: Column | str) -> Column:
         _phrase(words("city")).alias("city"),
         _phrase(words(name)).alias("name"),
     )
+    return compute_once(with_postal_parts(addresses), {into: profile})
 
 
 def compare_providers(left: str, right: str) -> dict[str, Column]:
-    """Compare the columns `<side>_person`, `<side>_specialty` and `<side>_place` of two sides."""
+    """Compare the profiles `<side>_person`, `<side>_specialty` and `<side>_place` of two sides."""
 
     def both(part: str) -> tuple[Column, Column]:
         return F.col(f"{left}_{part}"), F.col(f"{right}_{part}")
@@ -83,11 +90,10 @@ def compare_providers(left: str, right: str) -> dict[str, Column]:
         .when(same_town, "town")
         .when(~same_area | ~same_city, "elsewhere")
     )
-    specialties = [_phrase(words(specialty)) for specialty in both("specialty")]
     return {
         "given_name": F.when(has_initial, initials).otherwise(_spelling(given_a, given_b)),
         "surname": _spelling(*both("person.surname")),
-        "specialty": _equality(*specialties),
+        "specialty": _equality(*both("specialty")),
         "place": place,
     }
 

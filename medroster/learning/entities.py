@@ -20,20 +20,19 @@ from medroster.functions.address import ADDRESS_FIELDS, EMPTY_SITE_ID
 from medroster.functions.aggregates import most_frequent
 from medroster.functions.names import name_key_of
 from medroster.functions.npi import has_valid_check_digit
-from medroster.functions.street import parse_address
 from medroster.functions.text import empty_to_null
 from medroster.learning.comparisons import (
     PROVIDER_LEVELS,
     SITE_COMPARISONS,
     compare_providers,
     compare_sites,
-    person_profile,
-    site_profile,
+    specialty_profile,
+    with_person_profile,
+    with_site_profile,
 )
 from medroster.learning.pair_models import MATCH_THRESHOLD, provider_patterns, site_patterns
 from medroster.learning.weights import MatchWeights, fit_supervised
 from medroster.mastering.keys import NPI, STD_SITE, standardize
-from medroster.operators.columns import compute_once
 from medroster.operators.components import with_component
 from medroster.operators.edit_join import closest_unique, edit_distance_join
 from medroster.operators.joins import skew_join
@@ -121,8 +120,7 @@ class EntityResolver:
 
 def resolve_sites(addresses: DataFrame, model: MatchWeights) -> DataFrame:
     """Each real `std_site_id` among the addresses, with its `place` profile and its `cluster`."""
-    parsed = compute_once(addresses.where(F.col(STD_SITE) != EMPTY_SITE_ID), parse_address())
-    profiled = compute_once(parsed, {"profile": site_profile("site_name")})
+    profiled = with_site_profile(addresses.where(F.col(STD_SITE) != EMPTY_SITE_ID), "site_name")
     place = F.struct(*[F.col("profile")[part].alias(part) for part in PLACE_PARTS])
     # An address without a street is too vague to be the same place as any other.
     place_id = F.when(F.isnull("profile.street"), F.col(STD_SITE)).otherwise(F.sha1(F.to_json(place)))
@@ -169,11 +167,16 @@ def resolve_sites(addresses: DataFrame, model: MatchWeights) -> DataFrame:
 def resolve_providers(mentions: DataFrame, sites: DataFrame, model: MatchWeights) -> DataFrame:
     """Each mention that has an NPI or a name, with its `cluster`; `sites` are resolved and stored."""
     places = sites.select(STD_SITE, "place", F.col("cluster").alias("site"))
-    located = skew_join(mentions.dropna(how="all", subset=[NPI, "name_key"]), places, STD_SITE, "left")
-    profiled = compute_once(located, {"person": person_profile("name_key")})
-    name = empty_to_null(F.concat_ws(" ", "person.given", "person.surname"))
+    identified = mentions.dropna(how="all", subset=[NPI, "name_key"])
+    profiled = with_person_profile(skew_join(identified, places, STD_SITE, "left"), "name_key")
     mentions = materialize(
-        profiled.withColumns({"name": name, "at": F.coalesce("site", STD_SITE)})
+        profiled.withColumns(
+            {
+                "name": empty_to_null(F.concat_ws(" ", "person.given", "person.surname")),
+                "specialty": specialty_profile("specialty"),
+                "at": F.coalesce("site", STD_SITE),
+            }
+        )
     )
 
     def side(prefix: str, rows: DataFrame, *identity: str) -> DataFrame:

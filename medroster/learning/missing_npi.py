@@ -12,7 +12,7 @@ from medroster.functions.address import ADDRESS_FIELDS, site_id_of
 from medroster.functions.aggregates import first_by, total
 from medroster.functions.dates import utc_midnight
 from medroster.functions.npi import is_valid_npi
-from medroster.learning.comparisons import person_profile, place_profile
+from medroster.learning.comparisons import place_profile, with_person_profile
 from medroster.mastering.keys import SITE
 from medroster.operators.columns import compute_once
 from medroster.operators.joins import null_safe_join, skew_join
@@ -35,8 +35,8 @@ def count_sightings(encounters: DataFrame, cutoff: str) -> DataFrame:
         F.when(is_valid_npi(), F.col("npi")).alias("npi"),
         (F.col("ingest_ts") < F.lit(utc_midnight(cutoff))).alias("is_early"),
     ).count()
-    profiles = {SITE: site_id_of(), "person": person_profile(NAME), "place": place_profile()}
-    return compute_once(spellings, profiles).drop(*ADDRESS_FIELDS)
+    located = compute_once(compute_once(spellings, {SITE: site_id_of()}), {"place": place_profile()})
+    return with_person_profile(located.drop(*ADDRESS_FIELDS), NAME)
 
 
 def with_clues(sightings: DataFrame) -> DataFrame:

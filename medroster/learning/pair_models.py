@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 from medroster.functions.address import address_columns, standard_address
 from medroster.functions.aggregates import total
 from medroster.functions.dates import utc_midnight
-from medroster.functions.street import parse_address
 from medroster.learning.comparisons import (
     PROVIDER_LEVELS,
     SITE_COMPARISONS,
     compare_providers,
     compare_sites,
-    person_profile,
     place_profile,
-    site_profile,
+    specialty_profile,
+    with_person_profile,
+    with_site_profile,
 )
 from medroster.learning.weights import MatchWeights, fit_supervised, fit_unsupervised
-from medroster.operators.columns import compute_once
+from medroster.operators.columns import compute_once, spread_if_small
 from medroster.plans.canonical import DEFAULT_CUTOFF
 from medroster.sources.inputs import Inputs
 from medroster.sources.storage import job_folder, materialize, write_table
@@ -34,20 +34,24 @@ MATCH_THRESHOLD = 0.5
 
 def provider_patterns(reviews: DataFrame) -> DataFrame:
     """Each provider review with the levels at which its two sides agree."""
-    profiles = {}
+    reviews = spread_if_small(reviews, "review_id")
     for side in ("observed", "candidate"):
-        reviews = reviews.withColumns(address_columns(f"{side}_address", f"{side}_"))
-        profiles[f"{side}_person"] = person_profile(f"{side}_name")
-        profiles[f"{side}_place"] = place_profile(f"{side}_")
-    return _patterns(compute_once(reviews, profiles), compare_providers("observed", "candidate"))
+        profiles = {
+            f"{side}_place": place_profile(),
+            f"{side}_specialty": specialty_profile(f"{side}_specialty"),
+        }
+        located = compute_once(reviews.withColumns(address_columns(f"{side}_address")), profiles)
+        reviews = with_person_profile(located, f"{side}_name", f"{side}_person")
+    return _patterns(reviews, compare_providers("observed", "candidate"))
 
 
 def site_patterns(reviews: DataFrame, abbreviations: Mapping[str, str]) -> DataFrame:
     """Each site review with the levels at which its two sides agree."""
+    reviews = spread_if_small(reviews, "review_id")
     for side in ("left", "right"):
         raw = reviews.withColumns(address_columns(f"{side}_address"))
-        parsed = compute_once(compute_once(raw, standard_address(abbreviations)), parse_address())
-        reviews = compute_once(parsed, {side: site_profile(f"{side}_name")})
+        standard = compute_once(raw, standard_address(abbreviations))
+        reviews = with_site_profile(standard, f"{side}_name", side)
     return _patterns(reviews, compare_sites("left", "right"))
 
 

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from medroster.functions.address import ADDRESS_FIELDS, EMPTY_SITE_ID
 from medroster.functions.aggregates import first_by
-from medroster.functions.street import STREET_PARTS, UNIT_PARTS, parse_address
 from medroster.functions.text import empty_to_null
 from medroster.mastering.keys import STD_SITE, standardize
-from medroster.operators.columns import compute_once
+from medroster.matching.street import STREET_PARTS, UNIT_PARTS, with_postal_parts
 from medroster.operators.edit_join import edit_distance_join
 from medroster.operators.joins import skew_join
 from medroster.sources.inputs import Inputs
@@ -33,7 +32,7 @@ def grade_addresses(records: DataFrame, abbreviations: Mapping[str, str]) -> Dat
     `corrections` names the parts that were changed or filled in. `grade` is `deliverable`,
     `corrected` (deliverable after corrections), `incomplete` or `blank`.
     """
-    parsed = compute_once(standardize(records, abbreviations), parse_address())
+    parsed = with_postal_parts(standardize(records, abbreviations))
     addresses = materialize(parsed.withColumn("given", F.struct(*CORRECTED_PARTS)))
     addresses = materialize(_fill_postal_codes(addresses))
     addresses = _correct_streets(_correct_towns(addresses), addresses)

@@ -1,9 +1,12 @@
 """Splitting a standard address into the parts that the postal service knows."""
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medroster.functions.text import empty_to_null
+from medroster.operators.columns import compute_once
 
 # Postal abbreviations of directions, street types, numbered units and units without a number.
 DIRECTIONS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
@@ -25,31 +28,39 @@ _STREET_LINE = (
 )
 
 
-def parse_address() -> dict[str, Column]:
-    """The postal parts of the standard address in the five address columns; absent ones are null.
+def with_postal_parts(addresses: DataFrame) -> DataFrame:
+    """Add the postal parts of the standard address in the five address columns; null if absent.
 
     The unit may stand at the end of the first line or make up the second. Any other second line is
     a `delivery_note`. A postal code gives `zip5` and `zip4` only if it has five or nine digits.
+    Each pattern runs in a step of its own: as one expression, they generate a method too long for
+    the JVM to compile.
     """
-    line1, line2 = _spaced("line1"), _spaced("line2")
+    cleaned = {
+        "_line1": _spaced("line1"),
+        "_line2": _spaced("line2"),
+        "_digits": F.regexp_replace("postal_code", "[ -]", ""),
+    }
     groups = "|".join(f"${number}" for number in range(1, 9))
-    parts = F.split(F.regexp_replace(line1, _STREET_LINE, groups), r"\|")
-    *street, unit_type, unit_number, bare_unit = [empty_to_null(F.get(parts, i)) for i in range(8)]
-    line2_type, line2_number = [
-        empty_to_null(F.regexp_extract(line2, rf"\A{_UNIT}\z", group)) for group in (1, 2)
-    ]
-    line2_bare = F.when(line2.isin(*BARE_UNITS), line2)
-    digits = F.regexp_replace("postal_code", "[ -]", "")
-    zip_code = F.when(digits.rlike(r"\A[0-9]{5}(?:[0-9]{4})?\z"), digits)
-    return {
+    matched = {
+        "_parts": F.split(F.regexp_replace("_line1", _STREET_LINE, groups), r"\|"),
+        "_line2_type": F.regexp_extract("_line2", rf"\A{_UNIT}\z", 1),
+        "_line2_number": F.regexp_extract("_line2", rf"\A{_UNIT}\z", 2),
+        "_zip": F.regexp_extract("_digits", r"\A[0-9]{5}(?:[0-9]{4})?\z", 0),
+    }
+    *street, unit_type, unit_number, bare = [empty_to_null(F.get("_parts", i)) for i in range(8)]
+    line2_type = empty_to_null("_line2_type")
+    line2_bare = F.when(F.col("_line2").isin(*BARE_UNITS), F.col("_line2"))
+    parts = {
         **dict(zip(STREET_PARTS, street)),
-        "unit_type": F.coalesce(line2_type, unit_type, line2_bare, bare_unit),
-        "unit_number": F.coalesce(line2_number, unit_number),
+        "unit_type": F.coalesce(line2_type, unit_type, line2_bare, bare),
+        "unit_number": F.coalesce(empty_to_null("_line2_number"), unit_number),
         "delivery_note": F.when(line2_type.isNull() & line2_bare.isNull(), F.col("line2")),
         "city": empty_to_null(F.trim(F.substring_index("city", "|", -1))),
-        "zip5": F.substring(zip_code, 1, 5),
-        "zip4": empty_to_null(F.substring(zip_code, 6, 4)),
+        "zip5": empty_to_null(F.substring("_zip", 1, 5)),
+        "zip4": empty_to_null(F.substring("_zip", 6, 4)),
     }
+    return reduce(compute_once, (cleaned, matched, parts), addresses).drop(*cleaned, *matched)
 
 
 def _spaced(field: str) -> Column:

@@ -5,17 +5,23 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medroster.sources.storage import estimated_bytes
+
+# Spark does not cut a file into smaller pieces than this by default.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """`withColumns` for expressions that are too costly to evaluate twice.
 
     Spark pushes a filter on a derived column down to the scan by copying the column's expression
     into it, even past an aggregate that was meant to shrink the data first. It does not push
-    filters past a generator, so the columns come out of one that yields a single row.
+    filters past a generator, so the columns pass through one that yields a single row. They are
+    computed before it, in a projection, where Spark also evaluates their shared parts only once.
     """
     kept = [name for name in df.columns if name not in columns]
     row = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return df.select(*kept, F.inline(F.array(row)))
+    return df.select(*kept, F.array(row).alias("_computed")).select(*kept, F.inline("_computed"))
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:
@@ -26,3 +32,10 @@ def spread(df: DataFrame, *by: str) -> DataFrame:
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+
+
+def spread_if_small(table: DataFrame, *by: str) -> DataFrame:
+    """`spread` a stored table, unless it is large enough for its scan to occupy all cores."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(table) < cores * MIN_SPLIT_BYTES
+    return table.repartition(cores, *by) if is_small else table

@@ -1,6 +1,7 @@
 """Exact joins on edit distance that stay cheap in crowded blocks."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from medroster.functions.aggregates import first_by
 from medroster.operators.columns import spread
 from medroster.operators.joins import skew_join
+from medroster.session import side_by_side
 from medroster.sources.storage import materialize, materialize_observing
 
-# In a block with no more right rows than this, comparing costs less than building signatures.
-DIRECT_LIMIT = 32
+# A probe for two edits has 195 signatures, so comparing with up to this many rows costs less.
+DIRECT_LIMIT = 200
 PIECES = 6
 NEARBY_EDITS = 2
 
@@ -94,13 +96,24 @@ def _crowded_blocks(right: DataFrame, block: Sequence[str], limit: int) -> DataF
 def _indexed_pairs(
     left: DataFrame, right: DataFrame, crowded: DataFrame, texts: tuple[str, str], edits: int
 ) -> DataFrame:
+    """The close pairs in the crowded blocks. Only distinct texts go through the index."""
     block = crowded.columns
-    probes, signatures = [
-        _with_signatures(skew_join(side, crowded, block, "left_semi"), text, edits, probe)
-        for side, text, probe in ((left, texts[0], True), (right, texts[1], False))
-    ]
-    candidates = probes.join(signatures, [*block, "_signature"]).drop("_signature")
-    return _within(candidates, texts, edits).distinct()
+
+    def distinct_texts(side: DataFrame, text: str) -> tuple[DataFrame, dict]:
+        in_crowd = skew_join(side.select(*block, text), crowded, block, "left_semi")
+        return materialize_observing(in_crowd.distinct(), texts=F.count("*"))
+
+    (left_texts, on_left), (right_texts, on_right) = side_by_side(
+        left.sparkSession, [partial(distinct_texts, *side) for side in zip((left, right), texts)]
+    )
+    # A probe has many times the signatures of an indexed text, so the smaller side probes.
+    left_probes = on_left["texts"] <= on_right["texts"]
+    candidates = _with_signatures(left_texts, texts[0], edits, left_probes).join(
+        _with_signatures(right_texts, texts[1], edits, not left_probes), [*block, "_signature"]
+    )
+    close = materialize(_within(candidates.drop("_signature"), texts, edits).distinct())
+    with_left = skew_join(left, close, [*block, texts[0]])
+    return skew_join(right, with_left, [*block, texts[1]])
 
 
 def _within(pairs: DataFrame, texts: tuple[str, str], edits: int) -> DataFrame:

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medroster.sources.storage import estimated_bytes
+
 # A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
 HOT_KEY_SHARE_SETTING = "spark.medroster.hotKey.oneIn"
 DEFAULT_HOT_KEY_SHARE = 1_000
@@ -67,11 +69,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return _join(left, right, on, how, where=None, null_safe=True)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from file sizes and runs no job."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _hot_keys(df: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
     counts = df.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     shares = F.col("count") * one_in / counts.agg(F.sum("count")).scalar()

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from medroster.functions.address import ADDRESS_FIELDS
 from medroster.functions.aggregates import most_frequent, total
-from medroster.operators.columns import compute_once
+from medroster.operators.columns import compute_once, spread_if_small
 from medroster.session import small_frame
 from medroster.sources.feeds import FEEDS, Feed
 from medroster.sources.inputs import Inputs
@@ -69,7 +69,7 @@ def observed_fields(lines: DataFrame, feed: Feed) -> DataFrame:
     shape first, and only the distinct shapes are parsed and taken apart.
     """
     shape = F.regexp_replace("raw_line", _KEY_OR_TEXT_VALUE, "$1$2$2")
-    shapes = lines.groupBy("file_name", shape.alias("shape")).count()
+    shapes = spread_if_small(lines, "raw_line").groupBy("file_name", shape.alias("shape")).count()
 
     def fields(path: str, prefix: str) -> Column:
         members = F.map_entries(F.try_variant_get("json", path, "map<string, variant>"))

@@ -94,6 +94,17 @@ class AppendTable:
         """The current rows, or the rows as they were after the batch `as_of`."""
         return self._scan(self._live_commits(as_of)).drop("version")
 
+    def partitions_of(self, wanted: DataFrame) -> DataFrame:
+        """The rows of those partitions whose value occurs in the same column of `wanted`."""
+        return self.read().where(self._in_partitions(wanted))
+
+    def _in_partitions(self, wanted: DataFrame) -> Column:
+        if self.partition_by not in wanted.columns:
+            return F.lit(True)
+        values = [value for (value,) in wanted.select(self.partition_by).distinct().collect()]
+        partition = F.col(self.partition_by)
+        return partition.isin(values) | (partition.isNull() & (None in values))
+
     def _live_commits(self, as_of: BatchId | None = None) -> list[Commit]:
         commits = self.log.read()
         if as_of is not None:
@@ -133,7 +144,7 @@ class KeyedTable(AppendTable):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of `wanted` on all key columns that it has."""
-        return self._matching(wanted).drop("version")
+        return self._matching(self._distinct_keys(wanted)).drop("version")
 
     def insert_unseen(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Append those of `rows`, which hold each key once, whose key is not stored yet."""
@@ -141,17 +152,16 @@ class KeyedTable(AppendTable):
             self.append(batch_id, rows)
             return
         with temporary_table(rows) as offered:
-            known = self._matching(offered).select(*self.keys)
+            known = self._matching(offered.select(*self.keys)).select(*self.keys)
             self.append(batch_id, null_safe_join(offered, known, self.keys, "left_anti"))
 
-    def _matching(self, wanted: DataFrame) -> DataFrame:
-        rows = self._scan(self._live_commits())
-        if self.partition_by in wanted.columns:
-            values = [value for (value,) in wanted.select(self.partition_by).distinct().collect()]
-            partition = F.col(self.partition_by)
-            rows = rows.where(partition.isin(values) | (partition.isNull() & (None in values)))
-        on = [key for key in self.keys if key in wanted.columns]
-        return null_safe_join(rows, wanted.select(*on).distinct(), on, "left_semi")
+    def _distinct_keys(self, wanted: DataFrame) -> DataFrame:
+        return wanted.select(*[key for key in self.keys if key in wanted.columns]).distinct()
+
+    def _matching(self, keys: DataFrame) -> DataFrame:
+        """Every stored version of the distinct `keys`. If those are few, the table stays put."""
+        rows = self._scan(self._live_commits()).where(self._in_partitions(keys))
+        return null_safe_join(rows, keys, keys.columns, "left_semi")
 
 
 class UpsertTable(KeyedTable):
@@ -176,7 +186,7 @@ class UpsertTable(KeyedTable):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of `wanted` on all key columns that it has."""
-        return self._newest(self._matching(wanted), len(self._live_commits()))
+        return self._current(self._distinct_keys(wanted))
 
     def upsert(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Insert or replace `rows`, which hold each key once. A repeated batch changes nothing."""
@@ -197,7 +207,7 @@ class UpsertTable(KeyedTable):
             return
         values = F.struct(*[name for name in incoming.columns if name not in self.keys])
         with temporary_table(incoming) as offered:
-            stored = self.lookup(offered).withColumn("_stored", values)
+            stored = self._current(offered.select(*self.keys)).withColumn("_stored", values)
             merged = (
                 stored.unionByName(offered, allowMissingColumns=True)
                 .groupBy(*self.keys)
@@ -205,6 +215,9 @@ class UpsertTable(KeyedTable):
             )
             self.upsert(batch_id, merged.where(~F.equal_null("_stored", values)).drop("_stored"))
 
+    def _current(self, keys: DataFrame) -> DataFrame:
+        return self._newest(self._matching(keys), len(self._live_commits()))
+
     def _newest(self, rows: DataFrame, versions: int) -> DataFrame:
         if versions > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))

@@ -1,20 +1,26 @@
 """Following up on encounters that arrive before the registry's record of their provider."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from medroster.functions.address import ADDRESS_FIELDS, site_id_of
+from medroster.functions.address import site_id_of
 from medroster.functions.aggregates import total
+from medroster.functions.dates import MICROS_PER_HOUR, micros_between
 from medroster.functions.npi import is_valid_npi
 from medroster.mastering.keys import NPI, SITE
 from medroster.operators.joins import skew_join
+from medroster.session import side_by_side
 from medroster.sources.inputs import Inputs
 from medroster.sources.storage import job_folder, temporary_table
-from medroster.sources.tables import UpsertTable
+from medroster.sources.tables import AppendTable, KeyedTable, UpsertTable
 from medroster.streaming.job import StreamJob
 from medroster.streaming.replay import replay
 
+RECHECK_HOURS = 336
+
 
 class RegistrationCases(StreamJob):
     """Opens a case for an NPI that encounters name before it is registered, and closes it after.
@@ -68,61 +74,63 @@ class RegistrationCases(StreamJob):
 
 
 class RecheckList(StreamJob):
-    """Lists the encounters loaded in the hours before each registry record of their provider.
+    """Lists the encounters loaded in the `hours` before each registry record of their provider.
 
-    Each stream must come in load order, give or take `disorder`; either may run ahead. The interval
-    and the watermarks let Spark drop rows from the join's state once nothing can match them.
+    Both sides are stored in periods of that length, so a record can only pick from its own period
+    and the one before, and a batch reads just the periods that it touches. A pair is listed by the
+    batch that brings its later half. Unlike a watermarked stream-stream join, this drops no late
+    row, keeps weeks of encounters out of the state store, and can split a hospital's shared NPI.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        hours: int = 336,
-        disorder: str = "1 day",
-        salts: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, hours: int = RECHECK_HOURS):
         super().__init__(spark, folder)
-        self.hours = hours
-        self.disorder = disorder
-        self.salts = salts
-        self.path = f"{folder}/work_list"
+        self.reach = hours * MICROS_PER_HOUR
+        event_key = [NPI, "registry_ts", "period"]
+        self.events = KeyedTable(spark, f"{folder}/registry_events", event_key, "period")
+        self.visits = AppendTable(spark, f"{folder}/loaded_encounters", "period")
+        self.work_list = AppendTable(spark, f"{folder}/work_list")
 
     def writer(self, registry: DataFrame, encounters: DataFrame) -> DataStreamWriter:
-        # A hospital's shared NPI would keep much of the state in one task. So encounters are spread
-        # over salts, and each of the far fewer registry events is copied to all of them.
+        records = registry.unionByName(encounters).where(is_valid_npi())
+        period = F.floor(F.unix_micros("ingest_ts") / self.reach)
+        arrivals = records.withColumns({NPI: F.col("npi"), "period": period})
+        return arrivals.writeStream.foreachBatch(self._store)
+
+    def result(self) -> DataFrame:
+        return self.work_list.read()
+
+    def _store(self, arrivals: DataFrame, batch_id: int) -> None:
         events = (
-            registry.where(is_valid_npi())
-            .select(F.col("npi").alias(NPI), F.col("ingest_ts").alias("registry_ts"))
-            .withWatermark("registry_ts", self.disorder)
-            .dropDuplicates()
-            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
+            arrivals.where("from_registry")
+            .select(NPI, F.col("ingest_ts").alias("registry_ts"), "period")
+            .distinct()
+            .withColumn("period", F.explode(F.array("period", F.col("period") - 1)))
         )
-        visits = encounters.where(is_valid_npi()).select(
-            "npi",
-            F.pmod(F.hash("patient_id", "encounter_ts"), F.lit(self.salts)).alias("visit_salt"),
+        visits = arrivals.where(~F.col("from_registry")).select(
+            NPI,
             F.col("ingest_ts").alias("encounter_ingest_ts"),
             F.col("patient_id").alias("internal_patient_id"),
             "encounter_ts",
             site_id_of().alias(SITE),
+            F.lit(batch_id).cast("bigint").alias("batch"),
+            "period",
         )
-        loaded, delivered = F.col("encounter_ingest_ts"), F.col("registry_ts")
-        picks = events.join(
-            visits.withWatermark("encounter_ingest_ts", self.disorder),
-            (F.col(NPI) == F.col("npi"))
-            & (F.col("salt") == F.col("visit_salt"))
-            & (loaded < delivered)
-            & (delivered <= loaded + F.expr(f"INTERVAL {self.hours:d} HOURS")),
-        )
-        work_list = picks.drop("salt", "npi", "visit_salt")
-        return work_list.writeStream.format("parquet").option("path", self.path)
-
-    def result(self) -> DataFrame:
-        schema = (
-            f"{NPI} string, registry_ts timestamp, encounter_ingest_ts timestamp,"
-            f" internal_patient_id string, encounter_ts timestamp, {SITE} string"
+        writes = [
+            partial(self.events.insert_unseen, batch_id, events),
+            partial(self.visits.append, batch_id, visits),
+        ]
+        side_by_side(self.spark, writes)
+
+        new_events, new_visits = self.events.batch(batch_id), self.visits.batch(batch_id)
+        old_visits = self.visits.partitions_of(new_events).where(F.col("batch") < batch_id)
+        picks = self._pick(new_visits, self.events.partitions_of(new_visits))
+        self.work_list.append(batch_id, picks.unionByName(self._pick(old_visits, new_events)))
+
+    def _pick(self, visits: DataFrame, events: DataFrame) -> DataFrame:
+        in_reach = micros_between("encounter_ingest_ts", "registry_ts").between(1, self.reach)
+        return skew_join(visits, events, [NPI, "period"], where=in_reach).select(
+            NPI, "registry_ts", "encounter_ingest_ts", "internal_patient_id", "encounter_ts", SITE
         )
-        return self.spark.read.schema(schema).parquet(self.path)
 
 
 def stream_late_registration(
@@ -140,9 +148,8 @@ def stream_recheck_encounters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The recent encounters to master again because a registry record has arrived since."""
-    inputs = Inputs(spark, data_dir)
+    feeds = Inputs(spark, data_dir).feeds()
     return replay(
         RecheckList(spark, job_folder(spark, out_dir)),
-        inputs.registry().select("npi", "ingest_ts"),
-        inputs.encounters().select("npi", "patient_id", *ADDRESS_FIELDS, "encounter_ts", "ingest_ts"),
+        *[feed.drop("provider_name", "specialty", "site_name") for feed in feeds],
     )

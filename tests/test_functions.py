@@ -11,8 +11,8 @@ from medroster.functions.address import EMPTY_SITE_ID, has_address, site_id_of,
 from medroster.functions.dates import parse_iso_timestamp, utc_date, utc_month
 from medroster.functions.names import loose_name_of, name_key_of, name_words
 from medroster.functions.npi import has_valid_check_digit, is_valid_npi
-from medroster.functions.street import parse_address
-from medroster.functions.text import WHITESPACE
+from medroster.functions.text import WHITESPACE, WHITESPACE_CLASS, find_all
+from medroster.matching.street import with_postal_parts
 from medroster.session import small_frame
 from tests.samples import ABBREVIATIONS, ADDRESS_FIELDS, at, sound_npi
 
@@ -32,6 +32,12 @@ def test_whitespace_is_what_python_strips():
     assert WHITESPACE == "".join(chr(code) for code in range(0x10000) if chr(code).isspace())
 
 
+def test_the_whitespace_class_matches_the_same_characters(spark):
+    every_character = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)]))
+    found = evaluate(spark, find_all("value", f"[{WHITESPACE_CLASS}]"), [every_character])
+    assert found == [list(WHITESPACE)]
+
+
 def test_known_site_ids(spark):
     assert site_ids(
         spark,
@@ -48,14 +54,17 @@ def test_site_id_matches_python_on_random_text(spark):
     rng = random.Random(1)
     alphabet = [*"aZ9|ßéŉǆﬁ𝒜​﻿\x00", *WHITESPACE, *" " * 20]
 
-    def field():
-        return None if rng.random() < 0.3 else "".join(rng.choices(alphabet, k=rng.randrange(7)))
+    def field(characters):
+        return None if rng.random() < 0.3 else "".join(rng.choices(characters, k=rng.randrange(7)))
 
     def expected(line1, line2, city, state, postal_code):
         parts = [(text or "").strip().upper() for text in (line1, city, state, postal_code, line2)]
         return hashlib.sha1("|".join(parts).replace("  ", " ").encode()).hexdigest()[:16]
 
-    addresses = [tuple(field() for _ in ADDRESS_FIELDS) for _ in range(3000)]
+    addresses = [
+        tuple(field(characters) for _ in ADDRESS_FIELDS)
+        for characters in [alphabet, "aZ9-aZ9~| "] * 3000
+    ]
     ids = site_ids(spark, addresses)
     assert ids == [expected(*address) for address in addresses]
     flags = small_frame(spark, addresses, ADDRESS_DDL).select(has_address()).collect()
@@ -132,4 +141,5 @@ def test_dates_are_utc_in_any_session_zone(cluster):
 )
 def test_street_lines_are_split_into_postal_parts(spark, line1, line2, parts):
     standard = small_frame(spark, [(line1, line2, "REAR|VELDEN", "QX", "01234-5678")], ADDRESS_DDL)
-    assert standard.select(*parse_address().values()).first() == (*parts, "VELDEN", "01234", "5678")
+    parsed = with_postal_parts(standard).drop("line1", "line2", "state", "postal_code")
+    assert parsed.first() == (*parts, "VELDEN", "01234", "5678")
