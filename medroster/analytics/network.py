@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medroster.functions.aggregates import total
-from medroster.functions.dates import MICROS_PER_HOUR, micros_between, utc_date
+from medroster.functions.dates import MICROS_PER_HOUR, micros_between
 from medroster.functions.npi import is_valid_npi
 from medroster.mastering.keys import NPI, SITE, with_usable_keys
 from medroster.operators.communities import find_communities
@@ -26,7 +26,8 @@ def provider_changes(encounters: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    steps = with_previous(visits, "patient_id", ["encounter_ts", "npi"], utc_date("encounter_ts"))
+    hour = F.floor(F.unix_micros("encounter_ts") / MICROS_PER_HOUR)
+    steps = with_previous(visits, "patient_id", ["encounter_ts", "npi"], hour, keys_like=encounters)
     return steps.where(F.col("previous.npi") != F.col("npi")).select(
         "patient_id",
         F.col("previous.npi").alias("from_npi"),
@@ -85,7 +86,7 @@ def divide_into_communities(encounters: DataFrame) -> DataFrame:
         labelled = skew_join(labelled, side, end, keys_like=ties)
     is_internal = F.col("community_a") == F.col("community_b")
     weights = (
-        labelled.select(F.explode(F.array("a", "b")).alias("node"), "weight", is_internal.alias("inner"))
+        labelled.withColumns({"node": F.explode(F.array("a", "b")), "inner": is_internal})
         .groupBy("node")
         .agg(total("weight").alias("tie_weight"), total("weight", F.col("inner")).alias("inner"))
     )

@@ -1 +1,5 @@
-"""Column expressions. All are native Spark expressions; none calls Python per row."""
+"""Native column expressions for addresses, names, NPIs, dates and aggregates.
+
+Building a large expression takes hundreds of calls into the JVM. Columns never change, so those
+that many jobs use are built once and cached.
+"""

@@ -4,7 +4,7 @@ The functions expect an address as five top-level columns named as in `ADDRESS_F
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -36,21 +36,12 @@ def site_key_parts(prefix: str = "") -> list[Column]:
     Pairs of spaces are halved in a single pass, so three or four spaces leave two. Collapsing them
     fully would change published ids; `standard_address` does that under ids of its own.
     """
-    return [F.replace(F.upper(strip(text)), F.lit("  "), F.lit(" ")) for text in _filled(prefix)]
+    return [_folded(field) for field in _stripped(prefix)]
 
 
 def site_key(prefix: str = "") -> Column:
-    """The text that is hashed into a site id.
-
-    Stripping five fields costs more than the hash does. Most addresses are printable ASCII with
-    single spaces between words only, and those need nothing but upper case.
-    """
-    raw = F.concat_ws(SITE_KEY_SEPARATOR, *_filled(prefix))
-    is_tidy = raw.rlike(r"\A[!-~][ -~]*[!-~]\z")
-    for stray in ("  ", f" {SITE_KEY_SEPARATOR}", f"{SITE_KEY_SEPARATOR} "):
-        is_tidy &= ~raw.contains(stray)
-    cleaned = F.concat_ws(SITE_KEY_SEPARATOR, *site_key_parts(prefix))
-    return F.when(is_tidy, F.upper(raw)).otherwise(cleaned)
+    """The text that is hashed into a site id: `site_key_parts` joined, but cleaned in one go."""
+    return _folded(F.concat_ws(SITE_KEY_SEPARATOR, *_stripped(prefix)))
 
 
 def hash_site_key(key: Column | str) -> Column:
@@ -58,18 +49,20 @@ def hash_site_key(key: Column | str) -> Column:
     return F.substring(F.sha1(key), 1, SITE_ID_LENGTH)
 
 
+@cache
 def site_id_of(prefix: str = "") -> Column:
     """The stable, never-null id of the address in the columns `<prefix>line1` and so on."""
     return hash_site_key(site_key(prefix))
 
 
+@cache
 def has_address() -> Column:
     """Whether the address is anything but the empty site.
 
     Filter on this rather than on the id: Spark would push that filter below the projection and
     hash every row twice, whereas this usually stops at the first field.
     """
-    return reduce(or_, [F.isnotnull(field) & (strip(field) != "") for field in SITE_KEY_FIELDS])
+    return reduce(or_, [field != "" for field in _stripped("")])
 
 
 def display_address() -> dict[str, Column]:
@@ -95,5 +88,10 @@ def standard_address(abbreviations: Mapping[str, str], prefix: str = "") -> dict
     return {field: standardize(field) for field in ADDRESS_FIELDS}
 
 
-def _filled(prefix: str) -> list[Column]:
-    return [F.coalesce(prefix + field, F.lit("")) for field in SITE_KEY_FIELDS]
+@cache
+def _stripped(prefix: str) -> tuple[Column, ...]:
+    return tuple(F.coalesce(strip(F.col(prefix + field)), F.lit("")) for field in SITE_KEY_FIELDS)
+
+
+def _folded(text: Column) -> Column:
+    return F.replace(F.upper(text), F.lit("  "), F.lit(" "))

@@ -1,6 +1,7 @@
 """Calendar expressions in UTC, whatever time zone the session has."""
 
 from datetime import datetime, timezone
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,14 +18,15 @@ def utc_midnight(day: str) -> datetime:
     return datetime.fromisoformat(day).replace(tzinfo=timezone.utc)
 
 
-def utc_date(ts: Column | str) -> Column:
+@cache
+def utc_date(ts: str) -> Column:
     """The UTC date of a timestamp."""
     micros = F.unix_micros(ts)
     days = (micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY
     return F.date_from_unix_date(F.round(days).cast("int"))
 
 
-def utc_month(ts: Column | str) -> Column:
+def utc_month(ts: str) -> Column:
     """The first day of a timestamp's UTC month."""
     return F.trunc(utc_date(ts), "month")
 

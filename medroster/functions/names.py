@@ -1,6 +1,6 @@
 """Comparable forms of provider names, from strict to forgiving."""
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from medroster.functions.text import empty_to_null, find_all, trim_upper, words
 TITLES = ("DR", "MD", "DO", "NP", "PHD")
 
 
-def name_key_of(name: Column | str = "provider_name") -> Column:
+@cache
+def name_key_of(name: str = "provider_name") -> Column:
     """One key for 'LAST, FIRST' and 'First Last': given name first, trimmed, in upper case.
 
     Only the first comma swaps. Titles, accents and inner spaces stay. A blank name gives null.
@@ -20,7 +21,7 @@ def name_key_of(name: Column | str = "provider_name") -> Column:
     swapped = F.concat_ws(
         " ", F.trim(F.substr(name, comma + 1)), F.trim(F.substring_index(name, ",", 1))
     )
-    return empty_to_null(trim_upper(F.when(comma > 0, swapped).otherwise(F.coalesce(name))))
+    return empty_to_null(trim_upper(F.when(comma > 0, swapped).otherwise(F.col(name))))
 
 
 def loose_name_of(name_key: Column | str) -> Column:
@@ -28,7 +29,8 @@ def loose_name_of(name_key: Column | str) -> Column:
     return empty_to_null(F.array_join(_without_titles(find_all(name_key, "[^ \t.,]+")), " "))
 
 
-def name_words(name: Column | str) -> Column:
+@cache
+def name_words(name: str) -> Column:
     """A name's words from given name to surname, without titles, accents or punctuation."""
     return _without_titles(words(name_key_of(name)))
 

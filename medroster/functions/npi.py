@@ -1,27 +1,29 @@
 """Tests of a National Provider Identifier (NPI): ten digits, the last a check digit."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What the issuer prefix 80840, which stands before every NPI, adds to the Luhn sum.
 LUHN_PREFIX_SUM = 24
 # The digit sum of twice each digit from 0 to 9.
-LUHN_DOUBLED_DIGITS = "0246813579"
+LUHN_DOUBLED_DIGITS = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
 
 
-def is_valid_npi(npi: Column | str = "npi") -> Column:
+@cache
+def is_valid_npi(npi: str = "npi") -> Column:
     """Exactly ten ASCII digits with nothing around them; false for null."""
     return F.isnotnull(npi) & F.rlike(npi, F.lit(r"\A[0-9]{10}\z"))
 
 
-def has_valid_check_digit(npi: Column | str = "npi") -> Column:
+@cache
+def has_valid_check_digit(npi: str = "npi") -> Column:
     """A valid NPI that also passes the Luhn check, which any single wrong digit fails."""
-    doubled = F.translate(npi, "0123456789", LUHN_DOUBLED_DIGITS)
-    digits = [
-        F.ascii(F.substring(doubled if place % 2 else npi, place, 1)) - ord("0")
-        for place in range(1, 11)
-    ]
-    return is_valid_npi(npi) & (sum(digits, F.lit(LUHN_PREFIX_SUM)) % 10 == 0)
+    doubled = F.lit(LUHN_DOUBLED_DIGITS)
+    digits = [F.ascii(F.substring(npi, place, 1)) - ord("0") for place in range(1, 11)]
+    summands = [F.get(doubled, digit) for digit in digits[0::2]] + digits[1::2]
+    return is_valid_npi(npi) & (sum(summands, F.lit(LUHN_PREFIX_SUM)) % 10 == 0)
 
 
 def npi_digits(npi: Column | str = "npi") -> Column:

@@ -21,9 +21,14 @@ ACCENTED_LETTERS = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ"
 PLAIN_LETTERS = "AAAAAACEEEEIIIINOOOOOOUUUUY"
 
 
-def strip(text: Column | str) -> Column:
-    """Remove outer white space of every kind; Spark's `trim` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITESPACE))
+def strip(text: Column) -> Column:
+    """Remove outer white space of every kind; Spark's `trim` removes only plain spaces.
+
+    Trimming by a set of characters is slow, so a text that starts and ends with a visible ASCII
+    character, as nearly all do, is passed on as it is.
+    """
+    has_visible_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(has_visible_ends, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def trim_upper(text: Column | str) -> Column:
@@ -41,8 +46,11 @@ def words(text: Column | str) -> Column:
 
     Apostrophes and accents are dropped, whether those are composed or combining marks.
     """
-    bare = F.regexp_replace(F.upper(F.coalesce(text, F.lit(""))), r"[\p{M}'’]", "")
-    return find_all(F.translate(bare, ACCENTED_LETTERS, PLAIN_LETTERS), r"[\p{L}\p{N}]+")
+    upper = F.upper(F.coalesce(text, F.lit("")))
+    is_ascii = F.length(upper) == F.octet_length(upper)
+    folded = F.translate(F.regexp_replace(upper, r"[\p{M}’]", ""), ACCENTED_LETTERS, PLAIN_LETTERS)
+    plain = F.when(is_ascii, upper).otherwise(folded)
+    return find_all(F.replace(plain, F.lit("'")), r"[\p{L}\p{N}]+")
 
 
 def find_all(text: Column | str, pattern: str) -> Column:

@@ -4,6 +4,8 @@ Each side is first reduced to a *profile*, a struct of cleaned parts. A comparis
 gives one level per aspect, null where a side says nothing, and is the same whichever side is left.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ PROVIDER_LEVELS = {
 SITE_COMPARISONS = ("house", "street", "unit", "town", "name")
 
 
+@cache
 def place_profile(prefix: str = "") -> Column:
     """The parts of a raw address that survive any spelling: its numbers and its city."""
     line1, line2, city, postal_code = [

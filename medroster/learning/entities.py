@@ -43,7 +43,7 @@ from medroster.sources.inputs import Inputs
 from medroster.sources.storage import job_folder, materialize
 from medroster.sources.tables import AppendTable, BatchId, UpsertTable
 
-# Site matches chain, so one wrong match can join two whole sites. They must be surer than even odds.
+# Site matches chain, so a wrong one can join two whole sites. They must be surer than even odds.
 SITE_THRESHOLD = 0.7
 
 PLACE_PARTS = ("house", "street", "unit", "area", "city")
@@ -103,7 +103,7 @@ class EntityResolver:
 
     def _remember(self, load_id: BatchId, records: DataFrame) -> None:
         addresses = standardize(records, self.abbreviations, by=["site_name"])
-        mentions = standardize(records, self.abbreviations, by=["npi", "provider_name", "specialty"])
+        mentions = standardize(records, self.abbreviations, ["npi", "provider_name", "specialty"])
         mentions = mentions.withColumns(
             {NPI: F.when(has_valid_check_digit(), F.col("npi")), "name_key": name_key_of()}
         )
@@ -123,10 +123,15 @@ def resolve_sites(addresses: DataFrame, model: MatchWeights) -> DataFrame:
     profiled = with_site_profile(addresses.where(F.col(STD_SITE) != EMPTY_SITE_ID), "site_name")
     place = F.struct(*[F.col("profile")[part].alias(part) for part in PLACE_PARTS])
     # An address without a street is too vague to be the same place as any other.
-    place_id = F.when(F.isnull("profile.street"), F.col(STD_SITE)).otherwise(F.sha1(F.to_json(place)))
+    is_vague = F.isnull("profile.street")
+    place_id = F.when(is_vague, F.col(STD_SITE)).otherwise(F.sha1(F.to_json(place)))
     spellings = materialize(
         profiled.select(
-            STD_SITE, place_id.alias("place_id"), place.alias("place"), "profile.name", "record_count"
+            STD_SITE,
+            place_id.alias("place_id"),
+            place.alias("place"),
+            "profile.name",
+            "record_count",
         )
     )
     places = (
@@ -165,7 +170,7 @@ def resolve_sites(addresses: DataFrame, model: MatchWeights) -> DataFrame:
 
 
 def resolve_providers(mentions: DataFrame, sites: DataFrame, model: MatchWeights) -> DataFrame:
-    """Each mention that has an NPI or a name, with its `cluster`; `sites` are resolved and stored."""
+    """Each mention with an NPI or a name, with its `cluster`; `sites` are resolved and stored."""
     places = sites.select(STD_SITE, "place", F.col("cluster").alias("site"))
     identified = mentions.dropna(how="all", subset=[NPI, "name_key"])
     profiled = with_person_profile(skew_join(identified, places, STD_SITE, "left"), "name_key")
@@ -180,7 +185,7 @@ def resolve_providers(mentions: DataFrame, sites: DataFrame, model: MatchWeights
     )
 
     def side(prefix: str, rows: DataFrame, *identity: str) -> DataFrame:
-        """One profile per identity, name and site, once under each block where it may find a match."""
+        """One profile per identity, name and site, under each block where it may find a match."""
         people = rows.dropna(subset=["name", "site"]).groupBy(*identity, "name", "site", "person")
         profiles = people.agg(F.min("specialty").alias("specialty"), F.min("place").alias("place"))
         return materialize(

@@ -28,14 +28,15 @@ MIN_CONFIDENCE = 0.1
 
 
 def count_sightings(encounters: DataFrame, cutoff: str) -> DataFrame:
-    """The rows per name, site, valid NPI and side of `cutoff`, with the profiles of name and site."""
+    """The rows per name, site, valid NPI and side of `cutoff`, with name and site profiles."""
     spellings = encounters.groupBy(
         F.col("provider_name").alias(NAME),
         *ADDRESS_FIELDS,
         F.when(is_valid_npi(), F.col("npi")).alias("npi"),
         (F.col("ingest_ts") < F.lit(utc_midnight(cutoff))).alias("is_early"),
     ).count()
-    located = compute_once(compute_once(spellings, {SITE: site_id_of()}), {"place": place_profile()})
+    keyed = compute_once(spellings, {SITE: site_id_of()})
+    located = compute_once(keyed, {"place": place_profile()})
     return with_person_profile(located.drop(*ADDRESS_FIELDS), NAME)
 
 

@@ -67,7 +67,7 @@ def data_split(cutoff: str) -> Column:
 def measure_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve, accuracy, precision and recall of `match_score`.
 
-    Pairs of one pattern share a score, so the window runs over no more rows than there are patterns.
+    Pairs of one pattern share a score, so the window has no more rows than there are patterns.
     """
     scores = scored.groupBy("match_score").agg(
         F.count_if("is_match").alias("matches"), F.count_if(~F.col("is_match")).alias("others")
@@ -91,7 +91,7 @@ def measure_quality(scored: DataFrame) -> DataFrame:
 def train_and_score(
     patterns: DataFrame, comparisons: Sequence[str], folder: str, cutoff: str
 ) -> DataFrame:
-    """Learn from the train reviews, store the model and its test results, and score every review."""
+    """Learn from the train reviews, store the model and its test results, and score them all."""
     spark = patterns.sparkSession
     patterns = materialize(patterns.withColumn("data_split", data_split(cutoff)))
     train = patterns.where(F.col("data_split") == "train")
@@ -101,7 +101,9 @@ def train_and_score(
     scored = patterns.withColumn("match_score", model.probability())
     write_table(measure_quality(scored.where(F.col("data_split") == "test")), f"{folder}/quality")
     is_match = F.col("match_score") >= MATCH_THRESHOLD
-    return scored.select("review_id", "data_split", "match_score", is_match.alias("predicted_match"))
+    return scored.select(
+        "review_id", "data_split", "match_score", is_match.alias("predicted_match")
+    )
 
 
 def provider_match_model(
@@ -124,7 +126,7 @@ def site_match_model(
 def unsupervised_linkage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Match probabilities for provider pairs without labels, as for a source nobody has reviewed."""
+    """Match probabilities for provider pairs without labels, as for a source that is new."""
     path = f"{job_folder(spark, out_dir)}/model"
     patterns = provider_patterns(Inputs(spark, data_dir).table("provider_match_reviews"))
     patterns = materialize(patterns.select("review_id", *PROVIDER_LEVELS))

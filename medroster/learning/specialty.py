@@ -105,7 +105,7 @@ class SpecialtyModel:
         fit_supervised(examples, COMPARISONS, "is_right").save(self.spark, f"{self.path}/weights")
 
     def predict(self, contexts: DataFrame, providers: DataFrame) -> DataFrame:
-        """The likeliest specialty of each of the `providers`, whose `label` is null unless trained on."""
+        """The likeliest specialty of the `providers`, whose `label` is null unless trained on."""
         confidence = MatchWeights.load(self.spark, f"{self.path}/weights").probability()
         scored = self._candidates(contexts, providers).withColumn("confidence", confidence)
         best = first_by(-F.col("confidence"), -F.col("evidence"), "specialty", "confidence")
@@ -159,7 +159,9 @@ def specialty_model(
 ) -> DataFrame:
     """Predict every provider's specialty, testing on those registered from the day `cutoff` on."""
     folder, records = job_folder(spark, out_dir), Inputs(spark, data_dir).records()
-    providers, contexts = materialize_all(label_providers(records, cutoff), provider_contexts(records))
+    providers, contexts = materialize_all(
+        label_providers(records, cutoff), provider_contexts(records)
+    )
     is_train = F.col("data_split") == "train"
     labels = providers.select(NPI, F.when(is_train, F.col("known_specialty")).alias("label"))
 

@@ -63,7 +63,7 @@ def fit_supervised(
     features = sorted(
         {(name, row[i]) for row in patterns for i, name in enumerate(comparisons) if row[i]}
     )
-    # One featureless example of each class keeps the fit finite if a class, or everything, is absent.
+    # One featureless example of each class keeps the fit finite if either class is absent.
     patterns += [(*[None] * len(comparisons), is_match, 1) for is_match in (False, True)]
     columns = ", ".join(f"{name} string" for name in comparisons)
     examples = small_frame(pairs.sparkSession, patterns, f"{columns}, label boolean, pairs bigint")
@@ -99,7 +99,8 @@ def fit_unsupervised(
     position = {name: i for i, name in enumerate(levels)}
     counts = np.array([row[-1] for row in patterns], dtype=float)
     shown = np.array(
-        [[row[position[name]] == level for name, level in features] for row in patterns], dtype=float
+        [[row[position[name]] == level for name, level in features] for row in patterns],
+        dtype=float,
     ).reshape(len(patterns), len(features))
     siblings = np.array([[a == b for b, _ in features] for a, _ in features], dtype=float)
 

@@ -11,7 +11,7 @@ from medroster.mastering.links import link_with_fallback
 from medroster.mastering.providers import providers_with_fallback
 from medroster.mastering.sites import SITE_COLUMNS, choose_site_values
 from medroster.operators.joins import skew_join
-from medroster.sources.storage import materialize
+from medroster.sources.storage import materialize_all
 
 PROVIDER_COLUMNS = ("canonical_provider_name", "primary_specialty")
 VIEW_COLUMNS = (NPI, *PROVIDER_COLUMNS, SITE, *SITE_COLUMNS, "source_system")
@@ -60,9 +60,9 @@ def flat_view(links: DataFrame, providers: DataFrame, sites: DataFrame) -> DataF
 
 
 def standardized_view(records: DataFrame, abbreviations: Mapping[str, str]) -> DataFrame:
-    """The flat view with standard addresses, valid NPIs, and the address and specialty fallbacks."""
+    """The flat view with standard addresses, valid NPIs, and address and specialty fallbacks."""
     from_registry = F.col("from_registry")
-    # A name matters only to the fallback, so other encounters shrink to one row per NPI and address.
+    # Only the fallback needs a name, so other encounters shrink to one row per NPI and address.
     needed_name = F.when(from_registry | ~is_valid_npi(), F.col("provider_name"))
     sightings = standardize(
         records, abbreviations, by=["from_registry", "npi", needed_name.alias("provider_name")]
@@ -71,7 +71,7 @@ def standardized_view(records: DataFrame, abbreviations: Mapping[str, str]) -> D
     sites = choose_site_values(
         standardize(records, abbreviations, by=["from_registry", "site_name"])
     )
-    return describe_links(materialize(links), providers_with_fallback(records), sites)
+    return describe_links(*materialize_all(links, providers_with_fallback(records), sites))
 
 
 def view_changes(old_view: DataFrame, new_view: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def master_links(records: DataFrame) -> DataFrame:
 
 
 def fallback_index(registry: DataFrame) -> DataFrame:
-    """Per real site and name key in the registry, its `candidate_npi`; null if there are several."""
+    """Per real site and name key in the registry, its `candidate_npi`; null if it has several."""
     listed = with_usable_keys(registry).withColumn("name_key", name_key_of()).dropna(
         subset="name_key"
     )
@@ -93,7 +93,7 @@ def count_links(encounters: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def link_method() -> Column:
-    """The method of a row of `count_links`: one encounter with a valid NPI outranks the fallback."""
+    """The method of a row of `count_links`: a single valid NPI outranks the fallback."""
     return F.when(F.col("npi_encounters") > 0, BY_NPI).otherwise(BY_ADDRESS).alias("link_method")
 
 
@@ -123,7 +123,7 @@ def resolve(encounters: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def classify_relationships(records: DataFrame) -> DataFrame:
-    """Registered affiliations and observed work per provider and site, each confirming the other."""
+    """Registered affiliations and observed work per provider and site, and if both agree."""
     evidence = (
         with_usable_keys(records)
         .groupBy(NPI, SITE, "from_registry")

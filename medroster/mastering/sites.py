@@ -1,5 +1,7 @@
 """One row per practice site, preferring what the registry says."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,16 +44,17 @@ def with_value_origins(offers: DataFrame) -> DataFrame:
     return offers.withColumns({_origin(c): from_registry & F.isnotnull(c) for c in SITE_COLUMNS})
 
 
-def site_survivors() -> list[Column]:
+@cache
+def site_survivors() -> tuple[Column, ...]:
     """The aggregates that fold flagged offers, or earlier results, into one row per site.
 
     Each column is chosen on its own: the registry's smallest value, else the smallest of all.
     """
-    return [
+    return (
         *[preferred_min(name, F.col(_origin(name))).alias(name) for name in SITE_COLUMNS],
         F.max("last_seen_source").alias("last_seen_source"),
         *[F.max(_origin(name)).alias(_origin(name)) for name in SITE_COLUMNS],
-    ]
+    )
 
 
 def choose_site_values(spellings: DataFrame) -> DataFrame:

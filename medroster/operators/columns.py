@@ -16,12 +16,13 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
     Spark pushes a filter on a derived column down to the scan by copying the column's expression
     into it, even past an aggregate that was meant to shrink the data first. It does not push
-    filters past a generator, so the columns pass through one that yields a single row. They are
-    computed before it, in a projection, where Spark also evaluates their shared parts only once.
+    filters past a generator, so the columns pass through one that yields a single row. That must
+    be an outer generator: for any other, Spark would infer and push down a filter of its own.
     """
     kept = [name for name in df.columns if name not in columns]
     row = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return df.select(*kept, F.array(row).alias("_computed")).select(*kept, F.inline("_computed"))
+    computed = df.select(*kept, F.array(row).alias("_computed"))
+    return computed.select("*", F.inline_outer("_computed")).drop("_computed")
 
 
 def spread(df: DataFrame, *by: str) -> DataFrame:

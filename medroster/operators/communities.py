@@ -28,7 +28,7 @@ def find_communities(
         elif improved:
             merged = labels.select(F.col("node").alias("community"), F.col("community").alias("to"))
             members = materialize(
-                skew_join(members, merged, "community").select("node", F.col("to").alias("community"))
+                skew_join(members, merged, "community").selectExpr("node", "to AS community")
             )
         if not improved or level == max_levels - 1:
             break
@@ -69,7 +69,7 @@ def _move_nodes(
 
 
 def _best_communities(neighbours: DataFrame, state: DataFrame, total_weight: float) -> DataFrame:
-    """Each node's present `community` and the `best` one for it, which wins ties if it is the same."""
+    """Each node's present `community` and the `best` one for it; the present one wins ties."""
     theirs = state.select(F.col("node").alias("other"), "community")
     ties = skew_join(neighbours, theirs, "other").select(
         "node", "strength", "community", "weight", F.lit(False).alias("is_own")
@@ -97,7 +97,7 @@ def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph between communities; a community's inner weight becomes a loop."""
     renamed = graph
     for end in ("node", "other"):
-        names = labels.select(F.col("node").alias(end), F.col("community").alias(f"{end}_community"))
+        names = labels.withColumnsRenamed({"node": end, "community": f"{end}_community"})
         renamed = skew_join(renamed, names, end, keys_like=graph)
     return _sum_parallel_edges(
         renamed.select(

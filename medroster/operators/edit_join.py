@@ -1,13 +1,14 @@
 """Exact joins on edit distance that stay cheap in crowded blocks."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medroster.functions.aggregates import first_by
+from medroster.functions.text import find_all
 from medroster.operators.columns import spread
 from medroster.operators.joins import skew_join
 from medroster.session import side_by_side
@@ -18,6 +19,9 @@ DIRECT_LIMIT = 200
 PIECES = 6
 NEARBY_EDITS = 2
 
+# The distances up to which `nearest_text` searches, one after the other, beyond the index.
+WIDER_SEARCHES = (4, 6, 8)
+
 
 def edit_distance_join(
     left: DataFrame,
@@ -55,23 +59,27 @@ def nearest_text(
     """Each left row with its block's nearest right text and the `distance`, however large.
 
     Ties go to the smallest text. The sides are as for `edit_distance_join`, whose index settles
-    the rows of a crowded block that have a text nearby. No index can prove a far text to be the
-    nearest, so the remaining rows are measured against their whole block, spread over all cores.
+    the rows of a crowded block that have a text nearby. For the others the search widens step by
+    step, measuring only texts whose letters allow a match. A row that is far from every text is
+    measured against its whole block, as nothing less proves which text is the nearest.
     """
 
     def nearest(pairs: DataFrame) -> DataFrame:
         best = pairs.groupBy(*left.columns).agg(first_by("distance", texts[1]).alias("_best"))
         return best.select(*left.columns, "_best.*")
 
-    def search(rows: DataFrame) -> DataFrame:
+    def measure_all(rows: DataFrame) -> DataFrame:
         return nearest(skew_join(rows, right, block).withColumn("distance", F.levenshtein(*texts)))
 
     crowded = _crowded_blocks(right, block, direct_limit)
     if crowded is None:
-        return search(left)
-    settled = materialize(nearest(_indexed_pairs(left, right, crowded, texts, NEARBY_EDITS)))
-    remaining = materialize(left.join(settled, [*block, texts[0]], "left_anti"))
-    return settled.unionByName(search(spread(remaining, texts[0])))
+        return measure_all(left)
+    settled, remaining = [], left
+    for edits in (NEARBY_EDITS, *WIDER_SEARCHES):
+        search = _indexed_pairs if edits == NEARBY_EDITS else _screened_pairs
+        settled.append(materialize(nearest(search(remaining, right, crowded, texts, edits))))
+        remaining = materialize(remaining.join(settled[-1], [*block, texts[0]], "left_anti"))
+    return reduce(DataFrame.unionByName, settled, measure_all(spread(remaining, texts[0])))
 
 
 def closest_unique(pairs: DataFrame, by: Sequence[str], candidate: str) -> DataFrame:
@@ -116,6 +124,37 @@ def _indexed_pairs(
     return skew_join(right, with_left, [*block, texts[1]])
 
 
+def _screened_pairs(
+    left: DataFrame, right: DataFrame, crowded: DataFrame, texts: tuple[str, str], edits: int
+) -> DataFrame:
+    """The close pairs in the crowded blocks, for more edits than an index can narrow down.
+
+    Each letter that one text has and the other lacks takes an edit. Counting those costs a few
+    machine instructions inside the join, and spares most pairs the measuring.
+    """
+    block = crowded.columns
+    probes = materialize(skew_join(left, crowded, block, "left_semi"))
+    pairs = skew_join(
+        spread(probes.withColumn("_left", _letter_bits(texts[0])), texts[0]),
+        right.withColumn("_right", _letter_bits(texts[1])),
+        block,
+        keys_like=probes,
+    )
+    least_edits = F.expr("greatest(bit_count(_left & ~_right), bit_count(_right & ~_left))")
+    distance = F.when(least_edits <= edits, F.levenshtein(*texts, edits))
+    return pairs.withColumn("distance", distance).where("distance >= 0").drop("_left", "_right")
+
+
+def _letter_bits(text: str) -> Column:
+    """For each of 32 classes of characters, a bit if the text has one and a bit if it has two."""
+
+    def add(bits: Column, character: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character) % 32)
+        return bits.bitwiseOR(bit).bitwiseOR(F.shiftleft(bits.bitwiseAND(bit), 32))
+
+    return F.aggregate(find_all(text, "(?s)."), F.lit(0).cast("bigint"), add)
+
+
 def _within(pairs: DataFrame, texts: tuple[str, str], edits: int) -> DataFrame:
     return pairs.withColumn("distance", F.levenshtein(*texts, edits)).where(F.col("distance") >= 0)
 

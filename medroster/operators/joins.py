@@ -7,15 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medroster.sources.storage import estimated_bytes
-
-# A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
-HOT_KEY_SHARE_SETTING = "spark.medroster.hotKey.oneIn"
-DEFAULT_HOT_KEY_SHARE = 1_000
-
-# Input below this size fits one task as a whole, so no key of it needs splitting.
-HOT_KEY_MIN_BYTES_SETTING = "spark.medroster.hotKey.minInputBytes"
-DEFAULT_HOT_KEY_MIN_BYTES = 16 * 1024 * 1024
+from medroster.operators.frequent import hot_key_pieces
+from medroster.sources.storage import fits_broadcast
 
 
 def skew_join(
@@ -29,39 +22,29 @@ def skew_join(
     """`facts.join(lookup, on, how)`, with the hot keys of `facts` salted over many tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
-    which a lookup that is itself an aggregate does not. So a first pass counts the keys, and a key
-    that holds n thousandths of the facts is cut into n pieces, each with a copy of its lookup rows.
-    Null is a key like any other here. The list of hot keys is all that is broadcast: fewer than a
-    thousand pairs of numbers, however large the data.
+    which a lookup that is itself an aggregate does not. So the keys are measured first, and each
+    hot one is cut into pieces that each get a copy of its lookup rows. If no key is hot, or the
+    lookup is so small that Spark will broadcast it, this is a plain join.
 
-    `how` is inner, left, left_semi or left_anti; `where` is a further join condition. The key count
+    `how` is inner, left, left_semi or left_anti; `where` is a further join condition. Measuring
     reads `facts` again, so pass a scan or a stored table, or name one with the same spread of keys
     as `keys_like`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
-    counted = facts if keys_like is None else keys_like
-    settings = facts.sparkSession.conf
-    min_bytes = int(settings.get(HOT_KEY_MIN_BYTES_SETTING, str(DEFAULT_HOT_KEY_MIN_BYTES)))
-    if estimated_bytes(counted) < min_bytes:
+    measured = facts if keys_like is None else keys_like
+    pieces = None if fits_broadcast(lookup) else hot_key_pieces(measured, keys)
+    if pieces is None:
         return _join(facts, lookup, keys, how, where)
 
-    one_in = int(settings.get(HOT_KEY_SHARE_SETTING, str(DEFAULT_HOT_KEY_SHARE)))
-    hot = F.broadcast(_hot_keys(counted, keys, one_in))
-
-    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
-        marked = df.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left")
-        return marked.select(*df.columns, salt.alias("_salt"))
-
     # The partition id spreads identical rows, and unlike a random number it survives a task retry.
     spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
-    piece = F.when(F.isnull("_pieces"), 0).otherwise(F.pmod(spread, "_pieces").cast("int"))
-    every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
-    salted = _join(
-        with_salt(facts, piece), with_salt(lookup, every_piece), [*keys, "_salt"], how, where
-    )
-    return salted.drop("_salt")
+    one_piece = F.when(pieces > 1, F.pmod(spread, pieces).cast("int")).otherwise(0)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    salted = facts.withColumn("_salt", one_piece)
+    copied = lookup.withColumn("_salt", every_piece)
+    return _join(salted, copied, [*keys, "_salt"], how, where).drop("_salt")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -69,13 +52,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return _join(left, right, on, how, where=None, null_safe=True)
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], one_in: int) -> DataFrame:
-    counts = df.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    shares = F.col("count") * one_in / counts.agg(F.sum("count")).scalar()
-    pieces = counts.select("_key_hash", F.ceil(shares).cast("int").alias("_pieces"))
-    return pieces.where(F.col("_pieces") > 1)
-
-
 def _join(
     left: DataFrame,
     right: DataFrame,

@@ -5,27 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medroster.operators.frequent import hot_key_pieces
 
-def with_previous(df: DataFrame, key: str, order: Sequence[str], period: Column) -> DataFrame:
+
+def with_previous(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    period: Column,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Add `previous`: the `order` columns of the key's preceding row, or null for its first row.
 
-    `order` must be unique within a key, and `period`, such as the day, must never fall as `order`
-    rises. Rows are ordered within their key and period, which spreads a hot key over many tasks.
+    `order` must be unique within a key, and `period`, such as the hour, must never be null and
+    never fall as `order` rises. The rows of a hot key are ordered period by period, in many tasks.
     Only the first row of each period then looks across periods, in a window that holds at most two
-    rows per period.
+    rows per period. Hot keys are measured as in `skew_join`.
     """
-    row = F.struct(*order)
+    row, per_key = F.struct(*order), Window.partitionBy(key).orderBy(*order)
+    pieces = hot_key_pieces(df if keys_like is None else keys_like, [key])
+    if pieces is None:
+        return df.withColumn("previous", F.lag(row).over(per_key))
+
     within = Window.partitionBy(key, "_period").orderBy(*order)
-    local = df.withColumn("_period", period).select(
+    is_cut = F.isnotnull("_period")
+    local = df.withColumn("_period", F.when(pieces > 1, period)).select(
         *df.columns,
         F.lag(row).over(within).alias("previous"),
-        F.lead(row).over(within).isNull().alias("_ends_period"),
+        (is_cut & F.lag("_period").over(within).isNull()).alias("_first"),
+        (is_cut & F.lead("_period").over(within).isNull()).alias("_last"),
     )
-    starts_period = F.isnull("previous")
     stitched = (
-        local.where(starts_period | F.col("_ends_period"))
-        .withColumn("_before", F.lag(row).over(Window.partitionBy(key).orderBy(*order)))
-        .where(starts_period)
-        .select(*df.columns, F.col("_before").alias("previous"))
+        local.where(F.col("_first") | F.col("_last"))
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(per_key)))
+        .where("_first")
     )
-    return local.where(~starts_period).drop("_ends_period").unionByName(stitched)
+    return local.where(~F.col("_first")).unionByName(stitched).drop("_first", "_last")

@@ -30,7 +30,8 @@ def similar_pairs(
     buckets. Those are split further by an exact filter, which loses nothing.
     """
     # As 64-bit hashes, items are several times cheaper to shuffle and to intersect than as text.
-    sets = materialize(sets.withColumn("items", F.transform("items", lambda item: F.xxhash64(item))))
+    hashed = F.transform("items", lambda item: F.xxhash64(item))
+    sets = materialize(sets.withColumn("items", hashed))
     members = materialize(_band_buckets(sets, bands, hashes_per_band))
     sizes = members.groupBy("bucket").count()
     crowded, measured = materialize_observing(

@@ -12,8 +12,8 @@ def carry_over_ids(members: DataFrame, previous: DataFrame, fresh_id: Column) ->
     """Give each `cluster` of `members` an `entity_id`, reusing those of `previous` where it can.
 
     Both sides have one row per `record_key`, and `members` weighs it by `record_count`. An old id
-    goes to the cluster that got most of its records. A cluster that is heir to several ids keeps the
-    one that brought the most, and a cluster that is heir to none gets `fresh_id`, an expression of
+    goes to the cluster that got most of its records. A cluster that is heir to several ids keeps
+    the one that brought the most, and one that is heir to none gets `fresh_id`, an expression of
     `cluster`. Each member also gets its `previous_entity_id` and a `change`:
 
     - `new`: it had no id;

@@ -30,7 +30,7 @@ from medroster.mastering.sites import (
 from medroster.operators.joins import null_safe_join
 from medroster.plans.canonical import DEFAULT_CUTOFF, split_loads
 from medroster.sources.inputs import Inputs
-from medroster.sources.storage import job_folder, temporary_table
+from medroster.sources.storage import job_folder
 from medroster.sources.tables import BatchId, KeyedTable, UpsertTable
 
 
@@ -93,7 +93,7 @@ class LinkStore:
 
 
 class SiteKeyMap:
-    """A random UUID per site, assigned once: a key for consumers that does not reveal the address."""
+    """A random UUID per site, assigned once: a key that does not reveal the address."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, [SITE])
@@ -123,8 +123,7 @@ class ProviderHistory:
         if self.table.has(batch_id) or not self.table.exists():
             self.table.upsert(batch_id, history.mark_versions(values))
             return
-        with temporary_table(values) as delivered:
-            stored = self.table.lookup(delivered.select(NPI))
+        with self.table.beside(values, on=[NPI]) as (delivered, stored):
             marked = history.mark_versions(stored.select(*values.columns).unionByName(delivered))
             self.table.upsert(batch_id, marked.subtract(stored))
 
@@ -178,7 +177,7 @@ def merge_links(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def site_surrogate_ids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Assign site UUIDs in two loads cut at `cutoff`, showing each one as stored after the first."""
+    """Assign site UUIDs in two loads cut at `cutoff`, showing each as stored after the first."""
     key_map = SiteKeyMap(spark, f"{job_folder(spark, out_dir)}/site_key_map")
     first, second = split_loads(Inputs(spark, data_dir).records(), cutoff)
     key_map.load(1, first)
@@ -198,7 +197,9 @@ def scd2_providers(
     return store.read()
 
 
-def _merge_increment(store: ProviderStore | SiteStore, records: DataFrame, cutoff: str) -> DataFrame:
+def _merge_increment(
+    store: ProviderStore | SiteStore, records: DataFrame, cutoff: str
+) -> DataFrame:
     base, increment = split_loads(records, cutoff)
     store.merge(f"before {cutoff}", base)
     store.merge(f"from {cutoff}", increment)

@@ -45,7 +45,7 @@ class GoldReleases:
         staged = counts_by_table(build_gold(records, f"{self.path}/staged/{release_id}"))
         published = all(staged[name].null_key_rows == 0 for name in checked)
         if published:
-            self.log.add(self.log.next_version(), "release", release_id)
+            self.log.add(self.log.next_version(), release_id)
         return Outcome(published, staged)
 
     def live(self) -> Tables:

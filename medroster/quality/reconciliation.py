@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medroster.functions.address import EMPTY_SITE_ID, has_address, site_id_of
+from medroster.functions.address import ADDRESS_FIELDS, EMPTY_SITE_ID, has_address, site_id_of
 from medroster.functions.aggregates import first_by, most_frequent, total
 from medroster.functions.dates import utc_midnight
 from medroster.functions.names import name_key_of
@@ -62,7 +62,8 @@ def find_unregistered(registry: DataFrame, encounters: DataFrame) -> DataFrame:
     # matter before any wide row is shuffled.
     seen = encounters.select("npi").distinct().where(is_valid_npi())
     unknown = materialize(seen.join(registry.select("npi").distinct(), "npi", "left_anti"))
-    visits = skew_join(encounters.where(is_valid_npi()), unknown, "npi", "left_semi")
+    used = encounters.select("npi", "provider_name", "patient_id", *ADDRESS_FIELDS, "encounter_ts")
+    visits = skew_join(used, unknown, "npi", "left_semi")
     facets = {
         "name": F.col("provider_name"),
         "patient": F.col("patient_id"),
@@ -148,7 +149,8 @@ def check_registered_addresses(
         .when(F.col("matching_count") > 0, "confirmed")
         .otherwise("elsewhere")
     )
-    return providers.where("is_registered").drop("is_registered").withColumn("address_status", status)
+    registered = providers.where("is_registered").drop("is_registered")
+    return registered.withColumn("address_status", status)
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +171,7 @@ def provider_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_address_check(
     spark: SparkSession, data_dir: str, since: str = "2025-10-01"
 ) -> DataFrame:
-    """Whether providers have seen patients at their registered address since the UTC day `since`."""
+    """Whether providers have seen patients at their registered address from the day `since` on."""
     inputs = Inputs(spark, data_dir)
     recent = inputs.encounters().where(F.col("encounter_ts") >= F.lit(utc_midnight(since)))
     return check_registered_addresses(inputs.registry(), recent, inputs.abbreviations())

@@ -25,7 +25,10 @@ def explain_site_values(records: DataFrame) -> DataFrame:
         site_offers(site_spellings(records))
         .unpivot([SITE, "last_seen_source"], list(SITE_COLUMNS), "field_name", "value")
         .groupBy(SITE, "field_name", "value")
-        .agg(F.max(from_registry).alias("in_registry"), F.max(~from_registry).alias("in_encounters"))
+        .agg(
+            F.max(from_registry).alias("in_registry"),
+            F.max(~from_registry).alias("in_encounters"),
+        )
     )
     is_value = F.isnotnull("value")
     return values.groupBy(SITE, "field_name").agg(

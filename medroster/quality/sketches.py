@@ -1,8 +1,5 @@
 """Estimates from mergeable summaries, for questions whose exact answer would shuffle every row."""
 
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +8,7 @@ from medroster.functions.dates import MICROS_PER_HOUR, micros_between, utc_month
 from medroster.functions.names import name_key_of
 from medroster.functions.npi import is_valid_npi
 from medroster.mastering.keys import SITE
+from medroster.operators.frequent import frequent_keys
 from medroster.sources.inputs import Inputs
 from medroster.sources.storage import job_folder, overwrite
 
@@ -23,9 +21,6 @@ LAG_QUANTILES = {"lag_p50": 0.5, "lag_p90": 0.9, "lag_p99": 0.99}
 # A quantile estimate is off by at most one rank in this many.
 QUANTILE_ACCURACY = 1_000
 
-# Frequent-item sketches are merged in this many groups before a single task merges those.
-MERGE_GROUPS = 64
-
 
 def monthly_patient_summaries(encounters: DataFrame) -> DataFrame:
     """Per provider, site and the whole, and per month of loading, a sketch of the patients seen."""
@@ -74,37 +69,6 @@ def arrival_lags(encounters: DataFrame) -> DataFrame:
     return summarize(site_id_of()).unionByName(summarize(F.lit(EVERYTHING)))
 
 
-def frequent_keys(rows: DataFrame, keys: Mapping[str, Column], one_in: int) -> DataFrame:
-    """Every non-null key that at least one in `one_in` rows holds, in one scan.
-
-    Only frequent-item sketches are shuffled. They never count too few, and they are sized to count
-    at most a third of the threshold too many.
-    """
-    # A sketch that tracks n items is off by at most 3.5 * 0.75 / n of the rows.
-    tracked = F.lit(math.ceil(3.5 * 0.75 * 3 * one_in))
-    partial = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.count("*").alias("rows"),
-        *[
-            F.call_function("approx_top_k_accumulate", key, tracked).alias(kind)
-            for kind, key in keys.items()
-        ],
-    )
-    merged = (
-        partial.unpivot("rows", list(keys), "key_type", "sketch")
-        .groupBy("key_type")
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        )
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    return (
-        merged.select("key_type", "rows", F.inline(top))
-        .where(F.isnotnull("item") & (F.col("count") * one_in >= F.col("rows")))
-        .select("key_type", F.col("item").alias("key_value"), F.col("count").alias("count_estimate"))
-    )
-
-
 def approx_patient_reach(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -115,11 +79,11 @@ def approx_patient_reach(
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each site takes to report encounters, to set lateness limits and find slow senders."""
+    """How long sites take to report encounters, to set lateness limits and find slow senders."""
     return arrival_lags(Inputs(spark, data_dir).encounters())
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, one_in: int = 2_000) -> DataFrame:
     """NPIs, sites and names so frequent that they are probably shared and unsafe to match on."""
     keys = {"npi": F.col("npi"), "site": site_id_of(), "name": name_key_of()}
-    return frequent_keys(Inputs(spark, data_dir).encounters(), keys, one_in)
+    return frequent_keys(Inputs(spark, data_dir).encounters(), keys, one_in).drop("share")

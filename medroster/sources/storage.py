@@ -51,7 +51,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """`write_table`, returning what is stored."""
     write_table(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    # Spark reads partition columns last.
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -96,6 +98,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the session's broadcast threshold admits `df`, going by `estimated_bytes`."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     return sorted(status.getPath().getName() for status in _list(spark, path))

@@ -3,11 +3,12 @@
 Each batch goes to a new `version=N` folder and becomes visible when an empty marker file is added
 to `_commits`. A job that stops midway therefore leaves the table as it was, and a batch that is
 offered again is recognised by its id. A table has one writer at a time. Old versions are never
-deleted here; those before the newest `full` one can be expired once no reader needs them.
+deleted here; those that a compaction has replaced can be expired once no reader needs them.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -18,6 +19,8 @@ from pyspark.sql.types import IntegerType, StructType
 from medroster.operators.joins import null_safe_join
 from medroster.sources.storage import (
     count_names,
+    estimated_bytes,
+    fits_broadcast,
     list_names,
     read_note,
     temporary_table,
@@ -29,12 +32,17 @@ BatchId = str | int
 
 
 class Commit(NamedTuple):
-    """A committed folder: the rows of one `batch`, or a `full` copy of the table after it."""
+    """A committed folder. It stands for all versions from `since` on, up to its own."""
 
     version: int
-    kind: str
+    since: int
     batch_id: str
 
+    @property
+    def is_compaction(self) -> bool:
+        """Whether the folder replaces earlier ones, rather than holding a batch's own rows."""
+        return self.since < self.version
+
 
 class CommitLog:
     """The marker files of a folder, which one listing reads."""
@@ -50,15 +58,15 @@ class CommitLog:
         if count_names(self.spark, self.path) != len(self._markers):
             self._markers = list_names(self.spark, self.path)
         fields = [name.split("-", 2) for name in self._markers]
-        return [Commit(int(version), kind, unquote(batch)) for version, kind, batch in fields]
+        return [Commit(int(number), int(since), unquote(batch)) for number, since, batch in fields]
 
     def next_version(self) -> int:
         """The version that the next commit gets."""
         return max((commit.version for commit in self.read()), default=0) + 1
 
-    def add(self, version: int, kind: str, batch_id: BatchId) -> None:
-        """Make a version visible."""
-        marker = f"{version:010}-{kind}-{quote(str(batch_id), safe='')}"
+    def add(self, version: int, batch_id: BatchId, since: int | None = None) -> None:
+        """Make a version visible, in place of those from `since` on if that is given."""
+        marker = f"{version:010}-{since or version}-{quote(str(batch_id), safe='')}"
         write_note(self.spark, f"{self.path}/{marker}")
         self._markers.append(marker)
 
@@ -83,20 +91,21 @@ class AppendTable:
     def append(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Commit the rows of a batch, unless that has been done before."""
         if not self.has(batch_id):
-            self._commit(batch_id, "batch", rows)
+            self._commit(batch_id, rows)
 
     def batch(self, batch_id: BatchId) -> DataFrame:
         """The rows that one batch wrote, which is its change feed."""
-        commits = [c for c in self.log.read() if (c.kind, c.batch_id) == ("batch", str(batch_id))]
-        return self._scan(commits).drop("version")
+        commits = [commit for commit in self.log.read() if commit.batch_id == str(batch_id)]
+        return self._scan([c for c in commits if not c.is_compaction]).drop("version")
 
     def read(self, as_of: BatchId | None = None) -> DataFrame:
         """The current rows, or the rows as they were after the batch `as_of`."""
         return self._scan(self._live_commits(as_of)).drop("version")
 
     def partitions_of(self, wanted: DataFrame) -> DataFrame:
-        """The rows of those partitions whose value occurs in the same column of `wanted`."""
-        return self.read().where(self._in_partitions(wanted))
+        """The rows of at least those partitions whose value occurs in `wanted`."""
+        rows = self.read()
+        return rows if fits_broadcast(rows) else rows.where(self._in_partitions(wanted))
 
     def _in_partitions(self, wanted: DataFrame) -> Column:
         if self.partition_by not in wanted.columns:
@@ -110,15 +119,18 @@ class AppendTable:
         if as_of is not None:
             last = max((c.version for c in commits if c.batch_id == str(as_of)), default=0)
             commits = [commit for commit in commits if commit.version <= last]
-        start = max((c.version for c in commits if c.kind == "full"), default=0)
-        return [commit for commit in commits if commit.version >= start]
+        live = []
+        for commit in reversed(commits):
+            if not live or commit.version < live[-1].since:
+                live.append(commit)
+        return live[::-1]
 
-    def _commit(self, batch_id: BatchId, kind: str, rows: DataFrame) -> None:
+    def _commit(self, batch_id: BatchId, rows: DataFrame, since: int | None = None) -> None:
         version = self.log.next_version()
         folder = f"{self.path}/version={version}"
         write_table(rows, folder, [self.partition_by] if self.partition_by else [])
         write_note(self.spark, f"{folder}/_schema.json", rows.schema.json())
-        self.log.add(version, kind, batch_id)
+        self.log.add(version, batch_id, since)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
@@ -127,7 +139,7 @@ class AppendTable:
         stored = read_note(self.spark, f"{folders[-1]}/_schema.json")
         schema = StructType.fromJson(json.loads(stored)).add("version", IntegerType())
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.select(*schema.names)
+        return rows.select(*schema.names) if self.partition_by else rows
 
 
 class KeyedTable(AppendTable):
@@ -143,57 +155,65 @@ class KeyedTable(AppendTable):
         self.keys = list(keys)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted` on all key columns that it has."""
-        return self._matching(self._distinct_keys(wanted)).drop("version")
+        """The current rows that agree with a row of `wanted` on all key columns that it has.
+
+        If `wanted` has few keys, adaptive execution sends those to the table, which stays put.
+        """
+        keys = wanted.select(*[key for key in self.keys if key in wanted.columns]).distinct()
+        commits = self._live_commits()
+        rows = self._scan(commits).where(self._in_partitions(keys))
+        return self._current(null_safe_join(rows, keys, keys.columns, "left_semi"), commits)
+
+    @contextmanager
+    def beside(
+        self, batch: DataFrame, on: Sequence[str] = ()
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """A batch, and at least those current rows that share its key, or the part `on` of it.
+
+        A small table is taken whole. A large one is looked up, for which the batch is staged so
+        that it is computed only once.
+        """
+        commits = self._live_commits()
+        rows = self._scan(commits)
+        if fits_broadcast(rows):
+            yield batch, self._current(rows, commits)
+            return
+        with temporary_table(batch) as staged:
+            yield staged, self.lookup(staged.select(*(on or self.keys)))
 
     def insert_unseen(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Append those of `rows`, which hold each key once, whose key is not stored yet."""
         if self.has(batch_id) or not self.exists():
             self.append(batch_id, rows)
             return
-        with temporary_table(rows) as offered:
-            known = self._matching(offered.select(*self.keys)).select(*self.keys)
+        with self.beside(rows) as (offered, stored):
+            known = stored.select(*self.keys)
             self.append(batch_id, null_safe_join(offered, known, self.keys, "left_anti"))
 
-    def _distinct_keys(self, wanted: DataFrame) -> DataFrame:
-        return wanted.select(*[key for key in self.keys if key in wanted.columns]).distinct()
-
-    def _matching(self, keys: DataFrame) -> DataFrame:
-        """Every stored version of the distinct `keys`. If those are few, the table stays put."""
-        rows = self._scan(self._live_commits()).where(self._in_partitions(keys))
-        return null_safe_join(rows, keys, keys.columns, "left_semi")
+    def _current(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        """The current ones among rows that were scanned from `commits`."""
+        return rows.drop("version")
 
 
 class UpsertTable(KeyedTable):
     """A table with one row per key that later batches can replace.
 
-    A batch writes only the rows that it changes, and readers take each key's newest row. Every
-    `compact_every` batches the table is rewritten in full, which bounds what a reader has to merge.
+    A batch writes only the rows that it changes, and readers take each key's newest row. To bound
+    what they have to merge, the newest folders are compacted once there are over `max_folders`.
     """
 
-    compact_every = 16
+    max_folders = 16
 
     def read(self, as_of: BatchId | None = None) -> DataFrame:
         """The current rows, or the rows as they were after the batch `as_of`."""
-        commits = self._live_commits(as_of)
-        base = self._scan(commits[:1]).drop("version")
-        if len(commits) == 1:
-            return base
-        # Only the changed rows are ranked; the bulk of the table just passes an anti-join.
-        changes = self._scan(commits[1:])
-        unchanged = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(self._newest(changes, len(commits) - 1))
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted` on all key columns that it has."""
-        return self._current(self._distinct_keys(wanted))
+        return self._merged(self._live_commits(as_of))
 
     def upsert(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Insert or replace `rows`, which hold each key once. A repeated batch changes nothing."""
         self.append(batch_id, rows)
         commits = self._live_commits()
-        if len(commits) > self.compact_every:
-            self._commit(commits[-1].batch_id, "full", self.read())
+        if len(commits) > self.max_folders:
+            self._compact(commits)
 
     def merge(self, batch_id: BatchId, partials: DataFrame, combine: Sequence[Column]) -> None:
         """Fold partial rows into the stored rows of their keys and write those that change.
@@ -206,20 +226,36 @@ class UpsertTable(KeyedTable):
             self.upsert(batch_id, incoming)
             return
         values = F.struct(*[name for name in incoming.columns if name not in self.keys])
-        with temporary_table(incoming) as offered:
-            stored = self._current(offered.select(*self.keys)).withColumn("_stored", values)
+        with self.beside(incoming) as (offered, stored):
             merged = (
-                stored.unionByName(offered, allowMissingColumns=True)
+                offered.unionByName(stored.withColumn("_stored", values), allowMissingColumns=True)
                 .groupBy(*self.keys)
                 .agg(*combine, F.max("_stored").alias("_stored"))
             )
             self.upsert(batch_id, merged.where(~F.equal_null("_stored", values)).drop("_stored"))
 
-    def _current(self, keys: DataFrame) -> DataFrame:
-        return self._newest(self._matching(keys), len(self._live_commits()))
+    def _compact(self, commits: Sequence[Commit]) -> None:
+        """Merge the newest folders, back to the first that is over twice as large as they are.
+
+        A large table is thus rewritten only when its changes have grown to half its size.
+        """
+        sizes = [estimated_bytes(self._scan([commit])) for commit in commits]
+        first = len(commits) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        self._commit(commits[-1].batch_id, self._merged(commits[first:]), commits[first].since)
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        base = self._scan(commits[:1]).drop("version")
+        if len(commits) == 1:
+            return base
+        # Only the changed rows are ranked; the bulk of the table just passes an anti-join.
+        changes = self._scan(commits[1:])
+        unchanged = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(self._current(changes, commits[1:]))
 
-    def _newest(self, rows: DataFrame, versions: int) -> DataFrame:
-        if versions > 1:
+    def _current(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
+        if len(commits) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.drop("_age", "version")

@@ -66,7 +66,12 @@ class VisitDeduplicator(StreamJob):
 
     def writer(self, encounters: DataFrame) -> DataStreamWriter:
         reports = encounters.select(
-            "patient_id", "npi", site_id_of(), "encounter_ts", utc_month("encounter_ts"), "ingest_ts"
+            "patient_id",
+            "npi",
+            site_id_of(),
+            "encounter_ts",
+            utc_month("encounter_ts"),
+            "ingest_ts",
         )
         return reports.toDF(*self.visits.keys, "ingest_ts").writeStream.foreachBatch(self._store)
 

@@ -9,14 +9,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from medroster.sources.tables import UpsertTable
 
-# Used unless the session says otherwise. RocksDB keeps state off the heap, and no job here emits
-# anything in a batch without data.
+# The settings below apply to a job's own query only, and only where the session does not set them.
 STREAM_SETTINGS = {
+    # No job here emits anything in a batch without data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # No job adds classes of its own, so a restarted query can reuse the code compiled before.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# For a job whose state grows with the data: RocksDB keeps it off the heap.
+LARGE_STATE_SETTINGS = {
+    **STREAM_SETTINGS,
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -27,6 +34,8 @@ class StreamJob(ABC):
     committed, so every row counts exactly once. Tables and checkpoint must be kept together.
     """
 
+    settings = STREAM_SETTINGS
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -43,12 +52,12 @@ class StreamJob(ABC):
         """Resume from the checkpoint: run `every` interval, or else until nothing is waiting."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(streams[0].sparkSession, STREAM_SETTINGS):
+        with _defaults(streams[0].sparkSession, self.settings):
             return writer.trigger(**trigger).start()
 
 
 def upsert_updates(aggregate: DataFrame, table: UpsertTable) -> DataStreamWriter:
-    """A sink for a streaming aggregate: the rows that each batch changes replace the stored ones."""
+    """A sink for a streaming aggregate: the rows that a batch changes replace the stored ones."""
 
     def store(updates: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):

@@ -24,13 +24,15 @@ from medroster.session import side_by_side
 from medroster.sources.inputs import Inputs
 from medroster.sources.storage import job_folder, overwrite, temporary_table
 from medroster.sources.tables import KeyedTable, UpsertTable
-from medroster.streaming.job import StreamJob, upsert_updates
+from medroster.streaming.job import LARGE_STATE_SETTINGS, StreamJob, upsert_updates
 from medroster.streaming.replay import replay
 
 
 class CurrentRegistry(StreamJob):
     """Keeps each provider's newest registry record, in whatever order the deliveries come."""
 
+    settings = LARGE_STATE_SETTINGS
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.providers = UpsertTable(spark, f"{folder}/current_registry", [NPI])

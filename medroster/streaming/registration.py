@@ -1,5 +1,7 @@
 """Following up on encounters that arrive before the registry's record of their provider."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from medroster.mastering.keys import NPI, SITE
 from medroster.operators.joins import skew_join
 from medroster.session import side_by_side
 from medroster.sources.inputs import Inputs
-from medroster.sources.storage import job_folder, temporary_table
+from medroster.sources.storage import job_folder
 from medroster.sources.tables import AppendTable, KeyedTable, UpsertTable
 from medroster.streaming.job import StreamJob
 from medroster.streaming.replay import replay
@@ -45,32 +47,29 @@ class RegistrationCases(StreamJob):
         return self.cases.read().where(F.col("waiting_encounters") > 0)
 
     def _store(self, arrivals: DataFrame, batch_id: int) -> None:
+        listed = arrivals.where("from_registry").withColumnRenamed("ingest_ts", "registered_ts")
+        self.registrations.merge(batch_id, listed, [F.min("registered_ts").alias("registered_ts")])
+
         waits = F.isnull("registered_ts") | (F.col("registered_ts") > F.col("ingest_ts"))
-        with temporary_table(arrivals.groupBy(*arrivals.columns).count()) as loads:
-            self.registrations.merge(
-                batch_id,
-                loads.where("from_registry").withColumnRenamed("ingest_ts", "registered_ts"),
-                [F.min("registered_ts").alias("registered_ts")],
-            )
-            seen = self._with_registration(loads.where(~F.col("from_registry")))
+        loads = arrivals.where(~F.col("from_registry")).groupBy(NPI, "ingest_ts").count()
+        with self._with_registration(loads) as seen:
             self.waiting.merge(batch_id, seen.where(waits), [F.sum("count").alias("count")])
 
-        changed = [table.batch(batch_id).select(NPI) for table in (self.registrations, self.waiting)]
-        with temporary_table(self.waiting.lookup(DataFrame.union(*changed))) as waiting:
-            status = F.when(F.isnull(F.min("registered_ts")), "open").otherwise("closed")
-            cases = self._with_registration(waiting).groupBy(NPI)
-            self.cases.upsert(
-                batch_id,
-                cases.agg(
-                    F.min(F.when(waits, F.col("ingest_ts"))).alias("opened_ts"),
-                    F.min("registered_ts").alias("registered_ts"),
-                    total("count", waits).alias("waiting_encounters"),
-                    status.alias("case_status"),
-                ),
+        changed = [t.batch(batch_id).select(NPI) for t in (self.registrations, self.waiting)]
+        status = F.when(F.isnull(F.min("registered_ts")), "open").otherwise("closed")
+        with self._with_registration(self.waiting.lookup(DataFrame.union(*changed))) as waiting:
+            cases = waiting.groupBy(NPI).agg(
+                F.min(F.when(waits, F.col("ingest_ts"))).alias("opened_ts"),
+                F.min("registered_ts").alias("registered_ts"),
+                total("count", waits).alias("waiting_encounters"),
+                status.alias("case_status"),
             )
+            self.cases.upsert(batch_id, cases)
 
-    def _with_registration(self, loads: DataFrame) -> DataFrame:
-        return skew_join(loads, self.registrations.lookup(loads), NPI, "left")
+    @contextmanager
+    def _with_registration(self, loads: DataFrame) -> Iterator[DataFrame]:
+        with self.registrations.beside(loads) as (batch, registrations):
+            yield skew_join(batch, registrations, NPI, "left")
 
 
 class RecheckList(StreamJob):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from medroster.operators.joins import HOT_KEY_MIN_BYTES_SETTING
+from medroster.operators.frequent import HOT_KEY_MIN_BYTES_SETTING
 from medroster.session import build_session
 from tests import samples
 

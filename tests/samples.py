@@ -69,7 +69,9 @@ def listing(npi, name=None, place=None, ingest="2025-01-06", specialty=None, sit
     return dict(zip(SCHEMAS["registry"], values))
 
 
-def visit(npi, name=None, place=None, ingest="2025-03-01", patient="P1", site=None, ts=None) -> dict:
+def visit(
+    npi, name=None, place=None, ingest="2025-03-01", patient="P1", site=None, ts=None
+) -> dict:
     when = at(ts or ingest)
     values = (patient, npi, name, site, place, when, "InternalPatientSystem", None, at(ingest))
     return dict(zip(SCHEMAS["encounters"], values))

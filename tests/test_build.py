@@ -115,7 +115,8 @@ def test_csv_gives_back_every_text_to_spark_and_to_other_readers(spark, tmp_path
     texts = ["", " a ", "a\rb", "a\r\nb", "\n", '"', '""', "\\", '\\"', "a,b", "#x", "\t", "007"]
     texts += ["é𝒜", "\\N", "null", "x" * 50_000]
     rows = [(text, text) for text in texts]
-    write_csv(small_frame(spark, [*rows, (None, "a"), ("a", None)], "a string, b string").coalesce(1), str(tmp_path))
+    frame = small_frame(spark, [*rows, (None, "a"), ("a", None)], "a string, b string")
+    write_csv(frame.coalesce(1), str(tmp_path))
     assert read_csv(spark, str(tmp_path), ["a", "b"]).collect() == [*rows, (None, "a"), ("a", None)]
     with next(tmp_path.glob("*.csv")).open(newline="", encoding="utf-8") as file:
         assert list(map(tuple, csv.reader(file)))[:-2] == [("a", "b"), *rows]

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from medroster.matching.sites import approx_similar_sites
+from medroster.operators.frequent import frequent_keys
 from medroster.quality.sketches import (
     LAG_QUANTILES,
     approx_arrival_lag,
     approx_heavy_keys,
     approx_patient_reach,
-    frequent_keys,
     monthly_patient_summaries,
     patient_reach,
 )
@@ -41,7 +41,7 @@ def test_patient_reach(spark, data_dir):
                  FROM records)
            WHERE patient_id IS NOT NULL AND id IS NOT NULL GROUP BY ALL""",
     )
-    found = {row[:3]: row.patient_estimate for row in approx_patient_reach(spark, data_dir).collect()}
+    found = {row[:3]: row[3] for row in approx_patient_reach(spark, data_dir).collect()}
     assert set(found) == {row[:3] for row in exact}
     assert all(found[row[:3]] == pytest.approx(row[3], rel=0.05) for row in exact)
 

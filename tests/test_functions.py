@@ -25,7 +25,8 @@ def evaluate(spark, column, values, data_type="string"):
 
 
 def site_ids(spark, addresses):
-    return [row[0] for row in small_frame(spark, addresses, ADDRESS_DDL).select(site_id_of()).collect()]
+    frame = small_frame(spark, addresses, ADDRESS_DDL)
+    return [row[0] for row in frame.select(site_id_of()).collect()]
 
 
 def test_whitespace_is_what_python_strips():
@@ -72,7 +73,8 @@ def test_site_id_matches_python_on_random_text(spark):
 
 
 def test_standard_address_abbreviates_whole_words_of_street_lines_once(spark):
-    raw = small_frame(spark, [(" 1\xa0north,Streetly  Street.", " . ", "North", "q.x", "")], ADDRESS_DDL)
+    address = (" 1\xa0north,Streetly  Street.", " . ", "North", "q.x", "")
+    raw = small_frame(spark, [address], ADDRESS_DDL)
     chained = {**ABBREVIATIONS, "ST": "SAINT"}
     assert raw.withColumns(standard_address(chained)).first() == (
         "1 N STREETLY ST", None, "NORTH", "Q X", None,
@@ -119,7 +121,8 @@ def test_timestamps_are_read_the_same_in_any_session_zone(cluster):
 
 def test_dates_are_utc_in_any_session_zone(cluster):
     instants = [at("2025-03-01"), at("2025-02-28 23:59:59.999999"), at("1969-12-31 23:59:59"), None]
-    assert evaluate(cluster, F.array(utc_date("value"), utc_month("value")), instants, "timestamp") == [
+    day_and_month = F.array(utc_date("value"), utc_month("value"))
+    assert evaluate(cluster, day_and_month, instants, "timestamp") == [
         [date(2025, 3, 1), date(2025, 3, 1)],
         [date(2025, 2, 28), date(2025, 2, 1)],
         [date(1969, 12, 31), date(1969, 12, 1)],

@@ -58,7 +58,8 @@ def test_match_models(spark, generated_dir, tmp_path, job, table, min_auc, min_a
     reviews = read_rows(generated_dir, table)
     test = [r for r in reviews if r["is_match"] is not None and r["queued_ts"] >= CUTOFF]
     assert len(scored) == len(reviews)
-    assert {r["review_id"] for r in test} == {k for k, r in scored.items() if r.data_split == "test"}
+    tested = {review_id for review_id, row in scored.items() if row.data_split == "test"}
+    assert tested == {r["review_id"] for r in test}
 
     auc = roc_auc([scored[r["review_id"]].match_score for r in test], [r["is_match"] for r in test])
     accuracy = np.mean([scored[r["review_id"]].predicted_match == r["is_match"] for r in test])
@@ -86,7 +87,8 @@ def test_unsupervised_linkage_ranks_matches_without_seeing_labels(spark, generat
     found = {row[0]: row[1] for row in unsupervised_linkage(spark, blind_dir).collect()}
     assert {row[0]: row[1] for row in unsupervised_linkage(spark, generated_dir).collect()} == found
     decided = [row for row in read_rows(generated_dir, table) if row["is_match"] is not None]
-    assert roc_auc([found[r["review_id"]] for r in decided], [r["is_match"] for r in decided]) > 0.87
+    scores = [found[r["review_id"]] for r in decided]
+    assert roc_auc(scores, [r["is_match"] for r in decided]) > 0.87
 
 
 def test_unsupervised_fit_recovers_the_share_of_matches_and_the_weights(spark, tmp_path):
@@ -104,7 +106,8 @@ def test_unsupervised_fit_recovers_the_share_of_matches_and_the_weights(spark, t
 
 
 def test_one_class_and_unseen_levels_still_give_probabilities(spark):
-    model = fit_supervised(small_frame(spark, [("same", True)] * 9, "a string, y boolean"), ["a"], "y")
+    train = small_frame(spark, [("same", True)] * 9, "a string, y boolean")
+    model = fit_supervised(train, ["a"], "y")
     pairs = small_frame(spark, [("same",), ("never seen",), (None,)], "a string")
     same, unseen, missing = [row[0] for row in pairs.select(model.probability()).collect()]
     assert 0 < missing == unseen < same < 1
@@ -117,7 +120,8 @@ def test_specialty_model(spark, generated_dir, tmp_path):
     test = [row for row in found if row.data_split == "test"]
     accuracy = np.mean([row.predicted_specialty == row.known_specialty for row in test])
     assert accuracy >= 0.4
-    assert spark.read.parquet(str(tmp_path / "quality")).first() == pytest.approx((len(test), accuracy))
+    reported = spark.read.parquet(str(tmp_path / "quality")).first()
+    assert reported == pytest.approx((len(test), accuracy))
 
     tested = {row.provider_npi for row in test}
     other_dir = altered(
@@ -141,7 +145,8 @@ def test_missing_npi_model(spark, generated_dir, tmp_path):
     predicted = {row[:2]: row.predicted_npi for row in found}
     accuracy = np.mean([predicted[r.provider_name, r.practice_site_id] == r.npi for r in test])
     assert accuracy >= 0.93
-    assert spark.read.parquet(str(tmp_path / "quality")).first() == pytest.approx((len(test), accuracy))
+    reported = spark.read.parquet(str(tmp_path / "quality")).first()
+    assert reported == pytest.approx((len(test), accuracy))
 
     other_dir = altered(
         generated_dir,
@@ -201,7 +206,8 @@ def test_learned_mastering_gives_hidden_npis_back(spark, generated_dir, tmp_path
         hidden[len(hidden) + 1] = row["treating_provider_npi"]
         return {"treating_provider_npi": None, "treating_provider_name": marked}
 
-    found = probabilistic_mastering(spark, altered(generated_dir, tmp_path, "encounters", hide_some))
+    data_dir = altered(generated_dir, tmp_path, "encounters", hide_some)
+    found = probabilistic_mastering(spark, data_dir)
     mentions = found.where("entity_type = 'provider'").collect()
     npi_of = {row.entity_id: row.provider_npi for row in mentions if row.provider_npi}
     assert len(npi_of) == len({row.provider_npi for row in mentions if row.provider_npi})

@@ -15,7 +15,7 @@ def test_rare_spellings_are_corrected_and_real_differences_are_not(spark, tmp_pa
         (address("12 n. elmwood st., suite 4"), line, town, None, "deliverable"),
         ({**usual, "postal_code": "012345678"}, line, f"{town}-5678", None, "deliverable"),
         ({**usual, "line1": "12 N Elmwod St"}, line, town, "street_name", "corrected"),
-        ({**usual, "line1": "12 N Elmwood Sy"}, line, town, "street_name,street_suffix", "corrected"),
+        (address("12 N Elmwood Sy", "Ste 4"), line, town, "street_name,street_suffix", "corrected"),
         ({**usual, "postal_code": "1234"}, line, town, "zip5", "corrected"),
         ({**usual, "city": "Marnow", "state": None}, line, town, "city,state", "corrected"),
         (address("12 S Elmwood St"), "12 S ELMWOOD ST", town, None, "deliverable"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from medroster.operators.communities import find_communities
 from medroster.operators.components import connected_components
-from medroster.operators.edit_join import closest_unique, edit_distance_join
+from medroster.operators.edit_join import closest_unique, edit_distance_join, nearest_text
+from medroster.operators.frequent import HOT_KEY_SHARE_SETTING
 from medroster.operators.joins import skew_join
 from medroster.operators.pagerank import pagerank
 from medroster.operators.sequence import with_previous
@@ -41,11 +42,23 @@ def test_salted_join_spreads_identical_rows_of_a_hot_key(cluster, hot_key):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key).cast("bigint")).otherwise(F.col("id"))
     facts = cluster.range(0, 60_000, numPartitions=96).select(key.alias("key"))
     joined = skew_join(facts, facts.groupBy("key").count(), "key", "left")
-    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count")).collect()]
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count"))
+    per_task = [row[1] for row in tasks.collect()]
     assert sum(per_task) == 60_000
     assert max(per_task) < 60_000 / 6
 
 
+def test_join_is_salted_only_for_a_hot_key_that_has_to_be_shuffled(cluster):
+    def is_salted(facts):
+        joined = skew_join(facts, cluster.range(10).withColumn("n", F.col("id")), "id")
+        return "_salt" in joined._jdf.queryExecution().analyzed().toString()
+
+    even, skewed = cluster.range(5_000), cluster.range(5_000).selectExpr("least(id, 7) AS id")
+    assert is_salted(skewed) and not is_salted(even)
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
+    assert not is_salted(skewed)
+
+
 def test_salted_join_refuses_joins_that_would_repeat_lookup_rows(spark):
     with pytest.raises(ValueError, match="full"):
         skew_join(spark.range(1), spark.range(1), "id", "full")
@@ -106,11 +119,46 @@ def test_edit_distance_join_finds_exactly_the_close_pairs(spark, edits, direct_l
     assert rows(found) == Counter(pair for pair in measured if pair[-1] <= edits)
 
 
+@pytest.mark.parametrize("direct_limit", [1000, 10])
+def test_nearest_text_is_exact_at_any_distance(spark, direct_limit):
+    rng = random.Random(10)
+    alphabet = "ABCDEFGHIKLMNOPRSTÉ𝒜 \n"
+
+    def text(length):
+        return "".join(rng.choices(alphabet, k=length))
+
+    def mutate(stem, edits):
+        for _ in range(edits):
+            i = rng.randrange(len(stem) + 1)
+            stem = stem[:i] + text(rng.randrange(2)) + stem[i + rng.randrange(2) :]
+        return stem
+
+    stems = [text(rng.randrange(8, 24)) for _ in range(30)]
+    right = {("crowded", mutate(stem, 2)) for stem in stems * 2} | {("quiet", "A"), ("quiet", "B")}
+    left = {("crowded", mutate(stem, edits)) for stem in stems for edits in (1, 5, 9, 14)}
+    left |= {("crowded", ""), ("crowded", text(90)), ("quiet", "C"), ("unlisted", "A")}
+    found = nearest_text(
+        small_frame(spark, sorted(left), "block string, a string"),
+        small_frame(spark, sorted(right), "block string, b string"),
+        ["block"],
+        ("a", "b"),
+        direct_limit,
+    )
+    expected = [
+        (block, a, *min((levenshtein(a, b), b) for other, b in right if other == block))
+        for block, a in left
+        if block != "unlisted"
+    ]
+    assert {row[2] for row in expected} >= set(range(1, 10))
+    assert rows(found) == Counter(expected)
+
+
 def test_closest_unique_drops_ties_between_different_candidates(spark):
     pairs = [("won", "x", 1), ("won", "y", 2), ("tie", "x", 1), ("tie", "y", 1), ("tie", "z", 2)]
     pairs += [("twice", "x", 0), ("twice", "x", 0)]
     frame = small_frame(spark, pairs, "key string, candidate string, distance int")
-    assert set(rows(closest_unique(frame, ["key"], "candidate"))) == {("won", "x", 1), ("twice", "x", 0)}
+    found = closest_unique(frame, ["key"], "candidate")
+    assert set(rows(found)) == {("won", "x", 1), ("twice", "x", 0)}
 
 
 @pytest.mark.parametrize("direct_limit", [1000, 1])
@@ -163,10 +211,13 @@ def test_planted_communities_are_found_despite_a_hub_and_noise(spark):
     assert len(set.union(*found)) == len(groups)
 
 
-def test_previous_row_is_found_across_periods(spark):
+@pytest.mark.parametrize("hot_above_one_in", [1, 10, 1000], ids=["none", "one", "all"])
+def test_previous_row_is_found_across_periods_whichever_keys_are_hot(cluster, hot_above_one_in):
+    cluster.conf.set(HOT_KEY_SHARE_SETTING, str(hot_above_one_in))
     rng = random.Random(7)
     times = {"busy": sorted(rng.sample(range(500), 200)), "sparse": [3, 250, 499], "once": [7]}
-    frame = small_frame(spark, [(k, t) for k, ts in times.items() for t in ts], "key string, t int")
+    events = [(k, t) for k, ts in times.items() for t in ts]
+    frame = small_frame(cluster, events, "key string, t int")
     found = with_previous(frame, "key", ["t"], F.floor(F.col("t") / 10))
     expected = [(k, t, before) for k, ts in times.items() for before, t in pairwise([None, *ts])]
     assert rows(found.select("key", "t", "previous.t")) == Counter(expected)

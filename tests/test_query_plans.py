@@ -46,7 +46,8 @@ def test_providers_read_no_address(inputs):
 
 def test_an_increment_skips_earlier_loads_at_the_scan(inputs):
     _, increment = split_loads(inputs.records(), "2025-10-01")
-    assert len(re.findall(r"PushedFilters: \[.*GreaterThanOrEqual\(ingest_ts", plan_of(increment))) == 2
+    pushed = re.findall(r"PushedFilters: \[.*GreaterThanOrEqual\(ingest_ts", plan_of(increment))
+    assert len(pushed) == 2
 
 
 def test_fallback_linking_scans_encounters_once(inputs):
@@ -63,9 +64,12 @@ def test_filters_do_not_repeat_costly_expressions(inputs):
     assert standard._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 5
 
 
-def test_the_view_broadcasts_nothing_but_its_hot_keys(inputs, tmp_path):
+def test_addresses_are_standardized_per_spelling_not_per_record(inputs):
+    plan = plan_of(standardize(inputs.encounters(), ABBREVIATIONS))
+    assert "regexp_replace(" not in plan.partition("Exchange")[2]
+
+
+def test_the_view_salts_both_joins_and_forces_no_broadcast(inputs, tmp_path):
     plan = plan_of(derive_gold(write_silver(inputs.records(), str(tmp_path)), "gold_view"))
-    broadcasts = re.findall(r"BroadcastHashJoin .*", plan)
-    assert broadcasts and all("_key_hash" in join for join in broadcasts)
     assert len(re.findall(r"SortMergeJoin \[.*_salt", plan)) == 2
-    assert not re.search("CartesianProduct|NestedLoop", plan)
+    assert not re.search("Broadcast|CartesianProduct|NestedLoop", plan)

@@ -18,6 +18,8 @@ from medroster.specs import expand
 from tests.comparison import connect, differences, spark_rows
 from tests.samples import NPIS, address, listing, visit, write_tables
 
+UUID_FORM = r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+
 
 def counts(spark, *rows):
     return small_frame(spark, rows, "key string, n bigint")
@@ -27,9 +29,15 @@ def add(table, batch_id, *rows):
     table.merge(batch_id, counts(table.spark, *rows), [F.sum("n").alias("n")])
 
 
+@pytest.fixture(params=["spark", "cluster"])
+def session(request):
+    """A session that takes small stored tables whole, and one that looks rows up in them."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
-def table(spark, tmp_path):
-    return UpsertTable(spark, str(tmp_path / "table"), ["key"])
+def table(session, tmp_path):
+    return UpsertTable(session, str(tmp_path / "table"), ["key"])
 
 
 def test_merge_writes_only_changes_and_ignores_a_replay(table):
@@ -43,8 +51,9 @@ def test_merge_writes_only_changes_and_ignores_a_replay(table):
 
 def test_a_batch_that_stops_midway_leaves_the_table_as_it_was(spark, table):
     add(table, 1, ("a", 1))
+    failing = spark.range(1).selectExpr("'a' AS key", "bigint(raise_error('lost')) AS n")
     with pytest.raises(PySparkException):
-        table.upsert(2, spark.range(1).select(F.lit("a").alias("key"), F.raise_error("lost").cast("bigint").alias("n")))
+        table.upsert(2, failing)
     counts(spark, ("half written", 9)).write.mode("append").parquet(f"{table.path}/version=2")
     assert dict(table.read().collect()) == {"a": 1}
     add(table, 2, ("a", 1))
@@ -52,22 +61,35 @@ def test_a_batch_that_stops_midway_leaves_the_table_as_it_was(spark, table):
 
 
 def test_compaction_keeps_rows_history_and_batch_ids(table):
-    table.compact_every = 2
+    table.max_folders = 2
     for batch in range(4):
         add(table, batch, ("all", 1), (f"k{batch}", 1))
     add(table, 0, ("all", 1))
-    assert [commit.kind for commit in table.log.read()].count("full") == 1
+    assert sum(commit.is_compaction for commit in table.log.read()) == 1
     assert dict(table.read().collect()) == {"all": 4, "k0": 1, "k1": 1, "k2": 1, "k3": 1}
     assert dict(table.read(as_of=1).collect()) == {"all": 2, "k0": 1, "k1": 1}
     assert dict(table.batch(2).collect()) == {"all": 3, "k2": 1}
 
 
-def test_lookup_reads_only_the_partitions_that_it_needs(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key", "month"], "month")
+def test_compaction_of_small_changes_leaves_a_large_table_alone(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    table.max_folders = 2
+    table.upsert("load", spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
+    for batch in range(3):
+        add(table, batch, ("7", 1), (f"k{batch}", 1))
+    assert [commit.since for commit in table.log.read() if commit.is_compaction] == [2, 2]
+    loaded = {str(number): number for number in range(20_000)}
+    reopened = UpsertTable(spark, table.path, ["key"])
+    assert dict(reopened.read().collect()) == {**loaded, "7": 10, "k0": 1, "k1": 1, "k2": 1}
+    assert reopened.lookup(counts(spark, ("7", 0))).collect() == [("7", 10)]
+
+
+def test_lookup_reads_only_the_partitions_that_it_needs(cluster, tmp_path):
+    table = KeyedTable(cluster, str(tmp_path), ["key", "month"], "month")
     march, april = date(2025, 3, 1), date(2025, 4, 1)
 
     def keys(*rows):
-        return small_frame(spark, rows, "key string, month date")
+        return small_frame(cluster, rows, "key string, month date")
 
     table.insert_unseen(1, keys(("a", march), ("a", april), ("a", None)))
     for file in tmp_path.glob("version=1/month=2025-03-01/*.parquet"):
@@ -81,7 +103,7 @@ def test_reading_before_the_first_commit_says_so(table):
         table.read()
 
 
-def test_intermediate_results_go_to_the_shared_folder_and_temporary_ones_are_removed(spark, tmp_path):
+def test_steps_go_to_the_shared_folder_and_temporary_ones_are_removed(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
@@ -112,9 +134,9 @@ def test_a_registry_value_displaces_a_smaller_encounter_value_but_not_the_revers
     assert names == ["Abe Clinic", "Zed Clinic", "Zed Clinic"]
 
 
-def test_history_is_the_same_however_deliveries_are_ordered_or_repeated(spark, awkward_dir, tmp_path):
-    registry = Inputs(spark, awkward_dir).registry()
-    store = ProviderHistory(spark, str(tmp_path))
+def test_history_ignores_the_order_and_repeats_of_deliveries(session, awkward_dir, tmp_path):
+    registry = Inputs(session, awkward_dir).registry()
+    store = ProviderHistory(session, str(tmp_path))
     shard = F.pmod(F.hash("ingest_ts", "provider_name"), F.lit(3))
     for batch, number in enumerate([2, 0, 1, 0]):
         store.merge(batch, registry.where(shard == number))
@@ -127,10 +149,11 @@ def test_surrogate_ids_are_unique_and_never_change(spark, generated_dir, tmp_pat
     first = site_surrogate_ids(spark, generated_dir, str(tmp_path)).collect()
     uuids = {row.practice_site_id: row.site_uuid for row in first}
     assert len(first) == len(uuids) == len(set(uuids.values()))
-    assert all(re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", u) for u in uuids.values())
-    assert all(row.previous_uuid == (row.site_uuid if row.first_load == 1 else None) for row in first)
+    assert all(re.fullmatch(UUID_FORM, uuid) for uuid in uuids.values())
+    assert all(r.previous_uuid == (r.site_uuid if r.first_load == 1 else None) for r in first)
 
-    sql = "-- uses: records\nSELECT practice_site_id, if(bool_or(is_early), 1, 2) FROM records GROUP BY 1"
+    sql = """-- uses: records
+        SELECT practice_site_id, if(bool_or(is_early), 1, 2) FROM records GROUP BY 1"""
     loads = dict(connect(generated_dir).sql(expand(sql)).fetchall())
     assert {row.practice_site_id: row.first_load for row in first} == loads
 

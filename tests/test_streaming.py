@@ -61,7 +61,9 @@ def halves(records, newest_first):
         (RecheckList, "stream_recheck_encounters", ["registry", "encounters"], False),
     ],
 )
-def test_a_batch_repeated_after_a_crash_counts_once(inputs, tmp_path, job_type, name, feeds, newest_first):
+def test_a_batch_repeated_after_a_crash_counts_once(
+    inputs, tmp_path, job_type, name, feeds, newest_first
+):
     job = job_type(inputs.spark, str(tmp_path))
     first, second = zip(*[halves(getattr(inputs, feed)(), newest_first) for feed in feeds])
     deliver(job, *first)
