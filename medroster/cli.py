@@ -1,16 +1,19 @@
-"""The command line: `build` runs the whole job on JSON-lines files, `run` any one job by name."""
+"""The command line: `build` and `follow` run the whole job on files, `run` any one job by name."""
 
 import argparse
 import inspect
 import logging
 import uuid
 from collections.abc import Sequence
+from datetime import date, datetime, timezone
 
 from medroster.catalog import Job, find_jobs
 from medroster.plans.build import STAGES, Build, StageNotReady
 from medroster.session import build_session
 from medroster.sources.feeds import FeedError
+from medroster.sources.json_lines import stream_lines
 from medroster.sources.storage import discard_steps, overwrite
+from medroster.streaming.build import LiveBuild
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -26,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
                 print(f"{name:28}{_summary(job)}")
         elif args.command == "build":
             _build(args)
+        elif args.command == "follow":
+            _follow(args)
         else:
             _run(jobs[args.job], args)
     except (FeedError, StageNotReady) as error:
@@ -35,13 +40,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    build = Build(spark, args.registry, args.encounters, args.work, args.output, args.build_id)
+    paths = (args.registry, args.encounters, args.work, args.output)
+    build = Build(spark, *paths, args.build_id, args.ingest_date.isoformat())
     if args.stage:
         build.run_stage(args.stage)
     else:
         build.report(reused=build.run()).show(truncate=False)
 
 
+def _follow(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    job = LiveBuild(spark, args.work)
+    streams = [stream_lines(spark, folder) for folder in (args.registry, args.encounters)]
+    job.start(*streams, every=args.every).awaitTermination()
+    (overwrite(job.result(), args.save) if args.save else job.result()).show()
+
+
 def _run(job: Job, args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in _options(job)}
     spark = build_session(args.master)
@@ -64,15 +78,29 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 
-    build = commands.add_parser("build", parents=[session], help="build bronze, silver and gold")
-    build.add_argument("--registry", required=True, help="the registry's JSON-lines files")
-    build.add_argument("--encounters", required=True, help="the patient system's JSON-lines files")
+    feeds = argparse.ArgumentParser(add_help=False, parents=[session])
+    feeds.add_argument("--registry", required=True, help="the registry's JSON-lines files")
+    feeds.add_argument("--encounters", required=True, help="the patient system's JSON-lines files")
+
+    build = commands.add_parser("build", parents=[feeds], help="build bronze, silver and gold")
     build.add_argument("--work", required=True, help="folder for bronze, quarantine and silver")
     build.add_argument("--output", required=True, help="folder for gold")
     build.add_argument("--stage", choices=STAGES, help="run only this stage")
     build.add_argument(
         "--build-id", default=uuid.uuid4().hex, help="give a stopped build's id to resume it"
     )
+    build.add_argument(
+        "--ingest-date",
+        type=date.fromisoformat,
+        default=datetime.now(timezone.utc).date(),
+        help="the day that bronze rows are dated with; default: today in UTC",
+    )
+
+    follow = commands.add_parser("follow", parents=[feeds], help="update the view from new files")
+    follow.add_argument("--work", required=True, help="folder for the tables and the checkpoint")
+    ending = follow.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    ending.add_argument("--save", help="once caught up, also store the view as this Parquet table")
 
     run = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     by_name = run.add_subparsers(dest="job", required=True, metavar="JOB")

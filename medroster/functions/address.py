@@ -24,6 +24,40 @@ SITE_ID_LENGTH = 16
 # The id of a blank address, which all records without an address share.
 EMPTY_SITE_ID = "500fdcc0491c0a59"
 
+# The US postal abbreviations of the directions and of the common street and unit types.
+POSTAL_ABBREVIATIONS = {
+    "NORTH": "N",
+    "NORTHEAST": "NE",
+    "EAST": "E",
+    "SOUTHEAST": "SE",
+    "SOUTH": "S",
+    "SOUTHWEST": "SW",
+    "WEST": "W",
+    "NORTHWEST": "NW",
+    "ALLEY": "ALY",
+    "AVENUE": "AVE",
+    "BOULEVARD": "BLVD",
+    "CIRCLE": "CIR",
+    "COURT": "CT",
+    "DRIVE": "DR",
+    "HIGHWAY": "HWY",
+    "LANE": "LN",
+    "PARKWAY": "PKWY",
+    "PLACE": "PL",
+    "PLAZA": "PLZ",
+    "ROAD": "RD",
+    "SQUARE": "SQ",
+    "STREET": "ST",
+    "TERRACE": "TER",
+    "TRAIL": "TRL",
+    "APARTMENT": "APT",
+    "BUILDING": "BLDG",
+    "DEPARTMENT": "DEPT",
+    "FLOOR": "FL",
+    "ROOM": "RM",
+    "SUITE": "STE",
+}
+
 
 def address_columns(struct: str, prefix: str = "") -> dict[str, Column]:
     """The fields of an address struct as top-level columns; a null struct gives five nulls."""

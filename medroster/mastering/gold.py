@@ -66,7 +66,7 @@ def standardized_view(records: DataFrame, abbreviations: Mapping[str, str]) -> D
     needed_name = F.when(from_registry | ~is_valid_npi(), F.col("provider_name"))
     sightings = standardize(
         records, abbreviations, by=["from_registry", "npi", needed_name.alias("provider_name")]
-    ).withColumn("ingest_ts", F.lit(None).cast("timestamp"))
+    )
     links = link_with_fallback(sightings.where(from_registry), sightings.where(~from_registry))
     sites = choose_site_values(
         standardize(records, abbreviations, by=["from_registry", "site_name"])

@@ -98,8 +98,9 @@ def link_method() -> Column:
 
 
 def link_with_fallback(registry: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Links by valid NPI, or else by address and name, with the method."""
-    return count_links(encounters, fallback_index(registry)).select(NPI, SITE, link_method())
+    """Links by valid NPI, or else by address and name, with the method; needs no load times."""
+    undated = encounters.withColumn("ingest_ts", F.lit(None).cast("timestamp"))
+    return count_links(undated, fallback_index(registry)).select(NPI, SITE, link_method())
 
 
 def resolve(encounters: DataFrame, index: DataFrame) -> DataFrame:

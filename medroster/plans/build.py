@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 # The stages in order, with the tables that each one writes.
 STAGES = {
-    "bronze": tuple(f"bronze_{feed.name}" for feed in FEEDS),
+    "bronze": tuple(feed.bronze_table for feed in FEEDS),
     "silver": tuple(SILVER_TABLES),
     "gold": tuple(GOLD_TABLES),
 }
@@ -38,6 +38,8 @@ class Build:
     When a stage finishes, each of its tables gets a note with the id. The note lies in the table's
     own folder, so it is gone as soon as anything starts to overwrite the table. Running again under
     the same id skips the stages whose notes are intact; a new id rebuilds everything.
+
+    `ingest_date` dates the bronze rows, for later jobs that go by the time of loading.
     """
 
     spark: SparkSession
@@ -46,6 +48,7 @@ class Build:
     work_dir: str
     output_dir: str
     build_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    ingest_date: str | None = None
 
     def run(self) -> list[str]:
         """Run from the first unfinished stage to the end; returns the tables that were kept."""
@@ -94,7 +97,7 @@ class Build:
         """Load both feeds."""
         files = {REGISTRY: self.registry_files, ENCOUNTERS: self.encounter_files}
         loads = [
-            partial(load_feed, read_lines(self.spark, path), feed, self.work_dir)
+            partial(load_feed, read_lines(self.spark, path), feed, self.work_dir, self.ingest_date)
             for feed, path in files.items()
         ]
         side_by_side(self.spark, loads)

@@ -4,6 +4,7 @@ Each store takes one batch of records at a time, under an id. It never reads ear
 again, and a batch that it has seen changes nothing. The streaming jobs use the same stores.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -149,7 +150,8 @@ def merge_providers(
 ) -> DataFrame:
     """Store the providers as of `cutoff`, merge the later records in, and show what that did."""
     store = ProviderStore(spark, f"{job_folder(spark, out_dir)}/provider_store")
-    return _merge_increment(store, Inputs(spark, data_dir).records(), cutoff)
+    base_id = _merge_base_and_increment(store, Inputs(spark, data_dir).records(), cutoff)
+    return with_merge_action(store.gold(as_of=base_id), store.gold(), [NPI])
 
 
 def merge_sites(
@@ -157,13 +159,15 @@ def merge_sites(
 ) -> DataFrame:
     """Store the sites as of `cutoff`, merge the later records in, and show what that did."""
     store = SiteStore(spark, f"{job_folder(spark, out_dir)}/site_store")
-    return _merge_increment(store, Inputs(spark, data_dir).records(), cutoff)
+    base_id = _merge_base_and_increment(store, Inputs(spark, data_dir).records(), cutoff)
+    return with_merge_action(store.gold(as_of=base_id), store.gold(), [SITE])
 
 
 def merge_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the encounters into the link table, one quarter of loads at a time.
 
     The last batch is then offered again, as a scheduler's retry would, and is not counted twice.
+    As a quarter counts only once, its loads must be complete when it is merged.
     """
     encounters = Inputs(spark, data_dir).encounters()
     store = LinkStore(spark, f"{job_folder(spark, out_dir)}/link_store")
@@ -191,19 +195,23 @@ def scd2_providers(
 ) -> DataFrame:
     """Store the provider history up to `cutoff`, then merge the later deliveries into it."""
     store = ProviderHistory(spark, f"{job_folder(spark, out_dir)}/provider_history")
-    earlier, later = split_loads(Inputs(spark, data_dir).registry(), cutoff)
-    store.merge(f"before {cutoff}", earlier)
-    store.merge(f"from {cutoff}", later)
+    _merge_base_and_increment(store, Inputs(spark, data_dir).registry(), cutoff)
     return store.read()
 
 
-def _merge_increment(
-    store: ProviderStore | SiteStore, records: DataFrame, cutoff: str
-) -> DataFrame:
+def _merge_base_and_increment(
+    store: ProviderStore | SiteStore | ProviderHistory, records: DataFrame, cutoff: str
+) -> BatchId:
+    """Store the loads before `cutoff` once, then merge the others; returns the base's batch id.
+
+    A record that these stores have seen changes nothing. So the increment gets a new id each time,
+    and a later run into the same folder picks up what has arrived since.
+    """
     base, increment = split_loads(records, cutoff)
-    store.merge(f"before {cutoff}", base)
-    store.merge(f"from {cutoff}", increment)
-    return with_merge_action(store.gold(as_of=f"before {cutoff}"), store.gold(), store.table.keys)
+    base_id = f"before {cutoff}"
+    store.merge(base_id, base)
+    store.merge(uuid.uuid4().hex, increment)
+    return base_id
 
 
 def _loaded_in_quarter(start: date) -> Column:

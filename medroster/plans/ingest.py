@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from medroster.functions.dates import utc_midnight
 from medroster.session import side_by_side
 from medroster.sources.feeds import (
     ENCOUNTERS,
@@ -36,29 +37,27 @@ class Load(NamedTuple):
     report: DataFrame
 
 
-def load_feed(lines: DataFrame, feed: Feed, work_dir: str) -> Load:
+def load_feed(lines: DataFrame, feed: Feed, work_dir: str, ingest_date: str | None = None) -> Load:
     """Replace a feed's bronze table, quarantine and load report from its raw lines.
 
     Each line is parsed once, into a columnar staging table from which all three take only what
     they need. If there are good lines but none carries `source_system`, these are not the feed's
-    files: `FeedError` is raised and bronze is left alone.
+    files: `FeedError` is raised and bronze is left alone. If an `ingest_date` is given, bronze
+    rows carry the start of that UTC day as `ingest_ts`.
     """
     is_good, seen = F.col("verdict") == GOOD, Observation()
-    parsed = (
-        judge_lines(lines, feed)
-        .withColumn("raw_line", F.when(~is_good, F.col("raw_line")))
-        .observe(
-            seen,
-            F.count_if(is_good).alias("good"),
-            F.count_if(is_good & F.isnotnull("record.source_system")).alias("labelled"),
-        )
+    parsed = judge_lines(lines, feed).observe(
+        seen,
+        F.count_if(is_good).alias("good"),
+        F.count_if(is_good & F.isnotnull("record.source_system")).alias("labelled"),
     )
     with temporary_table(parsed) as judged:
         counts = seen.get
         if counts["good"] and not counts["labelled"]:
             raise FeedError(f"None of {counts['good']} good {feed.name} lines has source_system")
+        stamp = {"ingest_ts": F.lit(utc_midnight(ingest_date))} if ingest_date else {}
         outputs = {
-            f"bronze_{feed.name}": good_records(judged),
+            feed.bronze_table: good_records(judged).withColumns(stamp),
             f"quarantine_{feed.name}": rejected_lines(judged, feed),
             f"load_report_{feed.name}": account_for_lines(judged, feed),
         }
@@ -115,7 +114,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 def parquet_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the bronze encounters to another location and return the copy, with a flat address."""
     bronze = Inputs(spark, data_dir).bronze(ENCOUNTERS)
-    copy = overwrite(bronze, f"{job_folder(spark, out_dir)}/bronze_{ENCOUNTERS.name}")
+    copy = overwrite(bronze, f"{job_folder(spark, out_dir)}/{ENCOUNTERS.bronze_table}")
     return flatten_address(copy, ENCOUNTERS)
 
 

@@ -34,6 +34,11 @@ class Feed:
     roles: dict[str, str] = field(compare=False)
     optional: tuple[str, ...] = ()
 
+    @property
+    def bronze_table(self) -> str:
+        """The name under which a load stores the feed's good lines."""
+        return f"bronze_{self.name}"
+
     @property
     def address(self) -> str:
         """The field that holds the address struct."""
@@ -110,8 +115,11 @@ def conform(bronze: DataFrame, feed: Feed) -> DataFrame:
     """A feed's bronze rows as *records*, the one shape that all mastering rules work on.
 
     A record has `from_registry`, `npi`, `provider_name`, `specialty`, `site_name`, the five address
-    fields, `patient_id`, `encounter_ts` and `ingest_ts`. Values are unchanged; what a feed does not
-    deliver is null. Spark reads only the columns that a rule goes on to use.
+    fields, `patient_id` and `encounter_ts`. Values are unchanged; what a feed does not deliver is
+    null. Spark reads only the columns that a rule goes on to use.
+
+    Records have `ingest_ts` only if the table does. A rule that goes by load times then fails on a
+    table without them, where nulls would have made it skip every row.
     """
     require_columns(bronze, feed)
 
@@ -125,12 +133,14 @@ def conform(bronze: DataFrame, feed: Feed) -> DataFrame:
         *[f"cast({feed.address}.{name} AS string) AS {name}" for name in ADDRESS_FIELDS],
         role("patient_id"),
         role("encounter_ts", "timestamp"),
-        role("ingest_ts", "timestamp"),
+        *([role("ingest_ts", "timestamp")] if "ingest_ts" in bronze.columns else []),
     )
 
 
 def conform_both(registry: DataFrame, encounters: DataFrame) -> DataFrame:
-    """The records of both bronze tables."""
+    """The records of both bronze tables, with `ingest_ts` if both have it."""
+    if any("ingest_ts" not in table.columns for table in (registry, encounters)):
+        registry, encounters = registry.drop("ingest_ts"), encounters.drop("ingest_ts")
     return conform(registry, REGISTRY).unionByName(conform(encounters, ENCOUNTERS))
 
 

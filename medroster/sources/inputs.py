@@ -1,11 +1,20 @@
-"""The input tables of a data folder, each stored as `<name>.parquet`."""
+"""The input tables of a data folder, each stored as `<name>.parquet`.
 
+The working folder of a build serves as a data folder too, with the bronze tables that it loaded.
+"""
+
+import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medroster.functions.address import POSTAL_ABBREVIATIONS
 from medroster.session import side_by_side
-from medroster.sources.feeds import ENCOUNTERS, REGISTRY, Feed, conform
+from medroster.sources.feeds import ENCOUNTERS, FEEDS, REGISTRY, Feed, conform, conform_both
+from medroster.sources.storage import exists
+
+logger = logging.getLogger(__name__)
 
 MAX_ABBREVIATIONS = 5_000
 
@@ -17,12 +26,19 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this table."""
+        return exists(self.spark, f"{self.data_dir}/{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
     def bronze(self, feed: Feed) -> DataFrame:
         """A feed's bronze table."""
+        built = f"{self.data_dir}/{feed.bronze_table}"
+        if not self.has(feed.name) and exists(self.spark, built):
+            return self.spark.read.parquet(built)
         return self.table(feed.name)
 
     def lines(self, feed: Feed) -> DataFrame:
@@ -43,13 +59,17 @@ class Inputs:
 
     def records(self) -> DataFrame:
         """The records of both feeds in one frame."""
-        return DataFrame.unionByName(*self.feeds())
+        reads = [partial(self.bronze, feed) for feed in FEEDS]
+        return conform_both(*side_by_side(self.spark, reads))
 
     def abbreviations(self) -> dict[str, str]:
-        """Street, direction and unit words with their short forms.
+        """Street, direction and unit words with their short forms; by default the postal ones.
 
         The lookup becomes a constant of the query plan, so its size is checked first.
         """
+        if not self.has("address_abbreviations"):
+            logger.warning("%s has no address_abbreviations; using the postal ones", self.data_dir)
+            return dict(POSTAL_ABBREVIATIONS)
         lookup = self.table("address_abbreviations").select("word", "abbreviation")
         rows = lookup.take(MAX_ABBREVIATIONS + 1)
         if len(rows) > MAX_ABBREVIATIONS:

@@ -50,8 +50,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files that arrive anywhere below `path`; `file_name` is the full path."""
-    files = spark.readStream.option("recursiveFileLookup", True).text(path)
+    """The lines of the files that arrive anywhere below `path`; `file_name` is the full path.
+
+    By default Spark skips a file dated over a week before the newest, as a late delivery may be.
+    """
+    files = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(path)
     return files.select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line")
     )
@@ -69,7 +72,8 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
     A line is good if it is one JSON object whose address is an object, null or absent. Absent
     fields become null, unknown ones are ignored and numbers become their digits. A timestamp that
-    cannot be read becomes null and does not reject the line.
+    cannot be read becomes null and does not reject the line. Only a line that is not good keeps
+    its `raw_line`, so that judged lines can be stored without holding everything twice.
     """
     as_text = [StructField(f.name, StringType()) if _is_timestamp(f) else f for f in feed.schema]
     pair_type = ArrayType(StructType(as_text).add(_END_MARK, BooleanType()))
@@ -90,7 +94,9 @@ def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
         .otherwise(MALFORMED_JSON)
     )
     typed = F.struct(*[_typed(record[f.name], f).alias(f.name) for f in feed.schema])
-    return parsed.select(*lines.columns, verdict.alias("verdict"), typed.alias("record"))
+    raw_line = F.when(is_good, None).otherwise(F.col("raw_line"))
+    judged = parsed.withColumns({"raw_line": raw_line, "verdict": verdict, "record": typed})
+    return judged.drop("envelope")
 
 
 def good_records(judged: DataFrame) -> DataFrame:

@@ -26,19 +26,20 @@ class BronzeLoader(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         super().__init__(spark, folder)
         self.feed = feed
-        self.bronze = AppendTable(spark, f"{folder}/bronze_{feed.name}")
+        self.bronze = AppendTable(spark, f"{folder}/{feed.bronze_table}")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine_{feed.name}")
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return judge_lines(lines, self.feed).writeStream.foreachBatch(self._store)
+        return lines.writeStream.foreachBatch(self.store)
 
     def result(self) -> DataFrame:
         if self.bronze.exists():
             return self.bronze.read()
         return self.spark.createDataFrame([], self.feed.schema)
 
-    def _store(self, judged: DataFrame, batch_id: int) -> None:
-        judged.persist()
+    def store(self, lines: DataFrame, batch_id: int) -> None:
+        """Take in one batch of raw lines. Safe to repeat."""
+        judged = judge_lines(lines, self.feed).persist()
         try:
             appends = [
                 partial(self.bronze.append, batch_id, good_records(judged)),

@@ -75,12 +75,13 @@ class LiveView(StreamJob):
         self.view = UpsertTable(spark, f"{folder}/gold_view", [NPI, SITE])
 
     def writer(self, registry: DataFrame, encounters: DataFrame) -> DataStreamWriter:
-        return registry.unionByName(encounters).writeStream.foreachBatch(self._store)
+        return registry.unionByName(encounters).writeStream.foreachBatch(self.store)
 
     def result(self) -> DataFrame:
         return self.view.read()
 
-    def _store(self, records: DataFrame, batch_id: int) -> None:
+    def store(self, records: DataFrame, batch_id: int) -> None:
+        """Take in one batch of both feeds' records. Safe to repeat."""
         pairs = link_sightings(records).select(NPI, SITE).distinct()
         merges = [partial(store.merge, batch_id, records) for store in (self.providers, self.sites)]
         side_by_side(self.spark, [*merges, partial(self.links.insert_unseen, batch_id, pairs)])

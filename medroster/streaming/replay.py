@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from medroster.session import side_by_side
 from medroster.sources.json_lines import land_lines, stream_lines
-from medroster.sources.storage import read_note, write_note, write_table
+from medroster.sources.storage import exists, write_note, write_table
 from medroster.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -31,39 +31,39 @@ def in_deliveries(table: DataFrame, order: str, count: int = DELIVERIES) -> list
 
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Run `job` on one stream of Parquet files per table, by `ingest_ts`; returns its result."""
-    inboxes = [f"{job.folder}/inbox/{number}" for number in range(len(tables))]
-    cut = side_by_side(
-        job.spark, [partial(in_deliveries, table, "ingest_ts", deliveries) for table in tables]
-    )
-    for number, parts in enumerate(zip(*cut)):
-        _deliver(job, number, parts, inboxes, write_table)
-        streams = [
-            job.spark.readStream.schema(table.schema).parquet(f"{inbox}/*")
-            for table, inbox in zip(tables, inboxes)
-        ]
-        job.start(*streams).awaitTermination()
-    return job.result()
 
+    def stream(table: DataFrame, inbox: str) -> DataFrame:
+        return job.spark.readStream.schema(table.schema).parquet(f"{inbox}/*")
 
-def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Run `job` on a table of raw lines, landed as JSON-lines files; returns its result."""
-    inbox = f"{job.folder}/inbox"
-    for number, part in enumerate(in_deliveries(lines, "line_id", deliveries)):
-        _deliver(job, number, [part], [inbox], land_lines)
-        job.start(stream_lines(job.spark, inbox)).awaitTermination()
-    return job.result()
+    return _replay(job, tables, "ingest_ts", deliveries, write_table, stream)
+
+
+def replay_lines(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Run `job` on one stream of JSON-lines files per table of raw lines; returns its result."""
 
+    def stream(_: DataFrame, inbox: str) -> DataFrame:
+        return stream_lines(job.spark, inbox)
 
-def _deliver(
+    return _replay(job, tables, "line_id", deliveries, land_lines, stream)
+
+
+def _replay(
     job: StreamJob,
-    number: int,
-    parts: Sequence[DataFrame],
-    inboxes: Sequence[str],
+    tables: Sequence[DataFrame],
+    order: str,
+    deliveries: int,
     land: Callable[[DataFrame, str], None],
-) -> None:
-    """Land one delivery, unless an earlier replay into this folder did."""
-    note = f"{job.folder}/delivered/{number}"
-    if read_note(job.spark, note) is None:
-        writes = [partial(land, part, f"{inbox}/{number}") for part, inbox in zip(parts, inboxes)]
-        side_by_side(job.spark, writes)
-        write_note(job.spark, note)
+    stream: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    spark = job.spark
+    inboxes = [f"{job.folder}/inbox/{number}" for number in range(len(tables))]
+    cut = side_by_side(spark, [partial(in_deliveries, df, order, deliveries) for df in tables])
+    for number, parts in enumerate(zip(*cut)):
+        # A delivery that an earlier replay into this folder landed must not arrive as new files.
+        receipt = f"{job.folder}/delivered/{number}"
+        if not exists(spark, receipt):
+            folders = [f"{inbox}/{number}" for inbox in inboxes]
+            side_by_side(spark, [partial(land, *delivery) for delivery in zip(parts, folders)])
+            write_note(spark, receipt)
+        job.start(*map(stream, tables, inboxes)).awaitTermination()
+    return job.result()

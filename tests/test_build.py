@@ -3,15 +3,19 @@
 import csv
 import gzip
 import json
+import os
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from medroster.cli import main
+from medroster.mastering.links import xref_linked
 from medroster.plans.build import STAGES, Build, StageNotReady
 from medroster.plans.canonical import build_canonical
 from medroster.plans.exports import provider_directory
+from medroster.plans.incremental import merge_providers
 from medroster.plans.release import GoldReleases
 from medroster.session import small_frame
 from medroster.sources.csv_files import read_csv, write_csv
@@ -148,6 +152,42 @@ def test_command_line_runs_stages_from_a_settings_file(build, tmp_path, capsys):
     assert len(view_of(build)) == 2
 
 
+def test_other_jobs_run_on_the_bronze_tables_of_a_build(spark, build, tmp_path):
+    def run(job, *columns):
+        assert main(["run", job, "--data", build.work_dir, "--save", str(tmp_path / job)]) == 0
+        return set(spark.read.parquet(str(tmp_path / job)).select(*columns).collect())
+
+    files = ["--registry", build.registry_files, "--encounters", build.encounter_files]
+    folders = ["--work", build.work_dir, "--output", build.output_dir]
+    assert main(["build", *files, *folders, "--stage=bronze", "--ingest-date=2026-04-01"]) == 0
+    assert run("with_lineage", "ingest_date") == {("2026-04-01",)}
+    assert run("gold_view_standardized", "practice_line1") == {("1 ELM ST",), ("2 OAK ST",)}
+
+
+def test_undated_bronze_fails_only_the_jobs_that_go_by_load_times(spark, build):
+    build.run_stage("bronze")
+    assert xref_linked(spark, build.work_dir).count() == 2
+    with pytest.raises(AnalysisException, match="ingest_ts"):
+        merge_providers(spark, build.work_dir)
+
+
+def test_following_the_feeds_takes_in_new_files_however_old_they_are(spark, build, tmp_path):
+    inbox = tmp_path / "registry"
+    inbox.mkdir()
+
+    def follow():
+        files = ["--registry", str(inbox), "--encounters", build.encounter_files]
+        folders = ["--work", build.work_dir, "--save", build.path("gold_view")]
+        assert main(["follow", *files, *folders]) == 0
+        return view_of(build)
+
+    (inbox / "first.jsonl").write_text(as_lines(listing(NPIS[1], "MARN, BO")))
+    assert follow() == [("Ana Velk", "1 ELM ST"), ("MARN, BO", "2 OAK ST")]
+    (inbox / "delayed.jsonl").write_text(Path(build.registry_files).read_text())
+    os.utime(inbox / "delayed.jsonl", (1e9, 1e9))
+    assert follow() == [("MARN, BO", "2 OAK ST"), ("VELK, ANA", "1 ELM ST")]
+
+
 def test_command_line_passes_a_job_its_options(spark, awkward_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "link_review_sample" in capsys.readouterr().out

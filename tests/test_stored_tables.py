@@ -9,7 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from medroster.mastering import history
-from medroster.plans.incremental import ProviderHistory, SiteKeyMap, SiteStore, site_surrogate_ids
+from medroster.plans.incremental import (
+    ProviderHistory,
+    SiteKeyMap,
+    SiteStore,
+    merge_providers,
+    site_surrogate_ids,
+)
 from medroster.session import small_frame
 from medroster.sources.inputs import Inputs
 from medroster.sources.storage import new_folder, shared_folder, temporary_table
@@ -134,6 +140,18 @@ def test_a_registry_value_displaces_a_smaller_encounter_value_but_not_the_revers
     assert names == ["Abe Clinic", "Zed Clinic", "Zed Clinic"]
 
 
+def test_merging_again_changes_nothing_but_picks_up_new_arrivals(spark, tmp_path):
+    def merge(*visits):
+        data_dir = write_tables(tmp_path / f"{len(visits)} visits", encounters=list(visits))
+        merged = merge_providers(spark, data_dir, str(tmp_path / "out"))
+        return dict(merged.select("provider_npi", "merge_action").collect())
+
+    known = [visit(NPIS[0], ingest="2025-03-01"), visit(NPIS[1], ingest="2025-11-01")]
+    actions = {NPIS[0]: "unchanged", NPIS[1]: "inserted"}
+    assert merge(*known) == merge(*known) == actions
+    assert merge(*known, visit(NPIS[2], ingest="2025-12-01")) == {**actions, NPIS[2]: "inserted"}
+
+
 def test_history_ignores_the_order_and_repeats_of_deliveries(session, awkward_dir, tmp_path):
     registry = Inputs(session, awkward_dir).registry()
     store = ProviderHistory(session, str(tmp_path))
