@@ -8,6 +8,8 @@ A load adds its distinct spellings to two stored tables, and all spellings are t
    name without one joins the NPI that the provider model finds likeliest among those with a similar
    name at the same site or the same name in the same city. Otherwise it stands for itself.
 3. Each entity takes over the id that most of its records had before.
+
+The entities are published as one flat view of who works where.
 """
 
 from collections.abc import Mapping
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medroster.functions.address import ADDRESS_FIELDS, EMPTY_SITE_ID
-from medroster.functions.aggregates import most_frequent
+from medroster.functions.aggregates import first_by, most_frequent
 from medroster.functions.names import name_key_of
 from medroster.functions.npi import has_valid_check_digit
 from medroster.functions.text import empty_to_null
@@ -40,7 +42,7 @@ from medroster.operators.stable_ids import carry_over_ids
 from medroster.plans.canonical import DEFAULT_CUTOFF, split_loads
 from medroster.session import side_by_side
 from medroster.sources.inputs import Inputs
-from medroster.sources.storage import job_folder, materialize
+from medroster.sources.storage import job_folder, materialize, write_table
 from medroster.sources.tables import AppendTable, BatchId, UpsertTable
 
 # Site matches chain, so a wrong one can join two whole sites. They must be surer than even odds.
@@ -101,6 +103,10 @@ class EntityResolver:
             "change",
         )
 
+    def view(self) -> DataFrame:
+        """The flat view of the entities as of the last load."""
+        return entity_view(self.current(), self.addresses.read())
+
     def _remember(self, load_id: BatchId, records: DataFrame) -> None:
         addresses = standardize(records, self.abbreviations, by=["site_name"])
         mentions = standardize(records, self.abbreviations, ["npi", "provider_name", "specialty"])
@@ -217,13 +223,43 @@ def resolve_providers(mentions: DataFrame, sites: DataFrame, model: MatchWeights
     )
 
 
+def entity_view(members: DataFrame, addresses: DataFrame) -> DataFrame:
+    """One row per provider entity and site entity that share a record, with their golden values.
+
+    A provider is shown under their most used name, and a site under its most used spelling.
+    """
+    provider, site = "provider_entity_id", "site_entity_id"
+    mentions = members.where("entity_type = 'provider'").withColumnRenamed("entity_id", provider)
+    site_ids = members.where("entity_type = 'site'").selectExpr(STD_SITE, f"entity_id AS {site}")
+    count = F.sum("record_count").alias("record_count")
+
+    providers = (
+        mentions.groupBy(provider, "name_key")
+        .agg(count, F.min(NPI).alias(NPI))
+        .groupBy(provider)
+        .agg(F.min(NPI).alias(NPI), most_frequent("name_key", "record_count").alias("name_key"))
+    )
+    usual = first_by(-F.col("record_count"), *ADDRESS_FIELDS)
+    sites = (
+        skew_join(addresses, site_ids, STD_SITE)
+        .groupBy(site)
+        .agg(
+            most_frequent("site_name", "record_count").alias("site_name"),
+            *[usual[field].alias(field) for field in ADDRESS_FIELDS],
+        )
+    )
+    links = materialize(skew_join(mentions, site_ids, STD_SITE).groupBy(provider, site).agg(count))
+    return skew_join(skew_join(links, providers, provider), sites, site, keys_like=links)
+
+
 def probabilistic_mastering(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn both match models from the stewards' decisions, then master two loads cut at `cutoff`.
 
     Returns the entity of every provider mention and standard address after the second load, and
-    what became of the id that it had after the first.
+    what became of the id that it had after the first. The flat view of the entities is stored as
+    `entity_view`.
     """
     inputs, folder = Inputs(spark, data_dir), job_folder(spark, out_dir)
     abbreviations = inputs.abbreviations()
@@ -245,6 +281,7 @@ def probabilistic_mastering(
     resolver = EntityResolver(spark, folder, *models, abbreviations)
     for number, records in enumerate(split_loads(inputs.records(), cutoff), start=1):
         resolver.load(number, records)
+    write_table(resolver.view(), f"{folder}/entity_view")
     return resolver.current()
 
 

@@ -21,21 +21,16 @@ from medroster.sources.storage import materialize_all
 
 def repair_npis(registry: DataFrame, encounters: DataFrame) -> DataFrame:
     """For each NPI that fails its check, the nearest sound registry NPI under the same name."""
-
-    def name_counts(records: DataFrame) -> DataFrame:
-        spellings = records.where(F.isnotnull("npi")).groupBy("npi", "provider_name").count()
-        keys = {"name_key": name_key_of(), "is_sound": has_valid_check_digit()}
-        return compute_once(spellings, keys).dropna(subset="name_key")
-
+    name_key, is_sound = name_key_of().alias("name_key"), has_valid_check_digit()
     faulty, sound = materialize_all(
-        name_counts(encounters)
-        .where(~F.col("is_sound"))
-        .groupBy(F.col("npi").alias("raw_npi"), "name_key")
-        .agg(F.sum("count").alias("encounter_count"))
+        encounters.where(F.isnotnull("npi") & ~is_sound)
+        .groupBy(F.col("npi").alias("raw_npi"), name_key)
+        .agg(F.count("*").alias("encounter_count"))
+        .dropna(subset="name_key")
         .withColumn("digits", npi_digits("raw_npi")),
-        name_counts(registry)
-        .where("is_sound")
-        .select("name_key", F.col("npi").alias("repaired_npi"))
+        registry.where(is_sound)
+        .select(name_key, F.col("npi").alias("repaired_npi"))
+        .dropna()
         .distinct(),
     )
     pairs = edit_distance_join(faulty, sound, ["name_key"], ("digits", "repaired_npi"))

@@ -70,26 +70,26 @@ def _move_nodes(
 
 def _best_communities(neighbours: DataFrame, state: DataFrame, total_weight: float) -> DataFrame:
     """Each node's present `community` and the `best` one for it; the present one wins ties."""
-    theirs = state.select(F.col("node").alias("other"), "community")
-    ties = skew_join(neighbours, theirs, "other").select(
-        "node", "strength", "community", "weight", F.lit(False).alias("is_own")
-    )
-    own = state.withColumns({"weight": F.lit(0), "is_own": F.lit(True)})
+    sizes = state.groupBy("community").agg(F.sum("strength").alias("size"))
+    # Sizes are attached to the nodes, which are far fewer than the edges that they travel along.
+    sized = skew_join(state, sizes, "community")
+    theirs = sized.select(F.col("node").alias("other"), "community", "size")
+    ties = skew_join(neighbours, theirs, "other").drop("other").withColumn("is_own", F.lit(False))
+    own = sized.withColumns({"weight": F.lit(0), "is_own": F.lit(True)})
     options = (
         ties.unionByName(own)
         .groupBy("node", "strength", "community")
-        .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.max("size").cast("double").alias("size"),
+            F.max("is_own").alias("is_own"),
+        )
     )
-    sizes = state.groupBy("community").agg(F.sum("strength").cast("double").alias("size"))
     size_without_node = F.col("size") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
     gain = F.col("weight") - F.col("strength") * size_without_node / total_weight
-    return (
-        skew_join(options, sizes, "community", keys_like=state)
-        .groupBy("node", "strength")
-        .agg(
-            F.max(F.when(F.col("is_own"), F.col("community"))).alias("community"),
-            F.min(F.struct(-gain, ~F.col("is_own"), "community"))["community"].alias("best"),
-        )
+    return options.groupBy("node", "strength").agg(
+        F.max(F.when(F.col("is_own"), F.col("community"))).alias("community"),
+        F.min(F.struct(-gain, ~F.col("is_own"), "community"))["community"].alias("best"),
     )
 
 

@@ -21,6 +21,8 @@ NEARBY_EDITS = 2
 
 # The distances up to which `nearest_text` searches, one after the other, beyond the index.
 WIDER_SEARCHES = (4, 6, 8)
+# Such a search hands out a block's left rows in groups of this size, each with a copy of the block.
+PROBES_PER_GROUP = 1_000
 
 
 def edit_distance_join(
@@ -44,9 +46,8 @@ def edit_distance_join(
     crowded = _crowded_blocks(right, block, direct_limit)
     if crowded is None:
         return _within(skew_join(left, right, block), texts, max_distance)
-    direct = skew_join(left, skew_join(right, crowded, block, "left_anti"), block)
-    indexed = _indexed_pairs(left, right, crowded, texts, max_distance)
-    return _within(direct, texts, max_distance).unionByName(indexed)
+    direct = _within(_uncrowded_pairs(left, right, crowded), texts, max_distance)
+    return direct.unionByName(_indexed_pairs(left, right, crowded, texts, max_distance))
 
 
 def nearest_text(
@@ -68,18 +69,24 @@ def nearest_text(
         best = pairs.groupBy(*left.columns).agg(first_by("distance", texts[1]).alias("_best"))
         return best.select(*left.columns, "_best.*")
 
-    def measure_all(rows: DataFrame) -> DataFrame:
-        return nearest(skew_join(rows, right, block).withColumn("distance", F.levenshtein(*texts)))
+    def measure_all(pairs: DataFrame) -> DataFrame:
+        return nearest(pairs.withColumn("distance", F.levenshtein(*texts)))
+
+    def unsettled(rows: DataFrame, settled: DataFrame) -> DataFrame:
+        return materialize(rows.join(settled, [*block, texts[0]], "left_anti"))
 
     crowded = _crowded_blocks(right, block, direct_limit)
     if crowded is None:
-        return measure_all(left)
-    settled, remaining = [], left
-    for edits in (NEARBY_EDITS, *WIDER_SEARCHES):
-        search = _indexed_pairs if edits == NEARBY_EDITS else _screened_pairs
-        settled.append(materialize(nearest(search(remaining, right, crowded, texts, edits))))
-        remaining = materialize(remaining.join(settled[-1], [*block, texts[0]], "left_anti"))
-    return reduce(DataFrame.unionByName, settled, measure_all(spread(remaining, texts[0])))
+        return measure_all(skew_join(left, right, block))
+
+    found = [materialize(nearest(_indexed_pairs(left, right, crowded, texts, NEARBY_EDITS)))]
+    remaining = unsettled(skew_join(left, crowded, block, "left_semi"), found[-1])
+    for edits in WIDER_SEARCHES:
+        found.append(materialize(nearest(_screened_pairs(remaining, right, block, texts, edits))))
+        remaining = unsettled(remaining, found[-1])
+    found.append(measure_all(_against_block(remaining, right, block, texts[0])))
+    found.append(measure_all(_uncrowded_pairs(left, right, crowded)))
+    return reduce(DataFrame.unionByName, found)
 
 
 def closest_unique(pairs: DataFrame, by: Sequence[str], candidate: str) -> DataFrame:
@@ -101,6 +108,12 @@ def _crowded_blocks(right: DataFrame, block: Sequence[str], limit: int) -> DataF
     return crowded if measured["blocks"] else None
 
 
+def _uncrowded_pairs(left: DataFrame, right: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each left row beside the few right rows of its block, outside the crowded blocks."""
+    block = crowded.columns
+    return skew_join(left, skew_join(right, crowded, block, "left_anti"), block)
+
+
 def _indexed_pairs(
     left: DataFrame, right: DataFrame, crowded: DataFrame, texts: tuple[str, str], edits: int
 ) -> DataFrame:
@@ -125,26 +138,39 @@ def _indexed_pairs(
 
 
 def _screened_pairs(
-    left: DataFrame, right: DataFrame, crowded: DataFrame, texts: tuple[str, str], edits: int
+    probes: DataFrame, right: DataFrame, block: Sequence[str], texts: tuple[str, str], edits: int
 ) -> DataFrame:
-    """The close pairs in the crowded blocks, for more edits than an index can narrow down.
+    """The close pairs of the stored `probes`, for more edits than an index can narrow down.
 
     Each letter that one text has and the other lacks takes an edit. Counting those costs a few
     machine instructions inside the join, and spares most pairs the measuring.
     """
-    block = crowded.columns
-    probes = materialize(skew_join(left, crowded, block, "left_semi"))
-    pairs = skew_join(
-        spread(probes.withColumn("_left", _letter_bits(texts[0])), texts[0]),
+    pairs = _against_block(
+        probes.withColumn("_left", _letter_bits(texts[0])),
         right.withColumn("_right", _letter_bits(texts[1])),
         block,
-        keys_like=probes,
+        texts[0],
     )
     least_edits = F.expr("greatest(bit_count(_left & ~_right), bit_count(_right & ~_left))")
     distance = F.when(least_edits <= edits, F.levenshtein(*texts, edits))
     return pairs.withColumn("distance", distance).where("distance >= 0").drop("_left", "_right")
 
 
+def _against_block(
+    probes: DataFrame, right: DataFrame, block: Sequence[str], text: str
+) -> DataFrame:
+    """The stored `probes` beside their block's right rows, with a large block in many tasks."""
+    groups = probes.groupBy(*block).agg(F.ceil(F.count("*") / PROBES_PER_GROUP).alias("_groups"))
+    one_group = F.pmod(F.xxhash64(text), "_groups")
+    every_group = F.explode(F.sequence(F.lit(0), F.col("_groups") - 1))
+    key = [*block, "_group"]
+    grouped, copied = [
+        spread(skew_join(side, groups, block).withColumn("_group", group).drop("_groups"), *key)
+        for side, group in ((probes, one_group), (right, every_group))
+    ]
+    return copied.join(grouped.hint("shuffle_hash"), key)
+
+
 def _letter_bits(text: str) -> Column:
     """For each of 32 classes of characters, a bit if the text has one and a bit if it has two."""
 

@@ -93,9 +93,8 @@ def find_name_conflicts(registry: DataFrame, encounters: DataFrame) -> DataFrame
     """
 
     def name_counts(records: DataFrame, key: str) -> DataFrame:
-        names = records.where(is_valid_npi()).groupBy("npi", "provider_name").count()
-        keyed = compute_once(names, {key: name_key_of()}).dropna(subset=key)
-        return keyed.groupBy(F.col("npi").alias(NPI), key).agg(F.sum("count").alias("count"))
+        keyed = compute_once(records.where(is_valid_npi()), {key: name_key_of()})
+        return keyed.dropna(subset=key).groupBy(F.col("npi").alias(NPI), key).count()
 
     observed, registered = materialize_all(
         name_counts(encounters, "observed_key"), name_counts(registry, "nearest_key").drop("count")

@@ -225,14 +225,18 @@ class UpsertTable(KeyedTable):
         if self.has(batch_id) or not self.exists():
             self.upsert(batch_id, incoming)
             return
-        values = F.struct(*[name for name in incoming.columns if name not in self.keys])
+        values = [name for name in incoming.columns if name not in self.keys]
+        # Taken column by column, old numbers leave the aggregation hashed; a struct would sort it.
+        old = [F.max(F.when(F.col("_is_stored"), F.col(name))).alias(name) for name in values]
         with self.beside(incoming) as (offered, stored):
             merged = (
-                offered.unionByName(stored.withColumn("_stored", values), allowMissingColumns=True)
+                offered.withColumn("_is_stored", F.lit(False))
+                .unionByName(stored.withColumn("_is_stored", F.lit(True)))
                 .groupBy(*self.keys)
-                .agg(*combine, F.max("_stored").alias("_stored"))
+                .agg(*combine, F.when(F.bool_or("_is_stored"), F.struct(*old)).alias("_old"))
             )
-            self.upsert(batch_id, merged.where(~F.equal_null("_stored", values)).drop("_stored"))
+            changed = merged.where(~F.equal_null("_old", F.struct(*values)))
+            self.upsert(batch_id, changed.drop("_old"))
 
     def _compact(self, commits: Sequence[Commit]) -> None:
         """Merge the newest folders, back to the first that is over twice as large as they are.

@@ -195,6 +195,14 @@ def test_entities_merge_and_split_under_stable_ids(spark, tmp_path):
     assert people[NPIS[2], "BO MARN"].entity_id == ids["BO MARN"]
     assert sorted(load(2, listing(None)), key=repr) == sorted(second, key=repr)
 
+    view = resolver.view().orderBy("name_key")
+    assert view.select("name_key", "provider_npi", "line1", "line2", "record_count").collect() == [
+        ("ANA VELK", NPIS[0], "1 ELMWOOD ST", None, 5),
+        ("ANE VELK", NPIS[1], "1 ELMWOOD ST", None, 2),
+        ("BO MARN", NPIS[2], "1 ELMWOOD ST", None, 2),
+        ("STAFF", None, "1 ELMWOOD ST", "STE 2", 1),
+    ]
+
 
 def test_learned_mastering_gives_hidden_npis_back(spark, generated_dir, tmp_path):
     hidden, rng = {}, random.Random(9)
