@@ -48,26 +48,20 @@ def with_canonical_columns(survivors: DataFrame) -> DataFrame:
 
 def master_providers(records: DataFrame) -> DataFrame:
     """The silver providers. NPIs count as entered, and all records without one share a row."""
-    # Spark sorts to take the minimum of text; a hashed distinct first leaves little to sort.
-    offers = provider_offers(records).distinct()
-    return with_canonical_columns(offers.groupBy(NPI).agg(*provider_survivors()))
+    return with_canonical_columns(provider_offers(records).groupBy(NPI).agg(*provider_survivors()))
 
 
 def providers_with_fallback(records: DataFrame) -> DataFrame:
     """Name and specialty per non-null NPI, each from the registry or else from encounters."""
     from_registry = F.col("from_registry")
-    offers = records.where(F.isnotnull("npi")).select(
-        F.col("npi").alias(NPI), "from_registry", "provider_name", "specialty"
-    )
+    specialty_from_registry = F.max(F.when(F.isnotnull("specialty"), from_registry))
     return (
-        offers.distinct()
-        .groupBy(NPI)
+        records.where(F.isnotnull("npi"))
+        .groupBy(F.col("npi").alias(NPI))
         .agg(
             preferred_min("provider_name", from_registry).alias("canonical_provider_name"),
             preferred_min("specialty", from_registry).alias("primary_specialty"),
-            source_label(F.max(F.when(F.isnotnull("specialty"), from_registry))).alias(
-                "specialty_source"
-            ),
+            source_label(specialty_from_registry).alias("specialty_source"),
         )
     )
 

@@ -43,7 +43,7 @@ class ProviderStore:
 
     def merge(self, batch_id: BatchId, records: DataFrame) -> None:
         """Fold a batch of records of either feed into the table."""
-        self.table.merge(batch_id, provider_offers(records).distinct(), provider_survivors())
+        self.table.merge(batch_id, provider_offers(records), provider_survivors())
 
     def gold(self, as_of: BatchId | None = None) -> DataFrame:
         """The gold providers, now or after the batch `as_of`."""

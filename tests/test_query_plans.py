@@ -40,8 +40,10 @@ def test_links_take_one_pruned_scan_one_hash_and_one_hashed_shuffle(inputs):
     assert (plan.count("sha1("), plan.count("Exchange"), plan.count("SortAggregate")) == (1, 1, 0)
 
 
-def test_providers_read_no_address(inputs):
-    assert "address" not in plan_of(master_providers(inputs.records()))
+def test_providers_read_no_address_and_are_combined_before_their_one_shuffle(inputs):
+    plan = plan_of(master_providers(inputs.records()))
+    assert "address" not in plan
+    assert plan.count("Exchange") == 1 and "partial_min" in plan.partition("Exchange")[2]
 
 
 def test_an_increment_skips_earlier_loads_at_the_scan(inputs):

@@ -3,14 +3,16 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medroster.plans.canonical import build_gold
-from medroster.sources.feeds import ENCOUNTERS
+from medroster.sources.feeds import ENCOUNTERS, FEEDS
 from medroster.sources.inputs import Inputs
 from medroster.sources.json_lines import stream_lines
 from medroster.specs import spec_sql
 from medroster.streaming.activity import SiteDailyCounts
+from medroster.streaming.build import LiveBuild
 from medroster.streaming.ingest import BronzeLoader, QualityMonitor, VisitDeduplicator
 from medroster.streaming.mastering import CurrentRegistry, FallbackLinker, LiveView
 from medroster.streaming.registration import RecheckList, RegistrationCases
@@ -108,6 +110,20 @@ def test_view_is_right_after_each_batch_and_after_a_crash_between_its_tables(inp
     assert_as_stated(job, "stream_gold_view", inputs.data_dir)
 
 
+def test_the_whole_job_loads_each_line_once_after_a_crash(inputs, tmp_path):
+    job = LiveBuild(inputs.spark, str(tmp_path))
+    first, second = zip(*[in_deliveries(inputs.lines(feed), "line_id", 2) for feed in FEEDS])
+    deliver(job, *first)
+    forget_last_batch(job)
+    restarted = LiveBuild(inputs.spark, str(tmp_path))
+    deliver(restarted, *second)
+    assert_as_stated(restarted, "stream_full_build", inputs.data_dir)
+
+    rejected = DataFrame.unionByName(*[loader.quarantine.read() for loader in restarted.loaders])
+    expected = duckdb_rows(connect(inputs.data_dir), spec_sql("ingest_quarantine"))
+    assert differences(spark_rows(rejected), expected) == ""
+
+
 def test_a_running_loader_picks_up_new_files(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
