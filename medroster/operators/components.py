@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from medroster.functions.aggregates import first_by
 from medroster.operators.joins import skew_join
-from medroster.sources.storage import materialize, materialize_observing
+from medroster.sources.storage import materialize, materialize_observing, release
 
 
 def star_edges(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -28,17 +28,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while remaining:
         merges.append(_choose_representatives(edges, seed=len(merges)))
-        edges, remaining = _store_edges(_rename_ends(edges, merges[-1]))
+        contracted, remaining = _store_edges(_rename_ends(edges, merges[-1]))
+        release(edges)
+        edges = contracted
     if not merges:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
-    roots = merges.pop()
-    for merge in reversed(merges):
+    roots = merges[-1]
+    for merge in reversed(merges[:-1]):
         later = roots.select(F.col("node").alias("into"), F.col("into").alias("root"))
         roots = skew_join(merge, later, "into", "left").select(
             "node", F.coalesce("root", "into").alias("into")
         )
-    roots = materialize(roots) if merges else roots
+    if len(merges) > 1:
+        roots = materialize(roots)
+        release(*merges)
+    release(edges)
     smallest = roots.groupBy("into").agg(F.min("node").alias("component"))
     return skew_join(roots, smallest, "into").drop("into")
 
@@ -73,9 +78,11 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     )
     onward = hooks.select(F.col("node").alias("near"), F.col("near").alias("far"))
     near, far = [F.struct(rank(c).alias("rank"), F.col(c).alias("id")) for c in ("near", "far")]
-    return materialize(
+    merge = materialize(
         skew_join(hooks, onward, "near").select("node", F.least(near, far)["id"].alias("into"))
     )
+    release(hooks)
+    return merge
 
 
 def _rename_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:

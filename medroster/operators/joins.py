@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medroster.operators.frequent import hot_key_pieces
+from medroster.operators.hot_keys import hot_key_pieces
 from medroster.sources.storage import fits_broadcast
 
 
@@ -18,6 +18,8 @@ def skew_join(
     how: str = "inner",
     where: Column | None = None,
     keys_like: DataFrame | None = None,
+    paired: bool = False,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """`facts.join(lookup, on, how)`, with the hot keys of `facts` salted over many tasks.
 
@@ -28,23 +30,24 @@ def skew_join(
 
     `how` is inner, left, left_semi or left_anti; `where` is a further join condition. Measuring
     reads `facts` again, so pass a scan or a stored table, or name one with the same spread of keys
-    as `keys_like`.
+    as `keys_like`. Set `paired` if a key has about as many rows in `lookup` as in `facts`. A hot
+    key's rows are spread by their partition and the columns `spread_by`, by default all of them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
     measured = facts if keys_like is None else keys_like
-    pieces = None if fits_broadcast(lookup) else hot_key_pieces(measured, keys)
+    pieces = None if fits_broadcast(lookup) else hot_key_pieces(measured, keys, paired)
     if pieces is None:
         return _join(facts, lookup, keys, how, where)
 
     # The partition id spreads identical rows, and unlike a random number it survives a task retry.
-    spread = F.xxhash64(F.spark_partition_id(), *facts.columns)
+    spread = F.xxhash64(F.spark_partition_id(), *(facts.columns if spread_by is None else spread_by))
     one_piece = F.when(pieces > 1, F.pmod(spread, pieces).cast("int")).otherwise(0)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    salted = facts.withColumn("_salt", one_piece)
-    copied = lookup.withColumn("_salt", every_piece)
-    return _join(salted, copied, [*keys, "_salt"], how, where).drop("_salt")
+    salt = f"_salt_{keys[0]}"
+    salted, copied = facts.withColumn(salt, one_piece), lookup.withColumn(salt, every_piece)
+    return _join(salted, copied, [*keys, salt], how, where).drop(salt)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from medroster.functions.aggregates import total
 from medroster.operators.joins import skew_join
-from medroster.sources.storage import materialize_observing
+from medroster.sources.storage import materialize_observing, release
 
 EDGES_PER_PIECE = 100_000
 
@@ -54,7 +54,7 @@ def pagerank(
     )
     constants = ("weight_in", "weight_out", "pieces")
     try:
-        for _ in range(iterations):
+        for iteration in range(iterations):
             base = 1 - damping + damping * (measured["in_sinks"] or 0) / node_count
             sent = scores.where(~is_sink).select(
                 "node", "score", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
@@ -71,9 +71,13 @@ def pagerank(
                     (base + damping * F.sum("received")).alias("score"),
                 )
             )
+            superseded = scores
             scores, measured = materialize_observing(
                 updated, in_sinks=F.sum(F.when(is_sink, F.col("score")))
             )
+            # The first scores stay, because lost routes are computed from them again.
+            if iteration:
+                release(superseded)
     finally:
         routes.unpersist()
     return scores.drop("pieces")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medroster.operators.frequent import hot_key_pieces
+from medroster.operators.hot_keys import hot_key_pieces
 
 
 def with_previous(

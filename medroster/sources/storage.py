@@ -9,15 +9,18 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from medroster.session import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The intermediate tables of this process lie together, under a name that no other process has.
 _STEPS = f"steps-{uuid.uuid4().hex}"
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,7 +65,10 @@ def materialize(df: DataFrame) -> DataFrame:
     Beyond cutting the lineage, this tells the optimizer the true size, so that it can choose
     between a broadcast and a shuffle before moving the other side of a join.
     """
-    return overwrite(df, new_folder(df.sparkSession, f"{_STEPS}/step"))
+    folder = new_folder(df.sparkSession, f"{_STEPS}/step")
+    stored = overwrite(df, folder)
+    _STEP_FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -78,6 +84,23 @@ def materialize_observing(df: DataFrame, **aggregates: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+def release(*steps: DataFrame) -> None:
+    """Remove the files of frames that `materialize` returned, once nothing reads them any more."""
+    for step in steps:
+        _delete(step.sparkSession, _STEP_FOLDERS.pop(step))
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an action frees its shuffle files as it ends, not at a later collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def discard_steps(spark: SparkSession) -> None:
     """Remove all that this process has materialized. Store the results that read it first."""
     _delete(spark, f"{shared_folder(spark)}/medroster/{_STEPS}")

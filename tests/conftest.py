@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from medroster.operators.frequent import HOT_KEY_MIN_BYTES_SETTING
+from medroster.operators.hot_keys import TASK_BYTES_SETTING
 from medroster.session import build_session
 from tests import samples
 
@@ -14,7 +14,7 @@ from tests import samples
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Los_Angeles",
-    HOT_KEY_MIN_BYTES_SETTING: "0",
+    TASK_BYTES_SETTING: "160",
 }
 
 
@@ -47,6 +47,8 @@ def cluster(spark):
 
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from medroster.operators.communities import find_communities
 from medroster.operators.components import connected_components
 from medroster.operators.edit_join import closest_unique, edit_distance_join, nearest_text
-from medroster.operators.frequent import HOT_KEY_SHARE_SETTING
+from medroster.operators.hot_keys import TASK_BYTES_SETTING, hot_key_pieces
 from medroster.operators.joins import skew_join
 from medroster.operators.pagerank import pagerank
 from medroster.operators.sequence import with_previous
@@ -48,6 +48,24 @@ def test_salted_join_spreads_identical_rows_of_a_hot_key(cluster, hot_key):
     assert max(per_task) < 60_000 / 6
 
 
+def test_a_large_key_is_spread_however_small_its_share(cluster):
+    cluster.conf.set("spark.sql.adaptive.enabled", "false")
+    cluster.conf.set(TASK_BYTES_SETTING, "1k")
+    key = F.when(F.col("id") % 2_000 == 0, 0).otherwise(F.col("id"))
+    facts = cluster.range(0, 2_000_000, numPartitions=16).select(key.alias("key"))
+    joined = skew_join(facts, cluster.range(1).toDF("key"), "key")
+    assert joined.count() == 1_000
+    assert joined.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_keys_are_cut_by_their_pairs_where_rows_are_paired(cluster):
+    cluster.conf.set(TASK_BYTES_SETTING, "80000")
+    keys = cluster.range(3_000).selectExpr("greatest(id, 799) AS id")
+    assert hot_key_pieces(keys, ["id"]) is None
+    pieces = keys.select(hot_key_pieces(keys, ["id"], paired=True))
+    assert rows(pieces)[(1,)] == 2_200 and max(rows(pieces)) >= (64,)
+
+
 def test_join_is_salted_only_for_a_hot_key_that_has_to_be_shuffled(cluster):
     def is_salted(facts):
         joined = skew_join(facts, cluster.range(10).withColumn("n", F.col("id")), "id")
@@ -211,9 +229,9 @@ def test_planted_communities_are_found_despite_a_hub_and_noise(spark):
     assert len(set.union(*found)) == len(groups)
 
 
-@pytest.mark.parametrize("hot_above_one_in", [1, 10, 1000], ids=["none", "one", "all"])
-def test_previous_row_is_found_across_periods_whichever_keys_are_hot(cluster, hot_above_one_in):
-    cluster.conf.set(HOT_KEY_SHARE_SETTING, str(hot_above_one_in))
+@pytest.mark.parametrize("task_bytes", ["1m", "1k", "1"], ids=["none", "one", "two"])
+def test_previous_row_is_found_across_periods_whichever_keys_are_hot(cluster, task_bytes):
+    cluster.conf.set(TASK_BYTES_SETTING, task_bytes)
     rng = random.Random(7)
     times = {"busy": sorted(rng.sample(range(500), 200)), "sparse": [3, 250, 499], "once": [7]}
     events = [(k, t) for k, ts in times.items() for t in ts]
