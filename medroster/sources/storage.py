@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from medroster.session import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The intermediate tables of this process lie together, under a name that no other process has.
 _STEPS = f"steps-{uuid.uuid4().hex}"
@@ -90,17 +89,6 @@ def release(*steps: DataFrame) -> None:
         _delete(step.sparkSession, _STEP_FOLDERS.pop(step))
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Within the block, an action frees its shuffle files as it ends, not at a later collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
-
-
 def discard_steps(spark: SparkSession) -> None:
     """Remove all that this process has materialized. Store the results that read it first."""
     _delete(spark, f"{shared_folder(spark)}/medroster/{_STEPS}")
