@@ -1,6 +1,6 @@
 """Connected components by repeated graph contraction."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +16,31 @@ def star_edges(memberships: DataFrame, group: Sequence[str], member: str) -> Dat
     return skew_join(memberships, anchors, group).select(F.col(member).alias("a"), "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_edges: int = 0
+) -> DataFrame:
     """For each `node` of the undirected edges `a`, `b`, the smallest node of its `component`.
 
     Nodes that have no edge to another node are left out. In each iteration every node merges into
     one nearby, chosen by a fresh hash order, and the edges are renamed to match. The graph shrinks
     by a constant factor whatever its shape, so a chain of n nodes takes about log n iterations and
     all iterations together cost a few times the first. No task ever holds a component.
+
+    If given, `finish` takes over once at most `finish_edges` are left, and returns for each of their
+    nodes the smallest one that it goes `into`.
     """
     edges, remaining = _store_edges(edges)
     merges = []
-    while remaining:
+    while remaining > (finish_edges if finish else 0):
         merges.append(_choose_representatives(edges, seed=len(merges)))
         contracted, remaining = _store_edges(_rename_ends(edges, merges[-1]))
         release(edges)
         edges = contracted
+    rest = materialize(finish(edges)) if remaining else edges
     if not merges:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        return rest.toDF("node", "component")
+    if remaining:
+        merges.append(rest)
 
     roots = merges[-1]
     for merge in reversed(merges[:-1]):
