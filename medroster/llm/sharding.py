@@ -2,6 +2,7 @@
 
 This is vector bin packing with the dot-product rule (Panigrahy et al., 2011): largest first, each
 group goes to the shard whose remaining capacity points most in the group's own direction.
+Further passes take each group out and place it again, which mends the choices that were made early.
 """
 
 import math
@@ -24,6 +25,10 @@ from medroster.llm.rows import (
 
 LOADS = ("bytes", "tokens", "rows")
 
+# Their weights in the dot product: where not all can be even, bytes come first, then tokens.
+WEIGHTS = (2000.0, 1000.0, 1.0)
+PASSES = 4
+
 # One task packs about this many groups per shard, against its share of every shard's capacity.
 LANE_GROUPS_PER_SHARD = 500
 
@@ -54,7 +59,6 @@ def assign_shards(
 
     A group, repeated rows included, stays in one shard even if it exceeds a fair share; the other
     shards then divide the rest evenly. Null is a group like any other, and null loads count as 0.
-    Bytes are the hard capacity: the rule chooses among the shards that still have room for them.
     Ties are settled by the group's key. Slots number a shard's rows from 0 in a shuffled order.
     """
     if shards < 1 or lane_groups_per_shard * HEAVY_PART <= 2 * len(LOADS):
@@ -110,13 +114,16 @@ def _free_shares(taken: np.ndarray) -> np.ndarray:
 def _pack_lane(lane: pa.Table, shares: np.ndarray, whole: np.ndarray) -> pa.Table:
     lane = lane.sort_by("group")
     loads = np.column_stack([lane[load].to_numpy() for load in LOADS]) / whole
+    # Rows or tokens that fill a shard by themselves must not keep other groups' bytes out of it.
+    loads[:, 1:] = np.minimum(loads[:, 1:], np.maximum(loads[:, :1], 0.5 / len(shares)))
     # Lanes prefer different shards on a tie, so that their small errors do not pile up in one.
     preference = np.roll(np.arange(len(shares)), lane["lane"][0].as_py())
-    room = shares[preference] * loads.sum(axis=0)
-    chosen = np.empty(len(loads), int)
-    for index in np.argsort(-loads.sum(axis=1), kind="stable"):
-        load, free_bytes = loads[index], room[:, 0]
-        fits = free_bytes >= min(load[0], free_bytes.max())
-        chosen[index] = np.where(fits, room @ load, -np.inf).argmax()
-        room[chosen[index]] -= load
-    return lane.drop_columns("lane").append_column("shard", pa.array(preference[chosen], pa.int32()))
+    room, weighted = shares[preference] * loads.sum(axis=0), loads * WEIGHTS
+    chosen = np.full(len(loads), -1)
+    for index in np.tile(np.argsort(-loads.sum(axis=1), kind="stable"), PASSES):
+        if chosen[index] >= 0:
+            room[chosen[index]] += loads[index]
+        chosen[index] = (room @ weighted[index]).argmax()
+        room[chosen[index]] -= loads[index]
+    shard = pa.array(preference[chosen], pa.int32())
+    return lane.drop_columns("lane").append_column("shard", shard)
