@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from medroster.functions.aggregates import first_by
 from medroster.llm.cover_tree import SLACK, Ranges, Tree, arrange, linked_ranges, restore
-from medroster.llm.rows import attach, store, store_observing, with_smallest_id
-from medroster.operators.components import connected_components
+from medroster.llm.graph import link_components, unite, with_smallest_id
+from medroster.llm.rows import attach, store, store_observing
 from medroster.operators.joins import skew_join
 from medroster.sources.storage import release
 
@@ -64,7 +64,7 @@ def link_embeddings(
     roots = points.select(F.xxhash64("key.label", F.size("unit")).alias("cell"), *_POINT)
     found = store(_traverse(*_split_cells(roots, threshold, cell_points), threshold))
 
-    components = connected_components(found.select("point", "root").toDF("a", "b"))
+    components = link_components(found.select("point", "root").toDF("a", "b"))
     degrees = found.groupBy(F.col("point").alias("node")).agg(F.sum("links").alias("links"))
     nodes = points.select("key", F.col("point").alias("node"), "weight", "own_id")
     results = (
@@ -220,23 +220,13 @@ def _link_cells(own: pa.Table, other: pa.Table | None, threshold: float) -> pa.T
             np.add.at(links, these.ends, -partners)
             np.add.at(chained, these.starts + 1, 1)
             np.add.at(chained, these.ends, -1)
-        roots = _unite(roots, a.starts, b.starts)
+        roots = unite(roots, a.starts, b.starts)
     followers = np.flatnonzero(np.cumsum(chained))
-    roots = _unite(roots, followers, followers - 1)
+    roots = unite(roots, followers, followers - 1)
 
     links = np.cumsum(links[:-1]) - (weights if other is None else 0)
     return pa.table({"point": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
 
-def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The root of each point once the points `a` are joined to the points `b`."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-    return roots
-
-
 def _matrix(cell: pa.Table) -> np.ndarray:
     return cell["unit"].combine_chunks().flatten().to_numpy().reshape(len(cell), -1)
