@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from functools import cache, reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from medroster.functions.text import WHITESPACE_CLASS, empty_to_null, strip, trim_upper
+from medroster.functions.text import WHITESPACE, WHITESPACE_CLASS, empty_to_null, strip, trim_upper
 
 ADDRESS_FIELDS = ("line1", "line2", "city", "state", "postal_code")
 STREET_FIELDS = ("line1", "line2")
@@ -89,6 +89,21 @@ def site_id_of(prefix: str = "") -> Column:
     return hash_site_key(site_key(prefix))
 
 
+def register_site_id(spark: SparkSession, name: str = "site_id") -> None:
+    """Let the session's SQL call `site_id(line1, city, state, postal_code[, line2])`.
+
+    The function is written in SQL itself, so Spark inlines it and no row passes through Python.
+    """
+    parameters = ", ".join(f"{field} STRING" for field in SITE_KEY_FIELDS)
+    spaces = f"string(X'{WHITESPACE.encode().hex()}')"
+    parts = ", ".join(f"coalesce(btrim({field}, {spaces}), '')" for field in SITE_KEY_FIELDS)
+    key = f"replace(upper(concat_ws('{SITE_KEY_SEPARATOR}', {parts})), '  ', ' ')"
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters} DEFAULT NULL) RETURNS STRING"
+        f" RETURN substring(sha1({key}), 1, {SITE_ID_LENGTH})"
+    )
+
+
 @cache
 def has_address() -> Column:
     """Whether the address is anything but the empty site.
@@ -110,18 +125,23 @@ def standard_address(abbreviations: Mapping[str, str], prefix: str = "") -> dict
     Fields are upper-cased; runs of white space, periods and commas become one space; blank fields
     become null. In the two street lines, whole words are then abbreviated.
     """
-    lookup = F.create_map(*[F.lit(text) for entry in abbreviations.items() for text in entry])
 
     def standardize(field: str) -> Column:
         text = F.trim(F.regexp_replace(F.upper(prefix + field), f"[.,{WHITESPACE_CLASS}]+", " "))
-        if abbreviations and field in STREET_FIELDS:
-            short = F.transform(F.split(text, " "), lambda word: F.coalesce(lookup[word], word))
-            text = F.array_join(short, " ")
-        return empty_to_null(text)
+        return empty_to_null(abbreviate(text, abbreviations) if field in STREET_FIELDS else text)
 
     return {field: standardize(field) for field in ADDRESS_FIELDS}
 
 
+def abbreviate(text: Column, abbreviations: Mapping[str, str]) -> Column:
+    """Replace the listed words of a text whose words are one space apart."""
+    if not abbreviations:
+        return text
+    lookup = F.create_map(*[F.lit(word) for entry in abbreviations.items() for word in entry])
+    short = F.transform(F.split(text, " "), lambda word: F.coalesce(lookup[word], word))
+    return F.array_join(short, " ")
+
+
 @cache
 def _stripped(prefix: str) -> tuple[Column, ...]:
     return tuple(F.coalesce(strip(F.col(prefix + field)), F.lit("")) for field in SITE_KEY_FIELDS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from medroster.functions.names import name_words
 from medroster.functions.text import empty_to_null, words
-from medroster.matching.street import STREET_PARTS, with_postal_parts
+from medroster.matching.street import STREET_PARTS, unit_numbers, with_postal_parts
 from medroster.operators.columns import compute_once
 
 # The levels of each comparison, from most to least alike.
@@ -63,7 +63,7 @@ def with_site_profile(addresses: DataFrame, name: str, into: str = "profile") ->
     profile = F.struct(
         F.col("house_number").alias("house"),
         _phrase(words(F.concat_ws(" ", *STREET_PARTS[1:]))).alias("street"),
-        F.col("unit_number").alias("unit"),
+        unit_numbers().alias("unit"),
         F.col("zip5").alias("area"),
         _phrase(words("city")).alias("city"),
         _phrase(words(name)).alias("name"),

@@ -1,11 +1,11 @@
 """Bringing free-form addresses into deliverable postal form.
 
-No postal authority's file is needed: a rare spelling is corrected towards what most records say
-about the same building or postal area. "Deliverable" thus means complete and in line with the rest
-of the data, not certified.
+Evidence is weighed building by building: each record is a vote for its spelling, and a postal
+reference, if there is one, adds votes for the addresses that it lists. A spelling gives way only to
+a far better supported one, so a well-used address survives a gap in the reference.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +20,42 @@ from medroster.operators.joins import skew_join
 from medroster.sources.inputs import Inputs
 from medroster.sources.storage import materialize
 
-# A street name gives way only to a spelling that is used this many times as often.
-SPELLING_DOMINANCE = 3
+# A spelling gives way only to one with this many times its votes.
+DOMINANCE = 3
+
+# A building is confirmed by this many votes.
+MIN_VOTES = 3
+
+# The votes of a listing in the postal reference: enough to outweigh a slip that was made twice.
+LISTED_VOTES = 6
 
 CORRECTED_PARTS = ("street_name", "street_suffix", "city", "state", "zip5")
+BUILDING = (*STREET_PARTS, "city", "state", "zip5")
+_DOOR = ("house_number", "street")
 
 
-def grade_addresses(records: DataFrame, abbreviations: Mapping[str, str]) -> DataFrame:
+def grade_addresses(
+    records: DataFrame, abbreviations: Mapping[str, str], streets: DataFrame | None = None
+) -> DataFrame:
     """Each distinct raw address with its corrected parts, its two mailing lines and a grade.
 
-    `corrections` names the parts that were changed or filled in. `grade` is `deliverable`,
-    `corrected` (deliverable after corrections), `incomplete` or `blank`.
+    `streets` is a postal reference with a row per range of house numbers. `corrections` names the
+    parts that were changed or filled in. `grade` is `deliverable`, `corrected` (deliverable after
+    corrections), `unverified` (complete, but with too little evidence), `incomplete` or `blank`.
     """
-    parsed = with_postal_parts(standardize(records, abbreviations))
-    addresses = materialize(parsed.withColumn("given", F.struct(*CORRECTED_PARTS)))
-    addresses = materialize(_fill_postal_codes(addresses))
-    addresses = _correct_streets(_correct_towns(addresses), addresses)
+    parsed = with_postal_parts(standardize(records, abbreviations), abbreviations)
+    addresses = materialize(parsed.withColumn("given", F.struct(*BUILDING)).drop(*BUILDING))
+    buildings = materialize(
+        addresses.groupBy("given").agg(F.sum("record_count").alias("votes")).select("*", "given.*")
+    )
+    if streets is not None:
+        listed = _listings(buildings, streets)
+        buildings = materialize(buildings.unionByName(listed, allowMissingColumns=True))
+    for correct in (_correct_streets, _correct_postal_codes, _correct_towns):
+        buildings = materialize(correct(buildings))
+    placed = buildings.select("given", "votes", F.struct(*BUILDING).alias("building"))
+    support = placed.groupBy("building").agg(F.sum("votes").alias("support"))
+    verdicts = skew_join(placed, support, "building").select("given", "support", "building.*")
 
     changed = [F.when(~F.equal_null(p, F.col("given")[p]), p) for p in CORRECTED_PARTS]
     corrections = _joined(",", *changed)
@@ -45,95 +65,148 @@ def grade_addresses(records: DataFrame, abbreviations: Mapping[str, str]) -> Dat
     grade = (
         F.when(F.col(STD_SITE) == EMPTY_SITE_ID, "blank")
         .when(~is_complete, "incomplete")
+        .when(F.col("support") < MIN_VOTES, "unverified")
         .when(corrections.isNotNull(), "corrected")
         .otherwise("deliverable")
     )
-    return addresses.select(
+    graded = skew_join(addresses, verdicts, "given").select(
         *[F.col(f"raw_{field}").alias(field) for field in ADDRESS_FIELDS],
         *STREET_PARTS,
         *UNIT_PARTS,
         F.col("city").alias("postal_city"),
         F.col("state").alias("postal_state"),
         "zip5",
-        "zip4",
+        # The four extra digits mean nothing under another code.
+        F.when(F.col("zip5") == F.col("given.zip5"), F.col("zip4")).alias("zip4"),
         "delivery_note",
-        _joined(" ", *STREET_PARTS, *UNIT_PARTS).alias("delivery_line"),
-        _joined(" ", "city", "state", _joined("-", "zip5", "zip4")).alias("last_line"),
+        _joined(" ", *STREET_PARTS, "units").alias("delivery_line"),
         corrections.alias("corrections"),
         grade.alias("grade"),
         "record_count",
     )
+    last_line = _joined(" ", "postal_city", "postal_state", _joined("-", "zip5", "zip4"))
+    return graded.withColumn("last_line", last_line)
 
 
 def postal_grade_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address of both feeds, parsed and corrected to postal form."""
-    inputs = Inputs(spark, data_dir)
-    return grade_addresses(inputs.records(), inputs.abbreviations())
-
+    """Every address of both feeds, parsed and corrected to postal form.
 
-def _fill_postal_codes(addresses: DataFrame) -> DataFrame:
-    """A missing or cut postal code becomes that of most records for the building in that city."""
-    building = ["house_number", "street_name", "city"]
-    usual = _majority(addresses, building, ["zip5"])
-    filled = skew_join(addresses, usual, building, "left")
-    return filled.withColumn("zip5", F.coalesce("zip5", "usual.zip5")).drop("usual")
-
-
-def _correct_towns(addresses: DataFrame) -> DataFrame:
-    """City and state become those of most records in the postal area."""
-    towns = skew_join(addresses, _majority(addresses, ["zip5"], ["city", "state"]), "zip5", "left")
-    usual = {part: F.coalesce(f"usual.{part}", part) for part in ("city", "state")}
-    return towns.withColumns(usual).drop("usual")
+    The table `postal_streets` serves as the postal reference if the folder has it.
+    """
+    inputs = Inputs(spark, data_dir)
+    streets = inputs.table("postal_streets") if inputs.has("postal_streets") else None
+    return grade_addresses(inputs.records(), inputs.abbreviations(), streets)
+
+
+def _listings(buildings: DataFrame, streets: DataFrame) -> DataFrame:
+    """The listed buildings that have a given one's number, in a similar street of its town."""
+    ranges = streets.withColumnsRenamed(
+        {"direction": "predirection", "suffix": "street_suffix", "postal_code": "zip5"}
+    ).withColumn("postdirection", F.lit(None).cast("string"))
+    ranges, given = _in_towns(ranges), _in_towns(buildings)
+    names = [
+        materialize(side.select("town", F.col("street").alias(name)).distinct())
+        for side, name in ((given, "spelling"), (ranges, "street"))
+    ]
+    similar = edit_distance_join(*names, ["town"], ("spelling", "street"))
+    houses = given.select("town", F.col("street").alias("spelling"), "house_number")
+    number = F.regexp_extract("house_number", r"\A[0-9]{1,9}", 0).try_cast("bigint")
+    listed = skew_join(
+        materialize(skew_join(houses, materialize(similar), ["town", "spelling"])),
+        ranges,
+        ["town", "street"],
+        where=number.between(F.col("from_number"), F.col("to_number")),
+    )
+    return listed.select(*BUILDING).distinct().withColumn("votes", F.lit(LISTED_VOTES))
 
 
-def _correct_streets(addresses: DataFrame, stored: DataFrame) -> DataFrame:
-    """A misspelled street becomes the dominant similar one with the same number and postal area.
+def _correct_streets(buildings: DataFrame) -> DataFrame:
+    """A misspelled street becomes the dominant similar one with the same number in its town.
 
     Directions, two different known suffixes and numbered streets tell real streets apart, so none
-    of these is ever treated as a typo.
+    of these is ever treated as a typo. Neither is a street that the reference lists there.
     """
-    corner = F.concat_ws(" ", "zip5", "house_number", "predirection", F.lit("/"), "postdirection")
-    keys = {
-        "corner": F.when(F.isnotnull("zip5") & F.isnotnull("house_number"), corner),
-        "street": _joined(" ", "street_name", "street_suffix"),
-    }
-    located = stored.withColumns(keys)
+    corner = ["town", "house_number"]
+    located = _in_towns(buildings).dropna(subset="house_number")
     spellings = materialize(
-        located.where(F.isnotnull("corner") & ~F.col("street_name").rlike("[0-9]"))
-        .groupBy("corner", "street")
+        located.where(~F.col("street_name").rlike(r"(\A| )[0-9]"))
+        .groupBy(*corner, "street")
         .agg(
-            F.sum("record_count").alias("uses"),
+            F.sum("votes").alias("uses"),
             F.max(F.struct("street_suffix", "street_name")).alias("parts"),
+            F.bool_or(F.isnull("given")).alias("is_listed"),
         )
     )
-    others = spellings.toDF("corner", "other", "other_uses", "other_parts")
+    others = spellings.drop("is_listed").toDF(*corner, "other", "other_uses", "other_parts")
     suffix, other_suffix = F.col("parts.street_suffix"), F.col("other_parts.street_suffix")
-    usual = (
-        edit_distance_join(spellings, others, ["corner"], ("street", "other"))
-        .where(F.col("other_uses") >= SPELLING_DOMINANCE * F.col("uses"))
+    better = materialize(
+        edit_distance_join(spellings.where("NOT is_listed"), others, corner, ("street", "other"))
+        .where(F.col("other_uses") >= DOMINANCE * F.col("uses"))
         .where(suffix.isNull() | (suffix == other_suffix))
         .where(F.col("distance") * 4 <= F.length("other"))
-        .groupBy("corner", "street")
-        .agg(first_by(-F.col("other_uses"), "other_parts")["other_parts"].alias("usual"))
+        .groupBy(*corner, "street")
+        .agg(first_by(-F.col("other_uses"), "distance", "other_parts").alias("best"))
     )
-    fixed = skew_join(addresses.withColumns(keys), usual, list(keys), "left", keys_like=located)
+    chosen = skew_join(located, better, [*corner, "street"]).groupBy("given")
+    usual = chosen.agg(F.min("best")["other_parts"].alias("usual"))
     parts = {p: F.coalesce(f"usual.{p}", p) for p in ("street_name", "street_suffix")}
-    return fixed.withColumns(parts).drop("usual", *keys)
+    return skew_join(buildings, usual, "given", "left").withColumns(parts).drop("usual")
+
+
+def _correct_postal_codes(buildings: DataFrame) -> DataFrame:
+    """The building's usual code in its city replaces a missing one, or one with far fewer votes."""
+    in_city, in_area = [[*_DOOR, part] for part in ("city", "zip5")]
+    keyed = buildings.withColumn("street", _full_street())
+    own = keyed.groupBy(*in_area).agg(F.sum("votes").alias("own_votes"))
+    weighed = skew_join(keyed, _majority(keyed, in_city, ["zip5"]), in_city, "left")
+    is_outvoted = F.col("usual_votes") >= DOMINANCE * F.coalesce("own_votes", F.lit(0))
+    return (
+        skew_join(weighed, own, in_area, "left", keys_like=keyed)
+        .withColumn("zip5", F.when(is_outvoted, F.col("usual.zip5")).otherwise(F.col("zip5")))
+        .select(buildings.columns)
+    )
+
+
+def _correct_towns(buildings: DataFrame) -> DataFrame:
+    """City and state become the building's usual ones, or for want of votes the postal area's."""
+    town, in_area = ["city", "state"], [*_DOOR, "zip5"]
+    keyed = buildings.withColumn("street", _full_street())
+    of_building = _majority(keyed, in_area, town).where(F.col("usual_votes") >= MIN_VOTES)
+    of_area = _majority(keyed, ["zip5"], town).select("zip5", F.col("usual").alias("of_area"))
+    weighed = skew_join(keyed, of_building, in_area, "left")
+    return (
+        skew_join(weighed, of_area, "zip5", "left", keys_like=keyed)
+        .withColumns({part: F.coalesce(f"usual.{part}", f"of_area.{part}", part) for part in town})
+        .select(buildings.columns)
+    )
 
 
-def _majority(addresses: DataFrame, group: list[str], values: list[str]) -> DataFrame:
-    """Per group, as the struct `usual`, the values that more than half of its records have."""
+def _in_towns(places: DataFrame) -> DataFrame:
+    """Each `street` under its postal area and under its city, as either may be wrong or missing."""
+    directions = F.concat_ws(" ", "predirection", F.lit("/"), "postdirection")
+    towns = [F.concat(F.lit(f"{part} "), part, F.lit("|"), directions) for part in ("zip5", "city")]
+    keyed = places.withColumn("street", _joined(" ", "street_name", "street_suffix"))
+    return keyed.withColumn("town", F.explode(F.array(towns))).dropna(subset=["town", "street"])
+
+
+def _majority(buildings: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per group, as the struct `usual`, the values with over half of its votes, and how many."""
     votes = (
-        addresses.dropna(subset=[*group, *values])
+        buildings.dropna(subset=[*group, *values])
         .groupBy(*group, F.struct(*values).alias("usual"))
-        .agg(F.sum("record_count").alias("votes"))
+        .agg(F.sum("votes").alias("votes"))
     )
     winners = votes.groupBy(*group).agg(
         F.max_by("usual", "votes").alias("usual"),
+        F.max("votes").alias("usual_votes"),
         (F.max("votes") * 2 > F.sum("votes")).alias("has_majority"),
     )
     return winners.where("has_majority").drop("has_majority")
 
 
+def _full_street() -> Column:
+    return _joined(" ", *STREET_PARTS[1:])
+
+
 def _joined(separator: str, *parts: Column | str) -> Column:
     return empty_to_null(F.concat_ws(separator, *parts))

@@ -1,11 +1,13 @@
 """Splitting a standard address into the parts that the postal service knows."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medroster.functions.text import empty_to_null
+from medroster.functions.address import POSTAL_ABBREVIATIONS, abbreviate
+from medroster.functions.text import empty_to_null, find_all
 from medroster.operators.columns import compute_once
 
 # Postal abbreviations of directions, street types, numbered units and units without a number.
@@ -15,55 +17,73 @@ UNIT_TYPES = ("#", "APT", "BLDG", "DEPT", "FL", "RM", "STE", "UNIT")
 BARE_UNITS = ("BSMT", "FRNT", "LBBY", "LOWR", "REAR", "UPPR")
 
 STREET_PARTS = ("house_number", "predirection", "street_name", "street_suffix", "postdirection")
-UNIT_PARTS = ("unit_type", "unit_number")
+UNIT_PARTS = ("units", "unit_type", "unit_number")
 
 _DIRECTION, _SUFFIX, _UNIT_TYPE, _BARE_UNIT = map(
     "|".join, (DIRECTIONS, SUFFIXES, UNIT_TYPES, BARE_UNITS)
 )
-_UNIT = rf"({_UNIT_TYPE}) (?:# )?([A-Z]|\S*[0-9]\S*)"
+_UNIT = rf"(?:(?:{_UNIT_TYPE}) (?:[A-Z]|\S*[0-9]\S*)|{_BARE_UNIT})(?!\S)"
 # A direction right before the suffix is the street's name, as in "12 E ST".
 _STREET_LINE = (
-    rf"\A(?:([0-9]+[A-Z]?(?:-[0-9]+)?(?: 1/2)?) )?(?:({_DIRECTION}) (?!(?:{_SUFFIX})\z))?"
-    rf"(.+?)(?: ({_SUFFIX}))?(?: ({_DIRECTION}))?(?: {_UNIT})?(?: ({_BARE_UNIT}))?\z"
+    rf"\A(?:([0-9]+[A-Z]?(?:-[0-9]+)?(?: 1/2)?) )?"
+    rf"(?:({_DIRECTION}) (?!(?:{_SUFFIX})(?: {_UNIT})*+\z))?"
+    rf"(.+?)(?: ({_SUFFIX}))?(?: ({_DIRECTION}))?((?: {_UNIT})*+)\z"
 )
 
 
-def with_postal_parts(addresses: DataFrame) -> DataFrame:
+def with_postal_parts(
+    addresses: DataFrame, abbreviations: Mapping[str, str] = POSTAL_ABBREVIATIONS
+) -> DataFrame:
     """Add the postal parts of the standard address in the five address columns; null if absent.
 
-    The unit may stand at the end of the first line or make up the second. Any other second line is
-    a `delivery_note`. A postal code gives `zip5` and `zip4` only if it has five or nine digits.
-    Each pattern runs in a step of its own: as one expression, they generate a method too long for
-    the JVM to compile.
+    Any number of `units` may end the first line, start the second or have slipped before the city;
+    `unit_type` and `unit_number` are those of the last numbered one, or else of the last. The rest
+    of the second line is a `delivery_note`. A postal code gives `zip5` and `zip4` only if it has
+    five or nine digits. Each pattern runs in a step of its own: as one expression, they generate a
+    method too long for the JVM to compile.
     """
     cleaned = {
-        "_line1": _spaced("line1"),
-        "_line2": _spaced("line2"),
+        "_line1": _spaced("line1", abbreviations),
+        "_line2": _spaced("line2", abbreviations),
         "_digits": F.regexp_replace("postal_code", "[ -]", ""),
     }
-    groups = "|".join(f"${number}" for number in range(1, 9))
+    groups = "|".join(f"${number}" for number in range(1, 7))
     matched = {
         "_parts": F.split(F.regexp_replace("_line1", _STREET_LINE, groups), r"\|"),
-        "_line2_type": F.regexp_extract("_line2", rf"\A{_UNIT}\z", 1),
-        "_line2_number": F.regexp_extract("_line2", rf"\A{_UNIT}\z", 2),
+        "_line2_units": F.regexp_extract("_line2", rf"\A(?:{_UNIT} ?)*+", 0),
+        "_city_unit": F.regexp_extract("city", rf"\A({_BARE_UNIT}) ?\|", 1),
         "_zip": F.regexp_extract("_digits", r"\A[0-9]{5}(?:[0-9]{4})?\z", 0),
     }
-    *street, unit_type, unit_number, bare = [empty_to_null(F.get("_parts", i)) for i in range(8)]
-    line2_type = empty_to_null("_line2_type")
-    line2_bare = F.when(F.col("_line2").isin(*BARE_UNITS), F.col("_line2"))
+    *street, line1_units = [empty_to_null(F.get("_parts", i)) for i in range(6)]
+    all_units = F.concat_ws(" ", line1_units, "_city_unit", "_line2_units")
+    listed = {"_units": F.array_distinct(find_all(all_units, _UNIT))}
+    numbered = F.filter("_units", lambda unit: unit.contains(" "))
+    main_unit = F.try_element_at(F.concat("_units", numbered), F.lit(-1))
     parts = {
         **dict(zip(STREET_PARTS, street)),
-        "unit_type": F.coalesce(line2_type, unit_type, line2_bare, bare),
-        "unit_number": F.coalesce(empty_to_null("_line2_number"), unit_number),
-        "delivery_note": F.when(line2_type.isNull() & line2_bare.isNull(), F.col("line2")),
+        "units": empty_to_null(F.array_join("_units", " ")),
+        "unit_type": F.substring_index(main_unit, " ", 1),
+        "unit_number": F.substring_index(F.try_element_at(numbered, F.lit(-1)), " ", -1),
+        "delivery_note": empty_to_null(F.substr("_line2", F.length("_line2_units") + 1)),
         "city": empty_to_null(F.trim(F.substring_index("city", "|", -1))),
         "zip5": empty_to_null(F.substring("_zip", 1, 5)),
         "zip4": empty_to_null(F.substring("_zip", 6, 4)),
     }
-    return reduce(compute_once, (cleaned, matched, parts), addresses).drop(*cleaned, *matched)
+    steps = (cleaned, matched, listed, parts)
+    return reduce(compute_once, steps, addresses).drop(*cleaned, *matched, *listed)
 
 
-def _spaced(field: str) -> Column:
-    """A street line with stray separators as spaces and `#` as a word of its own."""
-    marked = F.replace(field, F.lit("#"), F.lit(" # "))
-    return empty_to_null(F.trim(F.regexp_replace(marked, "[ |]+", " ")))
+def unit_numbers() -> Column:
+    """The numbers of all `units`, which tell doors apart whatever the units are called."""
+    without_types = F.regexp_extract_all("units", F.lit(rf"(?<!\S)(?:{_UNIT_TYPE}) (\S+)"), 1)
+    return empty_to_null(F.array_join(without_types, " "))
+
+
+def _spaced(field: str, abbreviations: Mapping[str, str]) -> Column:
+    """A street line with stray separators as spaces, and `#` a word unless it follows a unit type.
+
+    The words that this sets free are abbreviated like the others.
+    """
+    words = F.trim(F.regexp_replace(F.replace(field, F.lit("#"), F.lit(" # ")), "[ |]+", " "))
+    short = F.regexp_replace(abbreviate(words, abbreviations), rf"(?<!\S)({_UNIT_TYPE}) # ", "$1 ")
+    return F.when(F.rlike(field, F.lit("[#|]")), empty_to_null(short)).otherwise(F.col(field))
