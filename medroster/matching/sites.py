@@ -37,7 +37,7 @@ def near_duplicate_pairs(addresses: DataFrame) -> DataFrame:
         doors.withColumnsRenamed({"line1": f"line1_{side}", STD_SITE: side}) for side in ("a", "b")
     ]
     with_left = skew_join(left, spellings, [*DOOR, "line1_a"])
-    pairs = skew_join(with_left, right, [*DOOR, "line1_b"], keys_like=right)
+    pairs = skew_join(with_left, right, [*DOOR, "line1_b"], keys_like=right, paired=True)
     return (
         pairs.where(F.col("a") != F.col("b"))
         .groupBy(F.least("a", "b").alias("site_id_a"), F.greatest("a", "b").alias("site_id_b"))

@@ -40,3 +40,8 @@ def spread_if_small(table: DataFrame, *by: str) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     is_small = estimated_bytes(table) < cores * MIN_SPLIT_BYTES
     return table.repartition(cores, *by) if is_small else table
+
+
+def gather_by(df: DataFrame, value: Column) -> DataFrame:
+    """Bring rows with equal `value` together before a write. Spark splits a value that is large."""
+    return df.withColumn("_gathered", value).hint("rebalance", "_gathered").drop("_gathered")

@@ -1,75 +1,92 @@
 """Community detection by modularity, after the Louvain method (Blondel et al., 2008)."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medroster.operators.joins import skew_join
-from medroster.sources.storage import materialize, materialize_observing
+from medroster.sources.storage import materialize, materialize_all, materialize_observing, release
+
+logger = logging.getLogger(__name__)
+
+# Modularity, which is at most 1, has stopped rising when all possible moves add less than this.
+MIN_GAIN = 0.002
+ROUNDING_ERROR = 1e-9
 
+# This part of the nodes may move in a sweep, drawn anew each time.
+MOVING_PERCENT = 70
 
-def find_communities(
-    edges: DataFrame, max_levels: int = 5, max_sweeps: int = 6, settled_share: float = 0.03
-) -> DataFrame:
+
+def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Each `node` of the undirected edges `a`, `b`, `weight`, with a label for its `community`.
 
     Nodes move to the neighbouring community that raises modularity most; then each community
     becomes one node of a much smaller graph, and the moves start again. Modularity discounts the
     edges that a node has merely by being large, so a hub does not swallow its neighbours as it
-    would in label propagation. A level ends once under `settled_share` of its nodes want to move.
+    would in label propagation. Sweeps and levels go on until there is less than `min_gain` to win.
     """
     forward = edges.select(F.col("a").alias("node"), F.col("b").alias("other"), "weight")
     backward = edges.select(F.col("b").alias("node"), F.col("a").alias("other"), "weight")
     graph = materialize(_sum_parallel_edges(forward.unionByName(backward)))
-    members = None
-    for level in range(max_levels):
-        labels, improved = _move_nodes(graph, level, max_sweeps, settled_share)
-        if members is None:
-            members = labels
-        elif improved:
-            merged = labels.select(F.col("node").alias("community"), F.col("community").alias("to"))
-            members = materialize(
-                skew_join(members, merged, "community").selectExpr("node", "to AS community")
-            )
-        if not improved or level == max_levels - 1:
-            break
-        graph = materialize(_contract(graph, labels))
+    members = materialize(graph.select("node", F.col("node").alias("community")).distinct())
+    while (labels := _move_nodes(graph, min_gain)) is not None:
+        merged = labels.select(F.col("node").alias("community"), F.col("community").alias("to"))
+        superseded = members, graph, labels
+        members, graph = materialize_all(
+            skew_join(members, merged, "community").selectExpr("node", "to AS community"),
+            _contract(graph, labels.select("node", "community")),
+        )
+        release(*superseded)
+    release(graph)
     return members
 
 
-def _move_nodes(
-    graph: DataFrame, level: int, max_sweeps: int, settled_share: float
-) -> tuple[DataFrame, bool]:
-    """The community of each node after one level's moves, and whether any node moved."""
-    nodes = graph.groupBy("node").agg(F.sum("weight").alias("strength"))
-    state, totals = materialize_observing(
-        nodes.withColumn("community", F.col("node")), nodes=F.count("*"), weight=F.sum("strength")
-    )
-    if not totals["nodes"]:
-        return state.select("node", "community"), False
-    neighbours = materialize(
-        skew_join(graph.where(F.col("node") != F.col("other")), state.drop("community"), "node")
+def _move_nodes(graph: DataFrame, min_gain: float) -> DataFrame | None:
+    """The stored `community` of each node once a level has settled; None if no node moved.
+
+    Neighbours that move at once can undo each other's gain. A sweep that fails to raise modularity
+    is taken back and repeated with half as many movers, down to the best one alone, which cannot
+    fail. So modularity rises with every sweep that counts, and the search ends.
+    """
+    nodes, totals = materialize_observing(
+        graph.groupBy("node").agg(F.sum("weight").alias("strength")), weight=F.sum("strength")
     )
-    improved = False
-    for sweep in range(max_sweeps):
-        # Neighbours that move at once can swap for ever, so a different third sits out each sweep.
-        may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(3)) > 0
-        wants_to_move = F.col("best") != F.col("community")
-        choices = _best_communities(neighbours, state, totals["weight"]).select(
-            "node",
-            "strength",
-            F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"),
-            wants_to_move.alias("restless"),
+    if not totals["weight"]:
+        return None
+    neighbours = materialize(skew_join(graph.where(F.col("node") != F.col("other")), nodes, "node"))
+
+    def weigh(state: DataFrame) -> tuple[DataFrame, dict]:
+        """Loops add the same to every state's modularity and are left out of it."""
+        return materialize_observing(
+            _best_communities(neighbours, state, totals["weight"]),
+            modularity=F.sum("score") / totals["weight"],
+            gain=2 * F.sum("gain") / totals["weight"],
+            keenest=F.max(F.struct("gain", "node"))["node"],
         )
-        stored, measured = materialize_observing(choices, restless=F.count_if("restless"))
-        state = stored.drop("restless")
-        improved |= measured["restless"] > 0
-        if measured["restless"] <= settled_share * totals["nodes"]:
-            break
-    return state.select("node", "community"), improved
+
+    choices, measured = weigh(nodes.withColumn("community", F.col("node")))
+    sweep, percent, moved = 0, MOVING_PERCENT, False
+    while measured["gain"] > max(min_gain, ROUNDING_ERROR):
+        sweep += 1
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < percent
+        moves = is_drawn | (F.col("node") == measured["keenest"])
+        community = F.when(moves, F.col("best")).otherwise(F.col("community"))
+        trial, outcome = weigh(choices.select("node", "strength", community.alias("community")))
+        if outcome["modularity"] > measured["modularity"] + ROUNDING_ERROR or not percent:
+            release(choices)
+            choices, measured, moved = trial, outcome, True
+            percent = min(2 * percent + 1, MOVING_PERCENT)
+        else:
+            release(trial)
+            percent //= 2
+    logger.info("A level of the community search settled after %d sweeps", sweep)
+    release(nodes, neighbours, *([] if moved else [choices]))
+    return choices if moved else None
 
 
 def _best_communities(neighbours: DataFrame, state: DataFrame, total_weight: float) -> DataFrame:
-    """Each node's present `community` and the `best` one for it; the present one wins ties."""
+    """Each node's `community` with its `score`, and the `best` one with the `gain` of moving."""
     sizes = state.groupBy("community").agg(F.sum("strength").alias("size"))
     # Sizes are attached to the nodes, which are far fewer than the edges that they travel along.
     sized = skew_join(state, sizes, "community")
@@ -86,10 +103,13 @@ def _best_communities(neighbours: DataFrame, state: DataFrame, total_weight: flo
         )
     )
     size_without_node = F.col("size") - F.when(F.col("is_own"), F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * size_without_node / total_weight
+    score = F.col("weight") - F.col("strength") * size_without_node / total_weight
+    own_score = F.max(F.when(F.col("is_own"), score))
     return options.groupBy("node", "strength").agg(
         F.max(F.when(F.col("is_own"), F.col("community"))).alias("community"),
-        F.min(F.struct(-gain, ~F.col("is_own"), "community"))["community"].alias("best"),
+        F.min(F.struct(-score, ~F.col("is_own"), "community"))["community"].alias("best"),
+        own_score.alias("score"),
+        (F.max(score) - own_score).alias("gain"),
     )
 
 

@@ -1,7 +1,7 @@
 """Exact joins on edit distance that stay cheap in crowded blocks."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +12,17 @@ from medroster.functions.text import find_all
 from medroster.operators.columns import spread
 from medroster.operators.joins import skew_join
 from medroster.session import side_by_side
-from medroster.sources.storage import materialize, materialize_observing
+from medroster.sources.storage import materialize, materialize_all, materialize_observing
 
 # A probe for two edits has 195 signatures, so comparing with up to this many rows costs less.
 DIRECT_LIMIT = 200
 PIECES = 6
 NEARBY_EDITS = 2
 
-# The distances up to which `nearest_text` searches, one after the other, beyond the index.
-WIDER_SEARCHES = (4, 6, 8)
-# Such a search hands out a block's left rows in groups of this size, each with a copy of the block.
+# Beyond the index, `nearest_text` first measures a text for this many of a row's rarest grams.
+RARE_GRAMS = 6
+GRAM_LENGTHS = (3, 6)
+# It then hands out a block's left rows in groups of this size, each with a copy of the block.
 PROBES_PER_GROUP = 1_000
 
 
@@ -60,9 +61,9 @@ def nearest_text(
     """Each left row with its block's nearest right text and the `distance`, however large.
 
     Ties go to the smallest text. The sides are as for `edit_distance_join`, whose index settles
-    the rows of a crowded block that have a text nearby. For the others the search widens step by
-    step, measuring only texts whose letters allow a match. A row that is far from every text is
-    measured against its whole block, as nothing less proves which text is the nearest.
+    the rows of a crowded block that have a text nearby. Each other row gets an upper bound from the
+    few texts that share its rarest grams. One pass then meets it with the lengths that the bound
+    allows, and measures only the texts whose letters allow it too.
     """
 
     def nearest(pairs: DataFrame) -> DataFrame:
@@ -72,21 +73,18 @@ def nearest_text(
     def measure_all(pairs: DataFrame) -> DataFrame:
         return nearest(pairs.withColumn("distance", F.levenshtein(*texts)))
 
-    def unsettled(rows: DataFrame, settled: DataFrame) -> DataFrame:
-        return materialize(rows.join(settled, [*block, texts[0]], "left_anti"))
-
     crowded = _crowded_blocks(right, block, direct_limit)
     if crowded is None:
         return measure_all(skew_join(left, right, block))
 
-    found = [materialize(nearest(_indexed_pairs(left, right, crowded, texts, NEARBY_EDITS)))]
-    remaining = unsettled(skew_join(left, crowded, block, "left_semi"), found[-1])
-    for edits in WIDER_SEARCHES:
-        found.append(materialize(nearest(_screened_pairs(remaining, right, block, texts, edits))))
-        remaining = unsettled(remaining, found[-1])
-    found.append(measure_all(_against_block(remaining, right, block, texts[0])))
-    found.append(measure_all(_uncrowded_pairs(left, right, crowded)))
-    return reduce(DataFrame.unionByName, found)
+    nearby = materialize(nearest(_indexed_pairs(left, right, crowded, texts, NEARBY_EDITS)))
+    left_crowd, right_crowd = [skew_join(df, crowded, block, "left_semi") for df in (left, right)]
+    probes, targets = materialize_all(
+        left_crowd.join(nearby, [*block, texts[0]], "left_anti"), right_crowd
+    )
+    bounded = materialize(_with_bounds(probes, targets, block, texts))
+    far = nearest(_pairs_within_bounds(bounded, targets, block, texts))
+    return nearby.unionByName(far).unionByName(measure_all(_uncrowded_pairs(left, right, crowded)))
 
 
 def closest_unique(pairs: DataFrame, by: Sequence[str], candidate: str) -> DataFrame:
@@ -129,46 +127,70 @@ def _indexed_pairs(
     )
     # A probe has many times the signatures of an indexed text, so the smaller side probes.
     left_probes = on_left["texts"] <= on_right["texts"]
-    candidates = _with_signatures(left_texts, texts[0], edits, left_probes).join(
-        _with_signatures(right_texts, texts[1], edits, not left_probes), [*block, "_signature"]
-    )
+    sides = [
+        _with_signatures(left_texts, texts[0], edits, left_probes),
+        _with_signatures(right_texts, texts[1], edits, not left_probes),
+    ]
+    probes, indexed = sides if left_probes else sides[::-1]
+    indexed = materialize(indexed)
+    candidates = skew_join(probes, indexed, [*block, "_signature"], keys_like=indexed, paired=True)
     close = materialize(_within(candidates.drop("_signature"), texts, edits).distinct())
     with_left = skew_join(left, close, [*block, texts[0]])
     return skew_join(right, with_left, [*block, texts[1]])
 
 
-def _screened_pairs(
-    probes: DataFrame, right: DataFrame, block: Sequence[str], texts: tuple[str, str], edits: int
+def _with_bounds(
+    probes: DataFrame, targets: DataFrame, block: Sequence[str], texts: tuple[str, str]
+) -> DataFrame:
+    """Add `_bound`, the distance to some target. All texts have the empty gram, so one is found."""
+
+    def with_grams(rows: DataFrame, text: str) -> DataFrame:
+        runs = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in GRAM_LENGTHS]
+        return rows.withColumn("_gram", F.explode(F.concat(F.array(F.lit("")), *runs)))
+
+    examples = (
+        with_grams(targets, texts[1])
+        .groupBy(*block, "_gram")
+        .agg(F.struct(F.count("*"), F.min(texts[1]).alias("text")).alias("_example"))
+    )
+    rarest = F.slice(F.sort_array(F.collect_set("_example")), 1, RARE_GRAMS)
+    bound = F.array_min(F.transform("_rarest", lambda found: F.levenshtein(texts[0], found.text)))
+    return (
+        skew_join(with_grams(probes, texts[0]), examples, [*block, "_gram"])
+        .groupBy(*probes.columns)
+        .agg(rarest.alias("_rarest"))
+        .select(*probes.columns, bound.alias("_bound"))
+    )
+
+
+def _pairs_within_bounds(
+    probes: DataFrame, targets: DataFrame, block: Sequence[str], texts: tuple[str, str]
 ) -> DataFrame:
-    """The close pairs of the stored `probes`, for more edits than an index can narrow down.
+    """The stored `probes` beside the targets within their `_bound`, a large block in many tasks.
 
     Each letter that one text has and the other lacks takes an edit. Counting those costs a few
     machine instructions inside the join, and spares most pairs the measuring.
     """
-    pairs = _against_block(
-        probes.withColumn("_left", _letter_bits(texts[0])),
-        right.withColumn("_right", _letter_bits(texts[1])),
-        block,
-        texts[0],
+    shapes = probes.groupBy(*block).agg(F.ceil(F.count("*") / PROBES_PER_GROUP).alias("_groups"))
+    length, bound = F.length(texts[0]), F.col("_bound")
+    grouped = (
+        skew_join(probes, shapes, block)
+        .withColumn("_group", F.pmod(F.xxhash64(texts[0]), "_groups"))
+        .withColumn("_left", _letter_bits(texts[0]))
+        .withColumn("_length", F.explode(F.sequence(length - bound, length + bound)))
+    )
+    copied = (
+        skew_join(targets, shapes, block)
+        .withColumns({"_right": _letter_bits(texts[1]), "_length": F.length(texts[1])})
+        .withColumn("_group", F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)))
     )
+    key = [*block, "_group", "_length"]
+    grouped, copied = [spread(side.drop("_groups"), *key) for side in (grouped, copied)]
     least_edits = F.expr("greatest(bit_count(_left & ~_right), bit_count(_right & ~_left))")
-    distance = F.when(least_edits <= edits, F.levenshtein(*texts, edits))
-    return pairs.withColumn("distance", distance).where("distance >= 0").drop("_left", "_right")
-
-
-def _against_block(
-    probes: DataFrame, right: DataFrame, block: Sequence[str], text: str
-) -> DataFrame:
-    """The stored `probes` beside their block's right rows, with a large block in many tasks."""
-    groups = probes.groupBy(*block).agg(F.ceil(F.count("*") / PROBES_PER_GROUP).alias("_groups"))
-    one_group = F.pmod(F.xxhash64(text), "_groups")
-    every_group = F.explode(F.sequence(F.lit(0), F.col("_groups") - 1))
-    key = [*block, "_group"]
-    grouped, copied = [
-        spread(skew_join(side, groups, block).withColumn("_group", group).drop("_groups"), *key)
-        for side, group in ((probes, one_group), (right, every_group))
-    ]
-    return copied.join(grouped.hint("shuffle_hash"), key)
+    measured = F.call_function("levenshtein", *map(F.col, texts), bound)
+    distance = F.when(least_edits <= bound, measured)
+    pairs = copied.join(grouped.hint("shuffle_hash"), key)
+    return pairs.withColumn("distance", distance).where("distance >= 0")
 
 
 def _letter_bits(text: str) -> Column:

@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medroster.operators.columns import spread
 from medroster.operators.hot_keys import hot_key_pieces
 from medroster.sources.storage import fits_broadcast
 
@@ -37,16 +38,19 @@ def skew_join(
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
     measured = facts if keys_like is None else keys_like
-    pieces = None if fits_broadcast(lookup) else hot_key_pieces(measured, keys, paired)
+    is_cheap = not paired and fits_broadcast(lookup)
+    pieces = None if is_cheap else hot_key_pieces(measured, keys, paired)
     if pieces is None:
         return _join(facts, lookup, keys, how, where)
 
     # The partition id spreads identical rows, and unlike a random number it survives a task retry.
-    spread = F.xxhash64(F.spark_partition_id(), *(facts.columns if spread_by is None else spread_by))
-    one_piece = F.when(pieces > 1, F.pmod(spread, pieces).cast("int")).otherwise(0)
+    draw = F.xxhash64(F.spark_partition_id(), *(facts.columns if spread_by is None else spread_by))
+    one_piece = F.when(pieces > 1, F.pmod(draw, pieces).cast("int")).otherwise(0)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     salt = f"_salt_{keys[0]}"
     salted, copied = facts.withColumn(salt, one_piece), lookup.withColumn(salt, every_piece)
+    if paired:
+        salted = spread(salted, *keys, salt)
     return _join(salted, copied, [*keys, salt], how, where).drop(salt)
 
 

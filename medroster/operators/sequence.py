@@ -1,4 +1,4 @@
-"""Looking at the previous row of a key whose rows are too many for one task."""
+"""Ordering the rows of a key that has too many for one task."""
 
 from collections.abc import Sequence
 
@@ -41,3 +41,18 @@ def with_previous(
         .where("_first")
     )
     return local.where(~F.col("_first")).unionByName(stitched).drop("_first", "_last")
+
+
+def with_position(
+    df: DataFrame, key: str, order: Sequence[Column | str], lane: str, name: str
+) -> DataFrame:
+    """Add the column `name`, which numbers each key's rows from 0 in their `order`.
+
+    The column `lane` must never fall as `order` rises, and neither it nor the key may be null. Each
+    lane is numbered by itself and offset by the sizes of the lanes before it. `df` is read twice.
+    """
+    start = f"{lane}_start"
+    passed = F.sum("count").over(Window.partitionBy(key).orderBy(lane)) - F.col("count")
+    starts = df.groupBy(key, lane).count().select(key, lane, passed.alias(start))
+    in_lane = F.row_number().over(Window.partitionBy(key, lane).orderBy(*order)) - 1
+    return df.join(starts, [key, lane]).withColumn(name, F.col(start) + in_lane).drop(start)

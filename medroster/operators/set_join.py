@@ -1,5 +1,7 @@
 """Finding similar sets without comparing all pairs."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,22 +9,28 @@ from medroster.operators.columns import compute_once, spread
 from medroster.operators.joins import skew_join
 from medroster.sources.storage import materialize, materialize_observing
 
-# A pair at a similarity of 0.8 shares one of these bands with a probability of 99.4%; a pair at
-# 0.4, such as two addresses in one town, with 1.8%.
-BANDS = 28
-HASHES_PER_BAND = 8
+# A pair right at the threshold shares a given band with at least the first probability, and none of
+# the bands with at most the second. At 0.8 that takes 28 bands of 8 hashes.
+BAND_PROBABILITY = 0.16
+MISS_PROBABILITY = 0.006
+
+MAX_HASHES_PER_BAND = 32
 
 # Members of a bucket up to this size are compared directly.
 DIRECT_LIMIT = 32
 
 
-def similar_pairs(
-    sets: DataFrame,
-    threshold: float,
-    bands: int = BANDS,
-    hashes_per_band: int = HASHES_PER_BAND,
-    direct_limit: int = DIRECT_LIMIT,
-) -> DataFrame:
+def choose_bands(threshold: float) -> tuple[int, int]:
+    """The number of bands and of hashes per band that find nearly all pairs from `threshold` up."""
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    lengths = range(1, MAX_HASHES_PER_BAND + 1)
+    hashes = max((n for n in lengths if threshold**n >= BAND_PROBABILITY), default=1)
+    bands = math.log(MISS_PROBABILITY, 1 - threshold**hashes) if threshold < 1 else 1
+    return math.ceil(bands), hashes
+
+
+def similar_pairs(sets: DataFrame, threshold: float, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
     """Pairs `id_a` < `id_b` of the sets (`id`, `items`) with a Jaccard `similarity` >= `threshold`.
 
     MinHash bands propose pairs and the exact similarity confirms them, so every pair is true and
@@ -32,7 +40,7 @@ def similar_pairs(
     # As 64-bit hashes, items are several times cheaper to shuffle and to intersect than as text.
     hashed = F.transform("items", lambda item: F.xxhash64(item))
     sets = materialize(sets.withColumn("items", hashed))
-    members = materialize(_band_buckets(sets, bands, hashes_per_band))
+    members = materialize(_band_buckets(sets, *choose_bands(threshold)))
     sizes = members.groupBy("bucket").count()
     crowded, measured = materialize_observing(
         sizes.where(F.col("count") > direct_limit).select("bucket"), buckets=F.count("*")
@@ -46,7 +54,7 @@ def similar_pairs(
 
     left, right = [members.withColumnRenamed("id", name) for name in ("id_a", "id_b")]
     candidates = materialize(
-        skew_join(left, right, "bucket", where=F.col("id_a") < F.col("id_b"))
+        skew_join(left, right, "bucket", where=F.col("id_a") < F.col("id_b"), paired=True)
         .select("id_a", "id_b")
         .distinct()
     )

@@ -179,6 +179,19 @@ def test_closest_unique_drops_ties_between_different_candidates(spark):
     assert set(rows(found)) == {("won", "x", 1), ("twice", "x", 0)}
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.6, 0.8])
+def test_pairs_just_above_any_threshold_are_found(spark, threshold):
+    shared = round(100 * threshold)
+    sets = [
+        (2 * pair + side, [1000 * pair + item for item in items])
+        for pair in range(200)
+        for side, items in enumerate([range(shared + 10), range(10, 100)])
+    ]
+    found = similar_pairs(small_frame(spark, sets, "id int, items array<int>"), threshold).collect()
+    assert set(found) <= {(2 * pair, 2 * pair + 1, threshold) for pair in range(200)}
+    assert len(found) >= 0.95 * 200
+
+
 @pytest.mark.parametrize("direct_limit", [1000, 1])
 def test_similar_pairs_are_true_and_nearly_complete(spark, direct_limit):
     rng = random.Random(4)
@@ -229,6 +242,18 @@ def test_planted_communities_are_found_despite_a_hub_and_noise(spark):
     assert len(set.union(*found)) == len(groups)
 
 
+def test_a_graph_that_takes_many_sweeps_is_searched_until_it_settles(spark, caplog):
+    caplog.set_level("INFO", "medroster.operators.communities")
+    rng = random.Random(18)
+    groups = [range(start, start + 60) for start in range(0, 180, 60)]
+    edges = [(a, b, 1) for group in groups for a, b in combinations(group, 2) if rng.random() < 0.2]
+    edges += [(rng.randrange(180), rng.randrange(180), 1) for _ in range(120)]
+    labels = dict(find_communities(small_frame(spark, edges, "a int, b int, weight int")).collect())
+    assert max(record.args[0] for record in caplog.records if "settled" in record.msg) > 6
+    assert [len({labels[node] for node in group}) for group in groups] == [1, 1, 1]
+    assert len(set(labels.values())) == 3
+
+
 @pytest.mark.parametrize("task_bytes", ["1m", "1k", "1"], ids=["none", "one", "two"])
 def test_previous_row_is_found_across_periods_whichever_keys_are_hot(cluster, task_bytes):
     cluster.conf.set(TASK_BYTES_SETTING, task_bytes)
