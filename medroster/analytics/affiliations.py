@@ -1,12 +1,15 @@
 """How strongly, and from when to when, providers are tied to sites."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from medroster.functions.aggregates import first_by
+from medroster.functions.address import ADDRESS_FIELDS
+from medroster.functions.aggregates import first_by, most_frequent
 from medroster.functions.dates import utc_date, utc_month
-from medroster.functions.npi import has_valid_check_digit
-from medroster.mastering.keys import NPI, SITE, with_usable_keys
+from medroster.functions.npi import has_valid_check_digit, is_valid_npi
+from medroster.mastering.keys import NPI, SITE, standardize, with_usable_keys
 from medroster.operators.joins import skew_join
 from medroster.sources.inputs import Inputs
 from medroster.sources.storage import materialize
@@ -80,25 +83,44 @@ def roster_changes(encounters: DataFrame) -> DataFrame:
     )
 
 
-def group_by_workplaces(encounters: DataFrame) -> DataFrame:
-    """Groups of providers who work at exactly the same sites, named by their smallest NPI.
+def group_by_workplace(
+    encounters: DataFrame, abbreviations: Mapping[str, str], min_patients: int
+) -> DataFrame:
+    """Each provider with a sound NPI, in a practice with all whose main `workplace` is the same.
 
-    A provider's set of sites is compared by its size and a 128-bit fingerprint that does not depend
-    on order. So no list of sites is collected and no pair of colleagues is ever formed.
+    A workplace is a standard street line and unit in a postal area, or in a city for want of one.
+    It counts for a provider who saw `min_patients` there, and the main one has the most. So typos
+    and stray visits part no colleagues, and an NPI that many practices use joins none together.
+    A provider without such a place stands alone. `practice_id` is the practice's smallest NPI.
     """
-    links = with_usable_keys(encounters).select(NPI, SITE).distinct()
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), SITE)) for seed in (1, 2)]
-    providers = materialize(
-        links.groupBy(NPI)
-        .agg(F.count("*").alias("site_count"), F.struct(*halves).alias("fingerprint"))
-        .where(has_valid_check_digit(NPI))
+    spellings = materialize(
+        encounters.where(is_valid_npi())
+        .select(F.col("npi").alias(NPI), "patient_id", F.struct(*ADDRESS_FIELDS).alias("address"))
+        .distinct()
+    )
+    area = F.coalesce(F.substring("postal_code", 1, 5), "city")
+    workplace = F.concat_ws(", ", F.concat_ws(" ", "line1", "line2"), area)
+    places = standardize(spellings.select("address.*"), abbreviations).select(
+        F.struct(*[F.col(f"raw_{name}").alias(name) for name in ADDRESS_FIELDS]).alias("address"),
+        F.when(F.isnotnull("line1"), workplace).alias("workplace"),
     )
-    workplaces = ["site_count", "fingerprint"]
-    groups = providers.groupBy(*workplaces).agg(
+    counts = F.isnotnull("workplace") & (F.col("patients") >= min_patients)
+    providers = materialize(
+        skew_join(spellings, materialize(places), "address")
+        .groupBy(NPI, "workplace")
+        .agg(F.count_distinct("patient_id").alias("patients"))
+        .groupBy(NPI)
+        .agg(
+            most_frequent("workplace", "patients", counts).alias("workplace"),
+            F.count_if(counts).alias("site_count"),
+        )
+        .withColumn("practice", F.coalesce(F.concat(F.lit("at "), "workplace"), NPI))
+    ).where(has_valid_check_digit(NPI))
+    practices = providers.groupBy("practice").agg(
         F.min(NPI).alias("practice_id"), F.count("*").alias("provider_count")
     )
-    return skew_join(providers, groups, workplaces).select(
-        NPI, "practice_id", "provider_count", "site_count"
+    return skew_join(providers, practices, "practice").select(
+        NPI, "practice_id", "provider_count", "site_count", "workplace"
     )
 
 
@@ -117,6 +139,7 @@ def site_monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster_changes(Inputs(spark, data_dir).encounters())
 
 
-def shared_practices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Providers grouped by the sites that they work at, as evidence of a shared practice."""
-    return group_by_workplaces(Inputs(spark, data_dir).encounters())
+def shared_practices(spark: SparkSession, data_dir: str, min_patients: int = 2) -> DataFrame:
+    """Providers grouped into practices by the standardized site where they see most patients."""
+    inputs = Inputs(spark, data_dir)
+    return group_by_workplace(inputs.encounters(), inputs.abbreviations(), min_patients)

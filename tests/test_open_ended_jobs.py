@@ -1,37 +1,40 @@
-"""Postal grading and care communities, on cases with a known answer and by their own measures."""
+"""Practices and care communities, on cases with a known answer and by their own measures."""
 
 from collections import defaultdict
 
+from medroster.analytics.affiliations import shared_practices
 from medroster.analytics.network import care_communities
-from medroster.matching.postal import postal_grade_addresses
 from tests.samples import NPIS, address, visit, write_tables
 
 
-def test_rare_spellings_are_corrected_and_real_differences_are_not(spark, tmp_path):
-    usual = address("12 North Elmwood Street", "Suite 4")
-    line, town = "12 N ELMWOOD ST STE 4", "VELDEN QX 01234"
-    cases = [
-        (usual, line, town, None, "deliverable"),
-        (address("12 n. elmwood st., suite 4"), line, town, None, "deliverable"),
-        ({**usual, "postal_code": "012345678"}, line, f"{town}-5678", None, "deliverable"),
-        ({**usual, "line1": "12 N Elmwod St"}, line, town, "street_name", "corrected"),
-        (address("12 N Elmwood Sy", "Ste 4"), line, town, "street_name,street_suffix", "corrected"),
-        ({**usual, "postal_code": "1234"}, line, town, "zip5", "corrected"),
-        ({**usual, "city": "Marnow", "state": None}, line, town, "city,state", "corrected"),
-        (address("12 S Elmwood St"), "12 S ELMWOOD ST", town, None, "deliverable"),
-        (address("12 N Elmwood Ct"), "12 N ELMWOOD CT", town, None, "deliverable"),
-        (address("14 N Elmwod St"), "14 N ELMWOD ST", town, None, "deliverable"),
-        (address("PO Box 7"), "PO BOX 7", town, None, "deliverable"),
-        (address("Elmwood St"), "ELMWOOD ST", town, None, "incomplete"),
-        (address("3 Oak St", postal_code=None), "3 OAK ST", "VELDEN QX", None, "incomplete"),
-        (address(" ", None, "", None, None), None, None, None, "blank"),
+def test_practices_survive_typos_and_stray_visits_and_a_shared_npi_joins_none(spark, tmp_path):
+    elm, oak = address("1 Elm Street", "Suite 2"), address("2 Oak St")
+    rewritten = address("1 ELM ST. STE 2", postal_code="01234-5678")
+    patients = {
+        NPIS[0]: [(elm, 6), (address("1 Eln Street", "Suite 2"), 2), (oak, 1)],
+        NPIS[1]: [(rewritten, 4), (None, 9)],
+        NPIS[2]: [(oak, 5), (elm, 1)],
+        NPIS[3]: [(address("2 oak street"), 3)],
+        NPIS[4]: [(address("1 Elm Street", "Suite 3"), 3)],
+        NPIS[5]: [(oak, 1)],
+        NPIS[6]: [(address("9 Hospital Way"), 40), (elm, 20), (oak, 20)],
+    }
+    visits = [
+        visit(npi, place=place, patient=f"P{number}")
+        for npi, places in patients.items()
+        for place, count in places
+        for number in range(count)
+    ]
+    found = shared_practices(spark, write_tables(tmp_path, encounters=visits)).collect()
+    assert sorted(found) == [
+        (NPIS[0], NPIS[0], 2, 2, "1 ELM ST STE 2, 01234"),
+        (NPIS[1], NPIS[0], 2, 1, "1 ELM ST STE 2, 01234"),
+        (NPIS[2], NPIS[2], 2, 1, "2 OAK ST, 01234"),
+        (NPIS[3], NPIS[2], 2, 1, "2 OAK ST, 01234"),
+        (NPIS[4], NPIS[4], 1, 1, "1 ELM ST STE 3, 01234"),
+        (NPIS[5], NPIS[5], 1, 0, None),
+        (NPIS[6], NPIS[6], 1, 3, "9 HOSPITAL WAY, 01234"),
     ]
-    visits = [visit(None, place=place) for place in [usual] * 5 + [case[0] for case in cases]]
-    graded = postal_grade_addresses(spark, write_tables(tmp_path, encounters=visits)).collect()
-    assert {
-        row[:5]: (row.delivery_line, row.last_line, row.corrections, row.grade) for row in graded
-    } == {tuple(place.values()): tuple(expected) for place, *expected in cases}
-    assert sum(row.record_count for row in graded) == len(visits)
 
 
 def test_providers_who_share_patients_form_a_community(spark, tmp_path):
