@@ -8,12 +8,20 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from medroster.catalog import Job, find_jobs
-from medroster.plans.build import STAGES, Build, StageNotReady
+from medroster.plans.build import (
+    SOURCES,
+    STAGES,
+    Build,
+    ReleaseBuild,
+    ReleaseRejected,
+    StageNotReady,
+)
 from medroster.session import build_session
 from medroster.sources.feeds import FeedError
 from medroster.sources.json_lines import stream_lines
 from medroster.sources.storage import discard_steps, overwrite
 from medroster.streaming.build import LiveBuild
+from medroster.streaming.mastering import BUCKETS
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -28,12 +36,14 @@ def main(argv: Sequence[str] | None = None) -> int:
             for name, job in jobs.items():
                 print(f"{name:28}{_summary(job)}")
         elif args.command == "build":
+            if args.stage == "bronze" and not (args.registry or args.encounters):
+                parser.error("the bronze stage needs --registry or --encounters")
             _build(args)
         elif args.command == "follow":
             _follow(args)
         else:
             _run(jobs[args.job], args)
-    except (FeedError, StageNotReady) as error:
+    except (FeedError, ReleaseRejected, StageNotReady) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     return 0
 
@@ -41,8 +51,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _build(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     paths = (args.registry, args.encounters, args.work, args.output)
-    build = Build(spark, *paths, args.build_id, args.ingest_date.isoformat())
-    if args.stage:
+    settings = (args.build_id, args.ingest_date.isoformat(), dict(args.table), args.lineage)
+    kind = ReleaseBuild if args.release or args.stage == "publish" else Build
+    build = kind(spark, *paths, *settings)
+    if args.stage == "publish":
+        build.publish()
+    elif args.stage:
         build.run_stage(args.stage)
     else:
         build.report(reused=build.run()).show(truncate=False)
@@ -50,7 +64,7 @@ def _build(args: argparse.Namespace) -> None:
 
 def _follow(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    job = LiveBuild(spark, args.work)
+    job = LiveBuild(spark, args.work, args.buckets)
     streams = [stream_lines(spark, folder) for folder in (args.registry, args.encounters)]
     job.start(*streams, every=args.every).awaitTermination()
     (overwrite(job.result(), args.save) if args.save else job.result()).show()
@@ -78,14 +92,26 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 
-    feeds = argparse.ArgumentParser(add_help=False, parents=[session])
-    feeds.add_argument("--registry", required=True, help="the registry's JSON-lines files")
-    feeds.add_argument("--encounters", required=True, help="the patient system's JSON-lines files")
+    def on_feeds(name: str, purpose: str, required: bool) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[session], help=purpose)
+        for option, source in (("--registry", "registry"), ("--encounters", "patient system")):
+            command.add_argument(option, required=required, help=f"the {source}'s JSON-lines files")
+        return command
 
-    build = commands.add_parser("build", parents=[feeds], help="build bronze, silver and gold")
+    build = on_feeds("build", "load the given feeds and rebuild what depends on them", False)
     build.add_argument("--work", required=True, help="folder for bronze, quarantine and silver")
     build.add_argument("--output", required=True, help="folder for gold")
-    build.add_argument("--stage", choices=STAGES, help="run only this stage")
+    build.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        type=_table_path,
+        metavar="NAME=PATH",
+        help="keep this table elsewhere; may be repeated",
+    )
+    build.add_argument("--stage", choices=[*STAGES, "publish"], help="run only this stage")
+    build.add_argument("--release", action="store_true", help="publish gold as a checked release")
+    build.add_argument("--lineage", action="store_true", help="add lineage and audit columns")
     build.add_argument(
         "--build-id", default=uuid.uuid4().hex, help="give a stopped build's id to resume it"
     )
@@ -96,8 +122,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         help="the day that bronze rows are dated with; default: today in UTC",
     )
 
-    follow = commands.add_parser("follow", parents=[feeds], help="update the view from new files")
+    follow = on_feeds("follow", "update the view from new files", True)
     follow.add_argument("--work", required=True, help="folder for the tables and the checkpoint")
+    follow.add_argument("--buckets", type=int, default=BUCKETS, help="hash buckets per table")
     ending = follow.add_mutually_exclusive_group()
     ending.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     ending.add_argument("--save", help="once caught up, also store the view as this Parquet table")
@@ -118,6 +145,13 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
+def _table_path(setting: str) -> tuple[str, str]:
+    name, _, path = setting.partition("=")
+    if name not in SOURCES or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH, with one of {', '.join(SOURCES)}")
+    return name, path
+
+
 def _options(job: Job) -> dict[str, object]:
     parameters = list(inspect.signature(job).parameters.values())[2:]
     return {parameter.name: parameter.default for parameter in parameters}

@@ -1,6 +1,6 @@
 """Mastering providers and sites with learned matching, load after load, under stable ids.
 
-A load adds its distinct spellings to two stored tables, and all spellings are then resolved again:
+A load adds its distinct spellings to the stored ones, and resolves again just what they can affect:
 
 1. Sites. Addresses that parse alike are one place. Places at the same door with similar street
    names are scored by the site model, and chains of matches form a site entity.
@@ -9,10 +9,11 @@ A load adds its distinct spellings to two stored tables, and all spellings are t
    name at the same site or the same name in the same city. Otherwise it stands for itself.
 3. Each entity takes over the id that most of its records had before.
 
+The result is that of resolving everything anew, but only changed members are shuffled and written.
 The entities are published as one flat view of who works where.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from medroster.functions.address import ADDRESS_FIELDS, EMPTY_SITE_ID
 from medroster.functions.aggregates import first_by, most_frequent
+from medroster.functions.dates import utc_midnight
 from medroster.functions.names import name_key_of
 from medroster.functions.npi import has_valid_check_digit
 from medroster.functions.text import empty_to_null
@@ -37,18 +39,22 @@ from medroster.learning.weights import MatchWeights, fit_supervised
 from medroster.mastering.keys import NPI, STD_SITE, standardize
 from medroster.operators.components import with_component
 from medroster.operators.edit_join import closest_unique, edit_distance_join
-from medroster.operators.joins import skew_join
+from medroster.operators.joins import null_safe_join, skew_join
 from medroster.operators.stable_ids import carry_over_ids
-from medroster.plans.canonical import DEFAULT_CUTOFF, split_loads
+from medroster.plans.canonical import DEFAULT_CUTOFF
 from medroster.session import side_by_side
+from medroster.sources.commits import BatchId
 from medroster.sources.inputs import Inputs
-from medroster.sources.storage import job_folder, materialize, write_table
-from medroster.sources.tables import AppendTable, BatchId, UpsertTable
+from medroster.sources.loads import LoadLog
+from medroster.sources.storage import job_folder, materialize, materialize_all, write_table
+from medroster.sources.tables import UpsertTable
 
 # Site matches chain, so a wrong one can join two whole sites. They must be surer than even odds.
 SITE_THRESHOLD = 0.7
 
 PLACE_PARTS = ("house", "street", "unit", "area", "city")
+MENTION = (NPI, "name_key", STD_SITE)
+DOOR = ("town", "house", "unit")
 
 
 class EntityResolver:
@@ -69,45 +75,42 @@ class EntityResolver:
         self.addresses = UpsertTable(
             spark, f"{folder}/addresses", [STD_SITE, *ADDRESS_FIELDS, "site_name"]
         )
-        self.mentions = UpsertTable(spark, f"{folder}/mentions", [NPI, "name_key", STD_SITE])
-        self.entities = AppendTable(spark, f"{folder}/entities")
+        self.mentions = UpsertTable(spark, f"{folder}/mentions", MENTION)
+        self.sites = UpsertTable(spark, f"{folder}/site_members", [STD_SITE])
+        self.providers = UpsertTable(spark, f"{folder}/provider_members", ["record_key"])
 
-    def load(self, load_id: BatchId, records: DataFrame) -> None:
-        """Take in a batch of records and store the entities as they are now. Safe to repeat."""
-        if self.entities.has(load_id):
+    def load(self, load_id: BatchId, records: DataFrame, is_recount: bool = False) -> None:
+        """Take in a batch of records. Safe to repeat. A recount holds all earlier records again."""
+        if self.providers.has(load_id):
             return
-        self._remember(load_id, records)
-        sites = materialize(resolve_sites(self.addresses.read(), self.site_model))
-        providers = resolve_providers(self.mentions.read(), sites, self.provider_model)
-        members = _as_members(providers, "provider", [NPI, "name_key", STD_SITE]).unionByName(
-            _as_members(sites, "site", [STD_SITE]), allowMissingColumns=True
-        )
-        if self.entities.exists():
-            previous = self.current()
-        else:
-            previous = members.withColumn("entity_id", F.col("cluster")).where(F.lit(False))
-        fresh_id = F.substring(F.sha2(F.concat(F.lit(f"{load_id}|"), "cluster"), 256), 1, 32)
-        self.entities.append(load_id, carry_over_ids(members, previous, fresh_id))
+        self._remember(load_id, records, is_recount)
+        if not self.sites.has(load_id):
+            sites = resolve_sites(self._affected_addresses(load_id), self.site_model)
+            _store_members(self.sites, load_id, _as_members(sites, "site", [STD_SITE]))
+        affected, context = self._affected_mentions(load_id)
+        providers = resolve_providers(affected, context, self.provider_model)
+        _store_members(self.providers, load_id, providers)
 
     def current(self) -> DataFrame:
         """One row per provider mention and per standard address, as of the last load."""
-        return self.entities.batch(self.entities.log.read()[-1].batch_id).select(
+        members = self.providers.read().unionByName(self.sites.read(), allowMissingColumns=True)
+        is_untouched = F.col("load") != self.providers.log.live()[-1].batch_id
+        previous_id = F.coalesce(F.when(is_untouched, F.col("entity_id")), "previous_entity_id")
+        return members.select(
             "entity_type",
             "record_key",
-            NPI,
-            "name_key",
-            STD_SITE,
+            *MENTION,
             "record_count",
             "entity_id",
-            "previous_entity_id",
-            "change",
+            previous_id.alias("previous_entity_id"),
+            F.when(is_untouched, "kept").otherwise(F.col("change")).alias("change"),
         )
 
     def view(self) -> DataFrame:
         """The flat view of the entities as of the last load."""
         return entity_view(self.current(), self.addresses.read())
 
-    def _remember(self, load_id: BatchId, records: DataFrame) -> None:
+    def _remember(self, load_id: BatchId, records: DataFrame, is_recount: bool) -> None:
         addresses = standardize(records, self.abbreviations, by=["site_name"])
         mentions = standardize(records, self.abbreviations, ["npi", "provider_name", "specialty"])
         mentions = mentions.withColumns(
@@ -118,111 +121,128 @@ class EntityResolver:
         side_by_side(
             self.spark,
             [
-                partial(self.addresses.merge, load_id, addresses, [count]),
-                partial(self.mentions.merge, load_id, mentions, [count, specialty]),
+                partial(self.addresses.merge, load_id, addresses, [count], is_recount),
+                partial(self.mentions.merge, load_id, mentions, [count, specialty], is_recount),
             ],
         )
 
+    def _affected_addresses(self, load_id: BatchId) -> DataFrame:
+        """The addresses of the load's sites, and of each entity with a site at their doors."""
+        addresses = self.addresses.read()
+        if not self.sites.exists():
+            return addresses
+        stored = self.sites.read()
+        loaded = materialize(_places(self.addresses.batch(load_id)))
+        next_door = _among(_at_doors(stored), _at_doors(loaded), DOOR).select("cluster")
+        own = _among(stored, loaded, [STD_SITE]).select("cluster")
+        members = _among(stored, next_door.union(own), ["cluster"]).select(STD_SITE)
+        return _among(addresses, members.union(loaded.select(STD_SITE)), [STD_SITE])
+
+    def _affected_mentions(self, load_id: BatchId) -> tuple[DataFrame, DataFrame]:
+        """The profiled mentions whose entity the load may change, and those that they may join."""
+        mentions, sites = self.mentions.read(), self.sites.batch(load_id)
+        if not self.providers.exists():
+            return (materialize(profile_mentions(mentions, sites)),) * 2
+        # Each mention of the load raised its site's count, so it is at a changed site or at none.
+        placeless = self.mentions.batch(load_id).where(F.col(STD_SITE) == EMPTY_SITE_ID)
+        fresh = profile_mentions(_among(mentions, sites, [STD_SITE]).union(placeless), sites)
+        stored = self.providers.read().select(fresh.columns)
+        changed = materialize(fresh.subtract(_among(stored, sites, [STD_SITE])))
+        everyone = stored.join(changed, "record_key", "left_anti").unionByName(changed)
+
+        moved = materialize(changed.union(_among(stored, changed, ["record_key"])))
+        undecided = materialize(_in_reach(everyone.where(F.isnull(NPI)), moved))
+        candidates = _in_reach(everyone.where(F.isnotnull(NPI)), undecided)
+        return changed.unionByName(undecided).distinct(), candidates
+
 
 def resolve_sites(addresses: DataFrame, model: MatchWeights) -> DataFrame:
     """Each real `std_site_id` among the addresses, with its `place` profile and its `cluster`."""
-    profiled = with_site_profile(addresses.where(F.col(STD_SITE) != EMPTY_SITE_ID), "site_name")
-    place = F.struct(*[F.col("profile")[part].alias(part) for part in PLACE_PARTS])
+    spellings = materialize(_places(addresses))
     # An address without a street is too vague to be the same place as any other.
-    is_vague = F.isnull("profile.street")
-    place_id = F.when(is_vague, F.col(STD_SITE)).otherwise(F.sha1(F.to_json(place)))
-    spellings = materialize(
-        profiled.select(
-            STD_SITE,
-            place_id.alias("place_id"),
-            place.alias("place"),
-            "profile.name",
-            "record_count",
-        )
+    is_vague = F.isnull("place.street")
+    sites = materialize(
+        spellings.groupBy(STD_SITE)
+        .agg(F.min("place").alias("place"), F.sum("record_count").alias("record_count"))
+        .withColumn("place_id", F.when(is_vague, F.col(STD_SITE)).otherwise(_digest("place")))
     )
     places = (
-        spellings.groupBy("place_id", "place", "name")
+        skew_join(spellings.drop("place"), sites.drop("record_count"), STD_SITE)
+        .groupBy("place_id", "place", "name")
         .agg(F.sum("record_count").alias("uses"))
         .groupBy("place_id", "place")
         .agg(most_frequent("name", "uses").alias("name"))
     )
-    # Looking under both postal area and city finds a match where either of them is wrong.
-    towns = F.array(F.concat(F.lit("area "), "place.area"), F.concat(F.lit("city "), "place.city"))
+    profile = F.col("place").withField("name", F.col("name")).alias("profile")
     doors = materialize(
-        places.select(
-            F.explode(towns).alias("town"),
-            "place.house",
-            F.coalesce("place.unit", F.lit("")).alias("unit"),
-            "place.street",
-            "place_id",
-            F.col("place").withField("name", F.col("name")).alias("profile"),
-        ).dropna()
+        _at_doors(places).select(*DOOR, "place.street", "place_id", profile).dropna()
     )
-    door = ["town", "house", "unit"]
-    left, right = [doors.toDF(*door, f"street_{s}", s, f"profile_{s}") for s in ("a", "b")]
+    left, right = [doors.toDF(*DOOR, f"street_{s}", s, f"profile_{s}") for s in ("a", "b")]
     matches = (
-        edit_distance_join(left, right, door, ("street_a", "street_b"))
+        edit_distance_join(left, right, DOOR, ("street_a", "street_b"))
         .where(F.col("a") < F.col("b"))
         .withColumns({f"level_{c}": v for c, v in compare_sites("profile_a", "profile_b").items()})
         .select("a", "b", *[F.col(f"level_{c}").alias(c) for c in SITE_COMPARISONS])
         .where(model.probability() >= SITE_THRESHOLD)
     )
-    sites = spellings.groupBy(STD_SITE).agg(
-        F.min("place_id").alias("place_id"),
-        F.min_by("place", "place_id").alias("place"),
-        F.sum("record_count").alias("record_count"),
-    )
     return with_component(sites, "place_id", matches, "cluster").drop("place_id")
 
 
-def resolve_providers(mentions: DataFrame, sites: DataFrame, model: MatchWeights) -> DataFrame:
-    """Each mention with an NPI or a name, with its `cluster`; `sites` are resolved and stored."""
+def profile_mentions(mentions: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each mention with an NPI or a name, with its profiles and its resolved `site`."""
     places = sites.select(STD_SITE, "place", F.col("cluster").alias("site"))
     identified = mentions.dropna(how="all", subset=[NPI, "name_key"])
     profiled = with_person_profile(skew_join(identified, places, STD_SITE, "left"), "name_key")
-    mentions = materialize(
-        profiled.withColumns(
-            {
-                "name": empty_to_null(F.concat_ws(" ", "person.given", "person.surname")),
-                "specialty": specialty_profile("specialty"),
-                "at": F.coalesce("site", STD_SITE),
-            }
-        )
-    )
+    name = empty_to_null(F.concat_ws(" ", "person.given", "person.surname"))
+    described = profiled.withColumns({"name": name, "specialty": specialty_profile("specialty")})
+    return _as_members(described, "provider", MENTION)
 
-    def side(prefix: str, rows: DataFrame, *identity: str) -> DataFrame:
-        """One profile per identity, name and site, under each block where it may find a match."""
-        people = rows.dropna(subset=["name", "site"]).groupBy(*identity, "name", "site", "person")
-        profiles = people.agg(F.min("specialty").alias("specialty"), F.min("place").alias("place"))
-        return materialize(
-            profiles.select(
-                *identity,
-                *[F.col(c).alias(f"{prefix}_{c}") for c in profiles.columns if c not in identity],
-                F.inline(_name_blocks()).alias("block", f"{prefix}_text"),
-            ).dropna(subset="block")
-        )
 
-    unknown, known = side_by_side(
-        mentions.sparkSession,
-        [
-            partial(side, "observed", mentions.where(F.isnull(NPI))),
-            partial(side, "candidate", mentions.where(F.isnotnull(NPI)), NPI),
-        ],
-    )
+def resolve_providers(mentions: DataFrame, context: DataFrame, model: MatchWeights) -> DataFrame:
+    """Add the `cluster` of profiled mentions; those without an NPI may join one in `context`."""
     scored = (
-        edit_distance_join(unknown, known, ["block"], ("observed_text", "candidate_text"))
+        candidate_pairs(mentions, context)
         .withColumns(compare_providers("observed", "candidate"))
         .withColumn("distance", 1 - model.probability())
         .where(F.col("distance") <= 1 - MATCH_THRESHOLD)
     )
     best = closest_unique(scored, ["observed_name", "observed_site"], NPI)
     found = best.drop("distance").toDF("name", "site", "matched_npi")
-    alone = F.concat_ws("|", F.coalesce("name", "name_key"), "at")
-    return skew_join(mentions, found, ["name", "site"], "left").withColumn(
-        "cluster", F.coalesce(NPI, "matched_npi", alone)
+    alone = F.concat_ws("|", F.coalesce("name", "name_key"), F.coalesce("site", STD_SITE))
+    return skew_join(mentions, found, ["name", "site"], "left").select(
+        *mentions.columns, F.coalesce(NPI, "matched_npi", alone).alias("cluster")
     )
 
 
+def candidate_pairs(mentions: DataFrame, context: DataFrame) -> DataFrame:
+    """Each name and site without an NPI, beside the NPIs in `context` that could be the likeliest.
+
+    Candidates that agree in block, name and specialty score alike, except for those that a narrower
+    block brings up again. So only the smallest and the largest NPI of them is kept, which is enough
+    to tell a single best one from a tie, and a stock name costs a few pairs per site.
+    """
+
+    def in_blocks(rows: DataFrame, *identity: str) -> DataFrame:
+        people = rows.dropna(subset=["name", "site"]).groupBy(*identity, "name", "site", "person")
+        profiles = people.agg(F.min("specialty").alias("specialty"), F.min("place").alias("place"))
+        return profiles.select("*", F.inline(_name_blocks())).dropna(subset="block")
+
+    def side(prefix: str, rows: DataFrame) -> DataFrame:
+        return rows.toDF(*[c if c in (NPI, "block") else f"{prefix}_{c}" for c in rows.columns])
+
+    holder = F.struct(NPI, "place")
+    extremes = (
+        in_blocks(context.where(F.isnotnull(NPI)), NPI)
+        .groupBy("block", "text", "person", "specialty")
+        .agg(F.array_distinct(F.array(F.min(holder), F.max(holder))).alias("holders"))
+    )
+    unknown, known = materialize_all(
+        side("observed", in_blocks(mentions.where(F.isnull(NPI)))),
+        side("candidate", extremes.select("*", F.inline("holders")).drop("holders")),
+    )
+    return edit_distance_join(unknown, known, ["block"], ("observed_text", "candidate_text"))
+
+
 def entity_view(members: DataFrame, addresses: DataFrame) -> DataFrame:
     """One row per provider entity and site entity that share a record, with their golden values.
 
@@ -259,7 +279,7 @@ def probabilistic_mastering(
 
     Returns the entity of every provider mention and standard address after the second load, and
     what became of the id that it had after the first. The flat view of the entities is stored as
-    `entity_view`.
+    `entity_view`. A later run into the same folder takes what has arrived since as a further load.
     """
     inputs, folder = Inputs(spark, data_dir), job_folder(spark, out_dir)
     abbreviations = inputs.abbreviations()
@@ -279,29 +299,74 @@ def probabilistic_mastering(
         ],
     )
     resolver = EntityResolver(spark, folder, *models, abbreviations)
-    for number, records in enumerate(split_loads(inputs.records(), cutoff), start=1):
-        resolver.load(number, records)
+    records, is_later = inputs.records(), F.col("ingest_ts") >= utc_midnight(cutoff)
+    for batch in LoadLog(spark, f"{folder}/loads").batches(records, is_later):
+        resolver.load(batch.number, records.where(batch.holds), batch.is_recount)
     write_table(resolver.view(), f"{folder}/entity_view")
     return resolver.current()
 
 
+def _store_members(table: UpsertTable, load_id: BatchId, resolved: DataFrame) -> None:
+    """Give ids to the clusters that resolved members joined or left, and write what has changed."""
+    members = resolved = materialize(resolved)
+    previous = resolved.withColumn("entity_id", F.col("cluster")).where(F.lit(False))
+    if table.exists():
+        stored = table.read().select(previous.columns)
+        left = _among(stored, resolved, ["record_key"]).select("cluster")
+        previous = materialize(_among(stored, left.union(resolved.select("cluster")), ["cluster"]))
+        bystanders = previous.drop("entity_id").join(resolved, "record_key", "left_anti")
+        members = resolved.unionByName(bystanders)
+    origin = F.concat_ws("|", F.lit(str(load_id)), "entity_type", "cluster")
+    identified = carry_over_ids(members, previous, F.substring(F.sha2(origin, 256), 1, 32))
+    changed = null_safe_join(identified, previous, previous.columns, "left_anti")
+    table.upsert(load_id, changed.withColumn("load", F.lit(str(load_id))))
+
+
+def _among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with a key of `wanted`. The keys are stored, so that few can be broadcast."""
+    found = rows.join(materialize(wanted.select(*keys).distinct()), list(keys), "left_semi")
+    return found.select(rows.columns)
+
+
+def _in_reach(mentions: DataFrame, others: DataFrame) -> DataFrame:
+    """The mentions of each name and site that shares a site, or name and city, with `others`."""
+    in_cities = [rows.select("name", "site", "place.city") for rows in (mentions, others)]
+    namesakes = _among(mentions, _among(*in_cities, ["name", "city"]), ["name", "site"])
+    return _among(mentions, others, ["site"]).union(namesakes)
+
+
+def _places(addresses: DataFrame) -> DataFrame:
+    profiled = with_site_profile(addresses.where(F.col(STD_SITE) != EMPTY_SITE_ID), "site_name")
+    place = F.struct(*[F.col("profile")[part].alias(part) for part in PLACE_PARTS])
+    return profiled.select(STD_SITE, place.alias("place"), "profile.name", "record_count")
+
+
+def _at_doors(places: DataFrame) -> DataFrame:
+    """Looking under both postal area and city finds a match where either of them is wrong."""
+    towns = F.array(F.concat(F.lit("area "), "place.area"), F.concat(F.lit("city "), "place.city"))
+    unit = F.coalesce("place.unit", F.lit("")).alias("unit")
+    return places.select("*", F.explode(towns).alias("town"), "place.house", unit)
+
+
 def _name_blocks() -> Column:
     """Where a person is looked for, and the text that may be up to two edits off there."""
-    initial = F.substring("person.given", 1, 1)
-    blocks = [
-        (F.concat(F.lit("site|"), "site"), F.col("name")),
-        (F.concat(F.lit("initial|"), "site", initial, F.lit("|"), "person.surname"), F.lit("")),
-        (F.concat(F.lit("city|"), "place.city", F.lit("|"), "name"), F.lit("")),
+    initial, bar = F.substring("person.given", 1, 1), F.lit("|")
+    city = F.concat(F.lit("city|"), "place.city", bar, "name")
+    building = F.concat(city, bar, "place.house")
+    exact = [
+        F.concat(F.lit("initial|"), "site", initial, bar, "person.surname"),
+        city,
+        building,
+        F.concat(building, bar, F.coalesce("place.unit", F.lit(""))),
     ]
+    blocks = [(F.concat(F.lit("site|"), "site"), F.col("name")), *[(k, F.lit("")) for k in exact]]
     return F.array(*[F.struct(key.alias("block"), text.alias("text")) for key, text in blocks])
 
 
-def _as_members(resolved: DataFrame, entity_type: str, identity: list[str]) -> DataFrame:
-    kind = F.lit(entity_type)
-    return resolved.select(
-        kind.alias("entity_type"),
-        F.sha1(F.to_json(F.struct(kind.alias("entity_type"), *identity))).alias("record_key"),
-        *identity,
-        "record_count",
-        F.concat_ws("|", kind, "cluster").alias("cluster"),
-    )
+def _as_members(rows: DataFrame, entity_type: str, identity: Sequence[str]) -> DataFrame:
+    typed = rows.withColumn("entity_type", F.lit(entity_type))
+    return typed.withColumn("record_key", _digest(F.struct("entity_type", *identity)))
+
+
+def _digest(fields: Column | str) -> Column:
+    return F.sha1(F.to_json(fields))

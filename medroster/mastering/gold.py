@@ -1,12 +1,16 @@
-"""The published shape of providers, sites and links, and the flat view over them."""
+"""The published shape of providers, sites and links, and the flat view over them.
+
+Where the silver tables were built with lineage, its columns are published too.
+"""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medroster.functions.npi import is_valid_npi
 from medroster.mastering.keys import NPI, SITE, standardize
+from medroster.mastering.lineage import SEEN_COLUMNS
 from medroster.mastering.links import link_with_fallback
 from medroster.mastering.providers import providers_with_fallback
 from medroster.mastering.sites import SITE_COLUMNS, choose_site_values
@@ -34,7 +38,8 @@ def publish_links(silver_links: DataFrame) -> DataFrame:
 
 def attach_providers(links: DataFrame, providers: DataFrame) -> DataFrame:
     """Each link with its provider's published columns; a missing provider drops no link."""
-    return skew_join(links, providers.select(NPI, *PROVIDER_COLUMNS), NPI, "left")
+    published = providers.select(NPI, *PROVIDER_COLUMNS, *_lineage(providers, "provider_"))
+    return skew_join(links, published, NPI, "left")
 
 
 def describe_links(links: DataFrame, providers: DataFrame, sites: DataFrame) -> DataFrame:
@@ -43,20 +48,20 @@ def describe_links(links: DataFrame, providers: DataFrame, sites: DataFrame) ->
     Providers and sites both grow with the data, so neither is hinted for broadcast. A hospital's
     shared NPI and the empty site can each hold a large part of the links, so both joins are salted.
     """
-    own = [name for name in links.columns if name not in (NPI, SITE)]
     described = skew_join(
         attach_providers(links, providers),
-        sites.select(SITE, *SITE_COLUMNS),
+        sites.select(SITE, *SITE_COLUMNS, *_lineage(sites, "site_")),
         SITE,
         "left",
         keys_like=links,
     )
-    return described.select(NPI, *PROVIDER_COLUMNS, SITE, *SITE_COLUMNS, *own)
+    leading = (NPI, *PROVIDER_COLUMNS, SITE, *SITE_COLUMNS)
+    return described.select(*leading, *[name for name in described.columns if name not in leading])
 
 
 def flat_view(links: DataFrame, providers: DataFrame, sites: DataFrame) -> DataFrame:
     """The gold view of the three silver tables: one row per link."""
-    return describe_links(_publish(links, NPI, SITE), providers, sites)
+    return describe_links(_publish(links, NPI, SITE).drop(*SEEN_COLUMNS), providers, sites)
 
 
 def standardized_view(records: DataFrame, abbreviations: Mapping[str, str]) -> DataFrame:
@@ -90,4 +95,10 @@ def view_changes(old_view: DataFrame, new_view: DataFrame) -> DataFrame:
 
 
 def _publish(silver: DataFrame, *columns: str) -> DataFrame:
-    return silver.select(*columns, F.col("last_seen_source").alias("source_system"))
+    source = F.col("last_seen_source").alias("source_system")
+    return silver.select(*columns, source, *_lineage(silver))
+
+
+def _lineage(silver: DataFrame, prefix: str = "") -> list[Column]:
+    has_lineage = set(SEEN_COLUMNS) <= set(silver.columns)
+    return [F.col(name).alias(prefix + name) for name in SEEN_COLUMNS if has_lineage]

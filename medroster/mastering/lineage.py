@@ -9,6 +9,15 @@ from medroster.sources.feeds import source_label
 from medroster.sources.inputs import Inputs
 
 ENTITY_KEY = ("entity_type", NPI, SITE)
+SEEN_COLUMNS = ("first_seen_source", "last_seen_source")
+
+
+def first_seen(wanted: bool) -> list[Column]:
+    """The aggregate for `first_seen_source` over one day's offers, if it is wanted.
+
+    On one day the patient system counts as earlier, and its label sorts first.
+    """
+    return [F.min("last_seen_source").alias("first_seen_source")] if wanted else []
 
 
 def stamp_lineage(records: DataFrame) -> DataFrame:
@@ -22,9 +31,10 @@ def stamp_lineage(records: DataFrame) -> DataFrame:
     )
 
 
-def stamp_build(table: DataFrame, ingest_date: str, build_id: str) -> DataFrame:
+def stamp_build(table: DataFrame, ingest_date: str | None, build_id: str) -> DataFrame:
     """Add the audit columns that tie every row to the run that wrote it."""
-    return table.withColumns({"ingest_date": F.lit(ingest_date), "build_id": F.lit(build_id)})
+    day = F.lit(ingest_date).cast("string")
+    return table.withColumns({"ingest_date": day, "build_id": F.lit(build_id)})
 
 
 def entity_lineage(records: DataFrame) -> DataFrame:

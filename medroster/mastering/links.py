@@ -13,6 +13,7 @@ from medroster.functions.dates import utc_month
 from medroster.functions.names import name_key_of
 from medroster.functions.npi import is_valid_npi
 from medroster.mastering.keys import NPI, SITE, with_keys, with_usable_keys
+from medroster.operators.columns import gather_by
 from medroster.operators.joins import skew_join
 from medroster.sources.feeds import ENCOUNTER_SOURCE, source_label
 from medroster.sources.inputs import Inputs
@@ -43,9 +44,10 @@ def as_silver_links(pairs: DataFrame) -> DataFrame:
     )
 
 
-def master_links(records: DataFrame) -> DataFrame:
+def master_links(records: DataFrame, lineage: bool = False) -> DataFrame:
     """The silver links: one encounter is enough to place a provider at a site."""
-    return as_silver_links(link_sightings(records).select(NPI, SITE).distinct())
+    links = as_silver_links(link_sightings(records).select(NPI, SITE).distinct())
+    return links.withColumn("first_seen_source", F.col("last_seen_source")) if lineage else links
 
 
 def fallback_index(registry: DataFrame) -> DataFrame:
@@ -120,7 +122,9 @@ def resolve(encounters: DataFrame, index: DataFrame) -> DataFrame:
             "link_method": F.when(F.isnull("candidate_npi"), UNLINKED).otherwise(BY_ADDRESS),
         }
     )
-    return direct.unionByName(matched.select(*direct.columns))
+    # The join has mixed the months, and each task would otherwise write a file for every one.
+    by_month = gather_by(matched.select(*direct.columns), utc_month("encounter_ts"))
+    return direct.unionByName(by_month)
 
 
 def classify_relationships(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from medroster.functions.aggregates import preferred_min
 from medroster.mastering.keys import NPI
+from medroster.mastering.lineage import first_seen
 from medroster.sources.feeds import ENCOUNTER_SOURCE, REGISTRY_SOURCE, source_label
 from medroster.sources.inputs import Inputs
 
@@ -46,9 +47,10 @@ def with_canonical_columns(survivors: DataFrame) -> DataFrame:
     )
 
 
-def master_providers(records: DataFrame) -> DataFrame:
+def master_providers(records: DataFrame, lineage: bool = False) -> DataFrame:
     """The silver providers. NPIs count as entered, and all records without one share a row."""
-    return with_canonical_columns(provider_offers(records).groupBy(NPI).agg(*provider_survivors()))
+    survivors = [*provider_survivors(), *first_seen(lineage)]
+    return with_canonical_columns(provider_offers(records).groupBy(NPI).agg(*survivors))
 
 
 def providers_with_fallback(records: DataFrame) -> DataFrame:

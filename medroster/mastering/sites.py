@@ -9,6 +9,7 @@ from medroster.functions.address import ADDRESS_FIELDS, display_address, has_add
 from medroster.functions.aggregates import most_frequent, preferred_min, total
 from medroster.functions.text import empty_to_null
 from medroster.mastering.keys import SITE
+from medroster.mastering.lineage import first_seen
 from medroster.sources.feeds import ENCOUNTER_SOURCE, REGISTRY_SOURCE, source_label
 from medroster.sources.inputs import Inputs
 
@@ -57,15 +58,16 @@ def site_survivors() -> tuple[Column, ...]:
     )
 
 
-def choose_site_values(spellings: DataFrame) -> DataFrame:
+def choose_site_values(spellings: DataFrame, lineage: bool = False) -> DataFrame:
     """One row per site id among the spellings."""
-    survivors = with_value_origins(site_offers(spellings)).groupBy(SITE).agg(*site_survivors())
-    return survivors.select(SITE, *SITE_COLUMNS, "last_seen_source")
+    offers = with_value_origins(site_offers(spellings))
+    survivors = offers.groupBy(SITE).agg(*site_survivors(), *first_seen(lineage))
+    return survivors.drop(*map(_origin, SITE_COLUMNS))
 
 
-def master_sites(records: DataFrame) -> DataFrame:
+def master_sites(records: DataFrame, lineage: bool = False) -> DataFrame:
     """The silver sites. All records without an address share the empty site."""
-    return choose_site_values(site_spellings(records))
+    return choose_site_values(site_spellings(records), lineage)
 
 
 def vote_on_site_names(records: DataFrame) -> DataFrame:

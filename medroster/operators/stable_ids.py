@@ -47,5 +47,5 @@ def carry_over_ids(members: DataFrame, previous: DataFrame, fresh_id: Column) ->
     return (
         skew_join(traced, inherited, "cluster", "left", keys_like=members)
         .withColumns({"entity_id": F.coalesce("inherited_id", fresh_id), "change": change})
-        .drop("cluster", "heir", "inherited_id")
+        .drop("heir", "inherited_id")
     )

@@ -1,21 +1,32 @@
 """The whole job, from JSON-lines files to the flat view, restartable between its stages."""
 
+import json
 import logging
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medroster.plans.canonical import GOLD_TABLES, SILVER_TABLES, write_gold, write_silver
+from medroster.functions.aggregates import total
+from medroster.mastering.lineage import stamp_build
+from medroster.plans.canonical import GOLD_TABLES, SILVER_TABLES, derive_gold
 from medroster.plans.ingest import land_feed, load_feed
+from medroster.plans.release import KEYED_TABLES, GoldReleases
 from medroster.session import side_by_side
 from medroster.sources.feeds import ENCOUNTERS, FEEDS, REGISTRY, conform_both
 from medroster.sources.inputs import Inputs
-from medroster.sources.json_lines import read_lines
-from medroster.sources.storage import job_folder, read_note, write_note
+from medroster.sources.json_lines import land_lines, read_lines
+from medroster.sources.storage import (
+    job_folder,
+    materialize_all,
+    read_note,
+    write_note,
+    write_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -26,46 +37,63 @@ STAGES = {
     "gold": tuple(GOLD_TABLES),
 }
 
+# The tables that each table's rows stem from.
+SOURCES = {
+    **dict.fromkeys(STAGES["bronze"], ()),
+    **dict.fromkeys(STAGES["silver"], STAGES["bronze"]),
+    "silver_xref": (ENCOUNTERS.bronze_table,),
+    **{name: tuple(needs) for name, (_, needs) in GOLD_TABLES.items()},
+}
+
 
 class StageNotReady(RuntimeError):
-    """A stage was started although the one before it has not finished."""
+    """A stage was started although the tables before it are unfinished or out of date."""
+
+
+class ReleaseRejected(RuntimeError):
+    """The gold tables failed their check, so readers keep the release that they had."""
 
 
 @dataclass(frozen=True)
 class Build:
     """One run of the job, known by its `build_id`.
 
-    When a stage finishes, each of its tables gets a note with the id. The note lies in the table's
-    own folder, so it is gone as soon as anything starts to overwrite the table. Running again under
-    the same id skips the stages whose notes are intact; a new id rebuilds everything.
+    When a stage finishes, each table that it wrote gets a note that says from which writes of its
+    sources it was built. The note lies in the table's own folder, so it is gone as soon as anything
+    starts to overwrite the table. A table is *current* while all notes up to bronze agree.
 
-    `ingest_date` dates the bronze rows, for later jobs that go by the time of loading.
+    A feed is loaded once per build id, and not at all if its files are None. `ingest_date` dates
+    the bronze rows, and `table_paths` moves single tables out of the two folders. With `lineage`,
+    the tables say which source saw each entity first and last, and the view names date and build.
     """
 
     spark: SparkSession
-    registry_files: str
-    encounter_files: str
+    registry_files: str | None
+    encounter_files: str | None
     work_dir: str
     output_dir: str
     build_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     ingest_date: str | None = None
+    table_paths: Mapping[str, str] = field(default_factory=dict)
+    lineage: bool = False
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(self.table_paths.keys() - SOURCES.keys()):
+            raise ValueError(f"A build has no table {', '.join(unknown)}")
 
     def run(self) -> list[str]:
-        """Run from the first unfinished stage to the end; returns the tables that were kept."""
-        stages, kept = list(STAGES), []
-        while stages and self.finished_by(stages[0]) == self.build_id:
-            logger.info("Build %s already finished the %s stage", self.build_id, stages[0])
-            kept += STAGES[stages.pop(0)]
-        for stage in stages:
-            self.run_stage(stage)
+        """Load the feeds and rebuild all that is not current; returns the tables that were kept."""
+        kept = []
+        for stage, tables in STAGES.items():
+            due = self._due(stage)
+            kept += [table for table in tables if table not in due]
+            if due:
+                self._write(stage, due)
         return kept
 
     def run_stage(self, stage: str) -> None:
         """Run one stage on the stored output of the stage before it."""
-        logger.info("Build %s starts the %s stage", self.build_id, stage)
-        {"bronze": self.write_bronze, "silver": self.write_silver, "gold": self.write_gold}[stage]()
-        for table in STAGES[stage]:
-            write_note(self.spark, self._note(table), self.build_id, replace=True)
+        self._write(stage, list(self._files()) if stage == "bronze" else STAGES[stage])
 
     def report(self, reused: Collection[str] = ()) -> DataFrame:
         """The stored rows of every table, and whether it is among those that `run` kept."""
@@ -75,48 +103,152 @@ class Build:
                 F.count("*").alias("row_count"),
                 F.lit(name in reused).alias("reused"),
             )
-            for names in STAGES.values()
-            for name in names
+            for name in SOURCES
         ]
         return reduce(DataFrame.unionByName, counts)
 
-    def finished_by(self, stage: str) -> str | None:
-        """The id of the build that wrote all of a stage's tables, if one build did."""
-        ids = {read_note(self.spark, self._note(table)) for table in STAGES[stage]}
-        return ids.pop() if len(ids) == 1 else None
-
     def path(self, table: str) -> str:
-        """Gold tables lie in the output folder, all others in the working folder."""
-        return f"{self.output_dir if table in GOLD_TABLES else self.work_dir}/{table}"
+        """Gold tables lie in the output folder and all others in the working one, unless moved."""
+        folder = self.output_dir if table in GOLD_TABLES else self.work_dir
+        return self.table_paths.get(table, f"{folder}/{table}")
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
         return self.spark.read.parquet(self.path(name))
 
-    def write_bronze(self) -> None:
-        """Load both feeds."""
-        files = {REGISTRY: self.registry_files, ENCOUNTERS: self.encounter_files}
+    def write_bronze(self, tables: Sequence[str]) -> None:
+        """Load the feeds of these tables."""
         loads = [
-            partial(load_feed, read_lines(self.spark, path), feed, self.work_dir, self.ingest_date)
-            for feed, path in files.items()
+            partial(
+                load_feed,
+                read_lines(self.spark, self._files()[feed.bronze_table]),
+                feed,
+                self.work_dir,
+                self.ingest_date,
+                self.path(feed.bronze_table),
+            )
+            for feed in FEEDS
+            if feed.bronze_table in tables
         ]
         side_by_side(self.spark, loads)
 
-    def write_silver(self) -> None:
+    def write_silver(self, tables: Sequence[str]) -> None:
         """Master the stored bronze tables."""
-        write_silver(conform_both(*self._finished_tables("bronze").values()), self.work_dir)
+        records = conform_both(*map(self.table, STAGES["bronze"]))
+        self._store({name: SILVER_TABLES[name](records, self.lineage) for name in tables})
 
-    def write_gold(self) -> None:
+    def write_gold(self, tables: Sequence[str]) -> None:
         """Publish the stored silver tables."""
-        write_gold(self._finished_tables("silver"), self.output_dir)
+        silver = {name: self.table(name) for name in STAGES["silver"]}
+        gold = {name: derive_gold(silver, name) for name in tables}
+        if self.lineage and "gold_view" in gold:
+            gold["gold_view"] = stamp_build(gold["gold_view"], self.ingest_date, self.build_id)
+        self._store(gold)
+
+    def _store(self, tables: Mapping[str, DataFrame]) -> None:
+        writes = [partial(write_table, rows, self.path(name)) for name, rows in tables.items()]
+        side_by_side(self.spark, writes)
+
+    def _write(self, stage: str, tables: Sequence[str]) -> None:
+        logger.info("Build %s writes %s", self.build_id, ", ".join(tables))
+        earlier = list(STAGES)[: list(STAGES).index(stage)]
+        notes = self._require_current(earlier[-1]) if earlier else {}
+        write = {"bronze": self.write_bronze, "silver": self.write_silver, "gold": self.write_gold}
+        write[stage](tables)
+        for table in tables:
+            note = {
+                "build_id": self.build_id,
+                "write_id": uuid.uuid4().hex,
+                "built_from": self._origin(table, notes),
+            }
+            write_note(self.spark, self._note(table), json.dumps(note), replace=True)
+
+    def _due(self, stage: str) -> list[str]:
+        notes = self._current_notes()
+        if stage == "bronze":
+            return [t for t in self._files() if notes.get(t, {}).get("build_id") != self.build_id]
+        return [table for table in STAGES[stage] if table not in notes]
+
+    def _require_current(self, stage: str) -> dict[str, dict]:
+        notes = self._current_notes()
+        if stale := [table for table in STAGES[stage] if table not in notes]:
+            raise StageNotReady(
+                f"These {stage} tables are missing, incomplete or out of date: {', '.join(stale)}"
+            )
+        return notes
+
+    def _current_notes(self) -> dict[str, dict]:
+        notes: dict[str, dict] = {}
+        for table, sources in SOURCES.items():
+            if notes.keys() >= set(sources):
+                note = json.loads(read_note(self.spark, self._note(table)) or "{}")
+                if note.get("built_from") == self._origin(table, notes):
+                    notes[table] = note
+        return notes
+
+    def _origin(self, table: str, notes: Mapping[str, dict]) -> dict:
+        writes = {source: notes[source]["write_id"] for source in SOURCES[table]}
+        return writes and {**writes, "lineage": self.lineage}
 
-    def _finished_tables(self, stage: str) -> dict[str, DataFrame]:
-        if not self.finished_by(stage):
-            raise StageNotReady(f"The {stage} tables in {self.work_dir} are missing or incomplete")
-        return {name: self.table(name) for name in STAGES[stage]}
+    def _files(self) -> dict[str, str]:
+        files = zip(STAGES["bronze"], (self.registry_files, self.encounter_files))
+        return {table: path for table, path in files if path}
 
     def _note(self, table: str) -> str:
-        return f"{self.path(table)}/_BUILD_ID"
+        return f"{self.path(table)}/_BUILD.json"
+
+
+class ReleaseBuild(Build):
+    """A build whose four gold tables go live together, after a check, or not at all.
+
+    They are written beside the live ones. Readers get them from `GoldReleases` on `output_dir`.
+    """
+
+    @property
+    def releases(self) -> GoldReleases:
+        """The releases in the output folder."""
+        return GoldReleases(self.spark, self.output_dir, self.table_paths)
+
+    def run(self, publish: bool = True) -> list[str]:
+        """Build the next release and, unless told otherwise, publish it."""
+        kept = super().run()
+        if publish:
+            self.publish()
+        return kept
+
+    def publish(self) -> None:
+        """Let the written gold tables go live, unless a site, link or view row lacks its key."""
+        self._require_current("gold")
+        if not self.releases.publish(KEYED_TABLES, build_id=self.build_id).published:
+            raise ReleaseRejected(f"Build {self.build_id} has rows without a key")
+
+    def path(self, table: str) -> str:
+        """Where a table is written, which for gold is a folder that no reader knows yet."""
+        return self.releases.staging_path(table) if table in GOLD_TABLES else super().path(table)
+
+    def table(self, name: str) -> DataFrame:
+        """A table as its readers get it."""
+        return self.releases.live()[name] if name in GOLD_TABLES else super().table(name)
+
+
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of two states of a table, and how many were added and removed; repeats count."""
+    sides = [
+        rows.select(F.struct("*").alias("row"), F.lit(rows is after).alias("is_after"))
+        for rows in (before, after)
+    ]
+    old, new = F.col("old"), F.col("new")
+    return (
+        DataFrame.union(*sides)
+        .groupBy("row")
+        .agg(F.count_if(~F.col("is_after")).alias("old"), F.count_if("is_after").alias("new"))
+        .agg(
+            total(old).alias("rows_before"),
+            total(new).alias("rows_after"),
+            total(new - old, new > old).alias("added_rows"),
+            total(old - new, old > new).alias("removed_rows"),
+        )
+    )
 
 
 def land_feeds(inputs: Inputs, folder: str) -> list[str]:
@@ -131,3 +263,68 @@ def full_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     build = Build(spark, *files, work_dir=f"{folder}/work", output_dir=f"{folder}/output")
     build.run()
     return build.table("gold_view")
+
+
+def release_build(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    ingest_date: str = "2026-04-01",
+    build_id: str = "local-demo-001",
+    next_build_id: str = "local-demo-002",
+) -> DataFrame:
+    """Publish the whole job as one release with lineage, and prepare the next day's beside it.
+
+    The second build is written in full but not published. Returns the view that readers get.
+    """
+    folder = job_folder(spark, out_dir)
+    paths = (*land_feeds(Inputs(spark, data_dir), folder), f"{folder}/work", f"{folder}/output")
+    build = ReleaseBuild(spark, *paths, build_id, ingest_date, lineage=True)
+    build.run()
+    next_day = date.fromisoformat(ingest_date) + timedelta(days=1)
+    replace(build, build_id=next_build_id, ingest_date=next_day.isoformat()).run(publish=False)
+    return build.table("gold_view")
+
+
+def refresh_one_feed(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_new_file: str = "registry_2025-10",
+) -> DataFrame:
+    """Reload the registry alone, rebuild just what depends on it, and count each table's changes.
+
+    The build before it has the registry files whose names sort before `first_new_file`.
+    """
+    inputs, folder = Inputs(spark, data_dir), job_folder(spark, out_dir)
+    registry_files, encounter_files = land_feeds(inputs, folder)
+    earlier_files = f"{registry_files}_earlier"
+    land_lines(inputs.lines(REGISTRY).where(F.col("file_name") < first_new_file), earlier_files)
+    folders = (f"{folder}/work", f"{folder}/output")
+    first = Build(spark, earlier_files, encounter_files, *folders)
+    first.run()
+
+    before = {name: first.table(name) for name in SOURCES}
+    replaced = _built_on(REGISTRY.bronze_table)
+    before.update(zip(replaced, materialize_all(*[before[name] for name in replaced])))
+    refresh = Build(spark, registry_files, None, *folders)
+    kept = refresh.run()
+
+    def changes(name: str) -> DataFrame:
+        after, none = refresh.table(name), F.lit(0).cast("bigint")
+        if name in kept:
+            counts = after.agg(F.count("*"), F.count("*"), none, none)
+        else:
+            counts = count_changes(before[name], after)
+        return counts.select(F.lit(name), "*", F.lit(name in kept))
+
+    columns = ("table_name", "rows_before", "rows_after", "added_rows", "removed_rows", "reused")
+    return reduce(DataFrame.union, map(changes, SOURCES)).toDF(*columns)
+
+
+def _built_on(table: str) -> list[str]:
+    """A table and all that stem from it."""
+    found = [table]
+    for name, sources in SOURCES.items():
+        found += [name] if set(sources) & set(found) else []
+    return found

@@ -6,13 +6,13 @@ again, and a batch that it has seen changes nothing. The streaming jobs use the
 
 import uuid
 from collections.abc import Sequence
-from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medroster.functions.address import ADDRESS_FIELDS, site_id_of
-from medroster.functions.dates import utc_date, utc_midnight
+from medroster.functions.dates import utc_date
 from medroster.mastering import history
 from medroster.mastering.gold import publish_providers, publish_sites
 from medroster.mastering.keys import NPI, SITE
@@ -30,16 +30,18 @@ from medroster.mastering.sites import (
 )
 from medroster.operators.joins import null_safe_join
 from medroster.plans.canonical import DEFAULT_CUTOFF, split_loads
+from medroster.sources.commits import BatchId
 from medroster.sources.inputs import Inputs
+from medroster.sources.loads import LoadLog
 from medroster.sources.storage import job_folder
-from medroster.sources.tables import BatchId, KeyedTable, UpsertTable
+from medroster.sources.tables import KeyedTable, UpsertTable
 
 
 class ProviderStore:
     """The mastered providers. Each source's name is kept, so either can be displaced later."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, [NPI])
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 0):
+        self.table = UpsertTable(spark, path, [NPI], NPI if buckets else None, buckets)
 
     def merge(self, batch_id: BatchId, records: DataFrame) -> None:
         """Fold a batch of records of either feed into the table."""
@@ -53,8 +55,8 @@ class ProviderStore:
 class SiteStore:
     """The mastered sites. Each value's origin is kept, so no encounter displaces the registry."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, [SITE])
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 0):
+        self.table = UpsertTable(spark, path, [SITE], SITE if buckets else None, buckets)
 
     def merge(self, batch_id: BatchId, records: DataFrame) -> None:
         """Fold a batch of records of either feed into the table."""
@@ -72,16 +74,16 @@ class LinkStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = UpsertTable(spark, path, [NPI, SITE])
 
-    def merge(self, batch_date: date, encounters: DataFrame) -> None:
-        """Add the batch of that date, unless it has been added before."""
+    def merge(self, batch_id: BatchId, encounters: DataFrame, is_recount: bool = False) -> None:
+        """Add a batch, unless that has been done. A recount holds all earlier encounters again."""
         partials = link_sightings(encounters).select(
             NPI,
             SITE,
             F.lit(1).cast("bigint").alias("encounter_count"),
             F.col("encounter_ts").alias("first_encounter_ts"),
             F.col("encounter_ts").alias("last_encounter_ts"),
-            F.lit(batch_date).alias("first_batch"),
-            F.lit(batch_date).alias("last_batch"),
+            _load_quarter().alias("first_batch"),
+            _load_quarter().alias("last_batch"),
         )
         combine = [
             F.sum("encounter_count").alias("encounter_count"),
@@ -90,7 +92,7 @@ class LinkStore:
             F.min("first_batch").alias("first_batch"),
             F.max("last_batch").alias("last_batch"),
         ]
-        self.table.merge(batch_date.isoformat(), partials, combine)
+        self.table.merge(batch_id, partials, combine, replace=is_recount)
 
 
 class SiteKeyMap:
@@ -100,12 +102,13 @@ class SiteKeyMap:
         self.table = KeyedTable(spark, path, [SITE])
 
     def load(self, load_number: int, records: DataFrame) -> None:
-        """Give a UUID to each site in the records that has none yet."""
+        """Give a UUID to each site in the records that has none yet, even in a repeated load."""
         sites = records.select(*ADDRESS_FIELDS).distinct().select(site_id_of().alias(SITE))
         keyed = sites.distinct().withColumns(
             {"site_uuid": F.uuid(), "first_load": F.lit(load_number)}
         )
-        self.table.insert_unseen(load_number, keyed)
+        batch_id = uuid.uuid4().hex if self.table.has(load_number) else load_number
+        self.table.insert_unseen(batch_id, keyed)
 
 
 class ProviderHistory:
@@ -167,25 +170,30 @@ def merge_links(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Merge the encounters into the link table, one quarter of loads at a time.
 
     The last batch is then offered again, as a scheduler's retry would, and is not counted twice.
-    As a quarter counts only once, its loads must be complete when it is merged.
+    A later run into the same folder merges what has arrived since, even within the same quarter.
     """
-    encounters = Inputs(spark, data_dir).encounters()
-    store = LinkStore(spark, f"{job_folder(spark, out_dir)}/link_store")
-    found = encounters.select(F.trunc(utc_date("ingest_ts"), "quarter")).distinct().collect()
-    quarters = sorted(quarter for (quarter,) in found) or [date(1970, 1, 1)]
-    for quarter in [*quarters, quarters[-1]]:
-        store.merge(quarter, encounters.where(_loaded_in_quarter(quarter)))
+    encounters, folder = Inputs(spark, data_dir).encounters(), job_folder(spark, out_dir)
+    store = LinkStore(spark, f"{folder}/link_store")
+    for batch in LoadLog(spark, f"{folder}/link_loads").batches(encounters, _load_quarter()):
+        offer = partial(store.merge, batch.number, encounters.where(batch.holds), batch.is_recount)
+        offer()
+    offer()
     return store.table.read()
 
 
 def site_surrogate_ids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Assign site UUIDs in two loads cut at `cutoff`, showing each as stored after the first."""
+    """Assign site UUIDs in two loads cut at `cutoff`, showing each as stored after the first.
+
+    A later run into the same folder keeps every UUID and adds all unseen sites to the second load.
+    """
     key_map = SiteKeyMap(spark, f"{job_folder(spark, out_dir)}/site_key_map")
-    first, second = split_loads(Inputs(spark, data_dir).records(), cutoff)
-    key_map.load(1, first)
-    key_map.load(2, second)
+    records = Inputs(spark, data_dir).records()
+    if not key_map.table.has(1):
+        first, records = split_loads(records, cutoff)
+        key_map.load(1, first)
+    key_map.load(2, records)
     previous = key_map.table.read(as_of=1).select(SITE, F.col("site_uuid").alias("previous_uuid"))
     return key_map.table.read().join(previous, SITE, "left")
 
@@ -204,18 +212,16 @@ def _merge_base_and_increment(
 ) -> BatchId:
     """Store the loads before `cutoff` once, then merge the others; returns the base's batch id.
 
-    A record that these stores have seen changes nothing. So the increment gets a new id each time,
-    and a later run into the same folder picks up what has arrived since.
+    A record that these stores have seen changes nothing. So a later run into the same folder offers
+    all records as its increment, and picks up whatever has arrived since, however it is dated.
     """
-    base, increment = split_loads(records, cutoff)
     base_id = f"before {cutoff}"
-    store.merge(base_id, base)
-    store.merge(uuid.uuid4().hex, increment)
+    if not store.table.has(base_id):
+        base, records = split_loads(records, cutoff)
+        store.merge(base_id, base)
+    store.merge(uuid.uuid4().hex, records)
     return base_id
 
 
-def _loaded_in_quarter(start: date) -> Column:
-    """A plain range on `ingest_ts`, which lets the scan skip the other quarters' row groups."""
-    end = date(start.year + (start.month + 2) // 12, (start.month + 2) % 12 + 1, 1)
-    low, high = [F.lit(utc_midnight(day.isoformat())) for day in (start, end)]
-    return (F.col("ingest_ts") >= low) & (F.col("ingest_ts") < high)
+def _load_quarter() -> Column:
+    return F.trunc(utc_date("ingest_ts"), "quarter")

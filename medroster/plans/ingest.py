@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 
 from medroster.functions.dates import utc_midnight
 from medroster.session import side_by_side
-from medroster.sources.feeds import (
-    ENCOUNTERS,
-    FEEDS,
-    REGISTRY,
-    Feed,
-    FeedError,
-    flatten_address,
-)
+from medroster.sources.feeds import ENCOUNTERS, FEEDS, REGISTRY, Feed, flatten_address
 from medroster.sources.inputs import Inputs
 from medroster.sources.json_lines import (
     BLANK,
@@ -25,6 +18,7 @@ from medroster.sources.json_lines import (
     land_lines,
     read_lines,
     rejected_lines,
+    require_label,
 )
 from medroster.sources.storage import job_folder, overwrite, temporary_table
 
@@ -37,13 +31,19 @@ class Load(NamedTuple):
     report: DataFrame
 
 
-def load_feed(lines: DataFrame, feed: Feed, work_dir: str, ingest_date: str | None = None) -> Load:
+def load_feed(
+    lines: DataFrame,
+    feed: Feed,
+    work_dir: str,
+    ingest_date: str | None = None,
+    bronze_path: str | None = None,
+) -> Load:
     """Replace a feed's bronze table, quarantine and load report from its raw lines.
 
     Each line is parsed once, into a columnar staging table from which all three take only what
     they need. If there are good lines but none carries `source_system`, these are not the feed's
     files: `FeedError` is raised and bronze is left alone. If an `ingest_date` is given, bronze
-    rows carry the start of that UTC day as `ingest_ts`.
+    rows carry the start of that UTC day as `ingest_ts`. `bronze_path` moves that table elsewhere.
     """
     is_good, seen = F.col("verdict") == GOOD, Observation()
     parsed = judge_lines(lines, feed).observe(
@@ -52,16 +52,15 @@ def load_feed(lines: DataFrame, feed: Feed, work_dir: str, ingest_date: str | No
         F.count_if(is_good & F.isnotnull("record.source_system")).alias("labelled"),
     )
     with temporary_table(parsed) as judged:
-        counts = seen.get
-        if counts["good"] and not counts["labelled"]:
-            raise FeedError(f"None of {counts['good']} good {feed.name} lines has source_system")
+        require_label(feed, **seen.get)
         stamp = {"ingest_ts": F.lit(utc_midnight(ingest_date))} if ingest_date else {}
+        bronze_path = bronze_path or f"{work_dir}/{feed.bronze_table}"
         outputs = {
-            feed.bronze_table: good_records(judged).withColumns(stamp),
-            f"quarantine_{feed.name}": rejected_lines(judged, feed),
-            f"load_report_{feed.name}": account_for_lines(judged, feed),
+            bronze_path: good_records(judged).withColumns(stamp),
+            f"{work_dir}/quarantine_{feed.name}": rejected_lines(judged, feed),
+            f"{work_dir}/load_report_{feed.name}": account_for_lines(judged, feed),
         }
-        writes = [partial(overwrite, df, f"{work_dir}/{name}") for name, df in outputs.items()]
+        writes = [partial(overwrite, df, path) for path, df in outputs.items()]
         return Load(*side_by_side(lines.sparkSession, writes))
 
 

@@ -1,7 +1,8 @@
 """Publishing the four gold tables as one release, so that readers never see a mixed build."""
 
-import uuid
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,14 +11,18 @@ from medroster.plans.canonical import (
     DEFAULT_CUTOFF,
     GOLD_TABLES,
     Tables,
-    build_gold,
     count_tables,
+    derive_gold,
     split_loads,
+    write_silver,
 )
-from medroster.session import small_frame
+from medroster.session import side_by_side, small_frame
+from medroster.sources.commits import CommitLog
 from medroster.sources.inputs import Inputs
-from medroster.sources.storage import job_folder
-from medroster.sources.tables import CommitLog
+from medroster.sources.storage import job_folder, read_note, write_note, write_table
+
+# The providers are left out, because one of their rows stands for all records without an NPI.
+KEYED_TABLES = ("gold_sites", "gold_xref", "gold_view")
 
 
 class Outcome(NamedTuple):
@@ -34,27 +39,55 @@ class GoldReleases:
     tables change together, and a rejected or interrupted release changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, table_paths: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.path = path
+        self.table_paths = table_paths or {}
         self.log = CommitLog(spark, path)
 
+    def staging_path(self, table: str) -> str:
+        """Where to write a table of the next release."""
+        folder = self.table_paths.get(table, f"{self.path}/{table}")
+        return f"{folder}/release-{self.log.last_version() + 1}"
+
     def offer(self, records: DataFrame, checked: Collection[str] = tuple(GOLD_TABLES)) -> Outcome:
-        """Stage a release and publish it if no stored table in `checked` has a null key."""
-        release_id = uuid.uuid4().hex
-        staged = counts_by_table(build_gold(records, f"{self.path}/staged/{release_id}"))
+        """Stage the gold tables of these records and `publish` them."""
+        silver = write_silver(records, self.staging_path("silver"))
+        writes = [
+            partial(write_table, derive_gold(silver, name), self.staging_path(name))
+            for name in GOLD_TABLES
+        ]
+        side_by_side(self.spark, writes)
+        return self.publish(checked)
+
+    def publish(self, checked: Collection[str], **details: object) -> Outcome:
+        """Let the staged tables go live, unless one in `checked` has a null key."""
+        manifest = {"tables": {name: self.staging_path(name) for name in GOLD_TABLES}, **details}
+        staged = counts_by_table(self._read(manifest))
         published = all(staged[name].null_key_rows == 0 for name in checked)
         if published:
-            self.log.add(self.log.next_version(), release_id)
+            number = self.log.last_version() + 1
+            write_note(self.spark, self._manifest_path(number), json.dumps(manifest), replace=True)
+            self.log.add(number, number, since=1)
         return Outcome(published, staged)
 
+    def manifest(self) -> dict:
+        """The live release's `tables` by path, and the details that it was published with."""
+        number = self.log.last_version()
+        return json.loads(read_note(self.spark, self._manifest_path(number))) if number else {}
+
     def live(self) -> Tables:
         """The four tables of the newest published release; none before the first."""
-        commits = self.log.read()
-        if not commits:
-            return {}
-        folder = f"{self.path}/staged/{commits[-1].batch_id}"
-        return {name: self.spark.read.parquet(f"{folder}/{name}") for name in GOLD_TABLES}
+        return self._read(self.manifest())
+
+    def _read(self, manifest: dict) -> Tables:
+        paths = manifest.get("tables", {})
+        return {name: self.spark.read.parquet(path) for name, path in paths.items()}
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_releases/{number}.json"
 
 
 def counts_by_table(tables: Tables) -> dict[str, Row]:
@@ -73,7 +106,7 @@ def publish_gold(
     records = Inputs(spark, data_dir).records()
     releases = GoldReleases(spark, f"{job_folder(spark, out_dir)}/releases")
     offers = [
-        (split_loads(records, cutoff)[0], set(GOLD_TABLES) - {"gold_providers"}),
+        (split_loads(records, cutoff)[0], KEYED_TABLES),
         (records, set(GOLD_TABLES)),
     ]
     report = []

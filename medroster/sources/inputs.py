@@ -13,6 +13,7 @@ from medroster.functions.address import POSTAL_ABBREVIATIONS
 from medroster.session import side_by_side
 from medroster.sources.feeds import ENCOUNTERS, FEEDS, REGISTRY, Feed, conform, conform_both
 from medroster.sources.storage import exists
+from medroster.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
@@ -35,11 +36,13 @@ class Inputs:
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
     def bronze(self, feed: Feed) -> DataFrame:
-        """A feed's bronze table."""
-        built = f"{self.data_dir}/{feed.bronze_table}"
-        if not self.has(feed.name) and exists(self.spark, built):
-            return self.spark.read.parquet(built)
-        return self.table(feed.name)
+        """A feed's bronze table; of one that a stream fills, the batches that are committed."""
+        built = AppendTable(self.spark, f"{self.data_dir}/{feed.bronze_table}")
+        if self.has(feed.name) or not exists(self.spark, built.path):
+            return self.table(feed.name)
+        if built.exists() or exists(self.spark, f"{built.path}/version=1"):
+            return built.read()
+        return self.spark.read.parquet(built.path)
 
     def lines(self, feed: Feed) -> DataFrame:
         """A feed's unparsed lines: `line_id`, `file_name` and `raw_line`."""

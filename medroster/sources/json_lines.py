@@ -13,7 +13,7 @@ from pyspark.sql.types import (
 
 from medroster.functions.dates import parse_iso_timestamp
 from medroster.operators.columns import compute_once
-from medroster.sources.feeds import Feed
+from medroster.sources.feeds import Feed, FeedError
 
 # The verdicts on a line. The last two are the reasons for quarantine.
 GOOD = "good"
@@ -104,6 +104,12 @@ def good_records(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") == GOOD).select("record.*")
 
 
+def require_label(feed: Feed, good: int, labelled: int) -> None:
+    """Good lines of which none has `source_system` are not this feed's files."""
+    if good and not labelled:
+        raise FeedError(f"None of {good} good {feed.name} lines has source_system")
+
+
 def rejected_lines(judged: DataFrame, feed: Feed) -> DataFrame:
     """The quarantine rows among judged lines. Lines read from files have no `line_id`."""
     line_id = F.col("line_id") if "line_id" in judged.columns else F.lit(None)

@@ -8,9 +8,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from medroster.session import side_by_side
@@ -120,16 +121,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(entry)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    return sorted(status.getPath().getName() for status in _list(spark, path))
-
-
-def count_names(spark: SparkSession, path: str) -> int:
-    """The length of `list_names`, without fetching each name from the JVM."""
-    return len(_list(spark, path))
-
-
 def write_note(spark: SparkSession, path: str, text: str = "", replace: bool = False) -> None:
     """Write a small text file. Unless `replace` is set, a file that exists is an error."""
     file_system, file = _resolve(spark, path)
@@ -152,16 +143,17 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _list(spark: SparkSession, path: str) -> Sequence:
-    file_system, folder = _resolve(spark, path)
-    return file_system.listStatus(folder) if file_system.exists(folder) else []
-
-
 def _delete(spark: SparkSession, path: str) -> None:
     file_system, folder = _resolve(spark, path)
     file_system.delete(folder, True)
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(configuration), hadoop_path
+
+
+@cache
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

@@ -1,157 +1,142 @@
 """Stored tables that change batch by batch, on plain Parquet.
 
-Each batch goes to a new `version=N` folder and becomes visible when an empty marker file is added
-to `_commits`. A job that stops midway therefore leaves the table as it was, and a batch that is
-offered again is recognised by its id. A table has one writer at a time. Old versions are never
-deleted here; those that a compaction has replaced can be expired once no reader needs them.
+Each batch goes to a new `version=N` folder and becomes visible with its commit. A job that stops
+midway therefore leaves the table as it was, and a batch that is offered again is recognised by its
+id. Small folders are merged as they pile up, so readers open a bounded number. Old versions are
+never deleted here; those that a compaction has replaced can be expired once no reader needs them.
 """
 
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from medroster.operators.joins import null_safe_join
+from medroster.sources.commits import BatchId, Commit, CommitLog
 from medroster.sources.storage import (
-    count_names,
     estimated_bytes,
     fits_broadcast,
-    list_names,
     read_note,
     temporary_table,
     write_note,
     write_table,
 )
 
-BatchId = str | int
 
+class AppendTable:
+    """A table that grows by whole batches, each exactly once.
 
-class Commit(NamedTuple):
-    """A committed folder. It stands for all versions from `since` on, up to its own."""
-
-    version: int
-    since: int
-    batch_id: str
-
-    @property
-    def is_compaction(self) -> bool:
-        """Whether the folder replaces earlier ones, rather than holding a batch's own rows."""
-        return self.since < self.version
-
-
-class CommitLog:
-    """The marker files of a folder, which one listing reads."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = f"{path}/_commits"
-        self._markers: list[str] = []
-
-    def read(self) -> list[Commit]:
-        """All commits, oldest first."""
-        # Markers are only ever added, so their number tells whether there is anything new.
-        if count_names(self.spark, self.path) != len(self._markers):
-            self._markers = list_names(self.spark, self.path)
-        fields = [name.split("-", 2) for name in self._markers]
-        return [Commit(int(number), int(since), unquote(batch)) for number, since, batch in fields]
-
-    def next_version(self) -> int:
-        """The version that the next commit gets."""
-        return max((commit.version for commit in self.read()), default=0) + 1
-
-    def add(self, version: int, batch_id: BatchId, since: int | None = None) -> None:
-        """Make a version visible, in place of those from `since` on if that is given."""
-        marker = f"{version:010}-{since or version}-{quote(str(batch_id), safe='')}"
-        write_note(self.spark, f"{self.path}/{marker}")
-        self._markers.append(marker)
-
+    It may be partitioned by a column with few values, or by `buckets` of any column's hash.
+    """
 
-class AppendTable:
-    """A table that grows by whole batches, each exactly once, and may have a partition column."""
+    max_folders = 16
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, buckets: int = 0
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.log = CommitLog(spark, path)
+        self._partition, self._derived = partition_by, {}
+        if buckets:
+            self._partition = f"bucket_of_{buckets}"
+            self._derived = {self._partition: F.pmod(F.hash(partition_by), F.lit(buckets))}
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
-        return bool(self.log.read())
+        return self.log.last_version() > 0
 
     def has(self, batch_id: BatchId) -> bool:
         """Whether this batch has been committed."""
-        return any(commit.batch_id == str(batch_id) for commit in self.log.read())
+        return self.log.find(batch_id) is not None
 
     def append(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Commit the rows of a batch, unless that has been done before."""
         if not self.has(batch_id):
             self._commit(batch_id, rows)
+        commits = self.log.live()
+        if len(commits) > self.max_folders:
+            self._compact(commits)
 
     def batch(self, batch_id: BatchId) -> DataFrame:
         """The rows that one batch wrote, which is its change feed."""
-        commits = [commit for commit in self.log.read() if commit.batch_id == str(batch_id)]
-        return self._scan([c for c in commits if not c.is_compaction]).drop("version")
+        return self._scan(self._live_commits(batch_id)[-1:]).drop("version")
 
     def read(self, as_of: BatchId | None = None) -> DataFrame:
         """The current rows, or the rows as they were after the batch `as_of`."""
-        return self._scan(self._live_commits(as_of)).drop("version")
+        return self._merged(self._live_commits(as_of))
 
     def partitions_of(self, wanted: DataFrame) -> DataFrame:
         """The rows of at least those partitions whose value occurs in `wanted`."""
         rows = self.read()
-        return rows if fits_broadcast(rows) else rows.where(self._in_partitions(wanted))
-
-    def _in_partitions(self, wanted: DataFrame) -> Column:
-        if self.partition_by not in wanted.columns:
-            return F.lit(True)
-        values = [value for (value,) in wanted.select(self.partition_by).distinct().collect()]
-        partition = F.col(self.partition_by)
-        return partition.isin(values) | (partition.isNull() & (None in values))
-
-    def _live_commits(self, as_of: BatchId | None = None) -> list[Commit]:
-        commits = self.log.read()
-        if as_of is not None:
-            last = max((c.version for c in commits if c.batch_id == str(as_of)), default=0)
-            commits = [commit for commit in commits if commit.version <= last]
-        live = []
-        for commit in reversed(commits):
-            if not live or commit.version < live[-1].since:
-                live.append(commit)
-        return live[::-1]
+        return rows if fits_broadcast(rows) else self._scan(self.log.live(), wanted).drop("version")
+
+    def _live_commits(self, as_of: BatchId | None) -> list[Commit]:
+        if as_of is None:
+            return self.log.live()
+        commit = self.log.find(as_of)
+        return self.log.live(commit.version) if commit else []
 
     def _commit(self, batch_id: BatchId, rows: DataFrame, since: int | None = None) -> None:
-        version = self.log.next_version()
+        version = self.log.last_version() + 1
         folder = f"{self.path}/version={version}"
-        write_table(rows, folder, [self.partition_by] if self.partition_by else [])
+        rows, partitions = rows.withColumns(self._derived), list(filter(None, [self._partition]))
+        if since or self._derived:
+            rows = rows.hint("rebalance", *partitions)
+        write_table(rows, folder, partitions)
         write_note(self.spark, f"{folder}/_schema.json", rows.schema.json())
         self.log.add(version, batch_id, since)
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def _compact(self, commits: Sequence[Commit]) -> None:
+        """Merge the newest folders, back to the first that is over twice as large as they are.
+
+        A large table is thus rewritten only when its changes have grown to half its size.
+        """
+        sizes = [estimated_bytes(self._scan([commit])) for commit in commits]
+        first = len(commits) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        self._commit(commits[-1].batch_id, self._merged(commits[first:]), commits[first].since)
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that these commits add up to."""
+        return self._scan(commits).drop("version")
+
+    def _scan(self, commits: Sequence[Commit], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of these commits with their `version`, in the partitions that `wanted` has."""
         if not commits:
             raise FileNotFoundError(f"No such commit in {self.path}")
         folders = [f"{self.path}/version={commit.version}" for commit in commits]
         stored = read_note(self.spark, f"{folders[-1]}/_schema.json")
         schema = StructType.fromJson(json.loads(stored)).add("version", IntegerType())
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.select(*schema.names) if self.partition_by else rows
+        if wanted is not None and self.partition_by in wanted.columns:
+            partition = F.col(self._partition)
+            found = wanted.withColumns(self._derived).select(partition).distinct().collect()
+            values = [value for (value,) in found]
+            rows = rows.where(partition.isin(values) | (partition.isNull() & (None in values)))
+        return rows.select(*[name for name in schema.names if not name.startswith("bucket_of_")])
 
 
 class KeyedTable(AppendTable):
     """A table that takes each key once and never changes it. Null is a key value like any other.
 
-    The partition column, if there is one, must be a key column with few values, such as a month.
+    The column that it is partitioned by, if any, must be a key column.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        buckets: int = 0,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, buckets)
         self.keys = list(keys)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
@@ -160,8 +145,8 @@ class KeyedTable(AppendTable):
         If `wanted` has few keys, adaptive execution sends those to the table, which stays put.
         """
         keys = wanted.select(*[key for key in self.keys if key in wanted.columns]).distinct()
-        commits = self._live_commits()
-        rows = self._scan(commits).where(self._in_partitions(keys))
+        commits = self.log.live()
+        rows = self._scan(commits, keys)
         return self._current(null_safe_join(rows, keys, keys.columns, "left_semi"), commits)
 
     @contextmanager
@@ -173,7 +158,7 @@ class KeyedTable(AppendTable):
         A small table is taken whole. A large one is looked up, for which the batch is staged so
         that it is computed only once.
         """
-        commits = self._live_commits()
+        commits = self.log.live()
         rows = self._scan(commits)
         if fits_broadcast(rows):
             yield batch, self._current(rows, commits)
@@ -198,33 +183,33 @@ class KeyedTable(AppendTable):
 class UpsertTable(KeyedTable):
     """A table with one row per key that later batches can replace.
 
-    A batch writes only the rows that it changes, and readers take each key's newest row. To bound
-    what they have to merge, the newest folders are compacted once there are over `max_folders`.
+    A batch writes only the rows that it changes, and readers take each key's newest row.
     """
 
-    max_folders = 16
-
-    def read(self, as_of: BatchId | None = None) -> DataFrame:
-        """The current rows, or the rows as they were after the batch `as_of`."""
-        return self._merged(self._live_commits(as_of))
-
     def upsert(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Insert or replace `rows`, which hold each key once. A repeated batch changes nothing."""
         self.append(batch_id, rows)
-        commits = self._live_commits()
-        if len(commits) > self.max_folders:
-            self._compact(commits)
 
-    def merge(self, batch_id: BatchId, partials: DataFrame, combine: Sequence[Column]) -> None:
+    def merge(
+        self,
+        batch_id: BatchId,
+        partials: DataFrame,
+        combine: Sequence[Column],
+        replace: bool = False,
+    ) -> None:
         """Fold partial rows into the stored rows of their keys and write those that change.
 
         `combine` holds one aggregate per non-key column, named like it, and must give the same
-        result however its input is split, as sums and minimums do.
+        result however its input is split, as sums and minimums do. With `replace`, the partials
+        are all that there is for their keys, and what is stored for these does not count.
         """
         incoming = partials.groupBy(*self.keys).agg(*combine)
         if self.has(batch_id) or not self.exists():
             self.upsert(batch_id, incoming)
             return
+        if replace:
+            self.upsert(batch_id, incoming.subtract(self.read()))
+            return
         values = [name for name in incoming.columns if name not in self.keys]
         # Taken column by column, old numbers leave the aggregation hashed; a struct would sort it.
         old = [F.max(F.when(F.col("_is_stored"), F.col(name))).alias(name) for name in values]
@@ -238,17 +223,6 @@ class UpsertTable(KeyedTable):
             changed = merged.where(~F.equal_null("_old", F.struct(*values)))
             self.upsert(batch_id, changed.drop("_old"))
 
-    def _compact(self, commits: Sequence[Commit]) -> None:
-        """Merge the newest folders, back to the first that is over twice as large as they are.
-
-        A large table is thus rewritten only when its changes have grown to half its size.
-        """
-        sizes = [estimated_bytes(self._scan([commit])) for commit in commits]
-        first = len(commits) - 2
-        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        self._commit(commits[-1].batch_id, self._merged(commits[first:]), commits[first].since)
-
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         base = self._scan(commits[:1]).drop("version")
         if len(commits) == 1:

@@ -13,7 +13,7 @@ from medroster.sources.inputs import Inputs
 from medroster.sources.storage import job_folder
 from medroster.streaming.ingest import BronzeLoader
 from medroster.streaming.job import StreamJob
-from medroster.streaming.mastering import LiveView
+from medroster.streaming.mastering import BUCKETS, LiveView
 from medroster.streaming.replay import replay_lines
 
 
@@ -24,10 +24,10 @@ class LiveBuild(StreamJob):
     the view never shows anything that bronze cannot explain.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
         self.loaders = [BronzeLoader(spark, folder, feed) for feed in FEEDS]
-        self.mastering = LiveView(spark, folder)
+        self.mastering = LiveView(spark, folder, buckets)
 
     def writer(self, registry_lines: DataFrame, encounter_lines: DataFrame) -> DataStreamWriter:
         labelled = [

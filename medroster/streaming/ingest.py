@@ -1,5 +1,6 @@
 """Loading a feed as it arrives, passing each visit on once, and watching the feed's quality."""
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from medroster.mastering.keys import SITE
 from medroster.session import side_by_side
 from medroster.sources.feeds import ENCOUNTERS, Feed, flatten_address
 from medroster.sources.inputs import Inputs
-from medroster.sources.json_lines import good_records, judge_lines, rejected_lines
+from medroster.sources.json_lines import good_records, judge_lines, rejected_lines, require_label
 from medroster.sources.storage import job_folder
 from medroster.sources.tables import AppendTable, KeyedTable, UpsertTable
 from medroster.streaming.job import StreamJob, upsert_updates
@@ -21,7 +22,11 @@ from medroster.streaming.replay import replay, replay_lines
 
 
 class BronzeLoader(StreamJob):
-    """Appends a stream of raw lines to a feed's bronze table, and bad lines to its quarantine."""
+    """Appends a stream of raw lines to a feed's bronze table, and bad lines to its quarantine.
+
+    Rows carry the time of their batch as `ingest_ts`. As in a load of all files at once,
+    `FeedError` is raised if there are good lines but none so far carries `source_system`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         super().__init__(spark, folder)
@@ -41,8 +46,13 @@ class BronzeLoader(StreamJob):
         """Take in one batch of raw lines. Safe to repeat."""
         judged = judge_lines(lines, self.feed).persist()
         try:
+            records = good_records(judged)
+            if not self.bronze.exists() or self.bronze.read().isEmpty():
+                good, labelled = records.agg(F.count("*"), F.count("source_system")).first()
+                require_label(self.feed, good, labelled)
+            records = records.withColumn("ingest_ts", F.lit(datetime.now(timezone.utc)))
             appends = [
-                partial(self.bronze.append, batch_id, good_records(judged)),
+                partial(self.bronze.append, batch_id, records),
                 partial(self.quarantine.append, batch_id, rejected_lines(judged, self.feed)),
             ]
             side_by_side(self.spark, appends)

@@ -1,6 +1,6 @@
 """Keeping providers, links and the flat view current while the feeds keep arriving."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ from medroster.sources.tables import KeyedTable, UpsertTable
 from medroster.streaming.job import LARGE_STATE_SETTINGS, StreamJob, upsert_updates
 from medroster.streaming.replay import replay
 
+BUCKETS = 8
+
 
 class CurrentRegistry(StreamJob):
     """Keeps each provider's newest registry record, in whatever order the deliveries come."""
@@ -64,15 +66,18 @@ class CurrentRegistry(StreamJob):
 class LiveView(StreamJob):
     """Keeps the flat view equal to a full build over all records so far.
 
-    A batch rewrites only the view rows of new links and of providers and sites that it changed.
+    A batch rewrites only the view rows of new links and of providers and sites that it changed, and
+    reads only the hash buckets of their keys. Links are bucketed by provider and the view by site,
+    so that either key finds its rows. `buckets` is fixed once a folder is in use; choose it so that
+    a bucket of the view stays near the size of one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
-        self.providers = ProviderStore(spark, f"{folder}/provider_store")
-        self.sites = SiteStore(spark, f"{folder}/site_store")
-        self.links = KeyedTable(spark, f"{folder}/link_store", [NPI, SITE])
-        self.view = UpsertTable(spark, f"{folder}/gold_view", [NPI, SITE])
+        self.providers = ProviderStore(spark, f"{folder}/provider_store", buckets)
+        self.sites = SiteStore(spark, f"{folder}/site_store", buckets)
+        self.links = KeyedTable(spark, f"{folder}/link_store", [NPI, SITE], NPI, buckets)
+        self.view = UpsertTable(spark, f"{folder}/gold_view", [NPI, SITE], SITE, buckets)
 
     def writer(self, registry: DataFrame, encounters: DataFrame) -> DataStreamWriter:
         return registry.unionByName(encounters).writeStream.foreachBatch(self.store)
@@ -87,8 +92,11 @@ class LiveView(StreamJob):
         side_by_side(self.spark, [*merges, partial(self.links.insert_unseen, batch_id, pairs)])
 
         providers, sites = self.providers.table, self.sites.table
-        stale = [self.links.lookup(table.batch(batch_id)) for table in (providers, sites)]
-        touched = reduce(DataFrame.unionByName, stale, self.links.batch(batch_id)).distinct()
+        touched = self.links.batch(batch_id)
+        if self.view.exists():
+            by_provider = self.links.lookup(providers.batch(batch_id))
+            by_site = self.view.lookup(sites.batch(batch_id)).select(NPI, SITE)
+            touched = touched.unionByName(by_provider).unionByName(by_site).distinct()
         with temporary_table(touched) as links:
             rows = flat_view(
                 as_silver_links(links),

@@ -1,69 +1,86 @@
 """Feeding stored tables through a streaming job, to backfill it or to try it out.
 
-A table is cut into deliveries in order of arrival. After each one has landed, the job runs until it
-has caught up and stops, so every delivery after the first also resumes it from its checkpoint.
+The tables are cut into deliveries in order of arrival. After each one has landed, the job runs
+until it has caught up and stops, so every further delivery also resumes it from its checkpoint.
+A later replay into the same folder delivers exactly the rows that the tables have gained.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medroster.session import side_by_side
-from medroster.sources.json_lines import land_lines, stream_lines
+from medroster.sources.json_lines import land_lines, read_lines, stream_lines
+from medroster.sources.loads import Batch, LoadLog
 from medroster.sources.storage import exists, write_note, write_table
 from medroster.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 
-def in_deliveries(table: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:
-    """All rows, cut into equal ranges of the never-null timestamp or number `order`."""
-    position = F.col(order).cast("bigint")
-    low, high = [end or 0 for end in table.agg(F.min(position), F.max(position)).first()]
-    order_type = table.schema[order].dataType
-    cuts = [F.lit(low + (high - low) * i // count).cast(order_type) for i in range(1, count)]
-    after = [F.lit(True), *[F.col(order) >= cut for cut in cuts]]
-    before = [*[F.col(order) < cut for cut in cuts], F.lit(True)]
-    return [table.where(start & end) for start, end in zip(after, before)]
+class _Files(NamedTuple):
+    """How rows are ordered, written to a folder, read back from it, and streamed from an inbox."""
 
+    order: str
+    land: Callable[[DataFrame, str], None]
+    read: Callable[[DataFrame, str], DataFrame]
+    stream: Callable[[DataFrame, str], DataFrame]
 
-def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Run `job` on one stream of Parquet files per table, by `ingest_ts`; returns its result."""
 
-    def stream(table: DataFrame, inbox: str) -> DataFrame:
-        return job.spark.readStream.schema(table.schema).parquet(f"{inbox}/*")
+_PARQUET = _Files(
+    "ingest_ts",
+    write_table,
+    lambda like, folder: like.sparkSession.read.schema(like.schema).parquet(folder),
+    lambda like, inbox: like.sparkSession.readStream.schema(like.schema).parquet(f"{inbox}/*"),
+)
+_JSON_LINES = _Files(
+    "line_id",
+    land_lines,
+    lambda like, folder: read_lines(like.sparkSession, folder),
+    lambda like, inbox: stream_lines(like.sparkSession, inbox),
+)
 
-    return _replay(job, tables, "ingest_ts", deliveries, write_table, stream)
 
+def delivery_number(table: DataFrame, order: str, count: int = DELIVERIES) -> Column:
+    """In which of `count` equal ranges of the never-null timestamp or number `order` a row lies."""
+    position = F.col(order).cast("double")
+    low, high = [end or 0.0 for end in table.agg(F.min(position), F.max(position)).first()]
+    return F.least(F.floor((position - low) * count / (high - low or 1)), F.lit(count - 1))
 
-def replay_lines(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Run `job` on one stream of JSON-lines files per table of raw lines; returns its result."""
 
-    def stream(_: DataFrame, inbox: str) -> DataFrame:
-        return stream_lines(job.spark, inbox)
+def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Run `job` on one stream of Parquet files per table, by `ingest_ts`; returns its result."""
+    return _replay(job, tables, deliveries, _PARQUET)
+
 
-    return _replay(job, tables, "line_id", deliveries, land_lines, stream)
+def replay_lines(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Run `job` on one stream of JSON-lines files per table of raw lines; returns its result."""
+    return _replay(job, tables, deliveries, _JSON_LINES)
 
 
 def _replay(
-    job: StreamJob,
-    tables: Sequence[DataFrame],
-    order: str,
-    deliveries: int,
-    land: Callable[[DataFrame, str], None],
-    stream: Callable[[DataFrame, str], DataFrame],
+    job: StreamJob, tables: Sequence[DataFrame], deliveries: int, files: _Files
 ) -> DataFrame:
     spark = job.spark
     inboxes = [f"{job.folder}/inbox/{number}" for number in range(len(tables))]
-    cut = side_by_side(spark, [partial(in_deliveries, df, order, deliveries) for df in tables])
-    for number, parts in enumerate(zip(*cut)):
-        # A delivery that an earlier replay into this folder landed must not arrive as new files.
-        receipt = f"{job.folder}/delivered/{number}"
+
+    def land(batch: Batch, table: DataFrame, inbox: str) -> None:
+        rows = table.where(batch.holds)
+        if batch.is_recount:
+            landed = [files.read(table, f"{inbox}/{number}") for number in range(1, batch.number)]
+            rows = rows.select(landed[0].columns).exceptAll(reduce(DataFrame.union, landed))
+        files.land(rows, f"{inbox}/{batch.number}")
+
+    arrivals = reduce(DataFrame.union, [table.select(files.order) for table in tables])
+    loads = LoadLog(spark, f"{job.folder}/loads", files.order)
+    for batch in loads.batches(arrivals, delivery_number(arrivals, files.order, deliveries)):
+        # A delivery that has landed must not arrive a second time as new files.
+        receipt = f"{job.folder}/delivered/{batch.number}"
         if not exists(spark, receipt):
-            folders = [f"{inbox}/{number}" for inbox in inboxes]
-            side_by_side(spark, [partial(land, *delivery) for delivery in zip(parts, folders)])
+            side_by_side(spark, [partial(land, batch, *to) for to in zip(tables, inboxes)])
             write_note(spark, receipt)
-        job.start(*map(stream, tables, inboxes)).awaitTermination()
+        job.start(*map(files.stream, tables, inboxes)).awaitTermination()
     return job.result()

@@ -1,6 +1,8 @@
 """One Spark session for all tests, and the folders of tables that they run on."""
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -25,6 +27,18 @@ def as_on_a_cluster(spark: SparkSession) -> SparkSession:
     return session
 
 
+def run_selected(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[tuple, Future]]:
+    """Start `run` with the parameters of each selected test of a module; small jobs mostly wait."""
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {tuple(case.values()): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

@@ -4,14 +4,12 @@ Each runs on generated tables, on awkward rows under the plans of a large cluste
 tables. Small jobs mostly wait, so the selected cases run side by side.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from medroster.catalog import find_jobs
 from medroster.specs import has_spec, spec_sql
 from tests.comparison import Result, connect, differences, duckdb_rows, spark_rows
-from tests.conftest import as_on_a_cluster
+from tests.conftest import as_on_a_cluster, run_selected
 
 JOBS = find_jobs()
 CASES = [
@@ -33,14 +31,7 @@ def results(request, spark, folders):
         session = as_on_a_cluster(spark) if tables == "awkward" else spark.newSession()
         return spark_rows(JOBS[name](session, folders[tables]))
 
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from run_selected(request, run)
 
 
 @pytest.mark.parametrize(("name", "tables"), CASES)

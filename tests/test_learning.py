@@ -8,9 +8,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from medroster.functions.npi import is_valid_npi
-from medroster.learning.entities import EntityResolver, probabilistic_mastering
+from medroster.learning.entities import EntityResolver, candidate_pairs, probabilistic_mastering
 from medroster.learning.missing_npi import missing_npi_model
 from medroster.learning.pair_models import (
     provider_match_model,
@@ -204,6 +205,47 @@ def test_entities_merge_and_split_under_stable_ids(spark, tmp_path):
     ]
 
 
+def test_a_small_load_rewrites_only_what_it_touches_and_equals_resolving_all(
+    spark, generated_dir, tmp_path
+):
+    levels = {("surname", "same"): 2.0, ("given_name", "same"): 2.0, ("place", "door"): 2.0}
+    models = MatchWeights(-3.0, levels), MatchWeights(-2.0, {("street", "close"): 4.0})
+    stepwise, at_once = [
+        EntityResolver(spark, str(tmp_path / name), *models, ABBREVIATIONS) for name in "ab"
+    ]
+    records = Inputs(spark, generated_dir).records()
+    is_late = F.pmod(F.hash(*records.columns), F.lit(100)) == 0
+    stepwise.load(1, records.where(~is_late))
+    stepwise.load(2, records.where(is_late))
+    at_once.load(1, records)
+
+    def entities(resolver):
+        member = F.struct("record_key", "record_count")
+        members = resolver.current().groupBy("entity_id").agg(F.collect_list(member))
+        return {frozenset(row[1]) for row in members.collect()}
+
+    assert entities(stepwise) == entities(at_once)
+    for table in (stepwise.providers, stepwise.sites):
+        assert 0 < table.batch(2).count() < 1.2 * records.where(is_late).count()
+
+
+def test_a_stock_name_at_thousands_of_sites_gives_a_few_candidates_each(spark):
+    place = F.expr(
+        "named_struct('house', string(id % 40), 'street', string(id), 'unit', string(null),"
+        " 'area', '01234', 'city', 'VELDEN')"
+    )
+    unknown = spark.range(3_000).select(
+        F.lit(None).cast("string").alias("provider_npi"),
+        F.lit("ON CALL").alias("name"),
+        F.col("id").cast("string").alias("site"),
+        F.expr("named_struct('given', 'ON', 'surname', 'CALL')").alias("person"),
+        F.lit("SURGERY").alias("specialty"),
+        place.alias("place"),
+    )
+    known = unknown.withColumn("provider_npi", F.col("site"))
+    assert 3_000 <= candidate_pairs(unknown, known).count() <= 8 * 3_000
+
+
 def test_learned_mastering_gives_hidden_npis_back(spark, generated_dir, tmp_path):
     hidden, rng = {}, random.Random(9)
 

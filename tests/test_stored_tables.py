@@ -17,6 +17,7 @@ from medroster.plans.incremental import (
     site_surrogate_ids,
 )
 from medroster.session import small_frame
+from medroster.sources import storage
 from medroster.sources.inputs import Inputs
 from medroster.sources.storage import new_folder, shared_folder, temporary_table
 from medroster.sources.tables import KeyedTable, UpsertTable
@@ -90,6 +91,29 @@ def test_compaction_of_small_changes_leaves_a_large_table_alone(spark, tmp_path)
     assert reopened.lookup(counts(spark, ("7", 0))).collect() == [("7", 10)]
 
 
+def test_the_files_and_notes_that_a_batch_reads_stay_bounded(spark, tmp_path, monkeypatch):
+    opened, resolve = [], storage._resolve
+    table = KeyedTable(spark, str(tmp_path), ["key", "n"], "n")
+    table.max_folders = 6
+    monkeypatch.setattr(storage, "_resolve", lambda *path: opened.append(path) or resolve(*path))
+    costs = []
+    for batch in range(50):
+        opened.clear()
+        table.insert_unseen(batch, counts(spark, ("always", 0), (f"k{batch}", batch % 2)))
+        costs.append(len(opened))
+        assert len(table.read().inputFiles()) <= 2 * table.max_folders
+    assert max(costs[25:]) <= max(costs[:25])
+    table.insert_unseen(3, counts(spark, ("replayed", 0)))
+    assert table.read().count() == 51
+
+
+def test_released_steps_leave_no_files(spark):
+    step = storage.materialize(spark.range(3))
+    folder = Path(step.inputFiles()[0].removeprefix("file:")).parent
+    storage.release(step)
+    assert not folder.exists()
+
+
 def test_lookup_reads_only_the_partitions_that_it_needs(cluster, tmp_path):
     table = KeyedTable(cluster, str(tmp_path), ["key", "month"], "month")
     march, april = date(2025, 3, 1), date(2025, 4, 1)

@@ -1,13 +1,16 @@
 """Streaming jobs under disorder, under a crash before the checkpoint, and while left running."""
 
+import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medroster.mastering.keys import NPI, SITE, with_keys
 from medroster.plans.canonical import build_gold
-from medroster.sources.feeds import ENCOUNTERS, FEEDS
+from medroster.session import small_frame
+from medroster.sources.feeds import ENCOUNTERS, FEEDS, FeedError
 from medroster.sources.inputs import Inputs
 from medroster.sources.json_lines import stream_lines
 from medroster.specs import spec_sql
@@ -16,8 +19,9 @@ from medroster.streaming.build import LiveBuild
 from medroster.streaming.ingest import BronzeLoader, QualityMonitor, VisitDeduplicator
 from medroster.streaming.mastering import CurrentRegistry, FallbackLinker, LiveView
 from medroster.streaming.registration import RecheckList, RegistrationCases
-from medroster.streaming.replay import in_deliveries, replay
+from medroster.streaming.replay import delivery_number, replay
 from tests.comparison import connect, differences, duckdb_rows, spark_rows
+from tests.samples import address, sound_npi, visit, write_tables
 
 
 def deliver(job, *parts):
@@ -47,6 +51,11 @@ def inputs(spark, awkward_dir):
     return Inputs(spark, awkward_dir)
 
 
+def in_deliveries(table, order, count):
+    delivery = delivery_number(table, order, count)
+    return [table.where(delivery == number) for number in range(count)]
+
+
 def halves(records, newest_first):
     parts = in_deliveries(records, "ingest_ts", 2)
     return parts[::-1] if newest_first else parts
@@ -104,8 +113,7 @@ def test_view_is_right_after_each_batch_and_after_a_crash_between_its_tables(inp
 
     deliver(job, registry, encounters.where(nothing))
     forget_last_batch(job)
-    for marker in Path(job.view.log.path).glob("*0000000002-*"):
-        marker.unlink()
+    Path(job.view.log.path, "0000000002").unlink()
     deliver(job, registry.where(nothing), encounters.where(nothing))
     assert_as_stated(job, "stream_gold_view", inputs.data_dir)
 
@@ -132,7 +140,8 @@ def test_a_running_loader_picks_up_new_files(spark, tmp_path):
     try:
         for name in ("a", "b"):
             # One good line and one that was cut off on purpose.
-            (tmp_path / name).write_text(f'{{"internal_patient_id": "{name}"}}\n{{"cut\n')
+            good = json.dumps({"internal_patient_id": name, "source_system": ENCOUNTERS.source})
+            (tmp_path / name).write_text(f'{good}\n{{"cut\n')
             (tmp_path / name).rename(inbox / f"{name}.jsonl")
             query.processAllAvailable()
     finally:
@@ -149,3 +158,34 @@ def test_replaying_into_the_same_folder_again_adds_nothing(inputs, tmp_path):
         replay(job, inputs.encounters(), deliveries=2)
     assert_as_stated(job, "stream_quality_monitor", inputs.data_dir)
     assert inputs.spark.conf.getAll == settings
+
+
+def test_other_jobs_get_only_committed_and_dated_rows_of_the_right_feed(spark, tmp_path):
+    def lines(*texts):
+        rows = [("a.jsonl", text) for text in texts]
+        return small_frame(spark, rows, "file_name string, raw_line string")
+
+    loader, labelled = BronzeLoader(spark, str(tmp_path), ENCOUNTERS), '{"source_system": "x"}'
+    with pytest.raises(FeedError, match="None of 6 good"):
+        loader.store(lines(*['{"x":1}'] * 6), 0)
+    assert not loader.bronze.exists()
+
+    for batch in (0, 1):
+        loader.store(lines(labelled), batch)
+    Path(loader.bronze.log.path, "0000000002").unlink()
+    [row] = Inputs(spark, str(tmp_path)).encounters().collect()
+    assert row.ingest_ts is not None
+
+
+def test_a_small_batch_leaves_the_other_buckets_of_the_view_unread(cluster, awkward_dir, tmp_path):
+    job, records = LiveView(cluster, str(tmp_path / "job")), Inputs(cluster, awkward_dir).records()
+    job.store(records, 0)
+    newcomer = visit(sound_npi(99), "New Comer", address("99 New St"))
+    arrival = Inputs(cluster, write_tables(tmp_path, encounters=[newcomer])).records()
+    own = with_keys(arrival).select(*[F.pmod(F.hash(key), F.lit(8)) for key in (NPI, SITE)]).first()
+    others = list(tmp_path.rglob("bucket_of_8=*/*.parquet"))
+    for file in others:
+        if int(file.parent.name[-1]) not in tuple(own):
+            file.write_text("made unreadable for the test")
+    job.store(arrival, 1)
+    assert others and job.view.batch(1).first().canonical_provider_name == "New Comer"
