@@ -8,25 +8,25 @@ from medroster.functions.npi import is_valid_npi
 from medroster.mastering.gold import PROVIDER_COLUMNS
 from medroster.mastering.keys import NPI, SITE
 from medroster.mastering.sites import SITE_COLUMNS
+from medroster.operators.hot_keys import hot_key_pieces
 from medroster.operators.joins import skew_join
+from medroster.operators.sequence import with_position
 from medroster.plans.canonical import derive_gold, write_silver
 from medroster.sources.csv_files import read_csv, write_csv
 from medroster.sources.inputs import Inputs
-from medroster.sources.storage import job_folder
+from medroster.sources.storage import job_folder, materialize
+
+# The sites of a very large provider are numbered in lanes, by this many digits of their ids.
+LANE_DIGITS = 3
 
 
 def directory_documents(providers: DataFrame, sites: DataFrame, links: DataFrame) -> DataFrame:
     """One row per provider with a valid NPI, listing all their real sites in order of id.
 
     A document holds a provider's distinct sites, so its size does not depend on how many encounters
-    the provider has.
+    the provider has. Where an NPI is shared at very many sites, use `directory_pages` instead.
     """
-    real_links = links.where(is_valid_npi(NPI) & (F.col(SITE) != EMPTY_SITE_ID)).select(NPI, SITE)
-    site_lists = (
-        skew_join(real_links, sites.select(SITE, *SITE_COLUMNS), SITE)
-        .groupBy(NPI)
-        .agg(F.sort_array(F.collect_list(F.struct(SITE, *SITE_COLUMNS))).alias("sites"))
-    )
+    site_lists = _site_lists(_real_links(links), sites)
     listed = F.coalesce("sites", F.array())
     return (
         providers.where(is_valid_npi(NPI))
@@ -35,6 +35,35 @@ def directory_documents(providers: DataFrame, sites: DataFrame, links: DataFrame
     )
 
 
+def directory_pages(
+    providers: DataFrame, sites: DataFrame, links: DataFrame, page_size: int
+) -> DataFrame:
+    """The rows of `directory_documents`, cut into numbered pages of at most `page_size` sites.
+
+    A provider's pages add up to their whole list in its order, and no task ever holds that list.
+    A provider without a site has one empty page.
+    """
+    links = _real_links(links)
+    pieces = hot_key_pieces(links, [NPI])
+    digits = F.lit(0) if pieces is None else F.when(pieces > 1, LANE_DIGITS).otherwise(0)
+    laned = links.withColumn("lane", F.left(SITE, digits))
+    page = (F.floor(F.col("position") / page_size) + 1).cast("int").alias("page")
+    numbered = with_position(laned, NPI, [SITE], "lane", "position")
+    paged = materialize(numbered.select(NPI, page, SITE))
+
+    site_count = F.coalesce("count", F.lit(0)).cast("int")
+    page_count = F.greatest(F.ceil(site_count / page_size), F.lit(1)).cast("int")
+    return (
+        providers.where(is_valid_npi(NPI))
+        .join(links.groupBy(NPI).count(), NPI, "left")
+        .withColumns({"site_count": site_count, "page_count": page_count})
+        .withColumn("page", F.explode(F.sequence(F.lit(1), "page_count")))
+        .join(_site_lists(paged, sites), [NPI, "page"], "left")
+        .withColumn("sites", F.coalesce("sites", F.array()))
+        .select(NPI, *PROVIDER_COLUMNS, "site_count", "page", "page_count", "sites")
+    )
+
+
 def export_view_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the flat view as CSV files for BI tools; returns what reading them back gives."""
     folder = job_folder(spark, out_dir)
@@ -46,10 +75,38 @@ def export_view_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def provider_directory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one nested JSON document per provider for directory applications; returns them."""
     folder = job_folder(spark, out_dir)
-    silver = write_silver(Inputs(spark, data_dir).records(), folder)
-    documents = directory_documents(
-        *[derive_gold(silver, name) for name in ("gold_providers", "gold_sites", "gold_xref")]
+    documents = directory_documents(*_gold_entities(Inputs(spark, data_dir), folder))
+    return _export_json(documents, f"{folder}/provider_directory")
+
+
+def provider_directory_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, page_size: int = 100
+) -> DataFrame:
+    """Write the provider directory as JSON pages of bounded size that leave no site out."""
+    folder = job_folder(spark, out_dir)
+    pages = directory_pages(*_gold_entities(Inputs(spark, data_dir), folder), page_size)
+    return _export_json(pages, f"{folder}/provider_directory_pages")
+
+
+def _real_links(links: DataFrame) -> DataFrame:
+    return links.where(is_valid_npi(NPI) & (F.col(SITE) != EMPTY_SITE_ID)).select(NPI, SITE)
+
+
+def _site_lists(links: DataFrame, sites: DataFrame) -> DataFrame:
+    """The sorted `sites` for each value of the links' other columns."""
+    return (
+        skew_join(links, sites.select(SITE, *SITE_COLUMNS), SITE)
+        .groupBy(*links.drop(SITE).columns)
+        .agg(F.sort_array(F.collect_list(F.struct(SITE, *SITE_COLUMNS))).alias("sites"))
     )
-    path = f"{folder}/provider_directory"
+
+
+def _gold_entities(inputs: Inputs, folder: str) -> list[DataFrame]:
+    silver = write_silver(inputs.records(), folder)
+    return [derive_gold(silver, name) for name in ("gold_providers", "gold_sites", "gold_xref")]
+
+
+def _export_json(documents: DataFrame, path: str) -> DataFrame:
     documents.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-    return spark.read.schema(documents.schema).option("mode", "FAILFAST").json(path)
+    reader = documents.sparkSession.read.schema(documents.schema)
+    return reader.option("mode", "FAILFAST").json(path)

@@ -4,24 +4,36 @@ import csv
 import gzip
 import json
 import os
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from medroster.cli import main
 from medroster.mastering.links import xref_linked
-from medroster.plans.build import STAGES, Build, StageNotReady
-from medroster.plans.canonical import build_canonical
-from medroster.plans.exports import provider_directory
+from medroster.plans.build import (
+    STAGES,
+    Build,
+    ReleaseBuild,
+    ReleaseRejected,
+    StageNotReady,
+    refresh_one_feed,
+)
+from medroster.plans.canonical import build_canonical, build_gold
+from medroster.plans.exports import provider_directory, provider_directory_pages
 from medroster.plans.incremental import merge_providers
 from medroster.plans.release import GoldReleases
+from medroster.plans.retraction import RetractableGold
 from medroster.session import small_frame
 from medroster.sources.csv_files import read_csv, write_csv
 from medroster.sources.feeds import ENCOUNTERS, FeedError, conform
 from medroster.sources.inputs import Inputs
-from tests.samples import NPIS, address, listing, visit, write_tables
+from medroster.specs import expand
+from tests.comparison import connect, differences, duckdb_rows, spark_rows
+from tests.samples import NPIS, address, at, listing, visit, write_tables
 
 ELM, OAK = address("1 Elm St"), address("2 Oak St")
 
@@ -79,6 +91,94 @@ def test_restart_keeps_finished_stages_and_replaces_partial_output(spark, build)
     assert view_of(build) == [("Ana Velk", "1 ELM ST"), ("Bo Marn", "2 OAK ST")]
 
 
+def test_gold_is_refused_while_silver_stems_from_an_earlier_load(build):
+    build.run()
+    Path(build.registry_files).write_text(as_lines(listing(NPIS[1], "MARN, BO")))
+    later = replace(build, build_id="later", encounter_files=None)
+    later.run_stage("bronze")
+    with pytest.raises(StageNotReady, match="out of date: silver_providers, silver_sites$"):
+        later.run_stage("gold")
+    assert later.run() == ["bronze_registry", "bronze_encounters", "silver_xref", "gold_xref"]
+    assert view_of(later) == [("Ana Velk", "1 ELM ST"), ("MARN, BO", "2 OAK ST")]
+
+
+def test_a_crash_during_gold_or_a_failed_check_leaves_the_release_readable(spark, build, tmp_path):
+    class Crashing(ReleaseBuild):
+        def write_gold(self, tables):
+            super().write_gold(tables[:2])
+            raise OSError("staged for the test")
+
+    class Keyless(ReleaseBuild):
+        def write_gold(self, tables):
+            super().write_gold(tables)
+            stray = self.table("gold_sites").withColumn("practice_site_id", F.expr("string(null)"))
+            stray.write.mode("append").parquet(self.path("gold_sites"))
+
+    def published():
+        tables = GoldReleases(spark, build.output_dir).live()
+        seen = ("provider_first", "provider_last", "site_first", "site_last")
+        row = tables["gold_view"].where(F.col("provider_npi") == NPIS[0]).first()
+        initials = [row[f"{name}_seen_source"][0] for name in seen]
+        return row.build_id, initials, tables["gold_sites"].count()
+
+    files = ["--registry", build.registry_files, "--encounters", build.encounter_files]
+    moved = [f"--table={name}={tmp_path}/{name}" for name in ("bronze_registry", "gold_view")]
+    options = ["--work", build.work_dir, "--output", build.output_dir, "--release", "--lineage"]
+    options += moved
+    assert main(["build", *files, *options, "--build-id", "first"]) == 0
+    assert published() == ("first", ["I", "N", "I", "N"], 2)
+    assert list(tmp_path.glob("bronze_registry/*.parquet")) and list(tmp_path.glob("gold_view/*"))
+
+    Path(build.registry_files).write_text(as_lines(listing(NPIS[5], place=address("3 Ash St"))))
+    paths = dict(setting.removeprefix("--table=").split("=") for setting in moved)
+    settings = {**vars(build), "build_id": "second", "table_paths": paths, "lineage": True}
+    for faulty, error in ((Crashing, OSError), (Keyless, ReleaseRejected)):
+        with pytest.raises(error):
+            faulty(**settings).run()
+        assert published() == ("first", ["I", "N", "I", "N"], 2)
+    for stage in ("gold", "publish"):
+        assert main(["build", *options, "--build-id", "second", "--stage", stage]) == 0
+    assert published() == ("second", ["I", "I", "I", "I"], 3)
+
+
+def test_reloading_one_feed_reports_the_difference_between_two_full_builds(spark, generated_dir):
+    def rows_of(table, registry_files):
+        connection = connect(generated_dir)
+        lines = f"FROM '{generated_dir}/registry_lines.parquet' WHERE {registry_files}"
+        connection.execute(f"CREATE OR REPLACE VIEW registry_lines AS {lines}")
+        table = table.replace("bronze", "ingest")
+        uses = f"-- uses: loaded_registry as registry, loaded_encounters as encounters, {table}"
+        return Counter(duckdb_rows(connection, expand(f"{uses}\nFROM {table}")).rows)
+
+    report = refresh_one_feed(spark, generated_dir).collect()
+    for name, *counts, reused in report:
+        old, new = rows_of(name, "file_name < 'registry_2025-10'"), rows_of(name, "true")
+        assert counts == [old.total(), new.total(), (new - old).total(), (old - new).total()]
+        assert reused == (name in ("bronze_encounters", "silver_xref", "gold_xref"))
+    assert len(report) == 9 and any(row.removed_rows for row in report)
+
+
+def test_withdrawals_leave_the_tables_of_the_remaining_loads(spark, awkward_dir, tmp_path):
+    records, stored = Inputs(spark, awkward_dir).records(), RetractableGold(spark, str(tmp_path))
+    stored.store(records)
+    before = stored.tables()["gold_view"]
+    for start, end in [("2025-02-01", "2025-07-01"), *[("2025-09-01", "2026-01-01")] * 2]:
+        stored.withdraw(at(start), at(end))
+        records = records.where((F.col("ingest_ts") < at(start)) | (F.col("ingest_ts") >= at(end)))
+    for name, rebuilt in build_gold(records, str(tmp_path / "rebuilt")).items():
+        assert differences(spark_rows(stored.tables()[name]), spark_rows(rebuilt)) == ""
+    assert stored.releases.log.last_version() == 3 and before.count() > rebuilt.count()
+
+
+def test_directory_pages_add_up_to_the_whole_lists(cluster, awkward_dir):
+    pages = sorted(provider_directory_pages(cluster, awkward_dir, page_size=3).collect())
+    for document in provider_directory(cluster, awkward_dir).collect():
+        own = [page for page in pages if page.provider_npi == document.provider_npi]
+        assert [site for page in own for site in page.sites] == document.sites
+        assert [page.page for page in own] == list(range(1, own[0].page_count + 1))
+    assert max(len(page.sites) for page in pages) == 3 < max(page.site_count for page in pages)
+
+
 def test_files_without_source_system_fail_and_leave_bronze_alone(build):
     build.run_stage("bronze")
     Path(build.registry_files).write_text(as_lines({"npi": NPIS[5]}))
