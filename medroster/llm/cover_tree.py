@@ -40,7 +40,7 @@ class Ranges(NamedTuple):
 
 
 def arrange(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The depth-first order of the points, and in that order the level where each is first a centre.
+    """The points' depth-first order, and in that order the level where each is first a centre.
 
     Levels are nested: each adds the point farthest from all centres until its radius covers all.
     """

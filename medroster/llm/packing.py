@@ -67,10 +67,10 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = DEPTH) ->
     """
     steps = min(STEPS, window)
     size, rank, place = [unused_name(pieces, name) for name in ("_size", "_rank", "_place")]
-    rounded_up = F.expr(f"(bigint(coalesce(length, 0)) * {steps} + {window - 1}) div {window}")
-    sized = store(pieces.withColumn(size, F.least(F.greatest(rounded_up, F.lit(0)), F.lit(steps + 1))))
+    rounded_up = F.expr(f"(bigint(length) * {steps} + {window - 1}) div {window}")
+    sized = store(pieces.withColumn(size, F.when(F.col("length").between(1, window), rounded_up)))
     histogram = dict(sized.groupBy(size).count().collect())
-    if histogram.keys() & {0, steps + 1}:
+    if None in histogram:
         raise ValueError(f"Every piece must have between 1 and {window} tokens")
 
     places = _places(pieces.sparkSession, plan_patterns(histogram, steps, depth)).toDF(place)

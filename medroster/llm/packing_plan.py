@@ -16,7 +16,7 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int, depth: int) -> di
     """How often to use each pattern of sizes, so that every piece has exactly one place.
 
     All patterns of up to `depth` sizes that fill the window get the repeat counts that come closest
-    to the histogram. The counts are rounded, as far as the pieces last, and the rest go by best fit.
+    to the histogram. These are rounded, as far as the pieces last, and the rest go by best fit.
     """
     left = Counter(histogram)
     patterns = [p for p in exact_patterns(capacity, depth, capacity) if set(p) <= left.keys()]

@@ -70,7 +70,7 @@ SIGNALS = {
 
 
 def apply_quality_rules(docs: DataFrame, fence: float = FENCE) -> DataFrame:
-    """`docs`, which also need `lang` and `source`, with their `Counts` and the verdict of `judge`."""
+    """`docs`, which need `lang` and `source`, with their `Counts` and the verdict of `judge`."""
     return judge(with_counts(docs), fence=fence)
 
 
@@ -78,7 +78,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
     """Add the `Counts` of each whole text, however long; all are 0 for a null or empty one.
 
     `word_chars` counts code points. Only lines with a word count, and `n_dup_lines` are those equal
-    to an earlier one. `n_repeat_words` are the words in any three in a row that occur twice or more.
+    to an earlier one. `n_repeat_words` are those in any three in a row that occur twice or more.
     """
 
     @F.arrow_udf(", ".join(f"{name} bigint" for name in Counts._fields))

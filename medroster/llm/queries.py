@@ -92,8 +92,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot. Shards are even in bytes, and equal texts stay together."""
     loads = with_loads(Inputs(spark, data_dir).table("documents"))
     checksum = F.crc32(text_of()).alias("text_crc32")
-    sharded = assign_shards(loads.select("doc_id", "size", "n_tokens", "group_key", checksum), SHARDS)
-    return sharded.select(
+    without_text = loads.select("doc_id", "size", "n_tokens", "group_key", checksum)
+    return assign_shards(without_text, SHARDS).select(
         "doc_id",
         "size",
         "text_crc32",

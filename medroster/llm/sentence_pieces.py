@@ -63,7 +63,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     @F.arrow_udf("string")
     def decode_all(lists: pa.Array) -> pa.Array:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        known = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else [] for ids in lists)
+        known = (x.values.drop_null().to_numpy().tolist() if x.is_valid else [] for x in lists)
         return pa.array([processor.decode(ids) if ids else "" for ids in known], pa.string())
 
     return encoded.withColumn("text", decode_all("ids"))
@@ -79,7 +79,8 @@ def _split_words(model: bytes, block: pa.Table, shards: int) -> tuple[pa.Table,
     """Ask for the block's distinct words, and keep for each position which of them stands there."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     marked = [processor.normalize(text.as_py()).encode() for text in block["text"]]
-    text_starts, data = offsets_of(list(map(len, marked))), np.frombuffer(b"".join(marked), np.uint8)
+    data = np.frombuffer(b"".join(marked), np.uint8)
+    text_starts = offsets_of(list(map(len, marked)))
     word_starts = _word_starts(data, text_starts)
     words = _strings(data, word_starts).dictionary_encode()
 

@@ -80,7 +80,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _place(groups: DataFrame, shards: int, lane_groups: int) -> DataFrame:
-    """The stored groups with their `shard`. The heavy ones, a fraction at most, are placed first."""
+    """The stored groups with their `shard`. The heavy ones, at most half, are placed first."""
     groups, totals = store_observing(
         groups, groups=F.count("*"), **{load: total(load) for load in LOADS}
     )

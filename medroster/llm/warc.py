@@ -1,8 +1,8 @@
 """Writing and reading WARC 1.1 web archives on any file system that Spark can reach.
 
-A WARC file has no sync marks: a record starts with a version line, but so may any line of a payload.
+A WARC file has no sync marks: a record starts with a version line, but a payload may hold one too.
 The reader cuts files at every such line, in parallel splits. Each stretch whose header gives a
-length is a candidate that points to its successor, and only the chain from the file's start is real.
+length is a candidate that points to its successor, and only the chain from offset 0 is real.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -221,7 +221,9 @@ def _reassemble(records: DataFrame, layout: DataFrame, stretches: DataFrame) ->
         return F.expr(f"{offset} div {_PAGE_BYTES}")
 
     pages = F.explode(F.sequence(page("offset"), page("successor"))).alias("page")
-    places = layout.select("file", page("offset").alias("page"), F.col("offset").alias("at"), "content")
+    places = layout.select(
+        "file", page("offset").alias("page"), F.col("offset").alias("at"), "content"
+    )
     parts = store(
         records.select("file", "offset", "successor", pages)
         .join(places, ["file", "page"])
@@ -235,7 +237,7 @@ def _reassemble(records: DataFrame, layout: DataFrame, stretches: DataFrame) ->
 
 
 def _with_header(records: DataFrame) -> DataFrame:
-    """Add the `header` of each `record`, its `header_bytes` and the `block_bytes` that it states."""
+    """Add the `header` of each `record`, its `header_bytes` and its stated `block_bytes`."""
     raw = records.withColumn("header", F.substring_index("record", BLANK_LINE, 1))
     return raw.withColumns(
         {

@@ -85,7 +85,9 @@ def test_levels_are_nested_separated_and_covering():
 def test_traversal_gives_each_pair_once_and_measures_few_others(monkeypatch):
     rng, measured, cosines = np.random.default_rng(13), [], cover_tree._cosines
     monkeypatch.setattr(cover_tree, "STEP_SIZE", 1_000)
-    monkeypatch.setattr(cover_tree, "_cosines", lambda *a: measured.append(len(a[1])) or cosines(*a))
+    monkeypatch.setattr(
+        cover_tree, "_cosines", lambda *pairs: measured.append(len(pairs[1])) or cosines(*pairs)
+    )
     left, right = [tree_of(units(rng.normal(size=(size, 3)))) for size in (700, 900)]
     found = np.zeros((700, 900), int)
     for a, b in cover_tree.linked_ranges(left, right, 0.995):
@@ -97,7 +99,8 @@ def test_traversal_gives_each_pair_once_and_measures_few_others(monkeypatch):
 
 def test_whole_table(spark, generated_dir):
     rows = corpus.read_table(generated_dir, "embeddings", "vec_id", "embedding", "label")
-    assert corpus.bag(embedding_groups(spark, generated_dir).collect(), *RESULT) == brute_force(rows)
+    found = embedding_groups(spark, generated_dir).collect()
+    assert corpus.bag(found, *RESULT) == brute_force(rows)
 
 
 def test_empty_table(spark):

@@ -27,7 +27,7 @@ def expected_pieces(rows, window):
 
 
 def filled_lengths(pieces, window):
-    """The length of each sequence, all of which must be gapless, numbered from 0 and not overfull."""
+    """The length of each sequence. All must be gapless, numbered from 0 and not overfull."""
     sequences = defaultdict(list)
     for piece in pieces:
         sequences[piece.sequence_id].append((piece.offset, piece.length))
@@ -105,7 +105,8 @@ def test_least_squares_meets_the_conditions_of_an_optimum(seed):
 @pytest.mark.parametrize("scale", [1, 40, 10**10])
 def test_plan_places_every_piece_once(scale):
     rng = np.random.default_rng(scale)
-    histogram = {int(s): int(rng.integers(scale) + 1) for s in rng.choice(64, 40, replace=False) + 1}
+    sizes = rng.choice(64, 40, replace=False) + 1
+    histogram = {size: int(rng.integers(scale) + 1) for size in sizes.tolist()}
     placed = Counter()
     for pattern, repeats in plan_patterns(histogram, 64, 3).items():
         assert sum(pattern) <= 64 and repeats > 0

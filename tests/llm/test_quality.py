@@ -1,4 +1,4 @@
-"""Counts against a brute-force version, sketches against exact quantiles, verdicts against labels."""
+"""Counts against brute force, sketches against exact quantiles, verdicts against labels."""
 
 import random
 from collections import Counter
@@ -20,10 +20,9 @@ BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "
 def base_counts(text):
     words = corpus.words_of(text)
     lines = [line for line in (text or "").split("\n") if corpus.words_of(line)]
-    windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
-    repeated = {
-        i + k for i in range(len(words) - 2) for k in range(3) if windows[tuple(words[i : i + 3])] > 1
-    }
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    seen = Counter(windows)
+    repeated = {i + k for i, window in enumerate(windows) for k in range(3) if seen[window] > 1}
     return (
         len(words),
         sum(map(len, words)),
