@@ -62,9 +62,10 @@ def link_embeddings(
         .drop("vector")
     )
     roots = points.select(F.xxhash64("key.label", F.size("unit")).alias("cell"), *_POINT)
-    found = store(_traverse(*_split_cells(roots, threshold, cell_points), threshold))
+    cells, pairs = _split_cells(roots, threshold, cell_points)
+    found, measured = store_observing(_traverse(cells, pairs, threshold), edges=F.count("*"))
 
-    components = link_components(found.select("point", "root").toDF("a", "b"))
+    components = link_components(found.select("point", "root").toDF("a", "b"), measured["edges"])
     degrees = found.groupBy(F.col("point").alias("node")).agg(F.sum("links").alias("links"))
     nodes = points.select("key", F.col("point").alias("node"), "weight", "own_id")
     results = (

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medroster.llm.rows import store
 from medroster.operators.components import connected_components
 from medroster.operators.joins import skew_join
 
@@ -14,17 +15,19 @@ from medroster.operators.joins import skew_join
 LAST_STEP_EDGES = 200_000
 
 
-def link_components(edges: DataFrame) -> DataFrame:
-    """`connected_components` of bigint nodes, with one task in place of its last, tiny iterations."""
+def link_components(edges: DataFrame, count: int) -> DataFrame:
+    """`connected_components` of `count` stored edges, with one task for the last iterations."""
 
     def finish(rest: DataFrame) -> DataFrame:
-        return rest.coalesce(1).mapInArrow(_roots, "node bigint, into bigint")
+        return rest.select("a", "b").coalesce(1).mapInArrow(_roots, "node bigint, into bigint")
 
-    return connected_components(edges, finish, LAST_STEP_EDGES)
+    if count <= LAST_STEP_EDGES:
+        return store(finish(edges).toDF("node", "component"))
+    return store(connected_components(edges, finish, LAST_STEP_EDGES))
 
 
 def with_smallest_id(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Add `component_id` to stored rows of `node` and `own_id`: the least in the node's component."""
+    """Add `component_id` to stored rows of `node` and `own_id`: the least in their component."""
     members = components.join(nodes.select("node", "own_id"), "node")
     smallest = members.groupBy("component").agg(F.min("own_id").alias("component_id"))
     labels = skew_join(components, smallest, "component").drop("component")
@@ -44,7 +47,9 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    edges = pa.Table.from_batches(list(batches))
+    if not (parts := list(batches)):
+        return
+    edges = pa.Table.from_batches(parts)
     nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
     roots = unite(np.arange(len(nodes)), *ends.reshape(2, -1))
     yield pa.record_batch({"node": nodes, "into": nodes[roots]})
