@@ -55,7 +55,8 @@ def remove_repeated_runs(
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     shortened = _once(F.split(text_of(), "\n"), without_removed)
-    return attach(docs, document_key(), removed).withColumns(
+    # The removals grow with the corpus, so they are never broadcast.
+    return attach(docs, document_key(), removed.hint("merge")).withColumns(
         {
             "text": F.when(F.isnull("removed_lines"), F.col("text")).otherwise(shortened),
             "removed_lines": F.coalesce("removed_lines", F.array().cast("array<int>")),
