@@ -26,8 +26,8 @@ def connected_components(
     by a constant factor whatever its shape, so a chain of n nodes takes about log n iterations and
     all iterations together cost a few times the first. No task ever holds a component.
 
-    If given, `finish` takes over once at most `finish_edges` are left, and returns for each of their
-    nodes the smallest one that it goes `into`.
+    If given, `finish` takes over once at most `finish_edges` are left, and returns for each of
+    their nodes the smallest one that it goes `into`.
     """
     edges, remaining = _store_edges(edges)
     merges = []

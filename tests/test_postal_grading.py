@@ -32,6 +32,7 @@ def by_address(cases):
 def test_rare_spellings_are_corrected_and_real_differences_are_not(spark, tmp_path):
     usual, main = address("12 North Elmwood Street", "Suite 4"), address("12 Main St")
     harbor = address("900 Harbor Rd", None, "Marnow", "QY", "99999")
+    second, third = "12 MAIN ST BLDG 2 STE 4", "12 MAIN ST BLDG 3 STE 4"
     line, marnow = "12 N ELMWOOD ST STE 4", "MARNOW QY 99999"
     cases = [
         (usual, line, TOWN, None, "deliverable"),
@@ -44,10 +45,10 @@ def test_rare_spellings_are_corrected_and_real_differences_are_not(spark, tmp_pa
         ({**usual, "postal_code": "1234"}, line, TOWN, "zip5", "corrected"),
         ({**usual, "city": "Marnow", "state": None}, line, TOWN, "city,state", "corrected"),
         (main, "12 MAIN ST", TOWN, None, "deliverable"),
-        (address("12 Main St Bldg 2", "Suite 4"), "12 MAIN ST BLDG 2 STE 4", TOWN, None, "deliverable"),
-        (address("12 Main St Bldg 3", "Suite 4"), "12 MAIN ST BLDG 3 STE 4", TOWN, None, "deliverable"),
-        (address("12 Main St Bldg 2 Ste 4"), "12 MAIN ST BLDG 2 STE 4", TOWN, None, "deliverable"),
-        (address("12 Main St", "Bldg 2 Ste 4"), "12 MAIN ST BLDG 2 STE 4", TOWN, None, "deliverable"),
+        (address("12 Main St Bldg 2", "Suite 4"), second, TOWN, None, "deliverable"),
+        (address("12 Main St Bldg 3", "Suite 4"), third, TOWN, None, "deliverable"),
+        (address("12 Main St Bldg 2 Ste 4"), second, TOWN, None, "deliverable"),
+        (address("12 Main St", "Bldg 2 Ste 4"), second, TOWN, None, "deliverable"),
         (address("12 Main Street|Rear", "Fl 2"), "12 MAIN ST REAR FL 2", TOWN, None, "deliverable"),
         ({**main, "city": "Rear|Velden"}, "12 MAIN ST REAR", TOWN, None, "deliverable"),
         (harbor, "900 HARBOR RD", marnow, None, "deliverable"),
