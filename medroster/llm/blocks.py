@@ -19,9 +19,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from medroster.llm.rows import store, task_count
+from medroster.sources.storage import estimated_bytes
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
+# A small corpus gets smaller blocks, down to this size, so that every task has some.
+MIN_BLOCK_BYTES = 128 * 1024
+
 # What a row counts for besides its text, so that empty texts fill a block too.
 ROW_BYTES = 64
 
@@ -48,6 +52,7 @@ def join_by_block(
     """
     rows, schema = _repeatable(rows), schema.toNullable()
     shards, arrow_schema = task_count(rows), to_arrow_schema(schema)
+    block_bytes = min(block_bytes, max(MIN_BLOCK_BYTES, estimated_bytes(rows) // shards))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(_blocks(batches, block_bytes)):
