@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles by vertical partitioning (Rong et al., 2017).
 
-The global order of shingles is cut into fragments of equal load, and each set into one segment per
-fragment. A pair's overlap is counted in each fragment apart and then summed.
+The global order of shingles is cut into fragments of similar load, and each set into one segment
+per fragment. A pair's overlap is counted in each fragment apart and then summed.
 
 Pairs are proposed by prefix and position filters, which lose no link. Equal sets are joined once.
 A large group of near copies would still give all its pairs, so `components` first links each
@@ -10,36 +10,26 @@ set to a few likely centres and then compares only sets that are not yet connect
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medroster.functions.aggregates import first_by
 from medroster.llm.blocks import BLOCK_BYTES
-from medroster.llm.rows import (
-    attach,
-    document_key,
-    store,
-    store_observing,
-    unused_name,
-    with_smallest_id,
-)
-from medroster.llm.shingles import HASH_BITS, shingle_profiles
-from medroster.operators.components import connected_components
+from medroster.llm.graph import link_components, with_smallest_id
+from medroster.llm.rows import document_key, store, store_observing, unused_name
+from medroster.llm.shingles import shingle_profiles
 from medroster.operators.joins import skew_join
-from medroster.session import small_frame
 from medroster.sources.storage import release
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 FRAGMENTS = 8
 
-# Fragments are cut on a histogram of the leading 11 bits of the ranks.
-_HISTOGRAM_SHIFT = HASH_BITS - 6
-
-# With no more open comparisons than this per posting, all of them are made.
-COMPARISONS_PER_POSTING = 4
+# With no more open comparisons than this per posting, making all is cheaper than another round.
+COMPARISONS_PER_POSTING = 256
 
 
 @dataclass(frozen=True)
@@ -47,15 +37,26 @@ class ShingleIndex:
     """The stored tables that a join works on.
 
     `members` has a row per document: `document`, `n_shingles` and the `digest` of its set.
-    `sets` has the distinct sets that may have a link: `digest`, `node`, `size` and `ranks`.
+    `classes` has a row per distinct set: `digest`, `node`, `size`, its first document as `own_id`,
+    and its `ranks` if it may have a link.
     `pivots` are the ranks at which the fragments start.
     """
 
     threshold: Fraction
     members: DataFrame
-    sets: DataFrame
+    classes: DataFrame
     pivots: list[int]
 
+    @property
+    def sets(self) -> DataFrame:
+        """The classes that may have a link."""
+        return self.classes.where(F.isnotnull("ranks"))
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        """The `_postings` of all sets while each is still a component of its own."""
+        return _postings(self, self.sets.withColumn("component", F.col("node")))
+
 
 def index_shingles(
     docs: DataFrame,
@@ -75,15 +76,18 @@ def index_shingles(
         raise ValueError("It takes a threshold in (0, 1], a word per shingle and a fragment")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     profiles = store(shingle_profiles(docs, words, exact, block_bytes))
-    members = store(profiles.drop("ranks"))
-    sets = store(
-        profiles.where(F.isnotnull("ranks"))
-        .select("digest", F.col("n_shingles").alias("size"), "ranks")
-        .dropDuplicates(["digest"])
-        .withColumn("node", F.monotonically_increasing_id())
+    # Pivots only balance the work, so one rank of each set is enough to place them.
+    any_rank = F.get("ranks", F.pmod(F.hash("digest"), F.size("ranks")))
+    quantiles = F.percentile_approx(any_rank, [n / fragments for n in range(fragments)], 100)
+    classes, cuts = store_observing(
+        profiles.where(F.isnotnull("digest"))
+        .groupBy("digest", F.col("n_shingles").alias("size"))
+        .agg(F.min("document").alias("own_id"), F.first("ranks", ignorenulls=True).alias("ranks"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        **{f"cut_{n}": quantiles[n] for n in range(fragments)},
     )
-    release(profiles)
-    return ShingleIndex(exact, members, sets, _pivots(sets, fragments))
+    pivots = sorted({0, *(cuts[f"cut_{n}"] or 0 for n in range(1, fragments))})
+    return ShingleIndex(exact, profiles.drop("ranks"), classes, pivots)
 
 
 def components(index: ShingleIndex) -> DataFrame:
@@ -105,9 +109,9 @@ def similar_pairs(index: ShingleIndex) -> DataFrame:
 
     Classes are as in `components`. Unlike that result, this one grows with the square of a group.
     """
-    postings = _postings(index).withColumns({"component": F.col("node"), "outsider": F.lit(True)})
+    postings, _ = _contested(index, index.postings)
     links, _ = _verify(index, _all_pairs(index, postings))
-    classes = store(_classes(index).join(index.sets, "digest").select("node", "own_id.doc_id"))
+    classes = index.sets.select("node", "own_id.doc_id")
     for side in "ab":
         links = skew_join(links, classes.toDF(side, f"class_{side}"), side)
     return links.select(
@@ -124,20 +128,13 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     key = unused_name(docs, "_document")
     firsts = members.where(F.col("document") == F.col("first_in_component")).select("document")
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(store(firsts.distinct().toDF(key)), key, "left_semi").drop(key)
-
-
-def _classes(index: ShingleIndex) -> DataFrame:
-    with_words = index.members.where(F.isnotnull("digest"))
-    return with_words.groupBy("digest").agg(F.min("document").alias("own_id"))
+    return distinct.join(firsts.distinct().toDF(key), key, "left_semi").drop(key)
 
 
 def _label_members(index: ShingleIndex) -> DataFrame:
-    classes = store(_classes(index))
-    nodes = store(classes.join(index.sets.select("digest", "node"), "digest"))
-    linked = with_smallest_id(nodes, _connect(index)).select("digest", "component_id")
-    labels = store(classes.join(linked, "digest", "left"))
-    return attach(index.members, F.col("digest"), labels).select(
+    labelled = with_smallest_id(index.classes, _connect(index))
+    labels = labelled.select("digest", "own_id", "component_id")
+    return index.members.join(labels, "digest", "left").select(
         "document",
         "n_shingles",
         F.coalesce("own_id", "document").alias("first_in_class"),
@@ -151,100 +148,106 @@ def _connect(index: ShingleIndex) -> DataFrame:
     Linking to centres is repeated as long as it halves a large number of open comparisons. Then
     all pairs that remain between different components are compared, which makes the result exact.
     """
-    postings = _postings(index).withColumns({"component": F.col("node"), "outsider": F.lit(True)})
-    edges = small_frame(postings.sparkSession, [], "a bigint, b bigint")
-    labels, open_before = edges.toDF("node", "component"), float("inf")
+    links, found = _verify(index, _pairs_with_centres(index, index.postings))
+    open_before = float("inf")
     while True:
-        links, found = _verify(index, _pairs_with_centres(index, postings))
-        if found:
-            edges = edges.unionByName(links.select("a", "b"))
-            labels = store(connected_components(edges))
-        postings, left = _contested(postings, labels)
-        if not left["postings"]:
+        labels = link_components(links, found)
+        labelled = index.sets.join(labels, "node", "left").withColumn(
+            "component", F.coalesce("component", "node")
+        )
+        postings, left = _contested(index, _postings(index, labelled))
+        if not left["comparisons"]:
             return labels
-        if not COMPARISONS_PER_POSTING * left["postings"] < left["comparisons"] <= open_before / 2:
-            break
-        open_before = left["comparisons"]
-    links, found = _verify(index, _all_pairs(index, postings))
-    return connected_components(edges.unionByName(links.select("a", "b"))) if found else labels
+        few = COMPARISONS_PER_POSTING * left["postings"]
+        is_last = not few < left["comparisons"] <= open_before / 2
+        propose = _all_pairs if is_last else _pairs_with_centres
+        more, added = _verify(index, propose(index, postings))
+        release(postings)
+        links, found, open_before = links.union(more), found + added, left["comparisons"]
+        if is_last:
+            return link_components(links, found) if added else labels
 
 
-def _postings(index: ShingleIndex) -> DataFrame:
-    """For each `rank` in a set's prefix: the `node`, its `size` and the `rest` from that rank on.
+def _postings(index: ShingleIndex, sets: DataFrame) -> DataFrame:
+    """Each `rank` in the prefix of a set, with the `rest` of the set from that rank on.
 
     Two sets that link have their first common rank in both prefixes, and at most the smaller rest
-    in common. Ranks that the very same sets have propose the same pairs, so only the first is kept.
+    in common.
     """
     t, shared = index.threshold, F.size("ranks")
     needed = F.expr(f"(size * {t.numerator} + {t.denominator - 1}) div {t.denominator}")
     prefix = F.slice("ranks", 1, (shared - needed + 1).cast("int"))
-    postings = store(
-        index.sets.select("node", "size", shared.alias("shared"), prefix.alias("prefix"))
+    rest = (F.col("shared") - F.col("position")).alias("rest")
+    return (
+        sets.select("node", "component", "size", shared.alias("shared"), prefix.alias("prefix"))
         .select("*", F.posexplode("prefix").alias("position", "rank"))
-        .select("rank", "node", "size", (F.col("shared") - F.col("position")).alias("rest"))
+        .select("rank", "node", "component", "size", rest, F.lit(True).alias("outsider"))
     )
-    holders = [F.count("*").alias("holders"), F.min("node"), F.bit_xor(F.xxhash64("node"))]
-    lists = postings.groupBy("rank").agg(F.min("size").alias("smallest"), *holders)
-    distinct_lists = (
-        lists.where(F.col("holders") > 1)
-        .toDF("rank", "smallest", "holders", "first", "signature")
-        .groupBy("smallest", "holders", "first", "signature")
-        .agg(F.min("rank").alias("rank"))
-    )
-    has_a_chance = _suffices(index, F.col("rest"), F.col("size") + F.col("smallest"))
-    useful = store(skew_join(postings, store(distinct_lists), "rank", where=has_a_chance))
-    release(postings)
-    return useful.select("rank", "node", "size", "rest", "holders")
 
 
-def _contested(postings: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict]:
-    """The postings of ranks with several components. An `outsider` is not in the largest of them."""
-    labelled = store(
-        skew_join(postings.drop("component", "outsider", "holders"), labels, "node", "left")
-    ).withColumn("component", F.coalesce("component", "node"))
+def _contested(index: ShingleIndex, postings: DataFrame) -> tuple[DataFrame, dict]:
+    """The stored postings that may still join two components, and how many comparisons that takes.
+
+    An `outsider` is not in its rank's largest component. Ranks that the very same sets have would
+    propose the same pairs, so only the first of them is kept.
+    """
     contests = (
-        labelled.groupBy("rank", "component")
-        .count()
+        postings.groupBy("rank", "component")
+        .agg(
+            F.count("*").alias("holders"),
+            F.min("size").alias("smallest"),
+            F.bit_xor(F.xxhash64("node")).alias("signature"),
+        )
         .groupBy("rank")
         .agg(
-            F.sum("count").alias("holders"),
-            F.max(F.struct("count", "component")).alias("largest"),
+            F.max(F.struct("holders", "component")).alias("largest"),
+            F.sum("holders").alias("holders"),
+            F.min("smallest").alias("smallest"),
+            F.bit_xor("signature").alias("signature"),
         )
-        .where(F.col("holders") > F.col("largest.count"))
+        .where(F.col("holders") > F.col("largest.holders"))
+        .groupBy("largest", "holders", "smallest", "signature")
+        .agg(F.min("rank").alias("rank"))
     )
-    outsider = F.col("component") != F.col("largest.component")
+    has_a_chance = _suffices(index, F.col("rest"), F.col("size") + F.col("smallest"))
     return store_observing(
-        skew_join(labelled, store(contests), "rank").withColumn("outsider", outsider).drop("largest"),
+        skew_join(postings, contests, "rank", where=has_a_chance, keys_like=index.postings)
+        .withColumn("outsider", F.col("component") != F.col("largest.component"))
+        .select(*postings.columns, "holders"),
         postings=F.count("*"),
         comparisons=F.sum(F.when(F.col("outsider"), F.col("holders").cast("double"))),
     )
 
 
 def _pairs_with_centres(index: ShingleIndex, postings: DataFrame) -> DataFrame:
-    """Each set with the centres of its rarest and of its most crowded rank.
+    """Each set `a` with the centres `b` of its rarest and of its most crowded rank.
 
-    A rank's centre is the outsider with the fewest rarer shingles, which an original has.
+    A rank's centre is the outsider with the fewest rarer shingles, as an original has.
     """
-    best = first_by(F.col("size") - F.col("rest"), "size", "node", "rest", "component")
-    centres = postings.where("outsider").groupBy("rank").agg(best.alias("other"))
-    proposed = skew_join(postings, store(centres), "rank", where=_may_link(index))
-    partner = F.struct("other.node", "other.size").alias("other")
-    chosen = proposed.groupBy("node", "size").agg(
-        F.array(
-            first_by("rank", partner).other, first_by(-F.col("holders"), "rank", partner).other
-        ).alias("others")
+    order = (F.col("size") - F.col("rest"), "size", "node", "rest", "component")
+    centres = (
+        postings.groupBy("rank")
+        .agg(first_by(*order, where=F.col("outsider")).alias("other"), F.count("*").alias("crowd"))
+        .where(F.col("crowd") > 1)
+    )
+    partner = F.col("other.node").alias("b")
+    partners = F.array(first_by("rank", partner).b, first_by(-F.col("crowd"), "rank", partner).b)
+    return (
+        skew_join(postings, centres, "rank", where=_may_link(index))
+        .groupBy(F.col("node").alias("a"))
+        .agg(F.array_distinct(partners).alias("partners"))
+        .select("a", F.explode("partners").alias("b"))
     )
-    return _as_pairs(chosen.withColumn("other", F.explode("others")))
 
 
 def _all_pairs(index: ShingleIndex, postings: DataFrame) -> DataFrame:
-    """The pairs from different components that the filters cannot rule out."""
+    """The pairs `a`, `b` from different components that the filters cannot rule out."""
     other = F.struct("node", "size", "rest", "component").alias("other")
     outsiders = postings.where("outsider").select("rank", other)
     once = ~F.col("outsider") | (F.col("node") < F.col("other.node"))
-    return _as_pairs(
-        skew_join(postings, outsiders, "rank", where=_may_link(index) & once, paired=True)
-    )
+    ends = [pick("node", "other.node") for pick in (F.greatest, F.least)]
+    pairs = skew_join(postings, outsiders, "rank", where=_may_link(index) & once, paired=True)
+    return pairs.select(ends).toDF("a", "b").distinct()
 
 
 def _may_link(index: ShingleIndex) -> Column:
@@ -259,53 +262,32 @@ def _suffices(index: ShingleIndex, overlap: Column, sizes: Column) -> Column:
     return overlap.cast("bigint") * (t.numerator + t.denominator) >= sizes * t.numerator
 
 
-def _as_pairs(proposed: DataFrame) -> DataFrame:
-    return proposed.select(
-        F.greatest("node", "other.node").alias("a"),
-        F.least("node", "other.node").alias("b"),
-        (F.col("size") + F.col("other.size")).alias("sizes"),
-    ).distinct()
-
-
 def _verify(index: ShingleIndex, pairs: DataFrame) -> tuple[DataFrame, int]:
-    """The stored pairs that link, with the sum of their partial overlaps, and their number."""
-    pairs, measured = store_observing(pairs, pairs=F.count("*"))
-    if not measured["pairs"]:
-        return pairs.withColumn("overlap", F.lit(0).cast("bigint")), 0
-    involved = store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    segments = store(_segments(index.sets.join(involved, "node", "left_semi"), index.pivots))
-
-    tasks = pairs.withColumn("fragment", F.explode(F.lit(list(range(len(index.pivots))))))
-    joined = tasks
-    for side in "ab":
-        own = segments.toDF(side, "fragment", f"ranks_{side}")
-        joined = skew_join(joined, own, [side, "fragment"], keys_like=tasks, spread_by=["a", "b"])
-    partial_overlap = F.size(F.array_intersect("ranks_a", "ranks_b"))
-    overlaps = joined.groupBy("a", "b", "sizes").agg(F.sum(partial_overlap).alias("overlap"))
+    """The stored pairs that link, with the sum of their partial overlaps, and their number.
+
+    The segments of `a` travel to those of `b`. Both sides of that join come straight from a
+    shuffle, so adaptive execution splits the fragments of a centre that many sets are paired with.
+    """
+    sets = index.sets.select("node", "size", "ranks")
+    travelling = _segments(pairs.join(sets.toDF("a", "size_a", "ranks"), "a"), index.pivots, "of_a")
+    staying = _segments(sets.toDF("b", "size_b", "ranks"), index.pivots, "of_b")
+    overlaps = (
+        travelling.join(staying, ["b", "fragment"])
+        .groupBy("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        .agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("overlap"))
+    )
     links, measured = store_observing(
         overlaps.where(_suffices(index, F.col("overlap"), F.col("sizes"))), links=F.count("*")
     )
-    release(pairs, involved, segments)
     return links, measured["links"]
 
 
-def _segments(sets: DataFrame, pivots: list[int]) -> DataFrame:
-    """The `ranks` of each `node` in each `fragment` where it has any."""
+def _segments(sets: DataFrame, pivots: list[int], name: str) -> DataFrame:
+    """Replace `ranks` by a row for each `fragment` that has any, as the column `name`."""
 
     def between(low: int, high: int) -> Column:
         return F.filter("ranks", lambda rank: rank.between(low, high - 1))
 
     parts = F.array(*[between(low, high) for low, high in pairwise([*pivots, 2**63])])
-    segments = sets.select("node", F.posexplode(parts).alias("fragment", "ranks"))
-    return segments.where(F.size("ranks") > 0)
-
-
-def _pivots(sets: DataFrame, fragments: int) -> list[int]:
-    """Where to cut the order so that the fragments hold about equally many occurrences."""
-    ranks = sets.select(F.explode("ranks").alias("rank"))
-    histogram = sorted(ranks.groupBy(F.shiftright("rank", _HISTOGRAM_SHIFT)).count().collect())
-    *passed, total = accumulate((count for _, count in histogram), initial=0)
-    starts = {0: 0}
-    for (bucket, _), before in zip(histogram, passed):
-        starts.setdefault(before * fragments // total, bucket << _HISTOGRAM_SHIFT)
-    return list(starts.values())
+    segments = sets.select(*sets.drop("ranks").columns, F.posexplode(parts).alias("fragment", name))
+    return segments.where(F.size(name) > 0)

@@ -4,10 +4,11 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medroster.operators.joins import skew_join
+from medroster.operators.sequence import with_position
 from medroster.sources.storage import estimated_bytes, materialize, materialize_observing
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -102,25 +103,9 @@ def numbered(stored: DataFrame, within: str, order: Sequence[str], name: str) ->
     The range of the hash is cut into lanes that are numbered apart and then offset by the sizes of
     the lanes before them, so a value with most of the rows is still spread over all tasks.
     """
-    lane, start = unused_name(stored, "_lane"), unused_name(stored, "_start")
-    rank = F.xxhash64(*order)
+    lane, rank = unused_name(stored, "_lane"), F.xxhash64(*order)
     laned = stored.withColumn(lane, F.shiftright(rank, 63 - task_count(stored).bit_length()))
-    passed = F.sum("count").over(Window.partitionBy(within).orderBy(lane)) - F.col("count")
-    starts = laned.groupBy(within, lane).count().select(within, lane, passed.alias(start))
-    position = F.row_number().over(Window.partitionBy(within, lane).orderBy(rank, *order)) - 1
-    joined = laned.join(starts, [within, lane])
-    return joined.withColumn(name, F.col(start) + position).drop(lane, start)
-
-
-def with_smallest_id(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Add `component_id` to rows of `node` and `own_id`: the least id in the node's component."""
-    labelled = store(
-        skew_join(nodes, components, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-    )
-    smallest = labelled.groupBy("component").agg(F.min("own_id").alias("component_id"))
-    return skew_join(labelled, smallest, "component").drop("component")
+    return with_position(laned, within, [rank, *order], lane, name).drop(lane)
 
 
 @contextmanager
