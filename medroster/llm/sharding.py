@@ -6,6 +6,7 @@ Further passes take each group out and place it again, which mends the choices t
 """
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,8 @@ from medroster.llm.rows import (
 
 LOADS = ("bytes", "tokens", "rows")
 
-# Their weights in the dot product: where not all can be even, bytes come first, then tokens.
-WEIGHTS = (2000.0, 1000.0, 1.0)
-PASSES = 4
+# Their weights in the dot product, pass by pass. Where not all can be even, bytes come first.
+WEIGHTS = (*[(2_000, 1_000, 1)] * 3, (20_000, 1_000, 1))
 
 # One task packs about this many groups per shard, against its share of every shard's capacity.
 LANE_GROUPS_PER_SHARD = 500
@@ -118,9 +118,9 @@ def _pack_lane(lane: pa.Table, shares: np.ndarray, whole: np.ndarray) -> pa.Tabl
     loads[:, 1:] = np.minimum(loads[:, 1:], np.maximum(loads[:, :1], 0.5 / len(shares)))
     # Lanes prefer different shards on a tie, so that their small errors do not pile up in one.
     preference = np.roll(np.arange(len(shares)), lane["lane"][0].as_py())
-    room, weighted = shares[preference] * loads.sum(axis=0), loads * WEIGHTS
-    chosen = np.full(len(loads), -1)
-    for index in np.tile(np.argsort(-loads.sum(axis=1), kind="stable"), PASSES):
+    room, chosen = shares[preference] * loads.sum(axis=0), np.full(len(loads), -1)
+    largest_first = np.argsort(-loads.sum(axis=1), kind="stable")
+    for weighted, index in product([loads * weights for weights in WEIGHTS], largest_first):
         if chosen[index] >= 0:
             room[chosen[index]] += loads[index]
         chosen[index] = (room @ weighted[index]).argmax()
