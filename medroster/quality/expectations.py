@@ -1,6 +1,6 @@
 """Declarative checks. Each reports how many rows fail, and a failure stops no other check."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -28,23 +28,26 @@ def check_rows(table: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
     return table.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def check_unique(table: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-    """Fails every row whose key another row has too. A key with a null in it is not checked."""
-    is_complete = reduce(and_, map(F.isnotnull, key))
-    failed = total("count", is_complete & (F.col("count") > 1))
-    counts = table.groupBy(*key).count()
-    return counts.agg(_result(name, total("count"), failed).alias("result")).select("result.*")
+def check_unique(table: DataFrame, name: str, key: Sequence[str], **failures: Column) -> DataFrame:
+    """Fails every row whose key another row has too. A key with a null in it is not checked.
+
+    Per-row `failures`, as for `check_rows`, are counted in the same scan.
+    """
+    is_repeated = reduce(and_, map(F.isnotnull, key)) & (F.col("count") > 1)
+    return _sum_groups(_count_groups(table, key, failures), name, is_repeated, failures)
 
 
-def check_exists(table: DataFrame, name: str, column: str, known: DataFrame) -> DataFrame:
+def check_exists(
+    table: DataFrame, name: str, column: str, known: DataFrame, **failures: Column
+) -> DataFrame:
     """Fails every row whose non-null `column` is not among the values of the one-column `known`.
 
-    Rows are counted per value first, so a frequent value reaches the join only once.
+    Rows are counted per value first, so a frequent value reaches the join only once. Per-row
+    `failures` are counted in the same scan.
     """
     values = known.toDF(column).distinct().withColumn("is_known", F.lit(True))
-    counts = table.groupBy(column).count().join(values, column, "left")
-    failed = total("count", F.isnotnull(column) & F.isnull("is_known"))
-    return counts.agg(_result(name, total("count"), failed).alias("result")).select("result.*")
+    counts = _count_groups(table, [column], failures).join(values, column, "left")
+    return _sum_groups(counts, name, F.isnotnull(column) & F.isnull("is_known"), failures)
 
 
 def count_nulls(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -58,19 +61,22 @@ def count_nulls(table: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def standard_suite(registry: DataFrame, encounters: DataFrame, gold: Tables) -> DataFrame:
     """The completeness, format, uniqueness and foreign key checks that follow every build."""
     providers, sites, links = gold["gold_providers"], gold["gold_sites"], gold["gold_xref"]
-    encounter_failures = {
-        "encounter_patient_present": F.isnull("internal_patient_id"),
-        "encounter_source_constant": ~F.col("source_system").eqNullSafe(ENCOUNTER_SOURCE),
-    }
     checks = [
-        check_rows(registry, {"registry_npi_valid": ~is_valid_npi()}),
-        check_unique(registry, "registry_delivery_unique", ["npi", "ingest_ts"]),
-        check_rows(encounters, encounter_failures),
+        check_unique(
+            registry,
+            "registry_delivery_unique",
+            ["npi", "ingest_ts"],
+            registry_npi_valid=~is_valid_npi(),
+        ),
         check_exists(
-            encounters, "encounter_npi_registered", "treating_provider_npi", registry.select("npi")
+            encounters,
+            "encounter_npi_registered",
+            "treating_provider_npi",
+            registry.select("npi"),
+            encounter_patient_present=F.isnull("internal_patient_id"),
+            encounter_source_constant=~F.col("source_system").eqNullSafe(ENCOUNTER_SOURCE),
         ),
-        check_rows(providers, {"provider_key_present": F.isnull(NPI)}),
-        check_unique(providers, "provider_key_unique", [NPI]),
+        check_unique(providers, "provider_key_unique", [NPI], provider_key_present=F.isnull(NPI)),
         check_unique(sites, "site_key_unique", [SITE]),
         check_exists(links, "link_provider_exists", NPI, providers.select(NPI)),
         check_exists(links, "link_site_exists", SITE, sites.select(SITE)),
@@ -98,6 +104,20 @@ def expectations(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return overwrite(standard_suite(registry, encounters, gold), f"{folder}/validation_report")
 
 
+def _count_groups(
+    table: DataFrame, key: Sequence[str], failures: Mapping[str, Column]
+) -> DataFrame:
+    failed = [F.count_if(fails).alias(name) for name, fails in failures.items()]
+    return table.groupBy(*key).agg(F.count("*").alias("count"), *failed)
+
+
+def _sum_groups(groups: DataFrame, name: str, fails: Column, counted: Iterable[str]) -> DataFrame:
+    """The check `name`, which whole groups fail, and those whose failures are already counted."""
+    failed = {name: total("count", fails), **{other: total(other) for other in counted}}
+    results = [_result(check, total("count"), rows) for check, rows in failed.items()]
+    return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
 def _result(name: str, checked: Column, failed: Column) -> Column:
     return F.struct(
         F.lit(name).alias("check_name"),
