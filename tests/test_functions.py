@@ -130,19 +130,31 @@ def test_dates_are_utc_in_any_session_zone(cluster):
     ]
 
 
+ELM_STREET = ("12", None, "ELM", "ST", None)
+# The unit that has slipped before the city in every case below is kept too.
+ONLY_REAR = ("REAR", "REAR", None, None)
+
+
 @pytest.mark.parametrize(
-    ("line1", "line2", "parts"),
+    ("line1", "line2", "street", "units_and_note"),
     [
-        ("12 N ELM ST", None, ("12", "N", "ELM", "ST", None, None, None, None)),
-        ("12 E ST", "STE 4B", ("12", None, "E", "ST", None, "STE", "4B", None)),
-        ("12B OLD MILL RD SW FL 3", None, ("12B", None, "OLD MILL", "RD", "SW", "FL", "3", None)),
-        ("12 ELM ST#7", "RING TWICE", ("12", None, "ELM", "ST", None, "#", "7", "RING TWICE")),
-        ("12 ELM ST|REAR", None, ("12", None, "ELM", "ST", None, "REAR", None, None)),
-        ("BROADWAY", None, (None, None, "BROADWAY", None, None, None, None, None)),
-        (None, None, (None,) * 8),
+        ("12 N ELM ST", None, ("12", "N", "ELM", "ST", None), ONLY_REAR),
+        ("12 E ST", "STE 4B", ("12", None, "E", "ST", None), ("REAR STE 4B", "STE", "4B", None)),
+        (
+            "12B OLD MILL RD SW FL 3",
+            None,
+            ("12B", None, "OLD MILL", "RD", "SW"),
+            ("FL 3 REAR", "FL", "3", None),
+        ),
+        ("12 ELM ST#7", "RING TWICE", ELM_STREET, ("# 7 REAR", "#", "7", "RING TWICE")),
+        ("12 ELM ST BLDG 2 STE 4", None, ELM_STREET, ("BLDG 2 STE 4 REAR", "STE", "4", None)),
+        ("12 ELM ST", "BLDG 2 RM 4 KNOCK", ELM_STREET, ("REAR BLDG 2 RM 4", "RM", "4", "KNOCK")),
+        ("12 ELM ST|REAR", None, ELM_STREET, ONLY_REAR),
+        ("BROADWAY", None, (None, None, "BROADWAY", None, None), ONLY_REAR),
+        (None, None, (None,) * 5, ONLY_REAR),
     ],
 )
-def test_street_lines_are_split_into_postal_parts(spark, line1, line2, parts):
+def test_street_lines_are_split_into_postal_parts(spark, line1, line2, street, units_and_note):
     standard = small_frame(spark, [(line1, line2, "REAR|VELDEN", "QX", "01234-5678")], ADDRESS_DDL)
     parsed = with_postal_parts(standard).drop("line1", "line2", "state", "postal_code")
-    assert parsed.first() == (*parts, "VELDEN", "01234", "5678")
+    assert parsed.first() == (*street, *units_and_note, "VELDEN", "01234", "5678")
