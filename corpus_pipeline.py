@@ -26,7 +26,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows without runs of lines that occur earlier. A row that so loses every word goes."""
-    cleaned = remove_repeated_runs(row_and_text(docs).select("*", "row.doc_id"))
+    cleaned = remove_repeated_runs(row_and_text(docs, as_given=True).select("*", "row.doc_id"))
     is_whole = F.size("removed_lines") == 0
     if "n_chars" in docs.columns:
         n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))

@@ -28,7 +28,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 FRAGMENTS = 8
 
-# With no more open comparisons than this per posting, making all is cheaper than another round.
+# With no more open comparisons than this per posting, making all is cheaper than more centres.
 COMPARISONS_PER_POSTING = 256
 
 

@@ -1,7 +1,7 @@
 """Which candidate records of a file lie on the chain from its start, found by pointer jumping.
 
 No task follows a whole file. Each region of a file first finds where its candidates leave it. Only
-these exits take part in the rounds across the cluster, whose number is the logarithm of a file's
+these exits take part in the doublings across the cluster, as many as the logarithm of a file's
 regions. Each region then marks its records from the offset at which the chain really enters it.
 """
 
@@ -35,7 +35,7 @@ def reachable_from_start(candidates: DataFrame, region_bytes: int = REGION_BYTES
 def _entries(exits: DataFrame) -> DataFrame:
     """The offsets after 0 at which each file's chain enters a region.
 
-    After k rounds a jump skips 2 ** k regions, and the first 2 ** k entries are known.
+    After k doublings a jump skips 2 ** k regions, and the first 2 ** k entries are known.
     """
     targets = exits.select("file", F.col("target").alias("offset"))
     from_start = exits.where(F.col("offset") == 0)

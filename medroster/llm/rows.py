@@ -72,10 +72,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def row_and_text(docs: DataFrame) -> DataFrame:
-    """`text`, beside all other columns folded into the struct `row`."""
+def row_and_text(docs: DataFrame, as_given: bool = False) -> DataFrame:
+    """`text`, by default as `text_of` sees it, beside all other columns in the struct `row`."""
     others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns]
-    return docs.select(F.struct(*others).alias("row"), text_of().alias("text"))
+    text = F.col("text") if as_given else text_of()
+    return docs.select(F.struct(*others).alias("row"), text.alias("text"))
 
 
 def unfold_row(rows: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def test_odd_rows_short_texts_chains_and_pairs_on_the_threshold(cluster):
 
 @pytest.mark.parametrize(("percent", "words", "fragments"), [(75, 5, 8), (50, 2, 3), (90, 1, 1)])
 def test_every_link_is_found_around_the_threshold(spark, monkeypatch, percent, words, fragments):
-    # With few fragments, also go through further rounds of linking to centres.
+    # With few fragments, also link to centres again and again.
     monkeypatch.setattr(jaccard_join, "COMPARISONS_PER_POSTING", 256 if fragments > 3 else 0)
     rng = random.Random(percent)
     passages = [corpus.prose(rng, 25) for _ in range(7)]
