@@ -3,10 +3,12 @@
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cache
 from importlib.metadata import version
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +20,13 @@ MAX_FILE_BYTES = 64 * 1024 * 1024
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
-# How a byte-level pre-tokenizer splits a text.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How a byte-level pre-tokenizer splits a text, but for its look-ahead, which leaves the last of
+# several white space characters to what follows. Cutting the text there first is much faster.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+
+# Unicode's White_Space characters.
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_SEVERAL_SPACES = re.compile(f"{_SPACE}{_SPACE}+")
 
 Encoder = Callable[[str], np.ndarray]
 
@@ -37,7 +44,7 @@ class Tokenizer:
         """Read a local file. A relative path starts at the folder in TOKENIZER_DIR, if set."""
         file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
         if file.suffix not in LIBRARIES or file.stat().st_size > MAX_FILE_BYTES:
-            raise ValueError(f"{file} is not a .json or .model file of up to {MAX_FILE_BYTES} bytes")
+            raise ValueError(f"{file} is no .json or .model file of up to {MAX_FILE_BYTES} bytes")
         content = file.read_bytes()
         ranks = _byte_ranks(content) if file.suffix == ".json" else None
         return cls(LIBRARIES[file.suffix], content, ranks)
@@ -69,18 +76,21 @@ class Tokenizer:
         if self.byte_ranks is None:
             return encode
         added = [token["content"] for token in json.loads(self.content)["added_tokens"]]
+        # It runs at half speed without any special token, so it gets one that is never applied.
         ranked = tiktoken.Encoding(
-            "ranks", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=self.byte_ranks, special_tokens={}
+            "ranks",
+            pat_str=BYTE_LEVEL_PATTERN,
+            mergeable_ranks=self.byte_ranks,
+            special_tokens={"<|unused|>": max(self.byte_ranks.values()) + 1},
         )
 
         def encode_by_ranks(text: str) -> np.ndarray:
             if any(token in text for token in added):
                 return encode(text)
-            try:
-                return ranked.encode_to_numpy(text, disallowed_special=())
-            except ValueError:
-                # Its pattern matcher gives up on about a million spaces in a row.
-                return encode(text)
+            runs = _SEVERAL_SPACES.finditer(text)
+            cuts = [run.end() - 1 for run in runs if run.end() < len(text)]
+            parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+            return np.concatenate([ranked.encode_to_numpy(p, disallowed_special=()) for p in parts])
 
         return encode_by_ranks
 
@@ -110,7 +120,7 @@ def _byte_ranks(content: bytes) -> dict[bytes, int] | None:
     segment = tokenizers.Tokenizer.from_buffer(content).model.tokenize
     if not (
         all(token in ids and len(segment(token)) == 1 for token in tokens)
-        and all(ids[earlier] < ids[later] for earlier, later in zip(merged, merged[1:]))
+        and all(ids[earlier] < ids[later] for earlier, later in pairwise(merged))
     ):
         return None
     return {token.translate(moved).encode("latin-1"): ids[token] for token in tokens}

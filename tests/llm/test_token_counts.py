@@ -25,7 +25,8 @@ def library_encoder(name):
 def test_counts_of_odd_rows(cluster, name):
     rows, encode = corpus.odd_documents(), library_encoder(name)
     docs = corpus.with_clashing_columns(corpus.documents(cluster, rows))
-    found = with_token_counts(docs.withColumn("n_tokens", F.lit(-1)), Tokenizer.read(name)).collect()
+    docs = docs.withColumn("n_tokens", F.lit(-1))
+    found = with_token_counts(docs, Tokenizer.read(name)).collect()
     expected = Counter((doc_id, text, len(encode(text or ""))) for doc_id, text in rows)
     assert corpus.bag(found, "doc_id", "text", "n_tokens") == expected
     assert corpus.keeps_clashing_columns(found)
@@ -50,7 +51,8 @@ def test_ranked_encoder_equals_the_library_on_every_character_and_on_mixed_texts
     # An apostrophe starts a contraction only after a letter, a digit or white space.
     planes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE01F0)]
     texts = ["'s".join(map(chr, planes[i : i + 500])) + "'s" for i in range(0, len(planes), 500)]
-    parts = [*"abes tdlm'\n\t1-.é漢\u00a0\u0085\u2003", "  ", "ing", "the", "<|endoftext|>"]
+    parts = [*"abes tdlm'\n\t1-.é漢\u00a0\u0085\u2003\x1c\u180e"]
+    parts += ["  ", "ing", "the", "<|endoftext|>", "<|unused|>"]
     texts += ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3_000)]
     fast, exact = tokenizer.encoder(), library_encoder(BYTE_BPE)
     assert [text for text in texts if fast(text).tolist() != exact(text)] == []
