@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medroster.functions.address import ADDRESS_FIELDS
 from medroster.functions.npi import is_valid_npi
 from medroster.mastering.keys import NPI, SITE, standardize
 from medroster.mastering.lineage import SEEN_COLUMNS
@@ -15,7 +16,7 @@ from medroster.mastering.links import link_with_fallback
 from medroster.mastering.providers import providers_with_fallback
 from medroster.mastering.sites import SITE_COLUMNS, choose_site_values
 from medroster.operators.joins import skew_join
-from medroster.sources.storage import materialize_all
+from medroster.sources.storage import materialize, materialize_all, release
 
 PROVIDER_COLUMNS = ("canonical_provider_name", "primary_specialty")
 VIEW_COLUMNS = (NPI, *PROVIDER_COLUMNS, SITE, *SITE_COLUMNS, "source_system")
@@ -64,19 +65,28 @@ def flat_view(links: DataFrame, providers: DataFrame, sites: DataFrame) -> DataF
     return describe_links(_publish(links, NPI, SITE).drop(*SEEN_COLUMNS), providers, sites)
 
 
+def standard_sightings(records: DataFrame, abbreviations: Mapping[str, str]) -> DataFrame:
+    """The records with standard addresses, cut down in one scan to what can survive mastering.
+
+    Only the fallback tells names apart, so other encounters shrink to one row per NPI and address.
+    """
+    fallback_name = F.when(F.col("from_registry") | ~is_valid_npi(), F.col("provider_name"))
+    kept, offered = ["from_registry", "npi"], ["provider_name", "specialty", "site_name"]
+    by = [*kept, fallback_name.alias("fallback_name")]
+    return standardize(records, abbreviations, by, offered).select(*kept, *offered, *ADDRESS_FIELDS)
+
+
 def standardized_view(records: DataFrame, abbreviations: Mapping[str, str]) -> DataFrame:
     """The flat view with standard addresses, valid NPIs, and address and specialty fallbacks."""
+    sightings = materialize(standard_sightings(records, abbreviations))
     from_registry = F.col("from_registry")
-    # Only the fallback needs a name, so other encounters shrink to one row per NPI and address.
-    needed_name = F.when(from_registry | ~is_valid_npi(), F.col("provider_name"))
-    sightings = standardize(
-        records, abbreviations, by=["from_registry", "npi", needed_name.alias("provider_name")]
-    )
-    links = link_with_fallback(sightings.where(from_registry), sightings.where(~from_registry))
-    sites = choose_site_values(
-        standardize(records, abbreviations, by=["from_registry", "site_name"])
+    tables = materialize_all(
+        link_with_fallback(sightings.where(from_registry), sightings.where(~from_registry)),
+        providers_with_fallback(sightings),
+        choose_site_values(sightings),
     )
-    return describe_links(*materialize_all(links, providers_with_fallback(records), sites))
+    release(sightings)
+    return describe_links(*tables)
 
 
 def view_changes(old_view: DataFrame, new_view: DataFrame) -> DataFrame:

@@ -36,16 +36,21 @@ def with_usable_keys(records: DataFrame) -> DataFrame:
 
 
 def standardize(
-    records: DataFrame, abbreviations: Mapping[str, str], by: Sequence[Column | str] = ()
+    records: DataFrame,
+    abbreviations: Mapping[str, str],
+    by: Sequence[Column | str] = (),
+    smallest: Sequence[str] = (),
 ) -> DataFrame:
     """One row per raw address and value of `by`, with `record_count` and the standard address.
 
     The five address columns hold the standard form and `std_site_id` its id; the raw fields stay
     as `raw_line1` and so on. Counting first means that the costly cleaning runs once per spelling,
-    not once per record.
+    not once per record. The columns in `smallest` are kept too, each with its smallest value.
     """
     raw = [F.col(field).alias(f"raw_{field}") for field in ADDRESS_FIELDS]
-    spellings = records.groupBy(*by, *raw).agg(F.count("*").alias("record_count"))
+    spellings = records.groupBy(*by, *raw).agg(
+        F.count("*").alias("record_count"), *[F.min(name).alias(name) for name in smallest]
+    )
     standard = compute_once(spellings, standard_address(abbreviations, prefix="raw_"))
     return standard.withColumn(STD_SITE, site_id_of())
 
