@@ -1,7 +1,7 @@
 """Exact joins on edit distance that stay cheap in crowded blocks."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +19,16 @@ DIRECT_LIMIT = 200
 PIECES = 6
 NEARBY_EDITS = 2
 
-# Beyond the index, `nearest_text` first measures a text for this many of a row's rarest grams.
+# Up to this many edits, letters and bigrams rule out nearly all pairs of names without measuring.
+FILTERED_EDITS = 4
+
+# Beyond that, `nearest_text` first measures a text for this many of a row's rarest grams.
 RARE_GRAMS = 6
 GRAM_LENGTHS = (3, 6)
 # It then hands out a block's left rows in groups of this size, each with a copy of the block.
 PROBES_PER_GROUP = 1_000
+# A text's pairs of neighbouring characters are hashed into this many 64-bit words.
+BIGRAM_WORDS = 3
 
 
 def edit_distance_join(
@@ -61,9 +66,9 @@ def nearest_text(
     """Each left row with its block's nearest right text and the `distance`, however large.
 
     Ties go to the smallest text. The sides are as for `edit_distance_join`, whose index settles
-    the rows of a crowded block that have a text nearby. Each other row gets an upper bound from the
-    few texts that share its rarest grams. One pass then meets it with the lengths that the bound
-    allows, and measures only the texts whose letters allow it too.
+    the rows of a crowded block that have a text nearby. The other rows meet the lengths within a
+    bound, and only the texts whose letters and bigrams allow it too are measured. That bound is
+    `FILTERED_EDITS`, and for the few rows left the distance to a text with their rarest grams.
     """
 
     def nearest(pairs: DataFrame) -> DataFrame:
@@ -82,9 +87,13 @@ def nearest_text(
     probes, targets = materialize_all(
         left_crowd.join(nearby, [*block, texts[0]], "left_anti"), right_crowd
     )
-    bounded = materialize(_with_bounds(probes, targets, block, texts))
+    hopeful = probes.withColumn("_bound", F.lit(FILTERED_EDITS))
+    close = materialize(nearest(_pairs_within_bounds(hopeful, targets, block, texts)))
+    unsettled = materialize(probes.join(close, [*block, texts[0]], "left_anti"))
+    bounded = materialize(_with_bounds(unsettled, targets, block, texts))
     far = nearest(_pairs_within_bounds(bounded, targets, block, texts))
-    return nearby.unionByName(far).unionByName(measure_all(_uncrowded_pairs(left, right, crowded)))
+    direct = measure_all(_uncrowded_pairs(left, right, crowded))
+    return reduce(DataFrame.unionByName, [nearby, close, far, direct])
 
 
 def closest_unique(pairs: DataFrame, by: Sequence[str], candidate: str) -> DataFrame:
@@ -145,7 +154,7 @@ def _with_bounds(
     """Add `_bound`, the distance to some target. All texts have the empty gram, so one is found."""
 
     def with_grams(rows: DataFrame, text: str) -> DataFrame:
-        runs = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in GRAM_LENGTHS]
+        runs = [_grams(text, length) for length in GRAM_LENGTHS]
         return rows.withColumn("_gram", F.explode(F.concat(F.array(F.lit("")), *runs)))
 
     examples = (
@@ -168,31 +177,61 @@ def _pairs_within_bounds(
 ) -> DataFrame:
     """The stored `probes` beside the targets within their `_bound`, a large block in many tasks.
 
-    Each letter that one text has and the other lacks takes an edit. Counting those costs a few
-    machine instructions inside the join, and spares most pairs the measuring.
+    An edit does away with at most one letter and two bigrams that the other text lacks. Counting
+    those costs a few machine instructions inside the join, and spares most pairs the measuring.
     """
     shapes = probes.groupBy(*block).agg(F.ceil(F.count("*") / PROBES_PER_GROUP).alias("_groups"))
     length, bound = F.length(texts[0]), F.col("_bound")
     grouped = (
         skew_join(probes, shapes, block)
         .withColumn("_group", F.pmod(F.xxhash64(texts[0]), "_groups"))
-        .withColumn("_left", _letter_bits(texts[0]))
+        .withColumns(_bit_sets(texts[0], "_left"))
         .withColumn("_length", F.explode(F.sequence(length - bound, length + bound)))
     )
     copied = (
         skew_join(targets, shapes, block)
-        .withColumns({"_right": _letter_bits(texts[1]), "_length": F.length(texts[1])})
+        .withColumns({**_bit_sets(texts[1], "_right"), "_length": F.length(texts[1])})
         .withColumn("_group", F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)))
     )
     key = [*block, "_group", "_length"]
     grouped, copied = [spread(side.drop("_groups"), *key) for side in (grouped, copied)]
-    least_edits = F.expr("greatest(bit_count(_left & ~_right), bit_count(_right & ~_left))")
+    may_be_within = (_lacking(["letters"]) <= bound) & (_lacking(range(BIGRAM_WORDS)) <= 2 * bound)
     measured = F.call_function("levenshtein", *map(F.col, texts), bound)
-    distance = F.when(least_edits <= bound, measured)
+    distance = F.when(may_be_within, measured)
     pairs = copied.join(grouped.hint("shuffle_hash"), key)
     return pairs.withColumn("distance", distance).where("distance >= 0")
 
 
+def _bit_sets(text: str, side: str) -> dict[str, Column]:
+    bigrams = {f"{side}_{word}": _bigram_bits(text, word) for word in range(BIGRAM_WORDS)}
+    return {f"{side}_letters": _letter_bits(text), **bigrams}
+
+
+def _lacking(sets: Sequence[str | int]) -> Column:
+    """How many bits of these `_bit_sets` one side has alone, for the side that has more."""
+
+    def alone(own: str, other: str) -> Column:
+        return F.expr(" + ".join(f"bit_count({own}_{name} & ~{other}_{name})" for name in sets))
+
+    return F.greatest(alone("_left", "_right"), alone("_right", "_left"))
+
+
+def _bigram_bits(text: str, word: int) -> Column:
+    """A bit for each bigram that is hashed into this word. The text's two ends count as spaces."""
+
+    def add(bits: Column, bigram: Column) -> Column:
+        place = F.pmod(F.hash(bigram), F.lit(64 * BIGRAM_WORDS)) - 64 * word
+        bit = F.call_function("shiftleft", place.between(0, 63).cast("bigint"), place)
+        return bits.bitwiseOR(bit)
+
+    bigrams = _grams(F.concat(F.lit(" "), text, F.lit(" ")), 2)
+    return F.aggregate(bigrams, F.lit(0).cast("bigint"), add)
+
+
+def _grams(text: Column | str, length: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
+
+
 def _letter_bits(text: str) -> Column:
     """For each of 32 classes of characters, a bit if the text has one and a bit if it has two."""
 
