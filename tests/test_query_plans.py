@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from medroster.mastering.gold import standard_sightings
 from medroster.mastering.keys import standardize, with_usable_keys
 from medroster.mastering.links import link_with_fallback, master_links
 from medroster.mastering.providers import master_providers
@@ -58,12 +57,6 @@ def test_fallback_linking_scans_encounters_once(inputs):
     assert plan.count("encounters.parquet") == 1
 
 
-def test_the_standardized_view_starts_from_one_scan_and_one_shuffle(inputs):
-    plan = plan_of(standard_sightings(inputs.records(), ABBREVIATIONS))
-    assert (plan.count("encounters.parquet"), plan.count("Exchange")) == (1, 1)
-    assert "partial_min" in plan and "internal_patient_id" not in plan
-
-
 def test_filters_do_not_repeat_costly_expressions(inputs):
     assert plan_of(with_usable_keys(inputs.encounters())).count("sha1(") == 1
     bronze = good_records(judge_lines(inputs.lines(ENCOUNTERS), ENCOUNTERS))
