@@ -25,14 +25,15 @@ def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return computed.select("*", F.inline_outer("_computed")).drop("_computed")
 
 
-def spread(df: DataFrame, *by: str) -> DataFrame:
+def spread(df: DataFrame, *by: str, tasks: int = 1) -> DataFrame:
     """Hash rows over all cores before work that is far larger than the rows themselves.
 
     Spark sizes tasks by the bytes that they read, and would leave such work to a few of them.
+    There are at least `tasks` of them, for work that is too large for one task per core.
     """
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+    return df.repartition(max(tasks, configured, spark.sparkContext.defaultParallelism), *by)
 
 
 def spread_if_small(table: DataFrame, *by: str) -> DataFrame:

@@ -18,6 +18,8 @@ from medroster.sources.storage import materialize, materialize_all, materialize_
 DIRECT_LIMIT = 200
 PIECES = 6
 NEARBY_EDITS = 2
+# A task sorts about this many signatures at most; more texts get more tasks.
+SIGNATURES_PER_TASK = 500_000
 
 # Beyond the index, `nearest_text` first measures a text for this many of a row's rarest grams.
 RARE_GRAMS = 6
@@ -127,13 +129,18 @@ def _indexed_pairs(
     )
     # A probe has many times the signatures of an indexed text, so the smaller side probes.
     left_probes = on_left["texts"] <= on_right["texts"]
+    plans = [_signature_plans(edits, probe) for probe in (left_probes, not left_probes)]
+    signatures = on_left["texts"] * len(plans[0]) + on_right["texts"] * len(plans[1])
+    tasks = 1 + signatures // SIGNATURES_PER_TASK
     sides = [
-        _with_signatures(left_texts, texts[0], edits, left_probes),
-        _with_signatures(right_texts, texts[1], edits, not left_probes),
+        _with_signatures(left_texts, texts[0], plans[0], tasks),
+        _with_signatures(right_texts, texts[1], plans[1], tasks),
     ]
     probes, indexed = sides if left_probes else sides[::-1]
     indexed = materialize(indexed)
-    candidates = skew_join(probes, indexed, [*block, "_signature"], keys_like=indexed, paired=True)
+    # Spark takes the probes' signatures to be as few as their texts, and would broadcast them.
+    key = [*block, "_signature"]
+    candidates = skew_join(probes, indexed, key, keys_like=indexed, paired=True, tasks=tasks)
     close = materialize(_within(candidates.drop("_signature"), texts, edits).distinct())
     with_left = skew_join(left, close, [*block, texts[0]])
     return skew_join(right, with_left, [*block, texts[1]])
@@ -207,18 +214,29 @@ def _within(pairs: DataFrame, texts: tuple[str, str], edits: int) -> DataFrame:
     return pairs.withColumn("distance", F.levenshtein(*texts, edits)).where(F.col("distance") >= 0)
 
 
-def _with_signatures(df: DataFrame, text: str, edits: int, probe: bool) -> DataFrame:
-    """One row per choice of pieces to drop, with a hash of the rest of the text.
+def _signature_plans(edits: int, probe: bool) -> list[list[int]]:
+    """Each choice of `edits` pieces to drop, followed by how much each of these has grown.
 
     A probe does not know how the edits changed the length of each dropped piece, so it tries every
     growth that `edits` allows.
     """
-    pieces = max(PIECES, edits + 1)
     growths = product(range(-edits, edits + 1) if probe else [0], repeat=edits)
     growths = [growth for growth in growths if sum(map(abs, growth)) <= edits]
-    plans = [[*dropped, *g] for dropped in combinations(range(pieces), edits) for g in growths]
+    choices = combinations(range(_piece_count(edits)), edits)
+    return [[*dropped, *growth] for dropped in choices for growth in growths]
+
+
+def _piece_count(edits: int) -> int:
+    return max(PIECES, edits + 1)
+
+
+def _with_signatures(df: DataFrame, text: str, plans: list[list[int]], tasks: int) -> DataFrame:
+    """One row per plan, with a hash of what is left of the text without the dropped pieces."""
+    edits = len(plans[0]) // 2
+    pieces = _piece_count(edits)
     literal = ", ".join(f"array({', '.join(map(str, plan))})" for plan in plans)
-    planned = spread(df, *df.columns).withColumn("_plan", F.explode(F.expr(f"array({literal})")))
+    every_plan = F.explode(F.expr(f"array({literal})"))
+    planned = spread(df, *df.columns, tasks=tasks).withColumn("_plan", every_plan)
 
     dropped = [F.col("_plan")[i] for i in range(edits)]
     growth = [F.col("_plan")[edits + i] for i in range(edits)]

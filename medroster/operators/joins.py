@@ -21,6 +21,7 @@ def skew_join(
     keys_like: DataFrame | None = None,
     paired: bool = False,
     spread_by: Sequence[str] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """`facts.join(lookup, on, how)`, with the hot keys of `facts` salted over many tasks.
 
@@ -33,15 +34,24 @@ def skew_join(
     reads `facts` again, so pass a scan or a stored table, or name one with the same spread of keys
     as `keys_like`. Set `paired` if a key has about as many rows in `lookup` as in `facts`. A hot
     key's rows are spread by their partition and the columns `spread_by`, by default all of them.
+
+    Give `tasks` for sides that are far larger than Spark estimates, as after an `explode`. Neither
+    is then broadcast, and both are sorted in at least so many tasks.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     keys = [on] if isinstance(on, str) else list(on)
+
+    def join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+        if tasks:
+            left, right = [spread(side, *by, tasks=tasks).hint("merge") for side in (left, right)]
+        return _join(left, right, by, how, where)
+
     measured = facts if keys_like is None else keys_like
-    is_cheap = not paired and fits_broadcast(lookup)
+    is_cheap = not paired and not tasks and fits_broadcast(lookup)
     pieces = None if is_cheap else hot_key_pieces(measured, keys, paired)
     if pieces is None:
-        return _join(facts, lookup, keys, how, where)
+        return join(facts, lookup, keys)
 
     # The partition id spreads identical rows, and unlike a random number it survives a task retry.
     draw = F.xxhash64(F.spark_partition_id(), *(facts.columns if spread_by is None else spread_by))
@@ -49,9 +59,9 @@ def skew_join(
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     salt = f"_salt_{keys[0]}"
     salted, copied = facts.withColumn(salt, one_piece), lookup.withColumn(salt, every_piece)
-    if paired:
+    if paired and not tasks:
         salted = spread(salted, *keys, salt)
-    return _join(salted, copied, [*keys, salt], how, where).drop(salt)
+    return join(salted, copied, [*keys, salt]).drop(salt)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
