@@ -9,14 +9,16 @@ A load adds its distinct spellings to the stored ones, and resolves again just w
    name at the same site or the same name in the same city. Otherwise it stands for itself.
 3. Each entity takes over the id that most of its records had before.
 
-The result is that of resolving everything anew, but only changed members are shuffled and written.
-The entities are published as one flat view of who works where.
+The result is that of resolving everything anew, which a large load does outright, and only changed
+members are written. Rows stay narrow on the way: record keys are derived when members are read, and
+the rows of a site travel together, so that what they share compresses away. The entities are
+published as one flat view of who works where.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medroster.functions.address import ADDRESS_FIELDS, EMPTY_SITE_ID
@@ -39,6 +41,7 @@ from medroster.learning.weights import MatchWeights, fit_supervised
 from medroster.mastering.keys import NPI, STD_SITE, standardize
 from medroster.operators.components import with_component
 from medroster.operators.edit_join import closest_unique, edit_distance_join
+from medroster.operators.hot_keys import keep_together
 from medroster.operators.joins import null_safe_join, skew_join
 from medroster.operators.stable_ids import carry_over_ids
 from medroster.plans.canonical import DEFAULT_CUTOFF
@@ -46,16 +49,32 @@ from medroster.session import side_by_side
 from medroster.sources.commits import BatchId
 from medroster.sources.inputs import Inputs
 from medroster.sources.loads import LoadLog
-from medroster.sources.storage import job_folder, materialize, materialize_all, write_table
+from medroster.sources.storage import (
+    estimated_bytes,
+    fits_broadcast,
+    job_folder,
+    materialize,
+    write_table,
+)
 from medroster.sources.tables import UpsertTable
 
 # Site matches chain, so a wrong one can join two whole sites. They must be surer than even odds.
 SITE_THRESHOLD = 0.7
 
+# From this share of the stored addresses on, finding what a load affects costs more than it saves.
+LARGE_LOAD = 0.25
+
 PLACE_PARTS = ("house", "street", "unit", "area", "city")
 MENTION = (NPI, "name_key", STD_SITE)
 DOOR = ("town", "house", "unit")
 
+# What matching needs to know about a mention.
+PROFILE = ("name", "specialty", "site", "place")
+
+_SITE_FACTS = ("record_count", "place")
+_MENTION_FACTS = ("record_count", "specialty", "site", "place")
+_PREVIOUS = ("previous_cluster", "previous_entity_id")
+
 
 class EntityResolver:
     """The spellings seen so far, and after each load the entity of every one of them."""
@@ -77,43 +96,48 @@ class EntityResolver:
         )
         self.mentions = UpsertTable(spark, f"{folder}/mentions", MENTION)
         self.sites = UpsertTable(spark, f"{folder}/site_members", [STD_SITE])
-        self.providers = UpsertTable(spark, f"{folder}/provider_members", ["record_key"])
+        self.providers = UpsertTable(spark, f"{folder}/provider_members", MENTION)
 
     def load(self, load_id: BatchId, records: DataFrame, is_recount: bool = False) -> None:
         """Take in a batch of records. Safe to repeat. A recount holds all earlier records again."""
         if self.providers.has(load_id):
             return
         self._remember(load_id, records, is_recount)
+        loaded_bytes = estimated_bytes(self.addresses.batch(load_id))
+        stored_bytes = estimated_bytes(self.addresses.read())
+        is_large = loaded_bytes >= LARGE_LOAD * stored_bytes or not self.providers.exists()
         if not self.sites.has(load_id):
-            sites = resolve_sites(self._affected_addresses(load_id), self.site_model)
-            _store_members(self.sites, load_id, _as_members(sites, "site", [STD_SITE]))
-        affected, context = self._affected_mentions(load_id)
-        providers = resolve_providers(affected, context, self.provider_model)
-        _store_members(self.providers, load_id, providers)
-
-    def current(self) -> DataFrame:
-        """One row per provider mention and per standard address, as of the last load."""
-        members = self.providers.read().unionByName(self.sites.read(), allowMissingColumns=True)
+            sites = self._all_sites() if is_large else self._affected_sites(load_id)
+            _store_members(self.sites, load_id, "site", sites)
+        mentions = self._all_mentions(load_id) if is_large else self._affected_mentions(load_id)
+        _store_members(self.providers, load_id, "provider", mentions)
+
+    def members(self) -> DataFrame:
+        """`current` in short: no `record_key`, and no `previous_entity_id` where it was kept."""
+        providers = self.providers.read().withColumn("entity_type", F.lit("provider"))
+        sites = self.sites.read().withColumn("entity_type", F.lit("site"))
         is_untouched = F.col("load") != self.providers.log.live()[-1].batch_id
-        previous_id = F.coalesce(F.when(is_untouched, F.col("entity_id")), "previous_entity_id")
-        return members.select(
+        return providers.unionByName(sites, allowMissingColumns=True).select(
             "entity_type",
-            "record_key",
             *MENTION,
             "record_count",
             "entity_id",
-            previous_id.alias("previous_entity_id"),
+            F.when(~is_untouched, F.col("previous_entity_id")).alias("previous_entity_id"),
             F.when(is_untouched, "kept").otherwise(F.col("change")).alias("change"),
         )
 
-    def view(self) -> DataFrame:
-        """The flat view of the entities as of the last load."""
-        return entity_view(self.current(), self.addresses.read())
+    def current(self) -> DataFrame:
+        """One row per provider mention and per standard address, as of the last load."""
+        return _in_full(self.members())
+
+    def view(self, members: DataFrame | None = None) -> DataFrame:
+        """The flat view of the entities as of the last load, from a copy of `members` if given."""
+        return entity_view(self.members() if members is None else members, self.addresses.read())
 
     def _remember(self, load_id: BatchId, records: DataFrame, is_recount: bool) -> None:
-        addresses = standardize(records, self.abbreviations, by=["site_name"])
-        mentions = standardize(records, self.abbreviations, ["npi", "provider_name", "specialty"])
-        mentions = mentions.withColumns(
+        cleaned = partial(standardize, records, self.abbreviations, count_first=False)
+        addresses = cleaned(by=["site_name"])
+        mentions = cleaned(by=["npi", "provider_name", "specialty"]).withColumns(
             {NPI: F.when(has_valid_check_digit(), F.col("npi")), "name_key": name_key_of()}
         )
         count = F.sum("record_count").alias("record_count")
@@ -126,34 +150,72 @@ class EntityResolver:
             ],
         )
 
-    def _affected_addresses(self, load_id: BatchId) -> DataFrame:
-        """The addresses of the load's sites, and of each entity with a site at their doors."""
-        addresses = self.addresses.read()
+    def _all_sites(self) -> DataFrame:
+        """Every site, resolved."""
+        sites = resolve_sites(self.addresses.read(), self.site_model)
         if not self.sites.exists():
-            return addresses
-        stored = self.sites.read()
-        loaded = materialize(_places(self.addresses.batch(load_id)))
+            return _as_new(materialize(sites))
+        return materialize(_compared_sites(sites, _as_previous(self.sites.read())))
+
+    def _affected_sites(self, load_id: BatchId) -> DataFrame:
+        """The load's sites and each entity with a site at their doors, resolved."""
+        stored = _as_previous(self.sites.read())
+        loaded = materialize(_places(self.addresses.batch(load_id)).select(STD_SITE, "place"))
         next_door = _among(_at_doors(stored), _at_doors(loaded), DOOR).select("cluster")
         own = _among(stored, loaded, [STD_SITE]).select("cluster")
-        members = _among(stored, next_door.union(own), ["cluster"]).select(STD_SITE)
-        return _among(addresses, members.union(loaded.select(STD_SITE)), [STD_SITE])
-
-    def _affected_mentions(self, load_id: BatchId) -> tuple[DataFrame, DataFrame]:
-        """The profiled mentions whose entity the load may change, and those that they may join."""
-        mentions, sites = self.mentions.read(), self.sites.batch(load_id)
-        if not self.providers.exists():
-            return (materialize(profile_mentions(mentions, sites)),) * 2
+        previous = materialize(_among(stored, next_door.union(own), ["cluster"]))
+        members = previous.select(STD_SITE).union(loaded.select(STD_SITE))
+        sites = resolve_sites(_among(self.addresses.read(), members, [STD_SITE]), self.site_model)
+        resolved = materialize(_compared_sites(sites, previous))
+        return _with_bystanders(resolved, stored.join(resolved, STD_SITE, "left_anti"))
+
+    def _all_mentions(self, load_id: BatchId) -> DataFrame:
+        """Every mention, resolved."""
+        sites = self.sites.read()
+        if self.providers.exists():
+            stored = _as_previous(self.providers.read())
+            profiled = profile_mentions(self.mentions.batch(load_id), sites, stored)
+            mentions = materialize(_compared(profiled, _MENTION_FACTS))
+        else:
+            mentions = _as_new(materialize(profile_mentions(self.mentions.read(), sites)))
+        return resolve_providers(mentions, mentions, self.provider_model)
+
+    def _affected_mentions(self, load_id: BatchId) -> DataFrame:
+        """The mentions whose entity the load may change, resolved."""
+        touched, others = self._split_mentions(load_id)
+        moved = _reach(touched, F.col("is_changed")).union(touched.select("name", "origin.*"))
+        reached = materialize(_in_reach(others.where(F.isnull(NPI)), moved).distinct())
+        touched = touched.drop("origin")
+        affected = touched.union(reached.select(touched.columns))
+
+        candidates = _in_reach(others.where(F.isnotnull(NPI)), _reach(affected, F.isnull(NPI)))
+        context = touched.select(NPI, *PROFILE).union(materialize(candidates.select(NPI, *PROFILE)))
+        resolved = resolve_providers(affected, context, self.provider_model)
+        unreached = null_safe_join(others, reached.select(*MENTION), MENTION, "left_anti")
+        return _with_bystanders(resolved, unreached)
+
+    def _split_mentions(self, load_id: BatchId) -> tuple[DataFrame, DataFrame]:
+        """The mentions of the load or at its changed sites, profiled anew, and all the others.
+
+        A mention whose site or city has changed has its former ones as its `origin`.
+        """
+        loaded, sites = self.mentions.batch(load_id), self.sites.batch(load_id)
+        stored = _as_previous(self.providers.read())
         # Each mention of the load raised its site's count, so it is at a changed site or at none.
-        placeless = self.mentions.batch(load_id).where(F.col(STD_SITE) == EMPTY_SITE_ID)
-        fresh = profile_mentions(_among(mentions, sites, [STD_SITE]).union(placeless), sites)
-        stored = self.providers.read().select(fresh.columns)
-        changed = materialize(fresh.subtract(_among(stored, sites, [STD_SITE])))
-        everyone = stored.join(changed, "record_key", "left_anti").unionByName(changed)
+        site_ids = materialize(sites.select(STD_SITE))
+        placeless = loaded.where(_is_placeless()).select(*MENTION)
+        placed, nowhere = stored.where(~_is_placeless()), stored.where(_is_placeless())
+        seen_again = null_safe_join(nowhere, placeless, MENTION, "left_semi")
+        others = skew_join(placed, site_ids, STD_SITE, "left_anti").union(
+            null_safe_join(nowhere, placeless, MENTION, "left_anti")
+        )
 
-        moved = materialize(changed.union(_among(stored, changed, ["record_key"])))
-        undecided = materialize(_in_reach(everyone.where(F.isnull(NPI)), moved))
-        candidates = _in_reach(everyone.where(F.isnotnull(NPI)), undecided)
-        return changed.unionByName(undecided).distinct(), candidates
+        here, origin = F.struct("site", "place.city"), F.struct("old.site", "old.place.city")
+        profiled = profile_mentions(loaded, sites, placed.union(seen_again))
+        traced = profiled.withColumn("origin", F.when(origin != here, origin))
+        touched = materialize(_compared(traced, _MENTION_FACTS))
+        # With few changed sites, filtering the stored members again costs less than copying them.
+        return touched, others if fits_broadcast(site_ids) else materialize(others)
 
 
 def resolve_sites(addresses: DataFrame, model: MatchWeights) -> DataFrame:
@@ -162,40 +224,54 @@ def resolve_sites(addresses: DataFrame, model: MatchWeights) -> DataFrame:
     # An address without a street is too vague to be the same place as any other.
     is_vague = F.isnull("place.street")
     sites = materialize(
-        spellings.groupBy(STD_SITE)
-        .agg(F.min("place").alias("place"), F.sum("record_count").alias("record_count"))
-        .withColumn("place_id", F.when(is_vague, F.col(STD_SITE)).otherwise(_digest("place")))
+        spellings.groupBy(STD_SITE).agg(
+            F.min("place").alias("place"), F.sum("record_count").alias("record_count")
+        )
     )
     places = (
         skew_join(spellings.drop("place"), sites.drop("record_count"), STD_SITE)
-        .groupBy("place_id", "place", "name")
+        .groupBy("place", "name")
         .agg(F.sum("record_count").alias("uses"))
-        .groupBy("place_id", "place")
+        .groupBy("place")
         .agg(most_frequent("name", "uses").alias("name"))
     )
     profile = F.col("place").withField("name", F.col("name")).alias("profile")
-    doors = materialize(
-        _at_doors(places).select(*DOOR, "place.street", "place_id", profile).dropna()
-    )
-    left, right = [doors.toDF(*DOOR, f"street_{s}", s, f"profile_{s}") for s in ("a", "b")]
+    doors = materialize(_at_doors(places).select(*DOOR, "place.street", profile).dropna())
+    left, right = [doors.toDF(*DOOR, f"street_{s}", f"profile_{s}") for s in ("a", "b")]
     matches = (
         edit_distance_join(left, right, DOOR, ("street_a", "street_b"))
-        .where(F.col("a") < F.col("b"))
+        .where(F.col("profile_a") < F.col("profile_b"))
+        .withColumns({s: _digest(F.col(f"profile_{s}").dropFields("name")) for s in ("a", "b")})
         .withColumns({f"level_{c}": v for c, v in compare_sites("profile_a", "profile_b").items()})
         .select("a", "b", *[F.col(f"level_{c}").alias(c) for c in SITE_COMPARISONS])
         .where(model.probability() >= SITE_THRESHOLD)
     )
-    return with_component(sites, "place_id", matches, "cluster").drop("place_id")
+    place_id = F.when(is_vague, F.col(STD_SITE)).otherwise(_digest("place"))
+    nodes = sites.withColumn("place_id", place_id)
+    return with_component(nodes, "place_id", matches, "cluster").drop("place_id")
 
 
-def profile_mentions(mentions: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each mention with an NPI or a name, with its profiles and its resolved `site`."""
+def profile_mentions(
+    mentions: DataFrame, sites: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """The `PROFILE` of each mention with an NPI or a name, at one of the `sites` or at none.
+
+    `stored` members count as mentions too, and bring what was known of them as the struct `old`.
+    """
     places = sites.select(STD_SITE, "place", F.col("cluster").alias("site"))
-    identified = mentions.dropna(how="all", subset=[NPI, "name_key"])
-    profiled = with_person_profile(skew_join(identified, places, STD_SITE, "left"), "name_key")
+    rows = mentions.dropna(how="all", subset=[NPI, "name_key"])
+    rows = rows.withColumn("specialty", specialty_profile("specialty"))
+    if stored is not None:
+        old = stored.select(*MENTION, F.struct(*_MENTION_FACTS, *_PREVIOUS).alias("old"))
+        rows = rows.unionByName(old, allowMissingColumns=True)
+    placed = skew_join(rows.where(~_is_placeless()), places, STD_SITE)
+    nowhere = rows.where(_is_placeless())
+    if stored is not None:
+        # Pairing old and new rows after the join by site lets one shuffle serve both.
+        placed, nowhere = _beside_old(placed), _beside_old(nowhere)
+    located = placed.unionByName(nowhere, allowMissingColumns=True)
     name = empty_to_null(F.concat_ws(" ", "person.given", "person.surname"))
-    described = profiled.withColumns({"name": name, "specialty": specialty_profile("specialty")})
-    return _as_members(described, "provider", MENTION)
+    return with_person_profile(located, "name_key").withColumn("name", name).drop("person")
 
 
 def resolve_providers(mentions: DataFrame, context: DataFrame, model: MatchWeights) -> DataFrame:
@@ -206,41 +282,60 @@ def resolve_providers(mentions: DataFrame, context: DataFrame, model: MatchWeigh
         .withColumn("distance", 1 - model.probability())
         .where(F.col("distance") <= 1 - MATCH_THRESHOLD)
     )
-    best = closest_unique(scored, ["observed_name", "observed_site"], NPI)
-    found = best.drop("distance").toDF("name", "site", "matched_npi")
+    best = closest_unique(scored, ["observed_site", "observed_name"], NPI)
+    found = best.drop("distance").toDF("site", "name", "matched_npi")
     alone = F.concat_ws("|", F.coalesce("name", "name_key"), F.coalesce("site", STD_SITE))
-    return skew_join(mentions, found, ["name", "site"], "left").select(
-        *mentions.columns, F.coalesce(NPI, "matched_npi", alone).alias("cluster")
+    decided = skew_join(mentions.where(F.isnull(NPI)), found, ["site", "name"], "left").select(
+        *mentions.columns, F.coalesce("matched_npi", alone).alias("cluster")
     )
+    known = mentions.where(F.isnotnull(NPI)).withColumn("cluster", F.col(NPI))
+    return known.union(materialize(decided))
 
 
 def candidate_pairs(mentions: DataFrame, context: DataFrame) -> DataFrame:
     """Each name and site without an NPI, beside the NPIs in `context` that could be the likeliest.
 
+    A candidate is at the same site, under a name up to two edits off or with the same initial and
+    surname, or else has the same name in the same city, building or door.
+
     Candidates that agree in block, name and specialty score alike, except for those that a narrower
     block brings up again. So only the smallest and the largest NPI of them is kept, which is enough
     to tell a single best one from a tie, and a stock name costs a few pairs per site.
     """
 
-    def in_blocks(rows: DataFrame, *identity: str) -> DataFrame:
-        people = rows.dropna(subset=["name", "site"]).groupBy(*identity, "name", "site", "person")
-        profiles = people.agg(F.min("specialty").alias("specialty"), F.min("place").alias("place"))
-        return profiles.select("*", F.inline(_name_blocks())).dropna(subset="block")
-
-    def side(prefix: str, rows: DataFrame) -> DataFrame:
-        return rows.toDF(*[c if c in (NPI, "block") else f"{prefix}_{c}" for c in rows.columns])
+    def side(prefix: str, rows: DataFrame, block: Column) -> DataFrame:
+        narrow = rows.withColumns({"block": block, "place": F.col("place").dropFields("street")})
+        identity = NPI if prefix == "candidate" else F.col("site").alias("observed_site")
+        compared = [F.col(c).alias(f"{prefix}_{c}") for c in ("name", "specialty", "place")]
+        return narrow.select("block", identity, *compared)
+
+    def sides(rows: DataFrame, block: Column) -> tuple[DataFrame, DataFrame]:
+        unknown, known = rows.where(F.isnull(NPI)), rows.where("is_extreme")
+        return side("observed", unknown, block), side("candidate", known, block)
+
+    people = materialize(_people(mentions, context))
+    names = ("observed_name", "candidate_name")
+    similar = edit_distance_join(*sides(people, F.col("site")), ["block"], names).drop("distance")
+    shortened = skew_join(
+        *sides(people.where("has_variant"), F.concat("site", F.lit("|"), _short_name())),
+        "block",
+        where=F.col("observed_name") != F.col("candidate_name"),
+    )
 
+    namesakes = materialize(_namesakes(people)).withColumn("block", F.explode(_town_blocks()))
     holder = F.struct(NPI, "place")
     extremes = (
-        in_blocks(context.where(F.isnotnull(NPI)), NPI)
-        .groupBy("block", "text", "person", "specialty")
+        namesakes.dropna(subset=[NPI, "block"])
+        .groupBy("block", "name", "specialty")
         .agg(F.array_distinct(F.array(F.min(holder), F.max(holder))).alias("holders"))
     )
-    unknown, known = materialize_all(
-        side("observed", in_blocks(mentions.where(F.isnull(NPI)))),
-        side("candidate", extremes.select("*", F.inline("holders")).drop("holders")),
+    in_town = skew_join(
+        side("observed", namesakes.where(F.isnull(NPI)), F.col("block")),
+        side("candidate", extremes.select("*", F.inline("holders")), F.col("block")),
+        "block",
     )
-    return edit_distance_join(unknown, known, ["block"], ("observed_text", "candidate_text"))
+    persons = {f"{s}_person": _person(f"{s}_name") for s in ("observed", "candidate")}
+    return similar.unionByName(shortened).unionByName(in_town).withColumns(persons)
 
 
 def entity_view(members: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -254,18 +349,23 @@ def entity_view(members: DataFrame, addresses: DataFrame) -> DataFrame:
     count = F.sum("record_count").alias("record_count")
 
     providers = (
-        mentions.groupBy(provider, "name_key")
+        keep_together(mentions, provider)
+        .groupBy(provider, "name_key")
         .agg(count, F.min(NPI).alias(NPI))
         .groupBy(provider)
         .agg(F.min(NPI).alias(NPI), most_frequent("name_key", "record_count").alias("name_key"))
     )
-    usual = first_by(-F.col("record_count"), *ADDRESS_FIELDS)
+    most_used = partial(first_by, -F.col("record_count"))
+    spellings = addresses.groupBy(STD_SITE).agg(
+        most_used("site_name", where=F.isnotnull("site_name")).alias("name"),
+        most_used(*ADDRESS_FIELDS).alias("address"),
+    )
     sites = (
-        skew_join(addresses, site_ids, STD_SITE)
+        spellings.join(site_ids, STD_SITE)
         .groupBy(site)
         .agg(
-            most_frequent("site_name", "record_count").alias("site_name"),
-            *[usual[field].alias(field) for field in ADDRESS_FIELDS],
+            F.min("name")["site_name"].alias("site_name"),
+            *[F.min("address")[field].alias(field) for field in ADDRESS_FIELDS],
         )
     )
     links = materialize(skew_join(mentions, site_ids, STD_SITE).groupBy(provider, site).agg(count))
@@ -302,37 +402,81 @@ def probabilistic_mastering(
     records, is_later = inputs.records(), F.col("ingest_ts") >= utc_midnight(cutoff)
     for batch in LoadLog(spark, f"{folder}/loads").batches(records, is_later):
         resolver.load(batch.number, records.where(batch.holds), batch.is_recount)
-    write_table(resolver.view(), f"{folder}/entity_view")
-    return resolver.current()
-
-
-def _store_members(table: UpsertTable, load_id: BatchId, resolved: DataFrame) -> None:
-    """Give ids to the clusters that resolved members joined or left, and write what has changed."""
-    members = resolved = materialize(resolved)
-    previous = resolved.withColumn("entity_id", F.col("cluster")).where(F.lit(False))
-    if table.exists():
-        stored = table.read().select(previous.columns)
-        left = _among(stored, resolved, ["record_key"]).select("cluster")
-        previous = materialize(_among(stored, left.union(resolved.select("cluster")), ["cluster"]))
-        bystanders = previous.drop("entity_id").join(resolved, "record_key", "left_anti")
-        members = resolved.unionByName(bystanders)
-    origin = F.concat_ws("|", F.lit(str(load_id)), "entity_type", "cluster")
-    identified = carry_over_ids(members, previous, F.substring(F.sha2(origin, 256), 1, 32))
-    changed = null_safe_join(identified, previous, previous.columns, "left_anti")
-    table.upsert(load_id, changed.withColumn("load", F.lit(str(load_id))))
+    members = materialize(resolver.members())
+    write_table(resolver.view(members), f"{folder}/entity_view")
+    return _in_full(members)
+
+
+def _store_members(table: UpsertTable, load_id: BatchId, kind: str, members: DataFrame) -> None:
+    """Give ids to the clusters of `members`, which holds each whole, and write what has changed."""
+    origin = F.concat_ws("|", F.lit(str(load_id)), F.lit(kind), "cluster")
+    identified = carry_over_ids(members, None, F.substring(F.sha2(origin, 256), 1, 32))
+    changed = identified.where("is_changed OR cluster != previous_cluster OR change != 'kept'")
+    lost_id = F.nullif("previous_entity_id", "entity_id")
+    stored = changed.withColumns({"previous_entity_id": lost_id, "load": F.lit(str(load_id))})
+    table.upsert(load_id, stored.drop("is_changed", "previous_cluster"))
+
+
+def _with_bystanders(resolved: DataFrame, others: DataFrame) -> DataFrame:
+    """Add those of the other members whose cluster a resolved one has joined or left."""
+    clusters = resolved.select(F.explode(F.array("cluster", "previous_cluster")).alias("cluster"))
+    bystanders = _among(others.select(resolved.columns), clusters, ["cluster"])
+    return resolved.union(materialize(bystanders))
+
+
+def _as_previous(stored: DataFrame) -> DataFrame:
+    """Stored members as a load finds them: with the cluster and id that they had, and unchanged."""
+    before = dict(zip(_PREVIOUS, (F.col("cluster"), F.col("entity_id"))), is_changed=F.lit(False))
+    return stored.withColumns(before).drop("entity_id", "change", "load")
+
+
+def _as_new(resolved: DataFrame) -> DataFrame:
+    before = dict.fromkeys(_PREVIOUS, F.lit(None).cast("string"))
+    return resolved.withColumns({**before, "is_changed": F.lit(True)})
+
+
+def _compared(members: DataFrame, facts: Sequence[str]) -> DataFrame:
+    """Reduce the struct `old` to the former cluster and id, and whether the `facts` changed."""
+    is_changed = F.struct(*facts) != F.struct(*[f"old.{fact}" for fact in facts])
+    before = [f"old.{column}" for column in _PREVIOUS]
+    return members.select("*", *before, is_changed.alias("is_changed")).drop("old")
+
+
+def _compared_sites(sites: DataFrame, previous: DataFrame) -> DataFrame:
+    old = previous.select(STD_SITE, F.struct(*_SITE_FACTS, *_PREVIOUS).alias("old"))
+    return _compared(sites.join(old, STD_SITE, "left"), _SITE_FACTS)
 
 
 def _among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows with a key of `wanted`. The keys are stored, so that few can be broadcast."""
-    found = rows.join(materialize(wanted.select(*keys).distinct()), list(keys), "left_semi")
-    return found.select(rows.columns)
+    distinct = materialize(wanted.select(*keys).dropna().distinct())
+    return rows.join(distinct, list(keys), "left_semi").select(rows.columns)
+
+
+def _reach(mentions: DataFrame, by_name: Column) -> DataFrame:
+    """The `site` of each mention, and the `name` and `city` of those that meet `by_name`."""
+    return mentions.select(F.when(by_name, F.col("name")).alias("name"), "site", "place.city")
 
 
-def _in_reach(mentions: DataFrame, others: DataFrame) -> DataFrame:
-    """The mentions of each name and site that shares a site, or name and city, with `others`."""
-    in_cities = [rows.select("name", "site", "place.city") for rows in (mentions, others)]
-    namesakes = _among(mentions, _among(*in_cities, ["name", "city"]), ["name", "site"])
-    return _among(mentions, others, ["site"]).union(namesakes)
+def _in_reach(mentions: DataFrame, reach: DataFrame) -> DataFrame:
+    """The mentions of each name and site that shares a site, or name and city, with `reach`."""
+    in_cities = _among(mentions.select("name", "site", "place.city"), reach, ["name", "city"])
+    return _among(mentions, reach, ["site"]).union(_among(mentions, in_cities, ["name", "site"]))
+
+
+def _is_placeless() -> Column:
+    return F.col(STD_SITE) == EMPTY_SITE_ID
+
+
+def _beside_old(rows: DataFrame) -> DataFrame:
+    """One row of a mention's loaded and stored ones. If it was not loaded, its old values stand."""
+    values = ("record_count", "specialty")
+    keys = rows.drop(*values, "old").columns
+    paired = rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in (*values, "old")])
+    is_loaded = F.isnotnull("record_count")
+    return paired.withColumns(
+        {name: F.when(is_loaded, F.col(name)).otherwise(F.col("old")[name]) for name in values}
+    )
 
 
 def _places(addresses: DataFrame) -> DataFrame:
@@ -348,24 +492,67 @@ def _at_doors(places: DataFrame) -> DataFrame:
     return places.select("*", F.explode(towns).alias("town"), "place.house", unit)
 
 
-def _name_blocks() -> Column:
-    """Where a person is looked for, and the text that may be up to two edits off there."""
-    initial, bar = F.substring("person.given", 1, 1), F.lit("|")
-    city = F.concat(F.lit("city|"), "place.city", bar, "name")
+def _people(mentions: DataFrame, context: DataFrame) -> DataFrame:
+    """One profile per site and name of `mentions` without an NPI, and per NPI of `context` there.
+
+    `is_extreme` marks the smallest and the largest NPI of a site, name and specialty. `has_variant`
+    marks those whose initial and surname the site has in several names, one of them without an NPI.
+    """
+    unknown, known = mentions.where(F.isnull(NPI)), context.where(F.isnotnull(NPI))
+    rows = unknown.select(NPI, *PROFILE).union(known.select(NPI, *PROFILE))
+    people = (
+        keep_together(rows.dropna(subset=["name", "site"]), "site")
+        .groupBy("site", "name", NPI)
+        .agg(F.min("specialty").alias("specialty"), F.min("place").alias("place"))
+    )
+    alike = Window.partitionBy("site", "name", "specialty")
+    variants = Window.partitionBy("site", F.coalesce(_short_name(), "name"))
+    is_extreme = F.col(NPI).isin(F.min(NPI).over(alike), F.max(NPI).over(alike))
+    names_differ = F.min("name").over(variants) != F.max("name").over(variants)
+    has_variant = names_differ & F.bool_or(F.isnull(NPI)).over(variants)
+    return people.withColumns({"is_extreme": is_extreme, "has_variant": has_variant})
+
+
+def _namesakes(people: DataFrame) -> DataFrame:
+    """At least the people of each name and city that offers a candidate whom the sites do not.
+
+    `bearers` counts the name's people with an NPI. Names with equal hashes only keep each other in.
+    """
+    keyed = people.where(F.isnotnull("place.city"))
+    keyed = keyed.withColumn("name_hash", F.xxhash64("name", "place.city"))
+    offers_more = (F.min("site") != F.max("site")) | F.bool_or(~F.col("is_extreme"))
+    is_open = F.bool_or(F.isnull(NPI)) & F.bool_or(F.isnotnull(NPI)) & offers_more
+    names = keyed.groupBy("name_hash").agg(is_open.alias("is_open"), F.count(NPI).alias("bearers"))
+    return skew_join(keyed, materialize(names.where("is_open").drop("is_open")), "name_hash")
+
+
+def _person(name: str) -> Column:
+    """The person profile that a mention's `name` was made of."""
+    given = F.when(F.col(name).contains(" "), F.substring_index(name, " ", 1))
+    return F.struct(given.alias("given"), F.substring_index(name, " ", -1).alias("surname"))
+
+
+def _short_name() -> Column:
+    person = _person("name")
+    return F.concat(F.substring(person["given"], 1, 1), F.lit(" "), person["surname"])
+
+
+def _town_blocks() -> Column:
+    """A name's city, and its building and door if the city's extremes can leave a bearer out."""
+    bar = F.lit("|")
+    city = F.concat("place.city", bar, "name")
     building = F.concat(city, bar, "place.house")
-    exact = [
-        F.concat(F.lit("initial|"), "site", initial, bar, "person.surname"),
-        city,
-        building,
-        F.concat(building, bar, F.coalesce("place.unit", F.lit(""))),
-    ]
-    blocks = [(F.concat(F.lit("site|"), "site"), F.col("name")), *[(k, F.lit("")) for k in exact]]
-    return F.array(*[F.struct(key.alias("block"), text.alias("text")) for key, text in blocks])
-
-
-def _as_members(rows: DataFrame, entity_type: str, identity: Sequence[str]) -> DataFrame:
-    typed = rows.withColumn("entity_type", F.lit(entity_type))
-    return typed.withColumn("record_key", _digest(F.struct("entity_type", *identity)))
+    door = F.concat(building, bar, F.coalesce("place.unit", F.lit("")))
+    return F.when(F.col("bearers") > 2, F.array(city, building, door)).otherwise(F.array(city))
+
+
+def _in_full(members: DataFrame) -> DataFrame:
+    """Add what `EntityResolver.members` leaves out."""
+    mention, site = [_digest(F.struct("entity_type", *key)) for key in (MENTION, [STD_SITE])]
+    key = F.when(F.col("entity_type") == "site", site).otherwise(mention).alias("record_key")
+    keyed = members.select("entity_type", key, *members.drop("entity_type").columns)
+    kept_id = F.when(F.col("change") == "kept", F.col("entity_id"))
+    return keyed.withColumn("previous_entity_id", F.coalesce(kept_id, "previous_entity_id"))
 
 
 def _digest(fields: Column | str) -> Column:

@@ -36,16 +36,23 @@ def with_usable_keys(records: DataFrame) -> DataFrame:
 
 
 def standardize(
-    records: DataFrame, abbreviations: Mapping[str, str], by: Sequence[Column | str] = ()
+    records: DataFrame,
+    abbreviations: Mapping[str, str],
+    by: Sequence[Column | str] = (),
+    count_first: bool = True,
 ) -> DataFrame:
     """One row per raw address and value of `by`, with `record_count` and the standard address.
 
     The five address columns hold the standard form and `std_site_id` its id; the raw fields stay
     as `raw_line1` and so on. Counting first means that the costly cleaning runs once per spelling,
-    not once per record.
+    not once per record. Without `count_first` each record stays a row and nothing is shuffled,
+    which suits a caller that goes on to sum the counts by standard address.
     """
     raw = [F.col(field).alias(f"raw_{field}") for field in ADDRESS_FIELDS]
-    spellings = records.groupBy(*by, *raw).agg(F.count("*").alias("record_count"))
+    if count_first:
+        spellings = records.groupBy(*by, *raw).agg(F.count("*").alias("record_count"))
+    else:
+        spellings = records.select(*by, *raw, F.lit(1).cast("bigint").alias("record_count"))
     standard = compute_once(spellings, standard_address(abbreviations, prefix="raw_"))
     return standard.withColumn(STD_SITE, site_id_of())
 

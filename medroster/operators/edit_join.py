@@ -143,7 +143,8 @@ def _indexed_pairs(
     candidates = skew_join(probes, indexed, key, keys_like=indexed, paired=True, tasks=tasks)
     close = materialize(_within(candidates.drop("_signature"), texts, edits).distinct())
     with_left = skew_join(left, close, [*block, texts[0]])
-    return skew_join(right, with_left, [*block, texts[1]])
+    right_crowd = skew_join(right, crowded, block, "left_semi")
+    return skew_join(right_crowd, with_left, [*block, texts[1]], keys_like=right)
 
 
 def _with_bounds(

@@ -45,6 +45,15 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str], paired: bool = False) -
     return _measure_pieces(rows, tuple(keys), limit, 2 if paired else 1)
 
 
+def keep_together(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle `rows` by `key` alone ahead of a finer grouping, unless a value of it is hot.
+
+    Rows that stay side by side compress far better, in the shuffle and in the files after it.
+    Measuring reads `rows` again, so pass a scan or a stored table.
+    """
+    return rows.repartition(key) if hot_key_pieces(rows, [key]) is None else rows
+
+
 @lru_cache(maxsize=16)
 def _measure_pieces(
     rows: DataFrame, keys: tuple[str, ...], limit: int, power: int

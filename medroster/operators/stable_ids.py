@@ -8,7 +8,7 @@ from medroster.operators.joins import skew_join
 from medroster.sources.storage import materialize
 
 
-def carry_over_ids(members: DataFrame, previous: DataFrame, fresh_id: Column) -> DataFrame:
+def carry_over_ids(members: DataFrame, previous: DataFrame | None, fresh_id: Column) -> DataFrame:
     """Give each `cluster` of `members` an `entity_id`, reusing those of `previous` where it can.
 
     Both sides have one row per `record_key`, and `members` weighs it by `record_count`. An old id
@@ -20,13 +20,17 @@ def carry_over_ids(members: DataFrame, previous: DataFrame, fresh_id: Column) ->
     - `kept`: it has the same id;
     - `merged`: its entity became part of a larger one, and the old id is retired;
     - `split`: it left its entity, whose id went elsewhere.
+
+    Without `previous`, the members bring their `previous_entity_id` along, need no `record_key`,
+    and must be cheap to read more than once. Ids are settled per old id and cluster, and only the
+    few that change are joined back to members that had one.
     """
-    old_ids = previous.select("record_key", F.col("entity_id").alias("previous_entity_id"))
-    members = materialize(members.join(old_ids, "record_key", "left"))
-    overlaps = (
-        members.dropna(subset="previous_entity_id")
-        .groupBy("previous_entity_id", "cluster")
-        .agg(F.sum("record_count").alias("overlap"))
+    if previous is not None:
+        old_ids = previous.select("record_key", F.col("entity_id").alias("previous_entity_id"))
+        members = materialize(members.join(old_ids, "record_key", "left"))
+    is_new, group = F.isnull("previous_entity_id"), ["previous_entity_id", "cluster"]
+    overlaps = materialize(
+        members.where(~is_new).groupBy(*group).agg(F.sum("record_count").alias("overlap"))
     )
     heirs = materialize(
         overlaps.groupBy("previous_entity_id").agg(
@@ -34,18 +38,24 @@ def carry_over_ids(members: DataFrame, previous: DataFrame, fresh_id: Column) ->
             F.max("overlap").alias("overlap"),
         )
     )
-    inherited = heirs.groupBy(F.col("heir").alias("cluster")).agg(
-        most_frequent("previous_entity_id", "overlap").alias("inherited_id")
+    inherited = materialize(
+        heirs.groupBy(F.col("heir").alias("cluster")).agg(
+            most_frequent("previous_entity_id", "overlap").alias("inherited_id")
+        )
     )
-    traced = skew_join(members, heirs.drop("overlap"), "previous_entity_id", "left")
-    change = (
-        F.when(F.isnull("previous_entity_id"), "new")
-        .when(F.col("previous_entity_id") == F.col("inherited_id"), "kept")
-        .when(F.col("heir") == F.col("cluster"), "merged")
-        .otherwise("split")
+
+    def with_id(rows: DataFrame) -> DataFrame:
+        traced = skew_join(rows, inherited, "cluster", "left")
+        return traced.select(*rows.columns, F.coalesce("inherited_id", fresh_id).alias("entity_id"))
+
+    moved = materialize(with_id(overlaps.select(*group)).where("entity_id != previous_entity_id"))
+    change = F.when(F.col("heir") == F.col("cluster"), "merged").otherwise("split")
+    changes = materialize(
+        skew_join(moved, heirs, "previous_entity_id").select(*moved.columns, change.alias("change"))
     )
-    return (
-        skew_join(traced, inherited, "cluster", "left", keys_like=members)
-        .withColumns({"entity_id": F.coalesce("inherited_id", fresh_id), "change": change})
-        .drop("heir", "inherited_id")
+    old = (
+        skew_join(members.where(~is_new), changes, group, "left")
+        .withColumn("entity_id", F.coalesce("entity_id", "previous_entity_id"))
+        .withColumn("change", F.coalesce("change", F.lit("kept")))
     )
+    return old.unionByName(with_id(members.where(is_new)).withColumn("change", F.lit("new")))

@@ -156,7 +156,7 @@ class KeyedTable(AppendTable):
         """A batch, and at least those current rows that share its key, or the part `on` of it.
 
         A small table is taken whole. A large one is looked up, for which the batch is staged so
-        that it is computed only once.
+        that it is computed only once. A batch of half the table's size gains nothing by a lookup.
         """
         commits = self.log.live()
         rows = self._scan(commits)
@@ -164,7 +164,11 @@ class KeyedTable(AppendTable):
             yield batch, self._current(rows, commits)
             return
         with temporary_table(batch) as staged:
-            yield staged, self.lookup(staged.select(*(on or self.keys)))
+            wanted = staged.select(*(on or self.keys))
+            if 2 * estimated_bytes(wanted) >= estimated_bytes(rows.select(wanted.columns)):
+                yield staged, self._current(self._scan(commits, wanted), commits)
+            else:
+                yield staged, self.lookup(wanted)
 
     def insert_unseen(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Append those of `rows`, which hold each key once, whose key is not stored yet."""
