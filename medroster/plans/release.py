retract_loads: decide withdrawals from distinct claims

Symptom: retract_loads read 19.9 million rows and shuffled 762 MB to store 1.62 million records and withdraw one month of them.
Evidence: The three evidence tables held a row per claim and load time, 1.3 to 1.5 million rows each. Each was shuffled twice and then scanned in full three times. Both releases also counted four tables whose counts nobody used.
Fix: Store each distinct claim once with its first and last load, and decide anew only the keys that may have lost a claim. The sources are read once into an unshuffled journal, which a withdrawal opens only for loads between two withdrawn ranges or for undated records. Publishing scans only the tables that are checked or reported. Folders with the earlier evidence layout need store() again before a withdrawal.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1500 -> 967 s, shuffle 7.54 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.44 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 5994 -> 3183 s, shuffle 58.47 -> 19.22 GB, spill 0.00 -> 0.00 GB, read 26.39 -> 15.05 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 873 -> 403 MB; with hot keys, at 1 GB of input CPU 1507 -> 976 s, shuffle 7.54 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.39 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -60,12 +60,19 @@ class GoldReleases:
             for name in GOLD_TABLES
         ]
         side_by_side(self.spark, writes)
-        return self.publish(checked)
+        return self.publish(checked, counted=GOLD_TABLES)
 
-    def publish(self, checked: Collection[str], **details: object) -> Outcome:
-        """Let the staged tables go live, unless one in `checked` has a null key."""
+    def publish(
+        self, checked: Collection[str], counted: Collection[str] = (), **details: object
+    ) -> Outcome:
+        """Let the staged tables go live, unless one in `checked` has a null key.
+
+        Only the tables in `checked` or `counted` are scanned, and the outcome has their counts.
+        """
         manifest = {"tables": {name: self.staging_path(name) for name in GOLD_TABLES}, **details}
-        staged = counts_by_table(self._read(manifest))
+        tables = self._read(manifest)
+        scanned = {name: tables[name] for name in tables if name in (*checked, *counted)}
+        staged = counts_by_table(scanned) if scanned else {}
         published = all(staged[name].null_key_rows == 0 for name in checked)
         if published:
             number = self.log.last_version() + 1

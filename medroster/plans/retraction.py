@@ -6,10 +6,10 @@ from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from medroster.functions.address import ADDRESS_FIELDS
+from medroster.functions.address import ADDRESS_FIELDS, site_id_of
 from medroster.functions.dates import utc_midnight, utc_month
 from medroster.mastering import gold
 from medroster.mastering.keys import NPI, SITE, with_keys
@@ -24,31 +24,33 @@ from medroster.session import side_by_side
 from medroster.sources.inputs import Inputs
 from medroster.sources.storage import job_folder, materialize, overwrite, write_table
 
+_PROVIDER_CLAIM = ("from_registry", "npi", "provider_name", "specialty")
+_SITE_CLAIM = ("from_registry", "site_name", *ADDRESS_FIELDS)
+
 
 class _Entity(NamedTuple):
-    """A gold table's key, what records say about its rows, and how the rows follow from that."""
+    """A gold table's key, what records claim about its rows, and how the rows follow from that."""
 
     key: tuple[str, ...]
-    evidence: Callable[[DataFrame], DataFrame]
-    columns: tuple[str, ...]
+    claims: Callable[[DataFrame], DataFrame]
     rule: Callable[[DataFrame], DataFrame]
 
 
 _ENTITIES = {
     "gold_providers": _Entity(
         (NPI,),
-        with_keys,
-        ("from_registry", "npi", "provider_name", "specialty"),
-        lambda evidence: gold.publish_providers(master_providers(evidence)),
+        lambda journal: _load_spans(with_keys(journal), NPI, *_PROVIDER_CLAIM),
+        lambda claims: gold.publish_providers(master_providers(claims)),
     ),
     "gold_sites": _Entity(
         (SITE,),
-        with_keys,
-        ("from_registry", "site_name", *ADDRESS_FIELDS),
-        lambda evidence: gold.publish_sites(master_sites(evidence)),
+        lambda journal: _load_spans(journal, *_SITE_CLAIM).withColumn(SITE, site_id_of()),
+        lambda claims: gold.publish_sites(master_sites(claims)),
     ),
     "gold_xref": _Entity(
-        (NPI, SITE), link_sightings, (), lambda pairs: gold.publish_links(as_silver_links(pairs))
+        (NPI, SITE),
+        lambda journal: _load_spans(link_sightings(journal), NPI, SITE),
+        lambda pairs: gold.publish_links(as_silver_links(pairs)),
     ),
 }
 
@@ -56,8 +58,11 @@ _ENTITIES = {
 class RetractableGold:
     """The four gold tables, stored with what each load said about their rows.
 
-    A withdrawal decides anew only the keys that its loads mention. Each state is a release, so a
-    stop leaves the one before it readable.
+    Each distinct claim is stored once with its first and last load, and stands while either does.
+    A journal of every load's claims is kept for the cases that these two cannot settle.
+
+    A withdrawal decides anew only the keys that may have lost a claim. Each state is a release, so
+    a stop leaves the one before it readable.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -66,33 +71,47 @@ class RetractableGold:
 
     def store(self, records: DataFrame) -> None:
         """Replace the tables and their evidence by those of all these records."""
-        folder = self.releases.staging_path("evidence")
+        folder, seen = self.releases.staging_path("evidence"), Observation()
+        # Loads are kept as numbers, since a scan cannot skip by Spark's default Parquet timestamps.
+        load = F.unix_micros("ingest_ts").alias("load")
+        said = records.select(*sorted({*_PROVIDER_CLAIM, *_SITE_CLAIM}), load)
+        undated = F.count_if(F.isnull("load")).alias("undated")
+        journal = overwrite(said.observe(seen, undated), f"{folder}/journal")
 
         def build(name: str, entity: _Entity) -> DataFrame:
-            said = entity.evidence(records).select(*entity.key, *entity.columns, "ingest_ts")
+            claims = entity.claims(journal).withColumn("last_ts", F.timestamp_micros("last_load"))
             # Files of one month each let a withdrawal skip the others by their statistics.
-            by_month = gather_by(said.distinct(), utc_month("ingest_ts"))
-            evidence = overwrite(by_month, f"{folder}/{name}")
-            return entity.rule(evidence.drop("ingest_ts").distinct())
+            by_month = gather_by(claims, utc_month("last_ts")).drop("last_ts")
+            return entity.rule(overwrite(by_month, f"{folder}/{name}"))
 
-        self._release(build, evidence=folder, withdrawn=[])
+        self._release(build, evidence=folder, undated=seen.get["undated"], withdrawn=[])
 
     def withdraw(self, start: datetime, end: datetime) -> None:
         """Take out the loads from `start` up to but not including `end`. Safe to repeat."""
-        state, earlier = self.releases.manifest(), self.releases.live()
-        loads = [start.isoformat(), end.isoformat()]
+        state, loads = self.releases.manifest(), [start.isoformat(), end.isoformat()]
         if loads in state["withdrawn"]:
             return
+        folder, undated, earlier = state["evidence"], state["undated"], self.releases.live()
         withdrawn = [*state["withdrawn"], loads]
+        is_hit = _in(withdrawn, "first_load") & _in(withdrawn, "last_load")
 
         def mend(name: str, entity: _Entity) -> DataFrame:
-            evidence = self.spark.read.parquet(f"{state['evidence']}/{name}")
-            touched = materialize(evidence.where(_in([loads])).select(*entity.key).distinct())
-            remaining = evidence.where(~_in(withdrawn)).drop("ingest_ts").distinct()
+            def claimed_in(wanted: Column) -> DataFrame:
+                return entity.claims(self.spark.read.parquet(f"{folder}/journal").where(wanted))
+
+            claims = self.spark.read.parquet(f"{folder}/{name}")
+            # A record without a load time counts only until a withdrawn load mentions its key.
+            hit = claimed_in(_in([loads])) if undated else claims.where(is_hit)
+            touched = materialize(hit.select(*entity.key).distinct())
+            remaining = claims.where(~is_hit)
+            if len(withdrawn) > 1:
+                # A claim can lose its first and its last load and keep one between two withdrawals.
+                upheld = claimed_in(_between(withdrawn))
+                remaining = remaining.unionByName(upheld).drop("first_load", "last_load").distinct()
             decided = entity.rule(null_safe_join(remaining, touched, entity.key, "left_semi"))
             return null_safe_join(earlier[name], touched, entity.key, "left_anti").union(decided)
 
-        self._release(mend, evidence=state["evidence"], withdrawn=withdrawn)
+        self._release(mend, evidence=folder, undated=undated, withdrawn=withdrawn)
 
     def tables(self) -> Tables:
         """The gold tables as they are now."""
@@ -135,7 +154,22 @@ def retract_loads(
     return with_retract_action(before, stored.tables()["gold_view"])
 
 
-def _in(ranges: Sequence[Sequence[str]]) -> Column:
-    loaded = F.col("ingest_ts")
-    bounds = [map(datetime.fromisoformat, ends) for ends in ranges]
-    return reduce(or_, [(loaded >= start) & (loaded < end) for start, end in bounds])
+def _load_spans(journal: DataFrame, *claim: str) -> DataFrame:
+    """The distinct values of the columns `claim`, each with its first and last load."""
+    ends = F.min("load").alias("first_load"), F.max("load").alias("last_load")
+    return journal.groupBy(*claim).agg(*ends)
+
+
+def _in(ranges: Sequence[Sequence[str]], column: str = "load") -> Column:
+    load = F.col(column)
+    return reduce(or_, [(load >= _load(start)) & (load < _load(end)) for start, end in ranges])
+
+
+def _between(ranges: Sequence[Sequence[str]]) -> Column:
+    """Whether a load lies in a gap between these ranges."""
+    bounds = [_load(bound) for ends in ranges for bound in ends]
+    return F.col("load").between(F.least(*bounds), F.greatest(*bounds)) & ~_in(ranges)
+
+
+def _load(time: str) -> Column:
+    return F.unix_micros(F.lit(datetime.fromisoformat(time)))
