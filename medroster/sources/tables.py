@@ -10,7 +10,7 @@ import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -25,6 +25,9 @@ from medroster.sources.storage import (
     write_table,
 )
 
+# The hash buckets that some rows fall into; None if that is not known.
+Buckets = list[int] | None
+
 
 class AppendTable:
     """A table that grows by whole batches, each exactly once.
@@ -41,10 +44,11 @@ class AppendTable:
         self.path = path
         self.partition_by = partition_by
         self.log = CommitLog(spark, path)
+        self.bucket = F.pmod(F.hash(partition_by), F.lit(buckets)) if buckets else None
         self._partition, self._derived = partition_by, {}
         if buckets:
             self._partition = f"bucket_of_{buckets}"
-            self._derived = {self._partition: F.pmod(F.hash(partition_by), F.lit(buckets))}
+            self._derived = {self._partition: self.bucket}
 
     def exists(self) -> bool:
         """Whether any batch has been committed."""
@@ -66,6 +70,13 @@ class AppendTable:
         """The rows that one batch wrote, which is its change feed."""
         return self._scan(self._live_commits(batch_id)[-1:]).drop("version")
 
+    def buckets_of(self, batch_id: BatchId) -> Buckets:
+        """The hash buckets that one batch wrote to, which the names of its folders tell."""
+        if self.bucket is None:
+            return None
+        folders = {file.split("/")[-2] for file in self.batch(batch_id).inputFiles()}
+        return sorted(int(folder.partition("=")[2]) for folder in folders)
+
     def read(self, as_of: BatchId | None = None) -> DataFrame:
         """The current rows, or the rows as they were after the batch `as_of`."""
         return self._merged(self._live_commits(as_of))
@@ -106,7 +117,9 @@ class AppendTable:
         """The rows that these commits add up to."""
         return self._scan(commits).drop("version")
 
-    def _scan(self, commits: Sequence[Commit], wanted: DataFrame | None = None) -> DataFrame:
+    def _scan(
+        self, commits: Sequence[Commit], wanted: DataFrame | None = None, buckets: Buckets = None
+    ) -> DataFrame:
         """The rows of these commits with their `version`, in the partitions that `wanted` has."""
         if not commits:
             raise FileNotFoundError(f"No such commit in {self.path}")
@@ -115,9 +128,10 @@ class AppendTable:
         schema = StructType.fromJson(json.loads(stored)).add("version", IntegerType())
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         if wanted is not None and self.partition_by in wanted.columns:
-            partition = F.col(self._partition)
-            found = wanted.withColumns(self._derived).select(partition).distinct().collect()
-            values = [value for (value,) in found]
+            partition, values = F.col(self._partition), buckets
+            if values is None:
+                found = wanted.withColumns(self._derived).select(partition).distinct().collect()
+                values = [value for (value,) in found]
             rows = rows.where(partition.isin(values) | (partition.isNull() & (None in values)))
         return rows.select(*[name for name in schema.names if not name.startswith("bucket_of_")])
 
@@ -139,16 +153,28 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, partition_by, buckets)
         self.keys = list(keys)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
+    def lookup(self, wanted: DataFrame, buckets: Buckets = None) -> DataFrame:
         """The current rows that agree with a row of `wanted` on all key columns that it has.
 
         If `wanted` has few keys, adaptive execution sends those to the table, which stays put.
+        Naming the `buckets` of `wanted` spares the scan that would find them.
         """
         keys = wanted.select(*[key for key in self.keys if key in wanted.columns]).distinct()
         commits = self.log.live()
-        rows = self._scan(commits, keys)
+        rows = self._scan(commits, keys, buckets)
         return self._current(null_safe_join(rows, keys, keys.columns, "left_semi"), commits)
 
+    def covering(self, wanted: DataFrame, buckets: Buckets = None) -> DataFrame:
+        """At least the rows that `lookup` gives for the stored key columns `wanted`.
+
+        Keys of half the table's size gain nothing by a lookup, and get their partitions whole.
+        """
+        commits = self.log.live()
+        stored = self._scan(commits).select(wanted.columns)
+        if 2 * estimated_bytes(wanted) >= estimated_bytes(stored):
+            return self._current(self._scan(commits, wanted, buckets), commits)
+        return self.lookup(wanted, buckets)
+
     @contextmanager
     def beside(
         self, batch: DataFrame, on: Sequence[str] = ()
@@ -156,19 +182,15 @@ class KeyedTable(AppendTable):
         """A batch, and at least those current rows that share its key, or the part `on` of it.
 
         A small table is taken whole. A large one is looked up, for which the batch is staged so
-        that it is computed only once. A batch of half the table's size gains nothing by a lookup.
+        that it is computed only once.
         """
         commits = self.log.live()
         rows = self._scan(commits)
         if fits_broadcast(rows):
             yield batch, self._current(rows, commits)
             return
-        with temporary_table(batch) as staged:
-            wanted = staged.select(*(on or self.keys))
-            if 2 * estimated_bytes(wanted) >= estimated_bytes(rows.select(wanted.columns)):
-                yield staged, self._current(self._scan(commits, wanted), commits)
-            else:
-                yield staged, self.lookup(wanted)
+        with staged_for(batch, self) as (staged, [buckets]):
+            yield staged, self.covering(staged.select(*(on or self.keys)), buckets)
 
     def insert_unseen(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Append those of `rows`, which hold each key once, whose key is not stored yet."""
@@ -241,3 +263,15 @@ class UpsertTable(KeyedTable):
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.drop("_age", "version")
+
+
+@contextmanager
+def staged_for(batch: DataFrame, *tables: KeyedTable) -> Iterator[tuple[DataFrame, list[Buckets]]]:
+    """A batch as a `temporary_table`, and its buckets in each table, noted during the write."""
+    seen = {}
+    for table in tables:
+        if table.bucket is not None and table.partition_by in batch.columns:
+            seen[table] = Observation()
+            batch = batch.observe(seen[table], F.collect_set(table.bucket).alias("buckets"))
+    with temporary_table(batch) as staged:
+        yield staged, [seen[table].get["buckets"] if table in seen else None for table in tables]

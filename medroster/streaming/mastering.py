@@ -22,8 +22,8 @@ from medroster.mastering.providers import with_canonical_columns
 from medroster.plans.incremental import ProviderStore, SiteStore
 from medroster.session import side_by_side
 from medroster.sources.inputs import Inputs
-from medroster.sources.storage import job_folder, overwrite, temporary_table
-from medroster.sources.tables import KeyedTable, UpsertTable
+from medroster.sources.storage import job_folder, overwrite
+from medroster.sources.tables import KeyedTable, UpsertTable, staged_for
 from medroster.streaming.job import LARGE_STATE_SETTINGS, StreamJob, upsert_updates
 from medroster.streaming.replay import replay
 
@@ -92,18 +92,27 @@ class LiveView(StreamJob):
         side_by_side(self.spark, [*merges, partial(self.links.insert_unseen, batch_id, pairs)])
 
         providers, sites = self.providers.table, self.sites.table
-        touched = self.links.batch(batch_id)
-        if self.view.exists():
-            by_provider = self.links.lookup(providers.batch(batch_id))
-            by_site = self.view.lookup(sites.batch(batch_id)).select(NPI, SITE)
-            touched = touched.unionByName(by_provider).unionByName(by_site).distinct()
-        with temporary_table(touched) as links:
-            rows = flat_view(
-                as_silver_links(links),
-                with_canonical_columns(providers.lookup(links)),
-                sites.lookup(links),
+        added = self.links.batch(batch_id)
+        if not self.view.exists():
+            self._show(batch_id, added, providers.read(), sites.read())
+            return
+        # The links are bucketed like the providers, and the view like the sites.
+        by_provider = self.links.lookup(providers.batch(batch_id), providers.buckets_of(batch_id))
+        by_site = self.view.lookup(sites.batch(batch_id), sites.buckets_of(batch_id))
+        touched = added.unionByName(by_provider).unionByName(by_site.select(NPI, SITE)).distinct()
+        with staged_for(touched, providers, sites) as (links, [provider_buckets, site_buckets]):
+            self._show(
+                batch_id,
+                links,
+                providers.covering(links.select(NPI), provider_buckets),
+                sites.covering(links.select(SITE), site_buckets),
             )
-            self.view.upsert(batch_id, rows)
+
+    def _show(
+        self, batch_id: int, links: DataFrame, providers: DataFrame, sites: DataFrame
+    ) -> None:
+        rows = flat_view(as_silver_links(links), with_canonical_columns(providers), sites)
+        self.view.upsert(batch_id, rows)
 
 
 class FallbackLinker(StreamJob):
