@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from medroster.functions.aggregates import total
 from medroster.mastering.lineage import stamp_build
 from medroster.plans.canonical import GOLD_TABLES, SILVER_TABLES, derive_gold
-from medroster.plans.ingest import land_feed, load_feed
+from medroster.plans.ingest import ParsedFeeds, land_feed, load_feed
 from medroster.plans.release import KEYED_TABLES, GoldReleases
 from medroster.session import side_by_side
-from medroster.sources.feeds import ENCOUNTERS, FEEDS, REGISTRY, conform_both
+from medroster.sources.feeds import ENCOUNTERS, FEEDS, REGISTRY, Feed, conform_both
 from medroster.sources.inputs import Inputs
 from medroster.sources.json_lines import land_lines, read_lines
 from medroster.sources.storage import (
     job_folder,
     materialize_all,
+    note_schema,
     read_note,
+    read_table,
     write_note,
     write_table,
 )
@@ -65,6 +67,7 @@ class Build:
     A feed is loaded once per build id, and not at all if its files are None. `ingest_date` dates
     the bronze rows, and `table_paths` moves single tables out of the two folders. With `lineage`,
     the tables say which source saw each entity first and last, and the view names date and build.
+    Builds of one run that are given the same `parsed_feeds` parse the same files only once.
     """
 
     spark: SparkSession
@@ -76,6 +79,7 @@ class Build:
     ingest_date: str | None = None
     table_paths: Mapping[str, str] = field(default_factory=dict)
     lineage: bool = False
+    parsed_feeds: ParsedFeeds | None = None
 
     def __post_init__(self) -> None:
         if unknown := sorted(self.table_paths.keys() - SOURCES.keys()):
@@ -114,19 +118,20 @@ class Build:
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return self.spark.read.parquet(self.path(name))
+        return read_table(self.spark, self.path(name))
 
     def write_bronze(self, tables: Sequence[str]) -> None:
         """Load the feeds of these tables."""
-        loads = [
-            partial(
-                load_feed,
-                read_lines(self.spark, self._files()[feed.bronze_table]),
-                feed,
-                self.work_dir,
-                self.ingest_date,
-                self.path(feed.bronze_table),
+
+        def load(feed: Feed, lines: DataFrame) -> None:
+            path = self.path(feed.bronze_table)
+            stored = load_feed(
+                lines, feed, self.work_dir, self.ingest_date, path, self.parsed_feeds
             )
+            note_schema(stored.bronze, path)
+
+        loads = [
+            partial(load, feed, read_lines(self.spark, self._files()[feed.bronze_table]))
             for feed in FEEDS
             if feed.bronze_table in tables
         ]
@@ -148,6 +153,8 @@ class Build:
     def _store(self, tables: Mapping[str, DataFrame]) -> None:
         writes = [partial(write_table, rows, self.path(name)) for name, rows in tables.items()]
         side_by_side(self.spark, writes)
+        for name, rows in tables.items():
+            note_schema(rows, self.path(name))
 
     def _write(self, stage: str, tables: Sequence[str]) -> None:
         logger.info("Build %s writes %s", self.build_id, ", ".join(tables))
@@ -279,10 +286,11 @@ def release_build(
     """
     folder = job_folder(spark, out_dir)
     paths = (*land_feeds(Inputs(spark, data_dir), folder), f"{folder}/work", f"{folder}/output")
-    build = ReleaseBuild(spark, *paths, build_id, ingest_date, lineage=True)
-    build.run()
-    next_day = date.fromisoformat(ingest_date) + timedelta(days=1)
-    replace(build, build_id=next_build_id, ingest_date=next_day.isoformat()).run(publish=False)
+    with ParsedFeeds() as feeds:
+        build = ReleaseBuild(spark, *paths, build_id, ingest_date, lineage=True, parsed_feeds=feeds)
+        build.run()
+        next_day = date.fromisoformat(ingest_date) + timedelta(days=1)
+        replace(build, build_id=next_build_id, ingest_date=next_day.isoformat()).run(publish=False)
     return build.table("gold_view")
 
 

@@ -19,7 +19,7 @@ from medroster.plans.canonical import (
 from medroster.session import side_by_side, small_frame
 from medroster.sources.commits import CommitLog
 from medroster.sources.inputs import Inputs
-from medroster.sources.storage import job_folder, read_note, write_note, write_table
+from medroster.sources.storage import job_folder, read_note, read_table, write_note, write_table
 
 # The providers are left out, because one of their rows stands for all records without an NPI.
 KEYED_TABLES = ("gold_sites", "gold_xref", "gold_view")
@@ -91,7 +91,7 @@ class GoldReleases:
 
     def _read(self, manifest: dict) -> Tables:
         paths = manifest.get("tables", {})
-        return {name: self.spark.read.parquet(path) for name, path in paths.items()}
+        return {name: read_table(self.spark, path) for name, path in paths.items()}
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.path}/_releases/{number}.json"

@@ -4,6 +4,7 @@ Intermediate results go to the shared folder named by `spark.checkpoint.dir`, so
 executor. Nothing here deletes a path that it did not make itself.
 """
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -13,6 +14,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from medroster.session import side_by_side
 
@@ -59,6 +61,18 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return stored.select(*df.columns) if partition_by else stored
 
 
+def note_schema(df: DataFrame, path: str) -> None:
+    """Keep the schema of the table just written from `df` in its folder, for `read_table`."""
+    write_note(df.sparkSession, f"{path}/_schema.json", df.schema.json(), replace=True)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at `path`. A noted schema spares the job that would infer it."""
+    noted = read_note(spark, f"{path}/_schema.json")
+    reader = spark.read.schema(StructType.fromJson(json.loads(noted))) if noted else spark.read
+    return reader.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, for a result that is read several times.
 
